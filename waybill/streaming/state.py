@@ -1,0 +1,40 @@
+"""Warehouse tables that a stream keeps up to date, one row per key."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from waybill.operators.keys import last_per_key
+from waybill.sources.warehouse import Transaction, Warehouse
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table in which each key's last row by ``order`` is its current one.
+
+    An upsert appends only the changed rows, so its cost follows the batch rather than the table.
+    Outdated rows are dropped once ``max_folders`` appends have piled up.
+    """
+
+    name: str
+    keys: list[str]
+    order: list[str]
+    max_folders: int = 32
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """Each key's current row."""
+        rows = warehouse[self.name]
+        is_compact = len(warehouse.locations(self.name)) == 1
+        return rows if is_compact else last_per_key(rows, self.keys, self.order)
+
+    def upsert(self, transaction: Transaction, rows: DataFrame) -> None:
+        """Offer new rows. Offering a row again, or an outdated one, changes nothing."""
+        warehouse = transaction.warehouse
+        folders = warehouse.locations(self.name) if warehouse.is_published(self.name) else []
+        if len(folders) < self.max_folders:
+            transaction.append(self.name, last_per_key(rows, self.keys, self.order))
+        else:
+            merged = warehouse[self.name].unionByName(rows)
+            transaction.replace(self.name, last_per_key(merged, self.keys, self.order))
