@@ -92,6 +92,14 @@ def parcels_with_tags(
     return matches.select("id", "tracking_number", "tags")
 
 
+def clients_by_phone_prefix(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, prefix: str = "8916"
+) -> DataFrame:
+    """The clients whose phone number starts with the given characters."""
+    clients = Warehouse(spark, source_dir, warehouse_dir)["postal_clients"]
+    return search.clients_by_phone_prefix(clients, prefix)
+
+
 def lookup_parcels_by_tracking(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
