@@ -1,0 +1,65 @@
+"""Every check that a direct insert, update or delete of a row must pass."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waybill.operators.feeds import CHANGE_ORDER, DELETE, INSERT, UPDATE
+from waybill.operators.keys import first_per_key, flag_matches, join_aggregate
+from waybill.operators.merges import judge_writes
+from waybill.operators.ordered import last_before, running
+from waybill.operators.verdicts import is_accepted, reject, split
+from waybill.operators.write_guards import guard_password_changes
+from waybill.sources.catalog import EMPLOYEES
+from waybill.sources.readers import Tables
+from waybill.sources.scratch import materialize
+from waybill.sources.spec import TableSpec
+
+
+def judge_direct_writes(changes: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
+    """Judge one table's changes by its row rules, references and keys. The result is pinned.
+
+    Unlike a merge, this refuses an insert of an id that exists and any other write to one that
+    does not.
+    """
+    if spec is EMPLOYEES:
+        changes = guard_password_changes(changes)
+    stored = tables[spec.name]
+    checked = judge_writes(changes, spec, tables)
+    judged = materialize(flag_matches(checked, "id", stored.select("id"), "_stored"))
+    for key in spec.unique:
+        judged = materialize(_check_key_claims(judged, stored, key))
+    return materialize(_check_existence(judged).drop("_stored"))
+
+
+def _check_key_claims(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A unique value belongs to the stored row that has it, or else to the first that claims it."""
+    claim = F.struct(*(F.col("new")[name].alias(name) for name in key))
+    claims = changes.withColumn("_key", F.when(F.col("operation") != DELETE, claim))
+    valid = claims.where(is_accepted()).select("_key", "id", *CHANGE_ORDER)
+    holders = stored.select(F.struct(*key).alias("_key"), F.col("id").alias("_holder"))
+    owners = (
+        first_per_key(valid, ["_key"], CHANGE_ORDER)
+        .join(holders, "_key", "left")
+        .select("_key", F.coalesce("_holder", "id").alias("_owner"))
+    )
+    owned = join_aggregate(claims, owners, "_key")
+    return reject(owned, duplicate_key=F.col("_owner") != F.col("id")).drop("_key", "_owner")
+
+
+def _check_existence(changes: DataFrame) -> DataFrame:
+    """A row exists after any insert and not after any delete, whether or not that was refused."""
+    valid, refused = split(changes)
+    operation = F.col("operation")
+    leaves_row = F.when(operation != UPDATE, operation == INSERT)
+    history = running(valid, ["id"], CHANGE_ORDER, _left=last_before(leaves_row))
+    exists = F.coalesce("_left", "_stored")
+    judged = reject(
+        history,
+        duplicate_key=(operation == INSERT) & exists,
+        not_found=(operation != INSERT) & ~exists,
+    )
+    return judged.drop("_left").unionByName(refused)

@@ -1,0 +1,39 @@
+"""When rows came and went, so that an event cannot use a row that did not exist at its time."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waybill.operators.verdicts import reject
+from waybill.sources.scratch import materialize
+
+
+def born_at(births: DataFrame) -> DataFrame:
+    """Open-ended lifetimes, ``id, born, died``, from a table of distinct ids and their times."""
+    return births.toDF("id", "born").withColumn("died", F.lit(None).cast("timestamp_ntz"))
+
+
+def ended_by(lifetimes: DataFrame, deaths: DataFrame) -> DataFrame:
+    """End each lifetime at the first of ``deaths`` (ids and times) that follows the birth."""
+    endings = (
+        deaths.toDF("id", "died")
+        .join(lifetimes.drop("died"), "id", "left")
+        .where(F.col("born").isNull() | (F.col("born") <= F.col("died")))
+    )
+    firsts = [F.min(name).alias(name) for name in ("born", "died")]
+    return materialize(lifetimes.unionByName(endings).groupBy("id").agg(*firsts))
+
+
+def by_natural_key(lifetimes: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The same lifetimes, identified by a unique column of the table instead of by its id."""
+    return lifetimes.join(table, "id").select(F.col(key).alias("id"), "born", "died")
+
+
+def require_alive(
+    events: DataFrame, time: str, column: str, lifetimes: DataFrame, reason: str
+) -> DataFrame:
+    """Refuse events whose ``column`` names a row before its birth or after its death."""
+    dated = events.join(lifetimes.toDF(column, "_born", "_died"), column, "left")
+    is_absent = (F.col(time) < F.col("_born")) | (F.col(time) > F.col("_died"))
+    return reject(dated, **{reason: is_absent}).drop("_born", "_died")

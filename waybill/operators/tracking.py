@@ -40,7 +40,8 @@ def _first_scan(movements: DataFrame, condition: Column, name: str) -> DataFrame
     return by_parcel.agg(F.min("event_timestamp").alias(name))
 
 
-def _closings(movements: DataFrame) -> DataFrame:
+def closings(movements: DataFrame) -> DataFrame:
+    """The ``id`` of each closed parcel and ``closed_at``, the time of its first terminal scan."""
     return _first_scan(movements, codes.is_terminal(F.col("status_id")), "closed_at")
 
 
@@ -52,7 +53,7 @@ def with_delivery_time(parcels: DataFrame, movements: DataFrame) -> DataFrame:
 
 def open_parcels(parcels: DataFrame, movements: DataFrame) -> DataFrame:
     """The parcels that were never delivered, returned or lost."""
-    return parcels.join(_closings(movements), "id", "left_anti")
+    return parcels.join(closings(movements), "id", "left_anti")
 
 
 def parcel_handlers(movements: DataFrame, employees: DataFrame) -> DataFrame:
@@ -168,7 +169,7 @@ def open_backlog_by_day(
     """The number and value of parcels under way at the end of each day, by departure."""
     after_report = F.lit(last_day + timedelta(days=1))
     backlog = _daily_totals(
-        parcels.join(_closings(movements), "id", "left"),
+        parcels.join(closings(movements), "id", "left"),
         key="departure_department_id",
         start=F.greatest(F.col("created_at").cast("date"), F.lit(first_day)),
         stop=F.least(F.col("closed_at").cast("date"), after_report),

@@ -40,10 +40,10 @@ def split(judged: DataFrame) -> Split:
     return Split(judged.where(is_accepted()).drop("reason"), judged.where(~is_accepted()))
 
 
-def receipts(judged: DataFrame, key: str, shown: Sequence[str]) -> DataFrame:
-    """Each row's key and reason, with the ``shown`` columns filled only if it was accepted."""
+def receipts(judged: DataFrame, header: Sequence[str], shown: Sequence[str]) -> DataFrame:
+    """Each row's header and reason, with the ``shown`` columns filled only if it was accepted."""
     values = [F.when(is_accepted(), F.col(name)).alias(name) for name in shown]
-    return judged.select(key, "reason", *values)
+    return judged.select(*header, "reason", *values)
 
 
 def require_accepted(judged: DataFrame, subject: str) -> None:

@@ -22,14 +22,18 @@ class Ledger:
     table: str
     key: str
 
+    def pending(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        """Those of the rows that are not recorded yet."""
+        if not warehouse.is_published(self.table):
+            return rows
+        return materialize(unseen(rows, warehouse[self.table], self.key))
+
     def apply(self, warehouse: Warehouse, rows: DataFrame, step: Step | None = None) -> None:
-        """Run ``step`` on the rows not yet recorded; without one, record the rows themselves.
+        """Run ``step`` on the pending rows; without one, record the rows themselves.
 
         The entries are published together with the step's effects, so neither exists alone.
         """
         with warehouse.transaction() as transaction:
-            if warehouse.is_published(self.table):
-                rows = materialize(unseen(rows, warehouse[self.table], self.key))
-                if rows.isEmpty():
-                    return
-            transaction.append(self.table, step(transaction, rows) if step else rows)
+            rows = self.pending(warehouse, rows)
+            if not warehouse.is_published(self.table) or not rows.isEmpty():
+                transaction.append(self.table, step(transaction, rows) if step else rows)

@@ -18,8 +18,8 @@ from waybill.sources.warehouse import Transaction, Warehouse
 CHANGE_LOG = "row_change_log"
 CHANGE_ARCHIVE = "row_change_log_archive"
 CALL_LOG = "function_calls"
+GRANT_LOG = "temp_access_log"
 LOGIN_LOG = Ledger("login_log", "log_id")
-GRANT_LOG = Ledger("temp_access_log", "request_id")
 
 # ``origin`` names the feed or run that an entry came from, and ``log_id`` numbers its cause there.
 _CHANGE_LOG_COLUMNS = (
@@ -33,7 +33,7 @@ AUDIT_SCHEMAS = {
         "log_id bigint, login_time timestamp_ntz, session_user_name string, "
         "current_user_name string, client_ip string"
     ),
-    GRANT_LOG.table: (
+    GRANT_LOG: (
         "request_id bigint, request_time timestamp_ntz, caller_role string, operation string, "
         "expires_at timestamp_ntz, session_id bigint"
     ),

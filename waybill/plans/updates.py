@@ -44,10 +44,12 @@ def merge_client_changes(
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
 
     def step(transaction: Transaction, changes: DataFrame) -> DataFrame:
-        judged = _settle(warehouse, CLIENT_CHANGES, merges.judge_writes(changes, CLIENTS, warehouse))
+        checked = merges.judge_writes(changes, CLIENTS, warehouse)
+        judged = _settle(warehouse, CLIENT_CHANGES, checked)
         accepted, rejected = split(judged)
-        transaction.replace(CLIENTS.name, mutation.apply_changes(warehouse[CLIENTS.name], accepted))
         transaction.append("rejected_client_changes", rejected)
+        merged = mutation.apply_changes(warehouse[CLIENTS.name], accepted)
+        transaction.replace_after_deletes({CLIENTS.name: merged})
         return _entries(judged)
 
     CLIENT_CHANGES.apply(warehouse, changes_to(warehouse["row_changes"], CLIENTS.name), step)

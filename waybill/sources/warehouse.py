@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -42,12 +42,17 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Table:
-    """A published table. ``absent`` lists, by folder, the columns added since it was written."""
+    """A published table.
+
+    ``absent`` lists, by folder, the columns added since it was written. ``retired_id`` is the
+    highest id that the table held when it last lost rows.
+    """
 
     schema_json: dict
     folders: list[str]
     defaults: dict[str, str]
     absent: dict[str, list[str]] = field(default_factory=dict)
+    retired_id: int | None = None
 
     @property
     def schema(self) -> StructType:
@@ -114,20 +119,20 @@ class Warehouse:
         return self._read(name, self._runs[run][name])
 
     def highest_id(self, name: str) -> int:
-        """The table's highest id, or 0 if it is empty.
+        """The highest id that the table has ever held, or 0 if it has held none.
 
         Folders never change, so a long-running stream scans only those added since it last asked.
         """
         if not self.is_published(name):
             return _max_id(self[name]) or 0
-        folders = self._tables[name].folders
+        table = self._tables[name]
         scanned, highest = self._scanned_ids.get(name, ([], None))
-        if folders[: len(scanned)] != scanned:
-            scanned, highest = [], None
-        if added := folders[len(scanned) :]:
+        if not scanned or table.folders[: len(scanned)] != scanned:
+            scanned, highest = [], table.retired_id
+        if added := table.folders[len(scanned) :]:
             found = (highest, _max_id(self._read(name, added)))
             highest = max((value for value in found if value is not None), default=None)
-        self._scanned_ids[name] = (folders, highest)
+        self._scanned_ids[name] = (table.folders, highest)
         return highest or 0
 
     @contextmanager
@@ -194,6 +199,14 @@ class Transaction:
         """Make ``rows`` the table's new snapshot."""
         self._written[name] = [self._snapshot(name, rows, partition_by)]
 
+    def replace_after_deletes(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace stored tables that may have lost rows, whose ids must not be handed out again."""
+        for name, rows in tables.items():
+            self.replace(name, rows)
+        for name in tables:
+            retired_id = self.warehouse.highest_id(name)
+            self._tables[name] = replace(self._tables[name], retired_id=retired_id)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be.
 
@@ -219,11 +232,12 @@ class Transaction:
         if taken := set(added) & {column.name for column in kept}:
             raise ValueError(f"{name} already has column {sorted(taken)}")
         defaults = {column: text for column, text in table.defaults.items() if column not in drop}
-        self._tables[name] = _Table(
-            StructType([*kept, *(StructField(new.name, new.type) for new in add)]).jsonValue(),
-            table.folders,
-            defaults | {new.name: new.default for new in add if new.default is not None},
-            {folder: [*table.absent.get(folder, ()), *added] for folder in table.folders},
+        columns = StructType([*kept, *(StructField(new.name, new.type) for new in add)])
+        self._tables[name] = replace(
+            table,
+            schema_json=columns.jsonValue(),
+            defaults=defaults | {new.name: new.default for new in add if new.default is not None},
+            absent={folder: [*table.absent.get(folder, ()), *added] for folder in table.folders},
         )
 
     def finish(self) -> tuple[dict[str, _Table], dict[str, list[str]]]:
@@ -238,12 +252,11 @@ class Transaction:
         return self._tables[name]
 
     def _snapshot(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        if name in self._tables:
-            defaults = self._tables[name].defaults
-        else:
-            defaults = STORED_TABLES[name].defaults if name in STORED_TABLES else {}
+        defaults = STORED_TABLES[name].defaults if name in STORED_TABLES else {}
+        previous = self._tables.get(name) or _Table({}, [], defaults)
         folder = self._write(name, rows, partition_by)
-        self._tables[name] = _Table(rows.schema.toNullable().jsonValue(), [folder], defaults)
+        schema_json = rows.schema.toNullable().jsonValue()
+        self._tables[name] = replace(previous, schema_json=schema_json, folders=[folder], absent={})
         return folder
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from waybill.operators import grants, rate_limit
 from waybill.operators.feeds import REQUEST_ORDER, events_of
 from waybill.operators.rate_limit import DELETE_LIMIT, DELETE_WINDOW, Quota
+from waybill.operators.search import lookup_by_key
 from waybill.operators.verdicts import split
 from waybill.plans.deletes import log_grants
 from waybill.plans.ledger import Ledger
+from waybill.plans.trail import GRANT_LOG
 from waybill.sources.catalog import SESSION_EVENTS
 from waybill.sources.readers import read_stream
 from waybill.sources.scratch import materialize
@@ -86,7 +88,8 @@ def stream_temporary_grants(
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
 
     def publish(events: DataFrame) -> None:
-        issued = materialize(split(log_grants(warehouse, events)).accepted)
+        log_grants(warehouse, events_of(events, "request_privilege"))
+        issued = lookup_by_key(warehouse[GRANT_LOG], "request_id", events.select("event_id"))
         GRANT_VERDICTS.apply(
             warehouse,
             events_of(events, "delete_parcel"),

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators import status, tracking
+from waybill.operators import registration, status, tracking
 from waybill.operators.verdicts import split
 from waybill.plans import shipping
 from waybill.plans.shipping import REGISTRATIONS, STATUS_CHANGES
@@ -36,13 +35,18 @@ def stream_register_parcels(
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     last_source_client = Warehouse(spark, source_dir).highest_id("postal_clients")
-    step = partial(shipping.write_registrations, on_file_through=last_source_client)
+
+    def step(transaction: Transaction, requests: DataFrame) -> DataFrame:
+        known = registration.known_people(requests, warehouse["postal_clients"])
+        on_file = known.where(known.client_id <= last_source_client)
+        return shipping.write_registrations(transaction, requests, known, on_file)
 
     def publish(requests: DataFrame) -> None:
         REGISTRATIONS.apply(warehouse, requests.distinct(), step)
 
     requests = read_stream(spark, source_dir, REGISTRATION_REQUESTS, files_per_batch)
-    return run_stream(warehouse, requests, publish, REGISTRATIONS.table, interval)
+    verdicts = run_stream(warehouse, requests, publish, REGISTRATIONS.table, interval)
+    return verdicts.drop("request_time")
 
 
 def stream_status_changes(
