@@ -36,11 +36,10 @@ def learn_sender_groups(profiles: DataFrame, groups: int, seed: int) -> DataFram
     profiles = materialize(profiles)
     if profiles.isEmpty():
         return profiles.withColumn("group_no", F.lit(0))
-    points = profiles.withColumn("point", array_to_vector(_standardised(profiles)))
-    k_means = KMeans(
-        k=groups, seed=seed, tol=_TOLERANCE, featuresCol="point", predictionCol="group_no"
-    )
-    return k_means.fit(points).transform(points).drop("point")
+    points = profiles.withColumn("features", array_to_vector(_standardised(profiles)))
+    # Unlike the block solver, the row solver copes with fewer distinct points than groups.
+    k_means = KMeans(k=groups, seed=seed, tol=_TOLERANCE, solver="row", predictionCol="group_no")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def _standardised(profiles: DataFrame) -> Column:

@@ -45,7 +45,7 @@ class _Table:
     """A published table.
 
     ``absent`` lists, by folder, the columns added since it was written. ``retired_id`` is the
-    highest id that the table held when it last lost rows.
+    highest id that the table held when it last lost rows, and ``version`` its last commit.
     """
 
     schema_json: dict
@@ -53,6 +53,7 @@ class _Table:
     defaults: dict[str, str]
     absent: dict[str, list[str]] = field(default_factory=dict)
     retired_id: int | None = None
+    version: int = 0
 
     @property
     def schema(self) -> StructType:
@@ -110,6 +111,10 @@ class Warehouse:
         """The Parquet folders that make up a published table."""
         return [f"{self.root}/{folder}" for folder in self._tables[name].folders]
 
+    def version_of(self, name: str) -> int:
+        """The number of the commit that last changed a table; 0 if it was never published."""
+        return self._tables[name].version if self.is_published(name) else 0
+
     def has_run(self, run: str) -> bool:
         """Whether a transaction of this name was committed."""
         return run in self._runs
@@ -175,12 +180,17 @@ class Warehouse:
             self._runs = commit["runs"]
 
     def _commit(self, tables: dict[str, _Table], runs: dict[str, dict[str, list[str]]]) -> None:
+        version = self._version + 1
+        tables = {
+            name: table if table == self._tables.get(name) else replace(table, version=version)
+            for name, table in tables.items()
+        }
         commit = {"tables": {name: asdict(table) for name, table in tables.items()}, "runs": runs}
         try:
-            self._commit_file(self._version + 1).create_text(json.dumps(commit))
+            self._commit_file(version).create_text(json.dumps(commit))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.root} changed while this job ran") from taken
-        self._version, self._tables, self._runs = self._version + 1, tables, runs
+        self._version, self._tables, self._runs = version, tables, runs
 
 
 class Transaction:

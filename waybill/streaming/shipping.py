@@ -59,13 +59,16 @@ def stream_status_changes(
 ) -> DataFrame:
     """Apply status changes continuously, keeping each parcel's current status as state.
 
-    The state is built from the movement history whenever the job starts, which spares each batch
-    from reading that history. A request older than its parcel's last accepted one is ``late``.
+    The state spares each batch from reading the movement history. It is built from that history at
+    the first start, and again if another job has changed the history since. A request older than its
+    parcel's last accepted one is ``late``.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    with warehouse.transaction() as transaction:
-        newest = tracking.latest_status(warehouse["parcel_movements"]).drop("status_name")
-        transaction.replace(PARCEL_STATE.name, newest)
+    state_version = warehouse.version_of(PARCEL_STATE.name)
+    if state_version == 0 or state_version < warehouse.version_of("parcel_movements"):
+        with warehouse.transaction() as transaction:
+            newest = tracking.latest_status(warehouse["parcel_movements"]).drop("status_name")
+            transaction.replace(PARCEL_STATE.name, newest)
 
     def publish(requests: DataFrame) -> None:
         STATUS_CHANGES.apply(warehouse, requests.distinct(), _advance_statuses)
