@@ -89,7 +89,8 @@ class _Maker(random.Random):
         return row | {"discount_rate": self.one(None, Decimal(3))}
 
     def employee(self, id):
-        roles = ["app_writer"] if id in (17, 1) else self.one(None, [], [None, "app_writer"], [None])
+        writer = [None, "app_writer"]
+        roles = writer if id in (17, 1) else self.one(None, [], writer, [None])
         home, tenant = self.hot(_DEPARTMENTS), self.hot(list(_TENANTS))
         return rows.employee(id, home, segment_id=tenant, db_roles=roles)
 
@@ -154,7 +155,8 @@ class _Maker(random.Random):
         return row | self.spoiled({name: row[name] for name in optional})
 
     def event(self, id):
-        kinds = ["delete_parcel"] * 5 + ["request_privilege"] * 2 + ["login", "set_context", "LOGIN"]
+        kinds = ["delete_parcel"] * 5 + ["request_privilege"] * 2
+        kinds += ["login", "set_context", "LOGIN"]
         details = {
             "current_user_name": "app_reader",
             "client_ip": f"192.0.2.{self.randrange(3)}",

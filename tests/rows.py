@@ -143,7 +143,8 @@ def grant_request(id, second, minutes, **values):
 
 
 def delete_attempt(id, second, parcel_id=1, **values):
-    return event(id, second, "delete_parcel", **({"parcel_id": parcel_id, "segment_id": 1} | values))
+    target = {"parcel_id": parcel_id, "segment_id": 1}
+    return event(id, second, "delete_parcel", **(target | values))
 
 
 def change(id, table_name, old=None, new=None, second=None, **values):

@@ -8,12 +8,10 @@ from datetime import timedelta
 
 import pytest
 
-from tests.rows import KEY, NOW, all_text, at, by_key, change, client, employee, frame, movement
+from tests.rows import KEY, NOW, add_file, all_text, at, by_key, change, client, employee, movement
 from waybill.functions.cipher import Cipher
 from waybill.operators.privacy import MASK
 from waybill.plans import audit, privacy
-from waybill.plans.trail import BulkRun
-from waybill.sources.catalog import CLIENTS
 from waybill.sources.warehouse import Warehouse
 
 # Parts of every made-up phone, address and password hash in the seed.
@@ -54,13 +52,13 @@ def test_archiving_moves_strictly_older_rows_once(spark, folders, caplog):
     assert [message.split(" log rows")[0] for message in caplog.messages] == ["moved 1", "moved 0"]
 
 
-def test_snapshots_are_compared_before_masking(spark, folders):
-    before = frame(spark, "postal_clients", [client(1), client(2), client(3), client(4)])
+def test_snapshots_are_compared_before_masking(spark, folders, tmp_path):
+    where = folders(postal_clients=[client(1), client(2), client(3), client(4)])
     later = [client(1), client(2, phone="8111"), client(4, middle_name=""), client(5)]
-    after = frame(spark, "postal_clients", later)
-    warehouse, run = Warehouse(spark, *folders()), BulkRun("nightly", "auditor", NOW)
-    audit.log_snapshot_changes(warehouse, CLIENTS, before, after, run)
-    log = audit.log_snapshot_changes(warehouse, CLIENTS, before, after, run)
+    add_file(tmp_path, "postal_clients", later)
+    options = {"later_dir": str(tmp_path), "user": "auditor", "as_of": NOW}
+    audit.capture_snapshot_changes(spark, *where, **options)
+    log = audit.capture_snapshot_changes(spark, *where, **options)
 
     assert by_key(log, "record_id", "operation", "changed_by", "change_time") == {
         "2": ("UPDATE", "auditor", NOW),

@@ -100,8 +100,8 @@ def test_month_end_reprices_only_where_the_discount_really_changed(spark, folder
 
     prices = {row["id"]: row["declared_value"] for row in seed.TABLES["parcels"]}
     assert by_key(warehouse["parcels"], "id", "declared_value") == prices | {1: 800, 9: 720}
-    offers = by_key(warehouse["postal_clients"], "id", "personal_discount", "reactivation_bonus_rub")
-    assert offers == {
+    offers = ["personal_discount", "reactivation_bonus_rub"]
+    assert by_key(warehouse["postal_clients"], "id", *offers) == {
         id: (20 * (id in (1, 3, 5)), 500 * (id in (2, 4, 6, 8, 10))) for id in range(1, 12)
     }
     rates = by_key(warehouse["route_segments"], "id", "discount_rate")

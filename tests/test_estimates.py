@@ -73,7 +73,7 @@ def test_delivery_percentiles_are_real_times_near_their_ranks(spark, sample_dir)
 def test_delivery_percentiles_hold_for_a_hub_and_skip_negative_times(spark):
     created = instant(CUTOFF)
     ids = spark.range(-1, 100_000)
-    parcels = ids.select("id", created.alias("created_at"), F.lit(5).alias("departure_department_id"))
+    parcels = ids.withColumns({"created_at": created, "departure_department_id": F.lit(5)})
     movements = ids.select(
         F.col("id").alias("parcel_id"),
         F.lit(8).alias("status_id"),

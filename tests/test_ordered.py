@@ -16,7 +16,7 @@ from waybill.sources.scratch import materialize
 def readings():
     draw = random.Random(7)
     return [
-        (id, "hot" if id % 3 else f"cold{id % 50}", draw.randrange(5), draw.choice([None, None, id]))
+        (id, "hot" if id % 3 else f"cold{id % 50}", draw.randrange(5), draw.choice([None, id]))
         for id in draw.sample(range(900), 900)
     ]
 

@@ -9,7 +9,7 @@ import pytest
 
 from tests.rows import by_key, change, employee, event, frame, movement, values
 from tests.seed import stored
-from waybill.operators import tenancy, tracking, write_guards
+from waybill.operators import tenancy, tracking
 from waybill.operators.feeds import events_of
 from waybill.operators.tenancy import Context
 from waybill.plans import tenancy as jobs

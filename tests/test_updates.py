@@ -71,7 +71,8 @@ def test_every_assignment_sees_the_old_row_and_touched_rows_are_logged(spark, fo
         spark, *where, condition="id = 2 OR tags[0] = 'x'", assignments=assignments
     )
 
-    assert tuples(result.where("touched"), "id", *ROUTE, "weight_kg") == [(2, 1, 2, Decimal("0.267"))]
+    touched = result.where("touched")
+    assert tuples(touched, "id", *ROUTE, "weight_kg") == [(2, 1, 2, Decimal("0.267"))]
     [entry] = Warehouse(spark, *where)["row_change_log"].collect()
     assert json.loads(entry.old_data)["weight_kg"] == float(stored("parcels", 2)["weight_kg"])
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.rows import by_key, values
+from tests.rows import by_key, tuples, values
 from waybill.plans.updates import compact_tables, upgrade_parcel_layout
 from waybill.sources.catalog import PARCEL_CORE, TEXT
 from waybill.sources.scratch import materialize, shared_folder
@@ -112,9 +112,10 @@ def test_compaction_keeps_the_rows_in_fewer_folders(spark, open_warehouse):
         for id in range(3):
             transaction.append("notes", spark.range(id, id + 1))
 
-    assert compact_tables(warehouse, max_folders=2) == ["notes"]
-    assert len(warehouse.locations("notes")) == 1
-    assert values(warehouse["notes"], "id") == [0, 1, 2]
+    report = compact_tables(spark, warehouse.source_dir, warehouse.root, max_folders=2)
+    assert tuples(report) == [("notes", 3, 1), ("tidy", 1, 1)]
+    assert open_warehouse().locations("tidy") == warehouse.locations("tidy")
+    assert values(open_warehouse()["notes"], "id") == [0, 1, 2]
 
 
 def test_intermediate_results_lie_in_the_shared_folder_until_the_job_ends(spark, open_warehouse):

@@ -110,12 +110,12 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--save", metavar="DIR", help="write the result to this new folder")
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
-            command.add_argument(
-                f"--{name.replace('_', '-')}",
-                default=parameter.default,
-                help="default: %(default)s",
-                **_flag_settings(hints[name]),
-            )
+            settings = _flag_settings(hints[name])
+            if parameter.default is parameter.empty:
+                settings |= {"required": True}
+            else:
+                settings |= {"default": parameter.default, "help": "default: %(default)s"}
+            command.add_argument(f"--{name.replace('_', '-')}", **settings)
 
 
 def build_parser() -> argparse.ArgumentParser:

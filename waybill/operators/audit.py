@@ -149,8 +149,10 @@ def parcel_version_history(parcel_changes: DataFrame) -> DataFrame:
 
 def user_activity_report(feeds: Tables) -> DataFrame:
     """What each user attempted on each day, across sessions, row writes and business calls."""
+    events = _user_days(
+        feeds["session_events"], "event_id", "event_time", "event_type", "client_ip"
+    )
     event_type = F.col("event_type")
-    events = _user_days(feeds["session_events"], "event_id", "event_time", "event_type", "client_ip")
     sessions = events.groupBy("user_name", "day").agg(
         F.count_distinct(F.when(event_type == "login", F.col("client_ip"))).alias("distinct_ips"),
         *(F.count_if(event_type == kind).alias(name) for name, kind in _EVENT_COUNTERS.items()),

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,23 +32,20 @@ def assign_ids(
             {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )
     )
-    # One row per shuffle partition, however many rows are numbered.
-    extents = (
-        ranged.groupBy("_range")
-        .agg(F.min("_position").alias("first"), F.count("*").alias("size"))
-        .toArrow()
-        .sort_by("_range")
-    )
-    sizes = extents["size"].to_numpy()
-    offsets = after + 1 + (np.cumsum(sizes) - sizes) - extents["first"].to_numpy()
-    by_range = rows.sparkSession.createDataFrame(
-        pa.table({"_range": extents["_range"], "_offset": offsets})
-    )
-    return (
-        ranged.join(F.broadcast(by_range), "_range")
-        .withColumn(column, F.when(F.col("_numbered"), F.col("_position") + F.col("_offset")))
-        .drop("_range", "_numbered", "_position", "_offset")
-    )
+    new_id = after + 1 + F.col("_position") + _range_offsets(ranged)[F.col("_range")]
+    numbered = ranged.withColumn(column, F.when(F.col("_numbered"), new_id))
+    return numbered.drop("_numbered", "_range", "_position")
+
+
+def _range_offsets(ranged: DataFrame) -> Column:
+    """For each range, what turns a position into an overall rank. There is one per partition."""
+    extents = sorted(ranged.groupBy("_range").agg(F.min("_position"), F.count("*")).collect())
+    offsets, rows_before = {}, 0
+    for number, first_position, size in extents:
+        offsets[number] = rows_before - first_position
+        rows_before += size
+    listed = (f"{offsets.get(number, 0)}L" for number in range(max(offsets, default=0) + 1))
+    return F.expr(f"array({', '.join(listed)})")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

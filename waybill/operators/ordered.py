@@ -25,7 +25,7 @@ MIN_SLICE_ROWS_SETTING = "spark.waybill.minSliceRows"
 _MIN_SLICE_ROWS = 25_000
 
 # Bounds the cut points and the slice summaries, which are broadcast, whatever the input's size.
-_MAX_SLICES = 16_384
+_MAX_CUTS = 32_768
 _SLICES_PER_PARTITION = 4
 _PROBES_PER_SLICE = 16
 
@@ -65,13 +65,14 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """The sorted positions at which each oversized group is cut; None if none can be oversized.
 
-    They are estimated from a sample, which decides how even the slices are but never a result.
+    They are estimated from a sample. Any cut points give the same results; good ones give even
+    slices.
     """
     settings = rows.sparkSession.conf
     slices = int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
     total = rows.count()
     slice_rows = max(
-        total / min(slices, _MAX_SLICES),
+        total / min(slices, _MAX_CUTS // 2),
         int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))),
         _PROBES_PER_SLICE,
     )
@@ -83,6 +84,7 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
         .sample(fraction=_PROBES_PER_SLICE / slice_rows, seed=0)
         .withColumn("_starts_slice", probe_no % _PROBES_PER_SLICE == 0)
         .where("_starts_slice")
+        .limit(_MAX_CUTS)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
     )
@@ -153,9 +155,10 @@ def running(
     )
     if sliced.any_cut:
         carried = _carried_values(sliced.cut_groups(), keys, order, values)
-        result = result.join(F.broadcast(carried), [*keys, SLICE], "left").withColumns(
-            {name: spec.merge(F.col(name), F.col("_carried")[name]) for name, spec in values.items()}
-        )
+        merged = {
+            name: spec.merge(F.col(name), F.col("_carried")[name]) for name, spec in values.items()
+        }
+        result = result.join(F.broadcast(carried), [*keys, SLICE], "left").withColumns(merged)
     return result.select(*rows.columns, *values)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from waybill.functions.logic import any_null, any_of
 from waybill.operators.keys import flag_matches
 from waybill.operators.verdicts import is_accepted, reject
+from waybill.sources.catalog import STORED_TABLES
 from waybill.sources.readers import Tables
 from waybill.sources.scratch import materialize
 from waybill.sources.spec import Field, TableSpec
@@ -74,30 +75,31 @@ def validate_unique(
     return reject(flagged, duplicate_key=~F.col("_wins") & ~any_null(*key)).drop("_wins")
 
 
-def integrity_report(tables: Tables, specs: Iterable[TableSpec]) -> DataFrame:
-    """Count the rows that break each declared rule: ``table_name, rule, subject, breaches``."""
-    reports = []
-    for spec in specs:
-        rows = tables[spec.name]
-        counts = [
-            _row_breaches(rows, spec),
-            *(_surplus_rows(rows, key) for key in [("id",), *spec.unique]),
-            *(_orphans(rows, spec.links_to(name), tables[name]) for name in sorted(spec.parents)),
-        ]
-        reports += [count.select(F.lit(spec.name).alias("table_name"), "*") for count in counts]
-    return reduce(DataFrame.unionByName, reports)
-
-
-def _tally(rows: DataFrame, totals: Sequence[tuple[str, str, Column]]) -> DataFrame:
-    """One report row for each (rule, subject, aggregate), from a single pass over ``rows``."""
-    entries = [
-        F.struct(
-            F.lit(rule).alias("rule"),
-            F.lit(subject).alias("subject"),
-            F.coalesce(total, F.lit(0)).alias("breaches"),
-        )
-        for rule, subject, total in totals
+def breach_counts(tables: Tables, spec: TableSpec) -> DataFrame:
+    """Count the breaches of a table's own rules and of the references that lead to it.
+
+    Gives one row per rule: ``table_name, rule, subject, breaches``.
+    """
+    rows = tables[spec.name]
+    counts = [
+        _row_breaches(rows, spec),
+        _id_breaches(tables, spec),
+        *(_surplus_rows(rows, spec, key) for key in spec.unique),
     ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _entry(table_name: str, rule: str, subject: str, breaches: Column) -> Column:
+    return F.struct(
+        F.lit(table_name).alias("table_name"),
+        F.lit(rule).alias("rule"),
+        F.lit(subject).alias("subject"),
+        F.coalesce(breaches, F.lit(0)).alias("breaches"),
+    )
+
+
+def _tally(rows: DataFrame, entries: Sequence[Column]) -> DataFrame:
+    """One report row for each aggregating entry, from a single pass over ``rows``."""
     return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
@@ -109,21 +111,36 @@ def _row_breaches(rows: DataFrame, spec: TableSpec) -> DataFrame:
         *(("reference", f.name, _is_unknown_code(f)) for f in fields if f.codes),
         *(("check", check.reason, ~F.expr(check.predicate)) for check in spec.checks),
     ]
-    return _tally(rows, [(rule, subject, F.count_if(broken)) for rule, subject, broken in rules])
+    return _tally(rows, [_entry(spec.name, *rule, F.count_if(broken)) for *rule, broken in rules])
 
 
-def _surplus_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _surplus_rows(rows: DataFrame, spec: TableSpec, key: Sequence[str]) -> DataFrame:
     holders = rows.where(~any_null(*key)).groupBy(*key).count()
-    return _tally(holders, [("unique", ", ".join(key), F.sum(F.col("count") - 1))])
+    return _tally(holders, [_entry(spec.name, "unique", ", ".join(key), F.sum(F.col("count") - 1))])
 
 
-def _orphans(rows: DataFrame, links: Sequence[Field], parent: DataFrame) -> DataFrame:
-    names = [link.name for link in links]
-    dangling = (
-        rows.unpivot([], names, "link", "id")
+def _id_breaches(tables: Tables, spec: TableSpec) -> DataFrame:
+    """Find repeated ids and orphans without a join, by counting every use of each id at once."""
+    links = [
+        (child.name, field.name)
+        for child in STORED_TABLES.values()
+        for field in child.links_to(spec.name)
+    ]
+    uses = {f"{name}_{column}": (name, column) for name, column in [(spec.name, "id"), *links]}
+    mentions = [
+        tables[name].select(F.col(column).alias("id"), F.lit(use).alias("use"))
+        for use, (name, column) in uses.items()
+    ]
+    per_id = (
+        reduce(DataFrame.unionByName, mentions)
         .where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(*(F.count_if(F.col("link") == name).alias(name) for name in names))
-        .join(parent.select("id"), "id", "left_anti")
+        .agg(*(F.count_if(F.col("use") == use).alias(use) for use in uses))
     )
-    return _tally(dangling, [("reference", name, F.sum(name)) for name in names])
+    holders, *referrers = map(F.col, uses)
+    repeats = _entry(spec.name, "unique", "id", F.sum(F.when(holders > 1, holders - 1)))
+    orphans = [
+        _entry(name, "reference", column, F.sum(F.when(holders == 0, count)))
+        for (name, column), count in zip(links, referrers)
+    ]
+    return _tally(per_id, [repeats, *orphans])

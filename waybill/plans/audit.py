@@ -12,8 +12,9 @@ from waybill.operators import audit
 from waybill.operators.feeds import DELETE, INSERT, UPDATE, changes_to
 from waybill.operators.keys import unseen
 from waybill.plans import trail
-from waybill.plans.trail import CHANGE_ARCHIVE, CHANGE_LOG, BulkRun
-from waybill.sources.catalog import ROW_CHANGES
+from waybill.plans.trail import CHANGE_ARCHIVE, CHANGE_LOG, OWNER, BulkRun
+from waybill.sources.catalog import CLIENTS, ROW_CHANGES, STORED_TABLES
+from waybill.sources.readers import read_table
 from waybill.sources.spec import TableSpec
 from waybill.sources.warehouse import Warehouse
 
@@ -38,6 +39,24 @@ def log_row_changes(warehouse: Warehouse, row_changes: DataFrame) -> None:
         trail.append_changes(transaction, ROW_CHANGES.name, entries)
 
 
+def capture_snapshot_changes(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    later_dir: str,
+    table: str = CLIENTS.name,
+    user: str = OWNER,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Log how a table differs between the source folder and a later snapshot of it."""
+    spec = STORED_TABLES[table]
+    before, after = (read_table(spark, folder, spec) for folder in (source_dir, later_dir))
+    run = BulkRun(f"{table} from {source_dir} to {later_dir}", user, as_of)
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    return log_snapshot_changes(warehouse, spec, before, after, run)
+
+
 def log_snapshot_changes(
     warehouse: Warehouse, spec: TableSpec, before: DataFrame, after: DataFrame, run: BulkRun
 ) -> DataFrame:

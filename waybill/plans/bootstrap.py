@@ -23,6 +23,7 @@ from waybill.sources.warehouse import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
+INTEGRITY_REPORT = "integrity_report"
 PARTITIONED_PARCELS = "parcels_partitioned"
 REFUSED_PARCELS = "parcels_refused"
 
@@ -45,9 +46,7 @@ def bootstrap_warehouse(
     _report_breaches(warehouse, strict)
     for names in _parents_first():
         with warehouse.transaction() as transaction:
-            for name in names:
-                if not warehouse.is_published(name):
-                    transaction.replace(name, warehouse[name])
+            transaction.adopt(*names)
 
     ranges = TimeRanges.around(current)
     with warehouse.transaction() as transaction:
@@ -59,13 +58,19 @@ def bootstrap_warehouse(
     return _row_counts(warehouse, ranges)
 
 
-def _report_breaches(warehouse: Warehouse, strict: bool) -> None:
+def _publish_integrity_report(warehouse: Warehouse) -> DataFrame:
+    reports = (quality.breach_counts(warehouse, spec) for spec in STORED_TABLES.values())
     with warehouse.transaction() as transaction:
-        report = quality.integrity_report(warehouse, STORED_TABLES.values())
-        transaction.replace("integrity_report", report.hint("rebalance"))
+        transaction.replace(INTEGRITY_REPORT, next(reports))
+        for report in reports:
+            transaction.append(INTEGRITY_REPORT, report)
+    return warehouse[INTEGRITY_REPORT]
+
+
+def _report_breaches(warehouse: Warehouse, strict: bool) -> None:
     findings = [
         f"{row.breaches} rows of {row.table_name} break the {row.rule} rule on {row.subject}"
-        for row in warehouse["integrity_report"].where(F.col("breaches") > 0).collect()
+        for row in _publish_integrity_report(warehouse).where(F.col("breaches") > 0).collect()
     ]
     if findings and strict:
         raise RejectedRowsError("; ".join(findings))
@@ -97,8 +102,7 @@ def integrity_report(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Count the stored rows that break each not-null, length, unique, check and reference rule."""
-    tables = Warehouse(spark, source_dir, warehouse_dir)
-    return quality.integrity_report(tables, STORED_TABLES.values())
+    return _publish_integrity_report(Warehouse(spark, source_dir, warehouse_dir))
 
 
 def partition_parcels(

@@ -33,10 +33,10 @@ def encrypt_client_data(
     *,
     key: bytes | None = None,
 ) -> DataFrame:
-    """Publish ``postal_clients_encrypted``, whose phones and addresses are encrypted under ``key``.
+    """Encrypt every client's phone and address under ``key``.
 
-    Returns a proof for each client: both values decrypted again, and the null that another key
-    gives for the phone.
+    Publishes ``postal_clients_encrypted`` and returns a proof for each client: both values
+    decrypted again, and the null that another key gives for the phone.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     cipher = cipher_for(spark, key, warehouse_dir)
@@ -51,7 +51,10 @@ def encrypt_client_data(
 def export_redacted_people(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Publish ``postal_clients_redacted`` and ``employees_redacted``, and list the people in both."""
+    """Export clients and employees for analysts, without phones, addresses or password hashes.
+
+    Publishes ``postal_clients_redacted`` and ``employees_redacted``, and lists the people in both.
+    """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     with warehouse.transaction() as transaction:
         for spec in (CLIENTS, EMPLOYEES):

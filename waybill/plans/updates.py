@@ -169,10 +169,18 @@ def upgrade_parcel_layout(
     return warehouse[table_name]
 
 
-def compact_tables(warehouse: Warehouse, max_folders: int = 16) -> list[str]:
-    """Rewrite each table that many appends have scattered as one folder; name those rewritten."""
-    names = [name for name in warehouse.published() if len(warehouse.locations(name)) > max_folders]
+def compact_tables(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, *, max_folders: int = 64
+) -> DataFrame:
+    """Rewrite as one folder each table that many appends have scattered.
+
+    Returns every published table with its number of folders before and after.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    before = {name: len(warehouse.locations(name)) for name in warehouse.published()}
     with warehouse.transaction() as transaction:
-        for name in names:
-            transaction.replace(name, warehouse[name])
-    return names
+        for name, folders in before.items():
+            if folders > max_folders:
+                transaction.replace(name, warehouse[name])
+    report = [(name, folders, len(warehouse.locations(name))) for name, folders in before.items()]
+    return spark.createDataFrame(report, "table_name string, folders_before int, folders_after int")

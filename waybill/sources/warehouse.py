@@ -205,6 +205,12 @@ class Transaction:
         self._writes: list[Future] = []
         self._written: dict[str, list[str]] = defaultdict(list)
 
+    def adopt(self, *names: str) -> None:
+        """Copy stored tables from the source folder, unless the warehouse has them already."""
+        for name in names:
+            if name not in self._tables:
+                self._snapshot(name, self.warehouse[name])
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's new snapshot."""
         self._written[name] = [self._snapshot(name, rows, partition_by)]
@@ -221,12 +227,13 @@ class Transaction:
         """Add rows to a table, creating it if need be.
 
         Columns are matched by name: those the table lacks are ignored, and those the rows lack get
-        their defaults. A stored table is copied from the source folder before its first append.
+        their defaults. A stored table is adopted first.
         """
         if name not in self._tables and name not in STORED_TABLES:
             self.replace(name, rows)
             return
-        table = self._own(name)
+        self.adopt(name)
+        table = self._tables[name]
         absent = [column for column in table.schema.names if column not in rows.columns]
         folder = self._write(name, rows.select(*table.layout(absent)))
         self._tables[name] = replace(table, folders=[*table.folders, folder])
@@ -234,7 +241,8 @@ class Transaction:
 
     def alter(self, name: str, add: Sequence[Field] = (), drop: Sequence[str] = ()) -> None:
         """Drop and add columns without rewriting a row; stored rows show the new defaults."""
-        table = self._own(name)
+        self.adopt(name)
+        table = self._tables[name]
         kept = [column for column in table.schema if column.name not in drop]
         added = [new.name for new in add]
         if unknown := set(drop) - set(table.schema.names):
@@ -256,11 +264,6 @@ class Transaction:
             write.result()
         return self._tables, dict(self._written)
 
-    def _own(self, name: str) -> _Table:
-        if name not in self._tables:
-            self._snapshot(name, self.warehouse[name])
-        return self._tables[name]
-
     def _snapshot(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         defaults = STORED_TABLES[name].defaults if name in STORED_TABLES else {}
         previous = self._tables.get(name) or _Table({}, [], defaults)

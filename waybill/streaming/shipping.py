@@ -60,8 +60,8 @@ def stream_status_changes(
     """Apply status changes continuously, keeping each parcel's current status as state.
 
     The state spares each batch from reading the movement history. It is built from that history at
-    the first start, and again if another job has changed the history since. A request older than its
-    parcel's last accepted one is ``late``.
+    the first start, and again if another job has changed the history since. A request older than
+    its parcel's last accepted one is ``late``.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     state_version = warehouse.version_of(PARCEL_STATE.name)

@@ -25,16 +25,14 @@ class KeyedTable:
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """Each key's current row."""
-        rows = warehouse[self.name]
-        is_compact = len(warehouse.locations(self.name)) == 1
-        return rows if is_compact else last_per_key(rows, self.keys, self.order)
+        return last_per_key(warehouse[self.name], self.keys, self.order)
 
     def upsert(self, transaction: Transaction, rows: DataFrame) -> None:
         """Offer new rows. Offering a row again, or an outdated one, changes nothing."""
         warehouse = transaction.warehouse
         folders = warehouse.locations(self.name) if warehouse.is_published(self.name) else []
         if len(folders) < self.max_folders:
-            transaction.append(self.name, last_per_key(rows, self.keys, self.order))
+            transaction.append(self.name, rows)
         else:
             merged = warehouse[self.name].unionByName(rows)
             transaction.replace(self.name, last_per_key(merged, self.keys, self.order))

@@ -14,11 +14,11 @@ from waybill.sources.warehouse import Warehouse
 from waybill.streaming.runner import run_stream
 from waybill.streaming.state import KeyedTable
 
-# A group's count only grows, so it also tells which of the group's rows is the newest.
+# A parcel's count of scans only grows, so it also tells which of the parcel's rows is the newest.
 CURRENT_STATUS = KeyedTable("current_status", ["parcel_id"], order=["scans"])
-DEPARTMENT_TOTALS = KeyedTable(
-    "department_totals", ["departure_department_id"], order=["parcels_count"]
-)
+
+DEPARTMENT_TOTALS = "department_totals"
+SITE_TOTALS = "site_totals"
 
 
 def stream_latest_status(
@@ -29,7 +29,10 @@ def stream_latest_status(
     files_per_batch: int | None = None,
     interval: timedelta | None = None,
 ) -> DataFrame:
-    """Keep each parcel's newest scan and number of scans current, in any order of arrival."""
+    """Keep each parcel's newest scan and number of scans current, in any order of arrival.
+
+    While the job runs, ``CURRENT_STATUS.read(warehouse)`` gives the table.
+    """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     newest = F.max(F.struct(*tracking.SCAN_ORDER, "status_id")).alias("newest")
     statuses = (
@@ -40,7 +43,13 @@ def stream_latest_status(
             "parcel_id", "newest.movement_id", "newest.event_timestamp", "newest.status_id", "scans"
         )
     )
-    return _maintain(warehouse, CURRENT_STATUS, statuses, interval)
+
+    def publish(changed: DataFrame) -> None:
+        with warehouse.transaction() as transaction:
+            CURRENT_STATUS.upsert(transaction, changed)
+
+    run_stream(warehouse, statuses, publish, CURRENT_STATUS.name, interval)
+    return CURRENT_STATUS.read(warehouse)
 
 
 def stream_department_financials(
@@ -56,18 +65,16 @@ def stream_department_financials(
     Totals are kept per department and named afterwards, so a busy hub never skews a join.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    parcels = read_stream(spark, source_dir, PARCELS, files_per_batch)
-    running_totals = revenue.parcel_totals(parcels, DEPARTMENT_TOTALS.keys)
-    totals = _maintain(warehouse, DEPARTMENT_TOTALS, running_totals, interval)
-    return revenue.totals_by_site(totals, warehouse["departments"])
-
+    departments, key = warehouse["departments"], ["departure_department_id"]
 
-def _maintain(
-    warehouse: Warehouse, table: KeyedTable, aggregate: DataFrame, interval: timedelta | None
-) -> DataFrame:
     def publish(changed: DataFrame) -> None:
+        totals = changed
+        if warehouse.is_published(DEPARTMENT_TOTALS):
+            totals = warehouse[DEPARTMENT_TOTALS].join(changed, key, "left_anti").union(changed)
         with warehouse.transaction() as transaction:
-            table.upsert(transaction, changed)
+            transaction.replace(DEPARTMENT_TOTALS, totals)
+            transaction.replace(SITE_TOTALS, revenue.totals_by_site(totals, departments))
 
-    run_stream(warehouse, aggregate, publish, table.name, interval)
-    return table.read(warehouse)
+    parcels = read_stream(spark, source_dir, PARCELS, files_per_batch)
+    by_department = revenue.parcel_totals(parcels, key)
+    return run_stream(warehouse, by_department, publish, SITE_TOTALS, interval)
