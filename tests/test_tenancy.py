@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import by_key, change, employee, event, frame, movement, values
+from tests.rows import all_text, by_key, change, employee, event, frame, movement, values
 from tests.seed import stored
 from waybill.operators import tenancy, tracking
 from waybill.operators.feeds import events_of
@@ -77,6 +77,7 @@ def test_each_extract_folder_holds_what_its_tenant_sees_and_nothing_stale(spark,
 
     jobs.tenant_extracts(spark, *where)
     assert {tenant: extracted(tenant) for tenant in SEEN_BY_TENANT} == SEEN_BY_TENANT
+    assert "made-up-hash" not in all_text(where[1])
 
     warehouse = Warehouse(spark, *where)
     with warehouse.transaction() as transaction:

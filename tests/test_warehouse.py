@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,8 +11,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.rows import by_key, tuples, values
-from waybill.plans.updates import compact_tables, upgrade_parcel_layout
+from tests.rows import bag, by_key, tuples, values
+from waybill.plans.upkeep import cluster_table, compact_tables, upgrade_parcel_layout
 from waybill.sources.catalog import PARCEL_CORE, TEXT
 from waybill.sources.scratch import materialize, shared_folder
 from waybill.sources.spec import Field
@@ -118,6 +119,17 @@ def test_compaction_keeps_the_rows_in_fewer_folders(spark, open_warehouse):
     assert values(open_warehouse()["notes"], "id") == [0, 1, 2]
 
 
+def test_clustering_keeps_every_row_and_gives_each_file_its_own_range(scattered_spark, awkward_dir):
+    source = Warehouse(scattered_spark, awkward_dir)
+    files = cluster_table(scattered_spark, awkward_dir, source.root)
+    ranges = sorted(tuples(files, "lowest", "highest"))
+
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+    assert sum(lowest <= 500 <= highest for lowest, highest in ranges) > 1
+    clustered = Warehouse(scattered_spark, awkward_dir, source.root)["parcels"]
+    assert bag(clustered.toArrow()) == bag(source["parcels"].toArrow())
+
+
 def test_intermediate_results_lie_in_the_shared_folder_until_the_job_ends(spark, open_warehouse):
     with open_warehouse().transaction():
         [file] = materialize(spark.range(0, 1, 1, 1)).inputFiles()

@@ -51,7 +51,10 @@ def log_entries(changes: DataFrame, spec: TableSpec) -> DataFrame:
 
 def change_log(row_changes: DataFrame) -> DataFrame:
     """The change-log rows for a feed of writes to any table."""
-    logs = [log_entries(changes_to(row_changes, spec.name), spec) for spec in AUDITED_TABLES]
+    logs = [
+        log_entries(changes_to(row_changes, spec.name, UPDATE, DELETE), spec)
+        for spec in AUDITED_TABLES
+    ]
     return reduce(DataFrame.unionByName, logs)
 
 

@@ -22,18 +22,21 @@ _EVENT_DETAILS = {
 }
 
 
+def each_once(feed: DataFrame) -> DataFrame:
+    """Drop repeated deliveries. A feed's first column identifies a row."""
+    return feed.dropDuplicates(feed.columns[:1])
+
+
 def events_of(session_events: DataFrame, event_type: str) -> DataFrame:
     """The session events of one type, with the columns that this type uses."""
-    return (
-        session_events.where(F.col("event_type") == event_type)
-        .select(*_EVENT_HEADER, *_EVENT_DETAILS[event_type])
-        .distinct()
-    )
+    events = session_events.where(F.col("event_type") == event_type)
+    return each_once(events.select(*_EVENT_HEADER, *_EVENT_DETAILS[event_type]))
 
 
 def lines_for(staged_rows: DataFrame, table_name: str) -> DataFrame:
     """The staged lines that are bound for one table."""
-    return staged_rows.where(F.col("target_table") == table_name).drop("target_table").distinct()
+    lines = staged_rows.where(F.col("target_table") == table_name)
+    return each_once(lines.select("line_id", "staged_at", "payload"))
 
 
 def changes_to(row_changes: DataFrame, table_name: str, *operations: str) -> DataFrame:
@@ -50,6 +53,6 @@ def changes_to(row_changes: DataFrame, table_name: str, *operations: str) -> Dat
     return (
         changes.withColumnsRenamed({old: "old", new: "new"})
         .drop("table_name", *(name for pair in IMAGE_COLUMNS.values() for name in pair))
-        .distinct()
+        .dropDuplicates(["change_id"])
         .withColumn("id", row_id)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators import tenancy, write_guards
-from waybill.operators.feeds import INSERT, UPDATE, changes_to, events_of
+from waybill.operators.feeds import INSERT, UPDATE, changes_to, each_once, events_of
 from waybill.operators.search import LIGHTWEIGHT_KG, is_lightweight
 from waybill.operators.tenancy import Context
 from waybill.operators.verdicts import split
@@ -134,7 +134,7 @@ def check_tenant_writes(
     Publishes ``accepted_tenant_writes`` and ``rejected_tenant_writes``.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    changes = warehouse["row_changes"].distinct()
+    changes = each_once(warehouse["row_changes"])
     judged = write_guards.check_tenant_writes(changes, warehouse["tenants"])
     return _hand_on(warehouse, "tenant_writes", judged).select("change_id", "tenant_id", "reason")
 

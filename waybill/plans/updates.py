@@ -1,8 +1,8 @@
-"""Changing stored tables in bulk: merges of the change feed, updates and upkeep."""
+"""Changing stored tables in bulk: merges of the change feed, and conditional updates."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 from types import MappingProxyType
 
@@ -147,40 +147,3 @@ def update_parcels_where(
             run.log(transaction, PARCELS, update.changes)
     touched = trail.logged_changes(warehouse, run.name).select("log_id")
     return flag_matches(warehouse[PARCELS.name].select(*PARCEL_CORE), "id", touched, "touched")
-
-
-def upgrade_parcel_layout(
-    warehouse: Warehouse, table_name: str, new_parcels: DataFrame, obsolete: Sequence[str] = ()
-) -> DataFrame:
-    """Move a parcel table to the layout with delivery periods, tags and discounts, then append.
-
-    The stored rows are not rewritten; they show no period, no tags and a discount of 0. The new
-    parcels get their sender's discount. Returns the whole table in its new layout.
-    """
-    run = f"upgrade_parcel_layout {table_name}"
-    if not warehouse.has_run(run):
-        added = [PARCELS["expected_delivery_period"], PARCELS["tags"], CLIENTS["personal_discount"]]
-        discounts = warehouse[CLIENTS.name].select(
-            F.col("id").alias("sender_client_id"), "personal_discount"
-        )
-        with warehouse.transaction(run) as transaction:
-            transaction.alter(table_name, add=added, drop=obsolete)
-            transaction.append(table_name, new_parcels.join(discounts, "sender_client_id", "left"))
-    return warehouse[table_name]
-
-
-def compact_tables(
-    spark: SparkSession, source_dir: str, warehouse_dir: str, *, max_folders: int = 64
-) -> DataFrame:
-    """Rewrite as one folder each table that many appends have scattered.
-
-    Returns every published table with its number of folders before and after.
-    """
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    before = {name: len(warehouse.locations(name)) for name in warehouse.published()}
-    with warehouse.transaction() as transaction:
-        for name, folders in before.items():
-            if folders > max_folders:
-                transaction.replace(name, warehouse[name])
-    report = [(name, folders, len(warehouse.locations(name))) for name, folders in before.items()]
-    return spark.createDataFrame(report, "table_name string, folders_before int, folders_after int")

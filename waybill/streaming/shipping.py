@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators import registration, status, tracking
+from waybill.operators.feeds import each_once
 from waybill.operators.verdicts import split
 from waybill.plans import shipping
 from waybill.plans.shipping import REGISTRATIONS, STATUS_CHANGES
@@ -42,7 +43,7 @@ def stream_register_parcels(
         return shipping.write_registrations(transaction, requests, known, on_file)
 
     def publish(requests: DataFrame) -> None:
-        REGISTRATIONS.apply(warehouse, requests.distinct(), step)
+        REGISTRATIONS.apply(warehouse, each_once(requests), step)
 
     requests = read_stream(spark, source_dir, REGISTRATION_REQUESTS, files_per_batch)
     verdicts = run_stream(warehouse, requests, publish, REGISTRATIONS.table, interval)
@@ -71,7 +72,7 @@ def stream_status_changes(
             transaction.replace(PARCEL_STATE.name, newest)
 
     def publish(requests: DataFrame) -> None:
-        STATUS_CHANGES.apply(warehouse, requests.distinct(), _advance_statuses)
+        STATUS_CHANGES.apply(warehouse, each_once(requests), _advance_statuses)
 
     requests = read_stream(spark, source_dir, STATUS_REQUESTS, files_per_batch)
     verdicts = run_stream(warehouse, requests, publish, STATUS_CHANGES.table, interval)
