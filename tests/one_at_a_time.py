@@ -25,10 +25,12 @@ class History:
         for row in seed.TABLES["parcel_movements"]:
             self.paths[row["parcel_id"]].append(row["status_id"])
         self._draw = random.Random(random_seed)
-        self._last_id, self._expiry, self._delete_times, self._guarded = 10, None, [], set()
+        self._last_id, self._expiry, self._delete_times = 10, None, []
+        self._guarded, self._inserted = set(), set()
 
         actions = [self._register] * 5 + [self._change_status] * 12 + [self._guarded_delete] * 6
         actions += [self._scan, self._scan, self._grant, self._discount, self._update, self._delete]
+        actions += [self._insert, self._insert_scan]
         for id in range(1, events + 1):
             self._id, self._second = id, 2 * id
             self.verdicts[id] = self._draw.choice(actions)(self._pick_parcel())
@@ -36,7 +38,7 @@ class History:
     def _pick_parcel(self):
         if self.parcels and self._draw.random() < 0.7:
             return self._draw.choice(list(self.parcels))
-        return self._draw.randint(1, self._last_id + 3)
+        return self._draw.randint(-20, self._last_id + 3)
 
     def _register(self, _):
         sender, departure = self._draw.randint(1, 3), self._draw.choice([1, 1, 3])
@@ -104,6 +106,22 @@ class History:
                 exact = parcel["declared_value"] * (1 - percent / 100)
                 parcel["declared_value"] = exact.quantize(Decimal("0.01"), ROUND_HALF_UP)
 
+    def _insert(self, _):
+        # Negative ids keep clear of those that registrations hand out.
+        new = rows.parcel(self._draw.randint(-20, -1))
+        self._write("parcels", None, dict(new))
+        if new["id"] in self._inserted:
+            return "duplicate_key"
+        self._inserted.add(new["id"])
+        self.parcels[new["id"]] = new
+
+    def _insert_scan(self, parcel_id):
+        scan = rows.movement(-self._id, parcel_id, status=self._draw.choice([2, 3, 9]))
+        self._write("parcel_movements", None, scan | {"event_timestamp": rows.at(self._second)})
+        if parcel_id not in self.parcels:
+            return "unknown_reference"
+        self.paths[parcel_id].append(scan["status_id"])
+
     def _update(self, parcel_id):
         old = self.parcels.get(parcel_id, rows.parcel(parcel_id))
         new = old | {"declared_value": Decimal(self._id)}

@@ -34,7 +34,10 @@ def test_a_key_is_read_from_a_file(tmp_path):
     assert cli.build_parser().parse_args(["load_clients", "data", "--key", str(path)]).key == KEY
 
 
-@pytest.mark.parametrize("command", ["archive_change_log data", "arpu data --period soon"])
+@pytest.mark.parametrize(
+    "command",
+    ["archive_change_log data", "arpu data --period soon", "discount_top_clients data --rate half"],
+)
 def test_a_missing_or_unreadable_option_is_a_usage_error(command):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(command.split())
@@ -45,3 +48,9 @@ def test_a_job_runs_and_saves_its_result(spark, folders, tmp_path):
     saved = str(tmp_path / "result")
     cli.main(["arppu", source, "--period", "2025-07", "--save", saved])
     assert tuples(spark.read.parquet(saved)) == [(7000, 1, 7000)]
+
+
+def test_a_job_that_refuses_to_run_exits_with_its_reason(spark, folders):
+    source, root = folders()
+    with pytest.raises(SystemExit, match="load_clients: a key is needed"):
+        cli.main(["load_clients", source, "--warehouse", root])

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tests import rows, seed
 from tests.rows import KEY, NOW, all_text, at, by_key, frame, line, tuples, values
+from waybill.errors import ConfigurationError, RejectedRowsError
 from waybill.functions import payloads
 from waybill.functions.periods import REPORTING_MONTH
 from waybill.operators import generators, loading, quality
-from waybill.operators.verdicts import RejectedRowsError
 from waybill.plans import bootstrap, loads
 from waybill.sources.catalog import PARCELS, TIME
 from waybill.sources.ranges import TimeRanges
@@ -103,7 +103,7 @@ def test_loaded_addresses_are_stored_only_encrypted(spark, folders):
     assert by_key(result, "line_id", "address") == {1: accepted["address"], 2: None}
     assert "Тайная" not in all_text(root)
     assert '"address"' not in all_text(root)
-    with pytest.raises(ValueError, match="key is needed"):
+    with pytest.raises(ConfigurationError, match="key is needed"):
         loads.load_clients(spark, source, root)
 
 

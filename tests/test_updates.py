@@ -9,7 +9,7 @@ import pytest
 
 from tests.rows import add_file, by_key, change, client, parcel, tuples
 from tests.seed import SUMMER, stored
-from waybill.operators.verdicts import RejectedRowsError
+from waybill.errors import RejectedRowsError
 from waybill.plans import campaigns, updates
 from waybill.sources.catalog import ROUTE
 from waybill.sources.warehouse import Warehouse

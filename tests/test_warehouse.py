@@ -12,11 +12,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.rows import bag, by_key, tuples, values
+from waybill.errors import ConcurrentWriteError, ConfigurationError, UnknownTableError
 from waybill.plans.upkeep import cluster_table, compact_tables, upgrade_parcel_layout
 from waybill.sources.catalog import PARCEL_CORE, TEXT
 from waybill.sources.scratch import materialize, shared_folder
 from waybill.sources.spec import Field
-from waybill.sources.warehouse import ConcurrentWriteError, Warehouse
+from waybill.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -141,10 +142,10 @@ def test_intermediate_results_lie_in_the_shared_folder_until_the_job_ends(spark,
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
 def test_an_unknown_table_is_named_in_the_error(open_warehouse):
-    with pytest.raises(KeyError, match="row_change_log"):
+    with pytest.raises(UnknownTableError, match="row_change_log"):
         open_warehouse()["row_change_log"]

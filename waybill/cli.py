@@ -13,6 +13,7 @@ import pkgutil
 import re
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
+from decimal import Decimal, InvalidOperation
 from pathlib import Path
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -20,6 +21,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame
 
 from waybill import plans, streaming
+from waybill.errors import JobError
 from waybill.functions.periods import Period
 from waybill.session import build_session
 
@@ -53,6 +55,14 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[match[2]]: int(match[1])})
 
 
+def amount(text: str) -> Decimal:
+    """Read an exact decimal number."""
+    try:
+        return Decimal(text)
+    except InvalidOperation as error:
+        raise ValueError(text) from error
+
+
 def key_file(path: str) -> bytes:
     """Read a key from a file, so that it never shows in a command line."""
     try:
@@ -78,6 +88,7 @@ _READERS: dict[type, tuple[Callable[[str], Any], str]] = {
     date: (date.fromisoformat, "YYYY-MM-DD"),
     datetime: (datetime.fromisoformat, "YYYY-MM-DD[THH:MM]"),
     timedelta: (duration, "N{s,m,h,d}"),
+    Decimal: (amount, "NUMBER"),
     bytes: (key_file, "FILE"),
 }
 
@@ -123,7 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="waybill", description="Run a postal data job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in find_jobs().items():
-        text = inspect.getdoc(job)
+        text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_job_arguments(command, job)
     return parser
@@ -135,7 +146,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("waybill").setLevel(logging.INFO)
-    result = job(build_session(f"waybill {job.__name__}"), **options)
+    try:
+        result = job(build_session(f"waybill {job.__name__}"), **options)
+    except JobError as error:
+        raise SystemExit(f"{job.__name__}: {error}") from error
     if save:
         result.write.parquet(save)
     else:

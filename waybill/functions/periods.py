@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 
 
 def instant(moment: date) -> Column:
@@ -30,7 +30,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(moment: Column) -> Column:
     """Microseconds since 1970."""
-    return (seconds_between(instant(_EPOCH), moment) * 1_000_000).cast("bigint")
+    return (seconds_between(instant(EPOCH), moment) * 1_000_000).cast("bigint")
 
 
 def month_of(moment: Column) -> Column:

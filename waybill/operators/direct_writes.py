@@ -1,4 +1,8 @@
-"""Every check that a direct insert, update or delete of a row must pass."""
+"""Every check that a direct insert, update or delete of a row must pass.
+
+Unlike a merge, these refuse an insert of an id that exists and any other write to one that does
+not. The results are materialized.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.feeds import CHANGE_ORDER, DELETE, INSERT, UPDATE
+from waybill.operators.feeds import CHANGE_ORDER, DELETE
 from waybill.operators.keys import first_per_key, flag_matches, join_aggregate
-from waybill.operators.merges import judge_writes
-from waybill.operators.ordered import last_before, running
-from waybill.operators.verdicts import is_accepted, reject, split
+from waybill.operators.merges import block_referenced_deletes, check_images
+from waybill.operators.verdicts import is_accepted, reject
 from waybill.operators.write_guards import guard_password_changes
 from waybill.sources.catalog import EMPLOYEES
 from waybill.sources.readers import Tables
@@ -19,23 +22,36 @@ from waybill.sources.scratch import materialize
 from waybill.sources.spec import TableSpec
 
 
-def judge_direct_writes(changes: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
-    """Judge one table's changes by its row rules, references and keys. The result is pinned.
+def judge_inserts(inserts: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
+    """Judge one table's inserts by its row rules, references and keys."""
+    stored = tables[spec.name]
+    checked = check_images(inserts, spec, tables)
+    located = flag_matches(checked, "id", stored.select("id"), "_stored")
+    fresh = reject(located, duplicate_key=F.col("_stored")).drop("_stored")
+    keyed = _check_unique_keys(fresh, spec, stored)
+    return _reject_after_first(keyed, keyed, "duplicate_key")
+
 
-    Unlike a merge, this refuses an insert of an id that exists and any other write to one that
-    does not.
-    """
-    if spec is EMPLOYEES:
-        changes = guard_password_changes(changes)
+def judge_updates_and_deletes(changes: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
+    """Judge one table's updates and deletes by its row rules, references and keys."""
     stored = tables[spec.name]
-    checked = judge_writes(changes, spec, tables)
-    judged = materialize(flag_matches(checked, "id", stored.select("id"), "_stored"))
+    located = flag_matches(changes, "id", stored.select("id"), "_stored")
+    found = reject(located, not_found=~F.col("_stored")).drop("_stored")
+    if spec is EMPLOYEES:
+        found = guard_password_changes(found)
+    checked = block_referenced_deletes(check_images(found, spec, tables), spec, tables)
+    keyed = _check_unique_keys(checked, spec, stored)
+    return _reject_after_first(keyed, keyed.where(F.col("operation") == DELETE), "not_found")
+
+
+def _check_unique_keys(changes: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
+    changes = materialize(changes)
     for key in spec.unique:
-        judged = materialize(_check_key_claims(judged, stored, key))
-    return materialize(_check_existence(judged).drop("_stored"))
+        changes = materialize(_check_claims(changes, stored, key))
+    return changes
 
 
-def _check_key_claims(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+def _check_claims(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """A unique value belongs to the stored row that has it, or else to the first that claims it."""
     claim = F.struct(*(F.col("new")[name].alias(name) for name in key))
     claims = changes.withColumn("_key", F.when(F.col("operation") != DELETE, claim))
@@ -50,16 +66,9 @@ def _check_key_claims(changes: DataFrame, stored: DataFrame, key: Sequence[str])
     return reject(owned, duplicate_key=F.col("_owner") != F.col("id")).drop("_key", "_owner")
 
 
-def _check_existence(changes: DataFrame) -> DataFrame:
-    """A row exists after any insert and not after any delete, whether or not that was refused."""
-    valid, refused = split(changes)
-    operation = F.col("operation")
-    leaves_row = F.when(operation != UPDATE, operation == INSERT)
-    history = running(valid, ["id"], CHANGE_ORDER, _left=last_before(leaves_row))
-    exists = F.coalesce("_left", "_stored")
-    judged = reject(
-        history,
-        duplicate_key=(operation == INSERT) & exists,
-        not_found=(operation != INSERT) & ~exists,
-    )
-    return judged.drop("_left").unionByName(refused)
+def _reject_after_first(changes: DataFrame, decisive: DataFrame, reason: str) -> DataFrame:
+    """Refuse the changes to a row that come after its first accepted ``decisive`` change."""
+    position = F.struct(*CHANGE_ORDER)
+    firsts = decisive.where(is_accepted()).groupBy("id").agg(F.min(position).alias("_first"))
+    dated = join_aggregate(changes, firsts, "id")
+    return materialize(reject(dated, **{reason: position > F.col("_first")}).drop("_first"))

@@ -34,6 +34,7 @@ def require_alive(
     events: DataFrame, time: str, column: str, lifetimes: DataFrame, reason: str
 ) -> DataFrame:
     """Refuse events whose ``column`` names a row before its birth or after its death."""
-    dated = events.join(lifetimes.toDF(column, "_born", "_died"), column, "left")
+    spans = lifetimes.toDF("_id", "_born", "_died")
+    dated = events.join(spans, F.col(column) == F.col("_id"), "left")
     is_absent = (F.col(time) < F.col("_born")) | (F.col(time) > F.col("_died"))
-    return reject(dated, **{reason: is_absent}).drop("_born", "_died")
+    return reject(dated, **{reason: is_absent}).drop("_id", "_born", "_died")

@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.errors import RejectedRowsError
+
 
 class Split(NamedTuple):
     """Judged rows, parted by verdict. Only the rejected ones keep their ``reason``."""
@@ -16,10 +18,6 @@ class Split(NamedTuple):
     rejected: DataFrame
 
 
-class RejectedRowsError(ValueError):
-    """A job in strict mode met rows that break a rule."""
-
-
 def is_accepted() -> Column:
     """Whether a judged row has broken no rule."""
     return F.col("reason").isNull()

@@ -10,11 +10,12 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.errors import RejectedRowsError
 from waybill.functions.periods import REPORTING_MONTH, Period
 from waybill.operators import generators, quality, tenancy
 from waybill.operators.loading import admit
 from waybill.operators.search import with_delivery_bounds
-from waybill.operators.verdicts import RejectedRowsError, reject, split
+from waybill.operators.verdicts import reject, split
 from waybill.plans.trail import AUDIT_SCHEMAS
 from waybill.sources.catalog import CLIENTS, LEGS, PARCEL_CORE, STORED_TABLES
 from waybill.sources.ranges import PARTITION, TimeRanges

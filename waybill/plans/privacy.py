@@ -7,6 +7,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.errors import ConfigurationError
 from waybill.functions.cipher import KEY_SIZES, Cipher
 from waybill.operators import privacy
 from waybill.sources.catalog import CLIENTS, EMPLOYEES
@@ -18,7 +19,7 @@ def cipher_for(spark: SparkSession, key: bytes | None, warehouse_dir: str | None
     if key is not None:
         return Cipher(spark, key)
     if warehouse_dir is not None:
-        raise ValueError("a key is needed to publish encrypted data that can be read again")
+        raise ConfigurationError("a key is needed to publish encrypted data that can be read again")
     return _throwaway_cipher(spark)
 
 

@@ -1,0 +1,241 @@
+"""One window of the replay of all feeds; :mod:`waybill.plans.replay` states the rules."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waybill.functions.cipher import Cipher
+from waybill.functions.periods import Period
+from waybill.operators import audit, deletion, registration, repricing, tracking
+from waybill.operators.direct_writes import judge_inserts, judge_updates_and_deletes
+from waybill.operators.feeds import CHANGE_ORDER, DELETE, INSERT, changes_to, each_once, events_of
+from waybill.operators.lifetimes import born_at, by_natural_key, ended_by, require_alive
+from waybill.operators.mutation import apply_changes
+from waybill.operators.rate_limit import Quota
+from waybill.operators.verdicts import reject, split
+from waybill.operators.write_guards import check_tenant_writes
+from waybill.plans import campaigns, deletes, loads, shipping, trail
+from waybill.plans.ledger import Ledger
+from waybill.sources.catalog import CLIENTS, EMPLOYEES, MOVEMENTS, PARCELS, ROUTE, STORED_TABLES
+from waybill.sources.readers import Tables
+from waybill.sources.scratch import materialize
+from waybill.sources.spec import TableSpec
+from waybill.sources.warehouse import Transaction, Warehouse
+
+FEED_TIMES = {
+    "staged_rows": "staged_at",
+    "registration_requests": "request_time",
+    "status_requests": "request_time",
+    "session_events": "event_time",
+    "row_changes": "change_time",
+}
+
+ROW_WRITES = Ledger("row_write_results", "change_id")
+
+_WRITABLE = (CLIENTS, EMPLOYEES, PARCELS, MOVEMENTS)
+
+
+class ReplayWindow:
+    """The events of one period, and the lifetimes of the rows that come and go in it."""
+
+    def __init__(self, warehouse: Warehouse, period: Period) -> None:
+        self._warehouse = warehouse
+        self._period = period
+        self._lifetimes: dict[str, DataFrame] = {}
+
+    def apply(self, cipher: Cipher) -> None:
+        """Create rows, settle when parcels die, add movements, and last update and delete."""
+        self._load(loads.DEPARTMENT_LOAD)
+        self._load(loads.LEG_LOAD)
+        self._load(loads.EMPLOYEE_LOAD)
+        self._insert(EMPLOYEES)
+        self._load(loads.client_load(cipher))
+        self._insert(CLIENTS)
+
+        self._load(loads.PARCEL_LOAD)
+        self._register()
+        self._insert(PARCELS)
+        self._judge_deletes()
+
+        self._load(loads.MOVEMENT_LOAD)
+        self._insert(MOVEMENTS)
+        self._change_statuses()
+
+        self._update_and_delete()
+        self._reprice()
+
+    @cached_property
+    def _writes(self) -> DataFrame:
+        """The window's direct writes, judged by the tenant policy."""
+        changes = each_once(self._feed("row_changes"))
+        return materialize(check_tenant_writes(changes, self._warehouse["tenants"]))
+
+    def _feed(self, name: str) -> DataFrame:
+        return self._warehouse[name].where(self._period.contains(F.col(FEED_TIMES[name])))
+
+    def _accepted(self, ledger: Ledger, time: str) -> DataFrame:
+        accepted = split(self._warehouse[ledger.table]).accepted
+        return accepted.where(self._period.contains(F.col(time)))
+
+    def _accepted_writes(self, spec: TableSpec) -> DataFrame:
+        return self._accepted(ROW_WRITES, "change_time").where(F.col("table_name") == spec.name)
+
+    def _note_births(self, table_name: str, births: DataFrame) -> None:
+        earlier, born = self._lifetimes.get(table_name), born_at(births)
+        self._lifetimes[table_name] = born if earlier is None else earlier.union(born)
+
+    def _load(self, load: loads.Load) -> None:
+        def check(lines: DataFrame, tables: Tables) -> DataFrame:
+            return self._with_living_parents(load.check(lines, tables), load.spec, "staged_at")
+
+        replace(load, check=check).run(self._warehouse, self._feed("staged_rows"))
+        loaded = self._accepted(loads.ledger_of(load.spec.name), "staged_at")
+        self._note_births(load.spec.name, loaded.select("id", "staged_at"))
+
+    def _insert(self, spec: TableSpec) -> None:
+        def step(transaction: Transaction, inserts: DataFrame) -> DataFrame:
+            in_time = self._with_living_parents(inserts, spec, "change_time", prefix="new.")
+            judged = judge_inserts(in_time, spec, self._warehouse)
+            transaction.append(spec.name, split(judged).accepted.select("new.*"))
+            return _ledger_entries(judged, spec)
+
+        ROW_WRITES.apply(self._warehouse, changes_to(self._writes, spec.name, INSERT), step)
+        inserted = self._accepted_writes(spec).where(F.col("operation") == INSERT)
+        self._note_births(spec.name, inserted.select("id", "change_time"))
+
+    def _with_living_parents(
+        self, rows: DataFrame, spec: TableSpec, time: str, prefix: str = ""
+    ) -> DataFrame:
+        for link in spec.fields:
+            if link.parent in self._lifetimes:
+                parents = self._lifetimes[link.parent]
+                rows = require_alive(rows, time, prefix + link.name, parents, "unknown_reference")
+        return rows
+
+    def _screened(self, requests: DataFrame, *checks: tuple[str, DataFrame, str]) -> DataFrame:
+        """Apply each (column, lifetimes, reason) check to the requests."""
+        for column, lifetimes, reason in checks:
+            requests = require_alive(requests, "request_time", column, lifetimes, reason)
+        return materialize(requests)
+
+    def _lifetimes_by(self, table_name: str, key: str) -> DataFrame:
+        return by_natural_key(self._lifetimes[table_name], self._warehouse[table_name], key)
+
+    def _register(self) -> None:
+        def step(transaction: Transaction, requests: DataFrame) -> DataFrame:
+            requests = self._screened(
+                requests,
+                ("employee_login", self._lifetimes_by("employees", "login"), "unknown_employee"),
+                *((end, self._lifetimes["departments"], "constraint") for end in ROUTE),
+                ("segment_id", self._lifetimes["route_segments"], "no_leg"),
+            )
+            known = self._known_in_time(requests)
+            return shipping.write_registrations(transaction, requests, known, on_file=known)
+
+        requests = each_once(self._feed("registration_requests"))
+        shipping.REGISTRATIONS.apply(self._warehouse, requests, step)
+        registered = self._accepted(shipping.REGISTRATIONS, "request_time")
+        self._note_births(PARCELS.name, registered.select("parcel_id", "request_time"))
+
+    def _known_in_time(self, requests: DataFrame) -> DataFrame:
+        """The people who were clients already when a request first named them."""
+        known = registration.known_people(requests, self._warehouse["postal_clients"])
+        people = registration.mentions_in(requests).groupBy(*registration.PERSON)
+        named = known.join(people.agg(F.min("request_time").alias("since")), registration.PERSON)
+        judged = require_alive(named, "since", "client_id", self._lifetimes[CLIENTS.name], "later")
+        return materialize(split(judged).accepted.select(*known.columns))
+
+    def _judge_deletes(self) -> None:
+        """Find when each parcel dies. The rows are removed later, when the tables are rewritten."""
+        direct = changes_to(split(self._writes).accepted, PARCELS.name, DELETE)
+        parcels = ended_by(self._lifetimes["parcels"], direct.select("id", "change_time"))
+
+        def step(transaction: Transaction, attempts: DataFrame) -> DataFrame:
+            attempts = require_alive(attempts, "event_time", "parcel_id", parcels, "not_visible")
+            return deletes.judge_deletes(transaction, attempts, Quota())
+
+        events = self._feed("session_events")
+        deletes.log_grants(self._warehouse, events_of(events, "request_privilege"))
+        deletes.DELETE_ATTEMPTS.apply(self._warehouse, events_of(events, "delete_parcel"), step)
+        guarded = self._accepted(deletes.DELETE_ATTEMPTS, "event_time")
+        self._lifetimes["parcels"] = ended_by(parcels, guarded.select("parcel_id", "event_time"))
+
+    def _change_statuses(self) -> None:
+        def step(transaction: Transaction, requests: DataFrame) -> DataFrame:
+            parcels = self._lifetimes_by("parcels", "tracking_number")
+            requests = self._screened(
+                requests,
+                ("tracking_number", parcels, "unknown_parcel"),
+                ("employee_login", self._lifetimes_by("employees", "login"), "unknown_employee"),
+                ("segment_id", self._lifetimes["route_segments"], "unknown_leg"),
+            )
+            movements, born = self._warehouse[MOVEMENTS.name], self._lifetimes[MOVEMENTS.name]
+            current = tracking.latest_status(movements.join(born, "id", "left_anti"))
+            new_scans = tracking.scans(movements.join(born, "id", "left_semi"))
+            decided = shipping.decide_status_changes(self._warehouse, requests, current, new_scans)
+            return shipping.record_status_verdicts(transaction, decided)
+
+        requests = each_once(self._feed("status_requests"))
+        shipping.STATUS_CHANGES.apply(self._warehouse, requests, step)
+
+    def _update_and_delete(self) -> None:
+        """Carry out the remaining direct writes and the guarded deletes, in one rewrite."""
+        tables = {name: self._warehouse[name] for name in STORED_TABLES}
+        pending = ROW_WRITES.pending(self._warehouse, self._writes)
+        guarded = self._accepted(deletes.DELETE_ATTEMPTS, "event_time")
+        stored = tables[PARCELS.name].select(F.col("id").alias("parcel_id"))
+        if pending.isEmpty() and guarded.join(stored, "parcel_id", "left_semi").isEmpty():
+            return
+
+        with self._warehouse.transaction() as transaction:
+            strays = pending.where(~F.col("table_name").isin([spec.name for spec in _WRITABLE]))
+            transaction.append(ROW_WRITES.table, reject(strays, unknown_table=F.lit(True)))
+            made = {}
+            for spec in _WRITABLE:
+                changes = made[spec] = self._record_writes(transaction, pending, spec, tables)
+                if spec is PARCELS:
+                    # Doomed parcels stay for now, as earlier writes of their movements need them.
+                    changes = changes.where(F.col("operation") != DELETE)
+                tables[spec.name] = apply_changes(tables[spec.name], changes)
+            direct = made[PARCELS].where(F.col("operation") == DELETE).select("id")
+            tables |= deletion.remove_rows(tables, PARCELS.name, direct)
+            tables |= deletes.remove_parcels(transaction, tables, guarded)
+            transaction.replace_after_deletes({spec.name: tables[spec.name] for spec in _WRITABLE})
+
+    def _record_writes(
+        self, transaction: Transaction, writes: DataFrame, spec: TableSpec, tables: Tables
+    ) -> DataFrame:
+        """Judge, record and audit one table's updates and deletes; return the accepted ones."""
+        changes, own = changes_to(writes, spec.name), self._lifetimes[spec.name]
+        in_time = require_alive(changes, "change_time", "id", own, "not_found")
+        in_time = self._with_living_parents(in_time, spec, "change_time", prefix="new.")
+        judged = judge_updates_and_deletes(in_time, spec, tables)
+        transaction.append(ROW_WRITES.table, _ledger_entries(judged, spec))
+        accepted = split(judged).accepted
+        if spec in audit.AUDITED_TABLES:
+            trail.append_changes(transaction, "row_writes", audit.log_entries(accepted, spec))
+        return accepted
+
+    def _reprice(self) -> None:
+        """Apply each new discount to the parcels that were open at its time.
+
+        A direct write stores a whole parcel, so discounts from before it no longer matter.
+        """
+        rewritten = self._accepted_writes(PARCELS).select("id", "change_time")
+        valued = rewritten.union(self._lifetimes[PARCELS.name].select("id", "born"))
+        parcels, movements = self._warehouse[PARCELS.name], self._warehouse[MOVEMENTS.name]
+        made = self._writes.join(self._accepted_writes(CLIENTS), "change_id", "left_semi")
+        campaigns.apply_discount_changes(
+            self._warehouse,
+            changes_to(made, CLIENTS.name),
+            repricing.exposed_while_open(parcels, movements, valued),
+        )
+
+
+def _ledger_entries(judged: DataFrame, spec: TableSpec) -> DataFrame:
+    table_name = F.lit(spec.name).alias("table_name")
+    return judged.select(*CHANGE_ORDER, table_name, "operation", "id", "reason")

@@ -44,7 +44,8 @@ def merge_client_changes(
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
 
     def step(transaction: Transaction, changes: DataFrame) -> DataFrame:
-        checked = merges.judge_writes(changes, CLIENTS, warehouse)
+        checked = merges.check_images(changes, CLIENTS, warehouse)
+        checked = merges.block_referenced_deletes(checked, CLIENTS, warehouse)
         judged = _settle(warehouse, CLIENT_CHANGES, checked)
         accepted, rejected = split(judged)
         transaction.append("rejected_client_changes", rejected)

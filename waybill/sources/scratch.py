@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.errors import ConfigurationError
 from waybill.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="waybill-"))
     return context.getCheckpointDir()
 

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from waybill.errors import ConcurrentWriteError, UnknownTableError
 from waybill.sources.catalog import INPUT_TABLES, STORED_TABLES
 from waybill.sources.files import Location
 from waybill.sources.readers import read_table
@@ -36,10 +37,6 @@ from waybill.sources.spec import Field
 _CONCURRENT_WRITES = 8
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job published first. Nothing was changed, and the job can be run again."""
-
-
 @dataclass(frozen=True)
 class _Table:
     """A published table.
@@ -96,7 +93,7 @@ class Warehouse:
         if self.is_published(name):
             return self._read(name, self._tables[name].folders)
         if name not in INPUT_TABLES:
-            raise KeyError(f"no job has published a table named {name!r}")
+            raise UnknownTableError(f"no job has published a table named {name!r}")
         return read_table(self.spark, self.source_dir, INPUT_TABLES[name])
 
     def published(self) -> list[str]:
