@@ -183,6 +183,7 @@ def add_file(source_dir, table_name, rows):
     pq.write_table(_arrow(table_name, rows), path)
     arrived = at(number).timestamp()
     os.utime(path, (arrived, arrived))
+    return path
 
 
 def write_source(folder, tables):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +45,8 @@ class ReplayWindow:
         self._warehouse = warehouse
         self._period = period
         self._lifetimes: dict[str, DataFrame] = {}
+        changes = each_once(self._feed("row_changes"))
+        self._writes = materialize(check_tenant_writes(changes, warehouse["tenants"]))
 
     def apply(self, cipher: Cipher) -> None:
         """Create rows, settle when parcels die, add movements, and last update and delete."""
@@ -68,12 +69,6 @@ class ReplayWindow:
         self._update_and_delete()
         self._reprice()
 
-    @cached_property
-    def _writes(self) -> DataFrame:
-        """The window's direct writes, judged by the tenant policy."""
-        changes = each_once(self._feed("row_changes"))
-        return materialize(check_tenant_writes(changes, self._warehouse["tenants"]))
-
     def _feed(self, name: str) -> DataFrame:
         return self._warehouse[name].where(self._period.contains(F.col(FEED_TIMES[name])))
 

@@ -92,7 +92,10 @@ def tenant_financials(
 def tenant_extracts(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Publish ``<table>_by_tenant``, with one folder per tenant, and return a manifest of them."""
+    """Write every tenant's own extract of movements, parcels, clients and employees.
+
+    Publishes ``<table>_by_tenant``, with one folder per tenant, and returns a manifest of them.
+    """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     extracts = tenancy.tenant_extracts(warehouse)
     with warehouse.transaction() as transaction:
@@ -101,6 +104,7 @@ def tenant_extracts(
             by_tenant = rows.hint("rebalance", "tenant_id")
             transaction.replace(f"{name}_by_tenant", by_tenant, partition_by=["tenant_id"])
 
+    # A row without an id makes an empty extract appear in the manifest, with a count of 0.
     no_rows = warehouse["tenants"].select(F.col("id").alias("tenant_id"), F.lit(None).alias("id"))
     listed = [
         warehouse[f"{name}_by_tenant"]

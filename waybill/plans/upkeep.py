@@ -41,7 +41,7 @@ def cluster_table(
 ) -> DataFrame:
     """Rewrite a stored table in the order of some columns, so that searches on them skip files.
 
-    This does the work of an index. Returns each file's row count and range of the first column.
+    This does the work of an index. Returns the rewritten table.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     # The id breaks ties, which lets one very common value spread over many files.
@@ -49,9 +49,7 @@ def cluster_table(
     with warehouse.transaction() as transaction:
         in_ranges = warehouse[table].repartitionByRange(*order)
         transaction.replace(table, in_ranges.sortWithinPartitions(*order))
-    extents = [F.min(order[0]).alias("lowest"), F.max(order[0]).alias("highest")]
-    files = warehouse[table].groupBy("_metadata.file_name")
-    return files.agg(F.count("*").alias("row_count"), *extents).drop("file_name")
+    return warehouse[table]
 
 
 def compact_tables(

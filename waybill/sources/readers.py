@@ -27,7 +27,8 @@ def read_stream(
     spark: SparkSession, source_dir: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table under its declared schema as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(spec.schema)
+    # By default Spark skips a file whose modification time is a week behind the newest one's.
+    reader = spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{source_dir}/{spec.name}.parquet"
