@@ -31,7 +31,7 @@ def staged_parcel(line_id, omit=(), **changed):
 def test_only_exactly_one_standard_json_object_is_a_payload(spark):
     # These corrupted payloads are made up for the test.
     broken = [None, "", "null", "5", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}']
-    broken += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 1}]', '{"a": 1}{"a": 2}']
+    broken += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 1},{}]', '{"a": 1}{"a": 2}']
     whole = {' {"a": 1, "b": null}\n': {"a": "1", "b": None}, "{}": {}}
     texts = spark.createDataFrame([(text,) for text in [*broken, *whole]], "text string")
     parsed = texts.withColumn("parsed", payloads.json_object(F.col("text")))

@@ -90,3 +90,10 @@ def test_an_update_that_breaks_a_rule_changes_nothing(spark, folders, assignment
     with pytest.raises(error, match=message):
         updates.update_parcels_where(spark, *where, condition="true", assignments=assignments)
     assert Warehouse(spark, *where).published() == []
+
+
+def test_a_breach_that_was_there_before_does_not_stop_an_update(spark, folders):
+    where = folders(parcels=[parcel(1, tracking_number="x" * 21)])
+    doubled = {"weight_kg": "weight_kg * 2"}
+    result = updates.update_parcels_where(spark, *where, condition="true", assignments=doubled)
+    assert tuples(result, "weight_kg", "touched") == [(2, True)]

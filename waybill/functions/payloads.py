@@ -16,13 +16,18 @@ def json_object(payload: Column) -> Column:
     """The payload as a map from key to text, or null unless it is exactly one JSON object.
 
     A map, unlike a struct, tells an omitted key from an explicit null. Spark's parser stops after
-    the first value and ignores what follows, so the payload is parsed as the first of two array
-    items: anything that trails the object then breaks the array or changes its length.
+    the first value and ignores what follows, so the payload is parsed inside an array, followed by
+    its own checksum: anything that trails the object keeps the checksum from being the second item.
     """
-    wrapped = F.concat(F.lit("["), payload, F.lit(",null]"))
-    items = F.from_json(wrapped, "array<map<string,string>>", _STANDARD_JSON)
-    # The lambda binds the parsed array to a name, so that the text is parsed once.
-    return F.transform(F.array(items), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
+    checksum = F.xxhash64(payload).cast("string")
+    wrapped = F.concat(F.lit("["), payload, F.lit(',{"checksum":'), checksum, F.lit("}]"))
+    parsed = F.from_json(wrapped, "array<map<string,string>>", _STANDARD_JSON)
+
+    def first_if_intact(items: Column) -> Column:
+        return F.when(F.get(items, 1)["checksum"] == checksum, F.get(items, 0))
+
+    # Passing the parsed array through a function lets it be used twice but parsed once.
+    return F.transform(F.array(parsed), first_if_intact)[0]
 
 
 def typed(text: Column, data_type: DataType) -> Column:

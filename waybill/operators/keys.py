@@ -32,7 +32,7 @@ def assign_ids(
             {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )
     )
-    new_id = after + 1 + F.col("_position") + _range_offsets(ranged)[F.col("_range")]
+    new_id = F.col("_position") + _range_offsets(ranged)[F.col("_range")] + (after + 1)
     numbered = ranged.withColumn(column, F.when(F.col("_numbered"), new_id))
     return numbered.drop("_numbered", "_range", "_position")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from waybill.operators.feeds import CHANGE_ORDER, DELETE, UPDATE
 from waybill.operators.keys import last_per_key
 from waybill.operators.quality import validate_references, validate_rows
-from waybill.operators.verdicts import require_accepted
+from waybill.operators.verdicts import require_accepted, split
 from waybill.sources.readers import Tables
 from waybill.sources.spec import Field, TableSpec
 
@@ -47,11 +47,17 @@ def update_where(table: DataFrame, condition: Column, assignments: Mapping[str,
 
 
 def require_valid(update: Update, columns: Sequence[str], spec: TableSpec, tables: Tables) -> None:
-    """Raise if an update of ``columns`` touches a key or leaves a row that breaks a rule."""
+    """Raise if an update of ``columns`` touches a key or makes a row break a rule that it kept."""
     if keys := set(columns) & set(chain(["id"], *spec.unique)):
         raise ValueError(f"a bulk update cannot change the key columns {sorted(keys)}")
-    written = validate_rows(update.changes.select("new.*"), spec).select(*columns, "reason")
-    require_accepted(validate_references(written, spec, tables), f"updated rows of {spec.name}")
+
+    def breaches(image: str) -> DataFrame:
+        checked = validate_rows(update.changes.select(f"{image}.*"), spec)
+        linked = validate_references(checked.select("id", *columns, "reason"), spec, tables)
+        return split(linked).rejected
+
+    introduced = breaches("new").join(breaches("old"), ["id", "reason"], "left_anti")
+    require_accepted(introduced, f"updated rows of {spec.name}")
 
 
 def update_from(table: DataFrame, new_values: DataFrame) -> Update:
