@@ -14,7 +14,7 @@ from waybill.operators.direct_writes import judge_inserts, judge_updates_and_del
 from waybill.operators.feeds import CHANGE_ORDER, DELETE, INSERT, changes_to, each_once, events_of
 from waybill.operators.lifetimes import born_at, by_natural_key, ended_by, require_alive
 from waybill.operators.mutation import apply_changes
-from waybill.operators.rate_limit import Quota
+from waybill.operators.quota import Quota
 from waybill.operators.verdicts import reject, split
 from waybill.operators.write_guards import check_tenant_writes
 from waybill.plans import campaigns, deletes, loads, shipping, trail

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators import grants, rate_limit
 from waybill.operators.feeds import REQUEST_ORDER, events_of
-from waybill.operators.rate_limit import DELETE_LIMIT, DELETE_WINDOW, Quota
+from waybill.operators.quota import DELETE_LIMIT, DELETE_WINDOW, Quota
 from waybill.operators.search import lookup_by_key
 from waybill.operators.verdicts import split
 from waybill.plans.deletes import log_grants
