@@ -64,6 +64,8 @@ def test_sql_views_are_scoped_to_the_context(spark, tables):
     handlers = tracking.parcel_handlers(spark.table("parcel_movements"), spark.table("employees"))
     assert values(handlers.where("parcel_id = 1"), "employee_id") == [1, 1]
     assert spark.sql("SELECT sum(parcels_count) FROM department_financials").first()[0] == 6
+    named = spark.sql("SELECT s.* FROM parcel_movements JOIN parcel_statuses s ON s.id = status_id")
+    assert set(values(named, "status_name")) == {"registered", "accepted"}
 
 
 def test_each_extract_folder_holds_what_its_tenant_sees_and_nothing_stale(spark, folders):

@@ -12,6 +12,7 @@ from waybill.functions.money import AMOUNT, PERCENT, discounted
 from waybill.functions.periods import Period
 from waybill.operators import revenue, routes
 from waybill.operators.tracking import open_parcels
+from waybill.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,9 @@ def discounted_values(
     new_discounts = client_changes.where(
         ~F.col("old.personal_discount").eqNullSafe(F.col("new.personal_discount"))
     ).select(F.col("id").alias("sender_client_id"), F.col("new.personal_discount").alias("_rate"))
-    affected = open_parcels(parcels.join(new_discounts, "sender_client_id"), movements)
+    sent = parcels.join(new_discounts, "sender_client_id").select("id", "declared_value", "_rate")
+    # Left in one plan, the optimizer would look for the open ones among all parcels first.
+    affected = open_parcels(materialize(sent), movements)
     value = discounted(F.col("declared_value"), F.col("_rate"))
     return affected.select("id", value.alias("declared_value"))
 

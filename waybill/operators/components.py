@@ -64,9 +64,11 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    # Column b holds the centres of stars. Their leaves mostly merge into the same few nodes, so
+    # dropping repeats first leaves even a huge star few rows in the join on its centre.
+    half_done = edges.join(targets.toDF("a", "_a"), "a").select("_a", "b").distinct()
     return (
-        edges.join(targets.toDF("a", "_a"), "a")
-        .join(targets.toDF("b", "_b"), "b")
+        half_done.join(targets.toDF("b", "_b"), "b")
         .where(F.col("_a") != F.col("_b"))
         .select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b"))
         .distinct()

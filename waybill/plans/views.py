@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waybill.functions import codes
 from waybill.operators import revenue, search, tenancy
 from waybill.operators.tenancy import Context
 from waybill.sources.catalog import STORED_TABLES
@@ -9,7 +15,7 @@ from waybill.sources.readers import Tables
 
 
 def register_views(tables: Tables, context: Context) -> list[str]:
-    """Register the stored tables and the two standard views as ``context`` may see them.
+    """Register the stored tables, code lists and standard views as ``context`` may see them.
 
     Returns the names, which can then be used in ``spark.sql``.
     """
@@ -22,6 +28,14 @@ def register_views(tables: Tables, context: Context) -> list[str]:
     parcels, departments = views["parcels"], views["departments"]
     views["lightweight_parcels"] = search.lightweight_parcels(parcels)
     views["department_financials"] = revenue.department_financials(parcels, departments)
+    spark = parcels.sparkSession
+    views["parcel_statuses"] = _code_list(spark, codes.PARCEL_STATUSES, "status_name")
+    views["department_types"] = _code_list(spark, codes.DEPARTMENT_TYPES, "type_name")
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)
+
+
+def _code_list(spark: SparkSession, names: Sequence[str], column: str) -> DataFrame:
+    ids = spark.range(1, len(names) + 1).select(F.col("id").cast("int"))
+    return ids.withColumn(column, codes.code_name(names, F.col("id")))
