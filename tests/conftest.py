@@ -9,9 +9,11 @@ import pytest
 
 from tests import seed
 from tests.awkward import awkward_tables
+from tests.jobs import PowerCut
 from tests.rows import frame, write_source
 from waybill.operators.ordered import MIN_SLICE_ROWS_SETTING
 from waybill.session import build_session
+from waybill.sources.files import Location
 
 
 @pytest.fixture(scope="session")
@@ -86,3 +88,19 @@ def folders(tmp_path):
         return source, str(tmp_path / "warehouse")
 
     return make
+
+
+@pytest.fixture(scope="module")
+def doomed_commits():
+    """A set of commit files; the first try to create each of them fails."""
+    doomed, create_text = set(), Location.create_text
+
+    def create_or_fail(location, text):
+        if location.uri in doomed:
+            doomed.remove(location.uri)
+            raise PowerCut
+        create_text(location, text)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "create_text", create_or_fail)
+        yield doomed

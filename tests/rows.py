@@ -215,6 +215,14 @@ def bag(table):
     return Counter(repr(list(row.values())) for row in table.to_pylist())
 
 
+def contents(warehouse):
+    """The rows of every published table."""
+    return {
+        name: sum((bag(pq.read_table(path)) for path in warehouse.locations(name)), Counter())
+        for name in warehouse.published()
+    }
+
+
 def all_text(folder):
     """Every value in every Parquet file under a folder, as one text."""
     files = [path for path in Path(folder).rglob("*.parquet") if path.is_file()]
