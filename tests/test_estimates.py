@@ -41,6 +41,14 @@ def test_sender_estimates_are_close_bounded_in_size_and_blind_to_repeats(spark):
     assert max(values(summaries, F.length("senders"))) < 140_000
 
 
+def test_sender_estimates_are_exact_while_the_summaries_hold_every_sender(spark, awkward_dir):
+    exact = JOBS["monthly_kpis"](spark, awkward_dir).withColumn(
+        "senders_to_date", F.col("active_senders") + F.col("churned_senders")
+    )
+    estimated = JOBS["approx_active_senders"](spark, awkward_dir)
+    assert by_key(estimated, *estimated.columns) == by_key(exact, *estimated.columns)
+
+
 def assert_near_quantiles(estimates, ordered):
     tolerance = 0.005 * len(ordered) + 1
     for quantile, value in zip((0.5, 0.9, 0.99), estimates):

@@ -54,6 +54,7 @@ class _Table:
 
     @property
     def schema(self) -> StructType:
+        """The table's current columns."""
         return StructType.fromJson(self.schema_json)
 
     def layout(self, absent: Sequence[str]) -> list[Column]:
