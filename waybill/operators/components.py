@@ -99,17 +99,19 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     priorities = np.concatenate([a_priority, b_priority])
     _, first_seen, ranks = np.unique(priorities, return_index=True, return_inverse=True)
     nodes = np.concatenate([a, b])[first_seen]
-    left, right = np.split(ranks, 2)
+    root = merge_roots(np.arange(len(nodes)), *np.split(ranks, 2))
+    leaves = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch({"a": nodes[leaves], "b": nodes[root[leaves]]})
 
-    root = np.arange(len(nodes))
-    while len(left):
+
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the sets of each two linked positions. ``root`` names each set by its lowest member."""
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root, shortened := root[root]):
             root = shortened
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
-    leaves = np.flatnonzero(root != np.arange(len(nodes)))
-    return pa.record_batch({"a": nodes[leaves], "b": nodes[root[leaves]]})
+    return root
 
 
 def _with_component(members: DataFrame, key: str, edges: DataFrame) -> DataFrame:
