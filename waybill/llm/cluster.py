@@ -61,11 +61,16 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def create_file(uri: str) -> pa.NativeFile:
-    """Open a new file for writing from inside a task."""
+@contextmanager
+def create_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a file from inside a task. It appears whole or, if the task is lost, not at all."""
     system, path = _resolve(uri)
-    system.create_dir(path.rpartition("/")[0])
-    return system.open_output_stream(path, compression=None)
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with system.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    system.move(draft, path)
 
 
 def open_file(uri: str) -> pa.NativeFile:

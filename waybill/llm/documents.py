@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # What tells one document from another, and the order in which the earlier of two is kept.
 KEY = ["key_id", "key_hash"]
-KEY_DDL = "key_id bigint, key_hash bigint"
 
 # Stands for a null id inside keys, so that keys can be joined by plain equality.
 _NO_ID = 2**63 - 1

@@ -7,10 +7,24 @@ files takes an ``output_dir``; without one it writes to a new folder under ``spa
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm import importance, packing, repetition, simhash, token_files
+from waybill.llm import (
+    decontamination,
+    importance,
+    language_model,
+    packing,
+    passages,
+    repetition,
+    sharding,
+    simhash,
+    token_files,
+    warc,
+)
+from waybill.llm.documents import doc_id, doc_text
 from waybill.llm.tokenizer import load_encoder, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
@@ -21,6 +35,12 @@ def read(spark: SparkSession, source_dir: str, table: str = "documents") -> Data
     return spark.read.parquet(f"{source_dir}/{table}.parquet")
 
 
+def find_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Say of each document whether it holds benchmark text, how much, and of which items."""
+    benchmark = read(spark, source_dir, "benchmark")
+    return decontamination.contamination_report(read(spark, source_dir), benchmark)
+
+
 def export_tokens(
     spark: SparkSession,
     source_dir: str,
@@ -36,6 +56,61 @@ def export_tokens(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def score_with_language_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train a recurrent language model on six sevenths of the documents, and score them all."""
+    docs, held_out = read(spark, source_dir), language_model.is_held_out()
+    model = language_model.train_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def archive_pages(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    captured_at: datetime | None = None,
+    min_revisit_bytes: int = 0,
+) -> DataFrame:
+    """Store the pages as WARC records in a content-addressed archive, and list them as read back.
+
+    The records are dated ``captured_at``, in UTC; by default, now.
+    """
+    pages = read(spark, source_dir, "pages")
+    records = warc.page_records(pages, captured_at or datetime.now(UTC), min_revisit_bytes)
+    return warc.describe_pages(warc.restore_records(spark, warc.store_records(records, output_dir)))
+
+
+def reshard_documents(
+    spark: SparkSession, source_dir: str, *, output_dir: str | None = None, n_shards: int = 40
+) -> DataFrame:
+    """Turn the table's files into shards of equal bytes, and list each document as read back."""
+    old = sharding.shards_of_table(spark, f"{source_dir}/documents.parquet", n_shards)
+    new = sharding.open_shards(spark, sharding.reshard(spark, old, [1] * n_shards, output_dir))
+    stored = sharding.read_shards(spark, new)
+    return stored.select("row.doc_id", "row.text", "size", "shard", "slot").select(
+        doc_id(),
+        "size",
+        F.crc32(doc_text()).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def cut_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each document's text without the passages that an earlier document has."""
+    return passages.passage_report(read(spark, source_dir))
+
+
 def packing_layout(
     docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
