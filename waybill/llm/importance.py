@@ -21,7 +21,8 @@ from waybill.llm.texts import Words, chunks, text_function, window_hashes
 from waybill.operators.keys import assign_ids
 from waybill.sources.scratch import materialize
 
-BUCKETS = 2**16
+# As in the paper. With many more, a small target corpus is learned by heart.
+BUCKETS = 10_000
 
 
 def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +58,22 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) ->
     """
     raw_counts, target_counts = count_ngrams(raw, buckets) + 1, count_ngrams(target, buckets)
     raw_model = raw_counts / raw_counts.sum()
-    target_model = (target_counts + buckets * raw_model) / (target_counts.sum() + buckets)
-    return np.log(target_model / raw_model)
+    weight = _prior_weight(target_counts, raw_model)
+    return np.log((target_counts / raw_model + weight) / (target_counts.sum() + weight))
+
+
+def _prior_weight(counts: np.ndarray, prior: np.ndarray) -> float:
+    """How many n-grams the prior should count for, so that the others predict each n-gram best.
+
+    Too little would make every document outside a small target look unlike it.
+    """
+    seen = counts > 0
+
+    def likelihood_left_out(weight: float) -> float:
+        predicted = (counts[seen] - 1 + weight * prior[seen]) / (counts.sum() - 1 + weight)
+        return counts[seen] @ np.log(predicted)
+
+    return max(2.0 ** np.arange(int(counts.sum()).bit_length() + 3), key=likelihood_left_out)
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
