@@ -8,6 +8,9 @@ words around a chain travel to the task that aligns it.
 A passage pieced together from common phrases can have all its seeds matched elsewhere. A second
 search therefore takes the few stretches of that kind and uses each as one long seed. With it,
 every verbatim repeat of ``min_words`` from an earlier document is found.
+
+What a document repeats within itself is searched only at its first place, and is cut everywhere if
+it is cut there. A line that is repeated a thousand times thus costs no more than a few.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,16 +65,32 @@ def minimizers(codes: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.n
     return seeds.view(np.int64), least.astype(np.uint32).astype(np.int64)
 
 
+def _first_windows(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each distinct run of ``width`` words, and where it first starts."""
+    hashes = window_hashes(codes.astype(np.uint64), width).view(np.int64)
+    return np.unique(hashes, return_index=True)
+
+
 def _short_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
     span = rules.seed_words + rules.seed_spacing - 1
+    seeds_per_window = rules.min_words - rules.seed_words + 1
 
     def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words.split(chunk["text"])
-            seeds, least = minimizers(words.hashes().astype(_CODE), rules)
-            rows = words.text_numbers()
+            codes, rows = words.hashes().astype(_CODE), words.text_numbers()
+            seeds, least = minimizers(codes, rules)
             least = least[rows[: len(least)] == rows[span - 1 :]]
             chosen = least[np.diff(least, prepend=-1) > 0]
+
+            is_first = np.ones(len(codes), bool)
+            own_seeds = seeds[chosen] + rows[chosen]
+            _, firsts, uses = np.unique(own_seeds, return_index=True, return_counts=True)
+            for row in np.unique(rows[chosen[firsts[uses > 1]]]):
+                start, end = words.offsets[row : row + 2]
+                _, at = _first_windows(codes[start:end], rules.min_words)
+                is_first[start:end] = _inside(at, at + seeds_per_window, end - start)
+            chosen = chosen[is_first[chosen]]
             yield (
                 chunk.select(KEY)
                 .take(rows[chosen])
@@ -104,9 +124,10 @@ def _long_seeds(
                 doubtful = new_before[minimizers_inside:] == new_before[:-minimizers_inside]
                 for start, end in doc["verbatim"] or ():
                     doubtful[start : end - rules.min_words + 1] = False
-                if len(at := np.flatnonzero(doubtful)):
-                    seeds = window_hashes(codes.astype(np.uint64), rules.min_words).view(np.int64)
-                    sown.append(np.broadcast_arrays(*map(doc.get, KEY), at, seeds[at]))
+                if doubtful.any():
+                    seeds, at = _first_windows(codes, rules.min_words)
+                    columns = np.broadcast_arrays(*map(doc.get, KEY), at, seeds)
+                    sown.append(np.array(columns)[:, doubtful[at]])
             if sown:
                 yield pa.record_batch(list(np.hstack(sown)), _SEED)
 
@@ -117,7 +138,7 @@ def _matches(seeds: DataFrame) -> DataFrame:
     """Every occurrence of a seed but the first, with the first as its source."""
     seeds = materialize(seeds)
     repeated = materialize(seeds.groupBy("seed").count().where("count > 1").select("seed"))
-    occurrences = materialize(seeds.join(broadcast_if_few(repeated), "seed", "left_semi"))
+    occurrences = materialize(seeds.join(repeated.hint("shuffle_hash"), "seed", "left_semi"))
     place = F.struct(*KEY, "position")
     firsts = occurrences.groupBy("seed").agg(F.min(place).alias("first"))
     later = join_aggregate(occurrences, firsts, "seed", "inner").where(place != F.col("first"))
@@ -206,21 +227,22 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     """Each passage of document ``doc_id`` that repeats one of the earlier document ``source_id``.
 
     Positions are half-open ranges of words, and ``edits`` is the cost of the alignment found.
-    Passages may overlap. Words are compared by a 32-bit hash, and case matters.
+    Passages may overlap, and one that its document repeats is listed at its first place.
+    Words are compared by a 32-bit hash, and case matters.
     """
     ids = (id_from_key(F.col("key_id")), id_from_key(F.col("source_id")))
     passages = _find(docs, rules).select(*ids, *Passage._fields)
     return passages.toDF("doc_id", "source_id", *Passage._fields)
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut(texts: pa.Array, spans: pa.Array, width: int) -> pa.Array:
     """Each text without the words in its spans, and without the white space after each of them."""
     results = []
     for chunk in chunks([pa.record_batch({"text": texts, "spans": spans})]):
         words, doc_spans = Words.split(chunk["text"]), chunk["spans"]
         first_words = np.repeat(words.offsets[:-1], doc_spans.value_lengths().fill_null(0))
         bounds = doc_spans.flatten().flatten().to_numpy().reshape(-1, 2).T + first_words
-        removed = _inside(*bounds, len(words.starts))
+        removed = _with_echoes(words, _inside(*bounds, len(words.starts)), width)
         text_ends = words.byte_offsets[words.text_numbers() + 1]
         next_starts = np.minimum(np.append(words.starts, len(words.data))[1:], text_ends)
         kept = ~_inside(words.starts[removed], next_starts[removed], len(words.data))
@@ -231,6 +253,18 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.concat_arrays(results)
 
 
+def _with_echoes(words: Words, removed: np.ndarray, width: int) -> np.ndarray:
+    """Also remove each run of ``width`` words that equals a removed run of the same text."""
+    rows, removed_before = words.text_numbers(), offsets_of(removed)
+    hashes = window_hashes(words.hashes(), width).view(np.int64)
+    at = np.flatnonzero(rows[: len(hashes)] == rows[width - 1 :])
+    own_hashes = hashes[at] + rows[at]
+    is_gone = removed_before[at + width] - removed_before[at] == width
+    is_echo = pc.is_in(own_hashes[~is_gone], pa.array(own_hashes[is_gone]))
+    echoes = at[~is_gone][is_echo.to_numpy(zero_copy_only=False)]
+    return removed | _inside(echoes, echoes + width, len(removed))
+
+
 def _inside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in one of the half-open ranges."""
     opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
@@ -243,7 +277,8 @@ def _with_cuts(docs: DataFrame, rules: PassageRules, carried: Column) -> DataFra
     spans = broadcast_if_few(passages.groupBy(*KEY).agg(_spans().alias("spans")), passages.count())
     rows = docs.select(*doc_key(), "text", carried).join(spans, KEY, "left")
     is_cut = F.col("spans").isNotNull()
-    cut = F.arrow_udf(_cut, "rest string, removed bigint, remaining bigint")
+    outcome = "rest string, removed bigint, remaining bigint"
+    cut = F.arrow_udf(lambda texts, spans: _cut(texts, spans, rules.min_words), outcome)
     return rows.withColumn("cut", cut(F.when(is_cut, doc_text()), "spans")).select(
         rows.columns[-2],
         F.when(is_cut, F.col("cut.rest")).otherwise(F.col("text")).alias("text"),
