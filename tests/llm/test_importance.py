@@ -40,7 +40,7 @@ def test_weights_are_sums_over_words_and_pairs_whatever_the_partitions(spark, st
 
 
 def test_a_document_of_triple_weight_is_drawn_three_times_as_often(spark):
-    docs = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'heavy', 'light') AS text")
+    docs = spark.range(20_000).selectExpr("id doc_id", "if(id % 2 = 0, 'heavy', 'light') text")
     log_ratios = np.zeros(1024)
     log_ratios[importance.hashed_ngrams(pa.array(["heavy"]), 1024)[0]] = np.log(3)
     kept = importance.resample(docs, log_ratios, fraction=0.05).where("kept")

@@ -63,7 +63,8 @@ def test_the_probabilities_of_all_documents_add_up_to_one():
 def test_training_learns_to_recall_an_earlier_symbol():
     model = GruModel(np.array([3, 1, 1, 1]), END, hidden=8, classes=2, seed=0)
     firsts = np.random.default_rng(0).choice([1, 3], 8000)
-    Trainer(model, 0.03, lanes=16, window=12).learn(np.ravel([[s, 0, 0, 0, s, END] for s in firsts]))
+    symbols = np.ravel([[first, 0, 0, 0, first, END] for first in firsts])
+    Trainer(model, 0.03, lanes=16, window=12).learn(symbols)
     recalled, forgotten = 10 ** scores(model, [1, 0, 0, 0, 1], [1, 0, 0, 0, 3])
     assert recalled > 0.35 and forgotten < 0.02
 

@@ -10,7 +10,15 @@ from os.path import commonprefix
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, assert_columns_kept, counted, documents, prose, text, words_of
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_columns_kept,
+    counted,
+    documents,
+    prose,
+    text,
+    words_of,
+)
 from waybill.llm import repetition
 
 

@@ -77,7 +77,7 @@ def _frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
 def _scan(spark: SparkSession, schema: StructType, files: Sequence[str]) -> DataFrame:
     """The documents of some files as ``row``, with their ``file``, ``row_index`` and ``size``."""
     paths = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files)
-    return _located(spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths))
+    return _located(spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True))
 
 
 def _located(scan: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def _measure(scan: DataFrame) -> list[tuple[str, int, int]]:
 
 def shards_of_table(spark: SparkSession, path: str, n_shards: int) -> Shards:
     """See a Parquet table as shards: its files, by name, are dealt in turn to ``n_shards``."""
-    scan = spark.read.option("recursiveFileLookup", True).parquet(path)
+    scan = spark.read.parquet(path, recursiveFileLookup=True)
     files = (ShardFile(number % n_shards, *file) for number, file in enumerate(_measure(scan)))
     return Shards(scan.schema, sorted(files))
 
@@ -159,7 +159,7 @@ def _rewrite(
     dealt = rows.join(_frame(spark, blocks, _BLOCK_DDL), "file")
     dealt = dealt.where("start <= row_index AND row_index < end")
     dealt.select("row.*", F.col("target").alias(label)).write.partitionBy(label).parquet(folder)
-    written = _measure(spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder))
+    written = _measure(spark.read.schema(schema).parquet(folder, recursiveFileLookup=True))
     return [ShardFile(int(re.search(r"(\d+)/[^/]+$", file[0])[1]), *file) for file in written]
 
 

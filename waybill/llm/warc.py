@@ -20,6 +20,7 @@ from waybill.operators.keys import join_aggregate
 from waybill.sources.scratch import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTML = "text/html; charset=utf-8"
 _UNKNOWN_URI = "about:invalid"
 
 # The digits of base 32 as Spark writes them, and the alphabet of RFC 4648.
@@ -90,7 +91,7 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
 
     is_revisit = F.coalesce(original != F.col("record_id"), F.lit(False))
     body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
-    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    http_fields = {"Content-Type": _HTML, "Content-Length": F.length("payload")}
     http_header = _header("HTTP/1.1 200 OK", http_fields)
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
@@ -151,12 +152,13 @@ def describe_pages(records: DataFrame) -> DataFrame:
 
     Lengths and digests come from the stored bytes, a revisit's from those of its response.
     """
+    holder = F.coalesce(header_field("WARC-Refers-To"), header_field("WARC-Record-ID"))
     with workspace(records.sparkSession) as keep:
         parsed = keep(
             records.select(
                 header_field("WARC-Page-ID").cast("bigint").alias("page_id"),
                 header_field("WARC-Type").alias("record_type"),
-                F.coalesce(*map(header_field, ("WARC-Refers-To", "WARC-Record-ID"))).alias("holder"),
+                holder.alias("holder"),
                 F.length("payload").cast("bigint").alias("payload_bytes"),
                 F.sha1("payload").alias("sha1"),
             )

@@ -62,7 +62,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc_files(records: DataFrame, folder: str | None = None) -> str:
-    """Write each partition as a ``.warc.gz`` file with a gzip member per record; give the folder."""
+    """Write a ``.warc.gz`` file per partition, with a gzip member per record; give the folder."""
     folder = output_folder(records.sparkSession, folder)
     folder_uri = task_uri(records.sparkSession, folder)
 
