@@ -12,11 +12,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.periods import Period, instant, month_start
+from waybill.functions.periods import Period, instant, month_of, month_start
 from waybill.sources.scratch import materialize
 
-TRAINING_MONTHS = 3
-
 _REGULARISATION = 1e-3
 # Rounding the weights hides the last-digit noise of parallel sums, so scores are repeatable.
 _WEIGHT_DIGITS = 5
@@ -25,16 +23,18 @@ _WEIGHT_DIGITS = 5
 def predict_churn(parcels: DataFrame, month: datetime) -> DataFrame:
     """Score everyone who sent before ``month``; ``churned`` tells what they really did in it.
 
-    A logistic regression learns from the months just before: what was known of each sender when
-    such a month began, and whether they then sent nothing.
+    A logistic regression learns from every earlier month that has parcels: what was known of each
+    sender when that month began, and whether they then sent nothing.
     """
-    starts = [month_start(month, -back) for back in range(TRAINING_MONTHS + 1)]
+    earlier = parcels.where(F.col("created_at") < instant(month_start(month)))
+    months = earlier.select(month_of(F.col("created_at"))).distinct().collect()
+    starts = [month_start(month), *sorted(month_start(row[0]) for row in months)]
     senders = materialize(
         parcels.where(F.col("created_at") < instant(month_start(month, 1)))
         .groupBy(F.col("sender_client_id").alias("client_id"))
         .agg(F.array(*(_case(start) for start in starts)).alias("cases"))
     )
-    past = senders.select(F.inline(F.slice("cases", 2, TRAINING_MONTHS))).where("had_sent")
+    past = senders.select(F.inline(F.slice("cases", 2, len(months)))).where("had_sent")
     log_odds = _learn_log_odds(past)
     return (
         senders.select("client_id", F.inline(F.slice("cases", 1, 1)))
