@@ -1,4 +1,4 @@
-"""A random history of parcels, and a plain model that applies it one event after another."""
+"""A random history of the stored tables, and a plain model that applies it one event at a time."""
 
 from __future__ import annotations
 
@@ -8,81 +8,123 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from tests import rows, seed
 from waybill.functions.codes import PARCEL_STATUSES
+from waybill.sources.catalog import PARTIES, ROUTE, STORED_TABLES
 
 _TERMINAL = {8, 9, 10}
+_CLIENTS, _STAFF, _PARCELS, _SCANS = "postal_clients", "employees", "parcels", "parcel_movements"
+_UNIQUE = {_STAFF: "login", _PARCELS: "tracking_number"}
+_PARENTS = {_PARCELS: dict.fromkeys(PARTIES, _CLIENTS), _SCANS: {"employee_id": _STAFF}}
 
 
 class History:
-    """Each method makes one event, adds it to its feed, applies it and returns its verdict.
+    """Each action makes one event, adds it to its feed, applies it and returns its verdict.
 
-    Event n happens at second 2n. Parcels are named before they exist and after they are gone.
+    Event n happens at second 2n. Rows are named before they exist and after they are gone, and
+    their routes, tracking numbers, phones, logins and tenants change. Tenant n owns department n.
     """
 
     def __init__(self, events, random_seed):
         self.feeds, self.verdicts = defaultdict(list), {}
-        self.parcels = {row["id"]: dict(row) for row in seed.TABLES["parcels"]}
-        self.paths = defaultdict(list)
-        for row in seed.TABLES["parcel_movements"]:
-            self.paths[row["parcel_id"]].append(row["status_id"])
-        self._draw = random.Random(random_seed)
-        self._last_id, self._expiry, self._delete_times = 10, None, []
-        self._guarded, self._inserted = set(), set()
-
-        actions = [self._register] * 5 + [self._change_status] * 12 + [self._guarded_delete] * 6
-        actions += [self._scan, self._scan, self._grant, self._discount, self._update, self._delete]
-        actions += [self._insert, self._insert_scan]
+        self.tables, self._last_ids = defaultdict(dict), defaultdict(int)
+        for name, stored in seed.TABLES.items():
+            for row in stored:
+                self._store(name, row)
+        self._draw, self._expiry, self._delete_times = random.Random(random_seed), None, []
+
+        actions = [self._register] * 7 + [self._change_status] * 12 + [self._guarded_delete] * 6
+        actions += [self._load_scan, self._write_scan, self._write_client, self._write_parcel] * 2
+        actions += [self._grant, self._write_parcel, self._write_employee, self._load_parcel]
         for id in range(1, events + 1):
             self._id, self._second = id, 2 * id
-            self.verdicts[id] = self._draw.choice(actions)(self._pick_parcel())
-
-    def _pick_parcel(self):
-        if self.parcels and self._draw.random() < 0.7:
-            return self._draw.choice(list(self.parcels))
-        return self._draw.randint(-20, self._last_id + 3)
-
-    def _register(self, _):
-        sender, departure = self._draw.randint(1, 3), self._draw.choice([1, 1, 3])
-        people = (rows.client(sender), rows.client(4))
-        request = rows.registration(self._id, *people, self._second)
-        self.feeds["registration_requests"].append(request | {"departure_department_id": departure})
-        self._last_id += 1
-        self.parcels[self._last_id] = rows.parcel(self._last_id, sender, 4, departure)
-        self.paths[self._last_id] = [1]
-
-    def _change_status(self, parcel_id):
+            self.verdicts[id] = self._draw.choice(actions)()
+
+    def _store(self, name, row):
+        columns = STORED_TABLES[name].columns
+        self.tables[name][row["id"]] = {column: row.get(column) for column in columns}
+        self._last_ids[name] = max(self._last_ids[name], row["id"])
+
+    def _next_id(self, name):
+        self._last_ids[name] += 1
+        return self._last_ids[name]
+
+    def _find(self, name, **values):
+        in_order = (row for _, row in sorted(self.tables[name].items()))
+        return [row for row in in_order if values.items() <= row.items()]
+
+    def _pick(self, name):
+        if self.tables[name] and self._draw.random() < 0.85:
+            return self._draw.choice(list(self.tables[name]))
+        return self._draw.randint(-3, self._last_ids[name] + 3)
+
+    def _pick_login(self):
+        return self.tables[_STAFF].get(self._pick(_STAFF), {}).get("login", "clerk9")
+
+    def _register(self):
+        draw = self._draw
+        people = [rows.client(draw.choice([1, 2, draw.randint(9, 16)])) for _ in PARTIES]
+        people = [row | {"address": None} if draw.random() < 0.2 else row for row in people]
+        login, departure = self._pick_login(), self._draw.choice([1, 1, 3])
+        details = {"employee_login": login, "departure_department_id": departure}
+        request = rows.registration(self._id, *people, self._second, **details)
+        self.feeds["registration_requests"].append(request)
+
+        def namesakes(person):
+            return self._find(_CLIENTS, last_name=person["last_name"], phone=person["phone"])
+
+        if not (clerks := self._find(_STAFF, login=login)):
+            return "unknown_employee"
+        distinct = people[:1] if people[0]["id"] == people[1]["id"] else people
+        if any(person["address"] is None and not namesakes(person) for person in distinct):
+            return "constraint"
+        id = self._next_id(_PARCELS)
+        if self._find(_PARCELS, tracking_number=rows.tracking(id)):
+            return "duplicate_key"
+        for person in people:
+            if not namesakes(person):
+                self._store(_CLIENTS, person | {"id": self._next_id(_CLIENTS)})
+        parcel = rows.parcel(id, *(namesakes(person)[0]["id"] for person in people), departure)
+        self._store(_PARCELS, parcel | {"created_at": request["request_time"]})
+        self._scan_now(id, {1: 1, 3: 8}[departure], clerks[0], status=1)
+
+    def _scan_now(self, parcel_id, leg, clerk, status):
+        links = (parcel_id, leg, clerk["id"], clerk["segment_id"], status)
+        scan = rows.movement(self._next_id(_SCANS), *links)
+        self._store(_SCANS, scan | {"event_timestamp": rows.at(self._second)})
+
+    def _change_status(self):
+        id, login = self._pick(_PARCELS), self._pick_login()
+        number = self.tables[_PARCELS].get(id, rows.parcel(id))["tracking_number"]
+        number = self._draw.choice([number] * 5 + [rows.tracking(id)])
         status = self._draw.choice([2, 2, 2, 3, 3, 3, 8])
-        name = PARCEL_STATUSES[status - 1]
-        request = rows.status_request(self._id, parcel_id, name, self._second)
+        request = rows.status_request(self._id, id, PARCEL_STATUSES[status - 1], self._second)
+        request |= {"tracking_number": number, "employee_login": login}
         self.feeds["status_requests"].append(request)
-        if parcel_id not in self.parcels:
+        if not (parcels := self._find(_PARCELS, tracking_number=number)):
             return "unknown_parcel"
-        current = set(self.paths[parcel_id][-1:])
-        if current & _TERMINAL:
-            return "terminal"
-        if status in current:
-            return "same_status"
-        self.paths[parcel_id].append(status)
-
-    def _scan(self, parcel_id):
-        scan = rows.movement(0, parcel_id, status=self._draw.choice([2, 3, 9]))
-        del scan["event_timestamp"]
-        line = rows.line(self._id, "parcel_movements", scan, self._second)
-        self.feeds["staged_rows"].append(line)
-        if parcel_id not in self.parcels:
-            return "unknown_reference"
-        self.paths[parcel_id].append(scan["status_id"])
-
-    def _grant(self, _):
-        minutes = self._draw.choice([0, 1, 5, 5])
-        self.feeds["session_events"].append(rows.grant_request(self._id, self._second, minutes))
+        if not (clerks := self._find(_STAFF, login=login)):
+            return "unknown_employee"
+        if scans := self._find(_SCANS, parcel_id=parcels[0]["id"]):
+            newest = max(scans, key=lambda scan: (scan["event_timestamp"], scan["id"]))
+            if newest["event_timestamp"] > rows.at(self._second):
+                return "late"
+            if newest["status_id"] in _TERMINAL:
+                return "terminal"
+            if newest["status_id"] == status:
+                return "same_status"
+        self._scan_now(parcels[0]["id"], 1, clerks[0], status)
+
+    def _grant(self):
+        minutes, login = self._draw.choice([0, 1, 5, 5]), self._pick_login()
+        request = rows.grant_request(self._id, self._second, minutes, user_name=login)
+        self.feeds["session_events"].append(request)
+        if not self._find(_STAFF, login=login, db_roles=["app_writer"]):
+            return "not_writer"
         self._expiry = self._second + 60 * minutes
 
-    def _guarded_delete(self, parcel_id):
-        self.feeds["session_events"].append(rows.delete_attempt(self._id, self._second, parcel_id))
-        stored = self.parcels.get(parcel_id, {})
-        ends = (stored.get("departure_department_id"), stored.get("arrival_department_id"))
-        # Guarded deletes do not see one another: only a direct delete hides a parcel from them.
-        if 1 not in ends and parcel_id not in self._guarded:
+    def _guarded_delete(self):
+        id = self._pick(_PARCELS)
+        self.feeds["session_events"].append(rows.delete_attempt(self._id, self._second, id))
+        if 1 not in map(self.tables[_PARCELS].get(id, {}).get, ROUTE):
             return "not_visible"
         if self._expiry is None:
             return "no_grant"
@@ -91,47 +133,97 @@ class History:
         if sum(second > self._second - 60 for second in self._delete_times) >= 5:
             return "rate_limit"
         self._delete_times.append(self._second)
-        self._guarded.add(parcel_id)
-        self.parcels.pop(parcel_id, None)
-
-    def _write(self, table_name, old, new=None):
-        self.feeds["row_changes"].append(rows.change(self._id, table_name, old, new, self._second))
-
-    def _discount(self, _):
-        sender, percent = self._draw.randint(1, 3), Decimal(self._draw.randint(1, 30))
-        discounted = rows.client(sender, personal_discount=percent)
-        self._write("postal_clients", rows.client(sender), discounted)
-        for id, parcel in self.parcels.items():
-            if parcel["sender_client_id"] == sender and not _TERMINAL & set(self.paths[id]):
-                exact = parcel["declared_value"] * (1 - percent / 100)
-                parcel["declared_value"] = exact.quantize(Decimal("0.01"), ROUND_HALF_UP)
+        self._remove(_PARCELS, id)
 
-    def _insert(self, _):
-        # Negative ids keep clear of those that registrations hand out.
-        new = rows.parcel(self._draw.randint(-20, -1))
-        self._write("parcels", None, dict(new))
-        if new["id"] in self._inserted:
-            return "duplicate_key"
-        self._inserted.add(new["id"])
-        self.parcels[new["id"]] = new
+    def _remove(self, name, id):
+        del self.tables[name][id]
+        for scan in self._find(_SCANS, parcel_id=id) if name == _PARCELS else ():
+            del self.tables[_SCANS][scan["id"]]
 
-    def _insert_scan(self, parcel_id):
-        scan = rows.movement(-self._id, parcel_id, status=self._draw.choice([2, 3, 9]))
-        self._write("parcel_movements", None, scan | {"event_timestamp": rows.at(self._second)})
-        if parcel_id not in self.parcels:
+    def _breach(self, name, row):
+        parents = _PARENTS.get(name, {}) | ({"parcel_id": _PARCELS} if name == _SCANS else {})
+        if any(row[column] not in self.tables[parent] for column, parent in parents.items()):
             return "unknown_reference"
-        self.paths[parcel_id].append(scan["status_id"])
+        key = _UNIQUE.get(name, "id")
+        if any(other["id"] != row["id"] for other in self._find(name, **{key: row[key]})):
+            return "duplicate_key"
 
-    def _update(self, parcel_id):
-        old = self.parcels.get(parcel_id, rows.parcel(parcel_id))
-        new = old | {"declared_value": Decimal(self._id)}
-        self._write("parcels", dict(old), dict(new))
-        if parcel_id not in self.parcels:
+    def _load(self, name, row):
+        self.feeds["staged_rows"].append(rows.line(self._id, name, row, self._second))
+        if reason := self._breach(name, row | {"id": None}):
+            return reason
+        if name == _SCANS:
+            row["rls_segment_id"] = self.tables[_STAFF][row["employee_id"]]["segment_id"]
+        self._store(name, row | {"id": self._next_id(name)})
+
+    def _write(self, name, make, by_tenant=False):
+        """A direct write. Its old image is made up, and must not be believed."""
+        operation = self._draw.choice(["INSERT", "UPDATE", "UPDATE", "UPDATE", "DELETE"])
+        last_id = self._last_ids[name]
+        free_id = self._draw.choice([self._draw.randint(-3, last_id), last_id + 2])
+        id = free_id if operation == "INSERT" else self._pick(name)
+        new, old = make(id), self.tables[name].get(id)
+        session = {"user_name": "clerk1", "tenant_setting": "1"} if by_tenant else {}
+        change = rows.change(self._id, name, make(id), new, self._second, operation=operation)
+        self.feeds["row_changes"].append(change | session)
+
+        if by_tenant and operation != "DELETE" and new[ROUTE[0]] != 1:
+            return "check_failed"
+        if operation != "INSERT" and not old:
             return "not_found"
-        self.parcels[parcel_id] = new
+        if by_tenant and operation != "INSERT" and 1 not in map(old.get, ROUTE):
+            return "not_visible"
+        if operation == "DELETE":
+            links = ((t, c) for t, links in _PARENTS.items() for c in links if links[c] == name)
+            if any(self._find(table, **{column: id}) for table, column in links):
+                return "referenced"
+            return self._remove(name, id)
+        if reason := self._breach(name, new) or (operation == "INSERT" and old and "duplicate_key"):
+            return reason
+        self._store(name, new | {"db_roles": old and old.get("db_roles")})
+        if name == _CLIENTS and old and old["personal_discount"] != new["personal_discount"]:
+            self._reprice(id, new["personal_discount"])
+
+    def _reprice(self, sender, percent):
+        for parcel in self._find(_PARCELS, sender_client_id=sender):
+            scans = self._find(_SCANS, parcel_id=parcel["id"])
+            if _TERMINAL.isdisjoint(scan["status_id"] for scan in scans):
+                exact = parcel["declared_value"] * (1 - percent / 100)
+                parcel["declared_value"] = exact.quantize(Decimal("0.01"), ROUND_HALF_UP)
 
-    def _delete(self, parcel_id):
-        self._write("parcels", rows.parcel(parcel_id))
-        self._guarded.discard(parcel_id)
-        if self.parcels.pop(parcel_id, None) is None:
-            return "not_found"
+    def _some_parcel(self, id):
+        upcoming = rows.tracking(self._last_ids[_PARCELS] + 3)
+        number = self._draw.choice([rows.tracking(id), upcoming, f"NEW{self._draw.randrange(9)}"])
+        parties, departure = (self._pick(_CLIENTS), 4), self._draw.choice([1, 1, 3])
+        return rows.parcel(id, *parties, departure, value=self._id, tracking_number=number)
+
+    def _some_scan(self, id):
+        status, delay = self._draw.choice([2, 3, 9]), self._draw.choice([0, 0, -90, 40])
+        scan = rows.movement(id, self._pick(_PARCELS), 1, self._pick(_STAFF), status=status)
+        return scan | {"event_timestamp": rows.at(self._second + delay)}
+
+    def _some_client(self, id):
+        person = self._draw.choice([id, id, self._draw.randint(9, 16)])
+        return rows.client(person, personal_discount=Decimal(self._draw.randrange(4))) | {"id": id}
+
+    def _some_employee(self, id):
+        login = f"clerk{self._draw.choice([id, self._draw.randint(1, 16)])}"
+        return rows.employee(id, self._draw.randint(1, 3), login=login)
+
+    def _load_parcel(self):
+        return self._load(_PARCELS, self._some_parcel(9_000 + self._id))
+
+    def _load_scan(self):
+        return self._load(_SCANS, self._some_scan(0))
+
+    def _write_parcel(self):
+        return self._write(_PARCELS, self._some_parcel, by_tenant=self._draw.random() < 0.3)
+
+    def _write_scan(self):
+        return self._write(_SCANS, self._some_scan)
+
+    def _write_client(self):
+        return self._write(_CLIENTS, self._some_client)
+
+    def _write_employee(self):
+        return self._write(_STAFF, self._some_employee)

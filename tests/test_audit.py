@@ -65,6 +65,33 @@ def test_snapshots_are_compared_before_masking(spark, folders, tmp_path):
         "3": ("DELETE", "auditor", NOW),
         "4": ("UPDATE", "auditor", NOW),
     }
+    add_file(tmp_path, "postal_clients", [client(3, first_name="Ия")])
+    next_night = audit.capture_snapshot_changes(spark, *where, **options)
+    assert by_key(next_night, "record_id", "operation") == dict.fromkeys("234", "UPDATE")
+
+
+def test_each_change_is_held_against_the_row_before_it(spark, folders):
+    renamed = client(1, last_name="марков-1", middle_name="")
+    feed = [
+        change(9, "postal_clients", client(1), renamed, second=1),
+        change(2, "postal_clients", client(1), client(1)),
+        change(3, "postal_clients", new=client(1)),
+        change(4, "postal_clients", old=client(1)),
+        change(5, "postal_clients", old=client(1)),
+        change(6, "postal_clients", new=client(1)),
+        change(7, "employees", old=employee(1)),
+        change(8, "employees", operation="UPDATE"),
+    ]
+    result = audit.reconcile_change_feed(spark, *folders(row_changes=feed * 2))
+    assert by_key(result, "change_id", "previous_change_id", "finding", "differing_columns") == {
+        9: (None, None, []),
+        2: (9, "stale_image", ["last_name", "middle_name"]),
+        3: (2, "already_exists", []),
+        4: (3, None, []),
+        5: (4, "missing_row", []),
+        6: (5, None, []),
+        7: (None, None, []),
+    }
 
 
 def test_the_analysts_export_holds_no_personal_data(spark, folders):

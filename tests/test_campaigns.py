@@ -39,20 +39,20 @@ def test_discounts_compound_with_rounding_and_spare_closed_parcels(spark, folder
     assert tuples(result) == [(1, 1, Decimal("100.05"), Decimal("72.04"), 2, 2)]
     prices = by_key(warehouse["parcels"], "id", "declared_value")
     assert prices == {1: Decimal("72.04"), 2: 100, 3: 100}
-    refused = by_key(warehouse["rejected_repricing_steps"], "change_id", "reason")
-    assert refused == {1: "missing_discount", 2: "negative_value"}
+    refused = (1, 1, 2, 1, None, Decimal("90.05"), "missing_discount")
+    assert tuples(warehouse["rejected_repricing_steps"]) == [refused]
     [images] = tuples(warehouse["row_change_log"], "old_data", "new_data")
     assert [json.loads(image)["declared_value"] for image in images] == [100.05, 72.04]
 
 
-def test_a_sender_with_many_packs_and_blocks_is_repriced_as_if_step_by_step(scattered_spark):
+def test_a_sender_with_many_blocks_of_changes_is_repriced_as_if_step_by_step(scattered_spark):
     draw = random.Random(11)
     amounts = ["0", "0.01", "0.49", "0.5", "100.05", "31415.92", "9999999999.99"]
     rates = [None, "0", "1.5", "33.33", "-50", "-999.99", "100.01", "101"]
     parcels = [parcel(id, draw.choice([1, 1, 2]), value=draw.choice(amounts)) for id in range(60)]
     steps = [(id, draw.choice([1] * 9 + [2, 3]), draw.choice(rates)) for id in range(50)]
 
-    expected, refusals = {}, Counter()
+    expected, refusals = {}, {}
     for row in parcels:
         value, tally = row["declared_value"], Counter()
         for change_id, _, rate in (step for step in steps if step[1] == row["sender_client_id"]):
@@ -61,17 +61,20 @@ def test_a_sender_with_many_packs_and_blocks_is_repriced_as_if_step_by_step(scat
             fits = 0 <= offer < 10**10
             value = offer if fits else value
             tally[fits] += 1
-            refusals[change_id] += not fits
+            if not fits:
+                reason = "negative_value" if offer < 0 else "value_too_large"
+                first = (change_id, value, reason if rate else "missing_discount")
+                refusals.setdefault(row["id"], first)
         expected[row["id"]] = (value, tally[True], tally[False])
 
     feed = frame(scattered_spark, "row_changes", [new_discount(*step) for step in steps])
     changes = materialize(repricing.discount_changes(changes_to(feed, "postal_clients")))
-    exposed = repricing.exposed_if_open(
-        frame(scattered_spark, "parcels", parcels), frame(scattered_spark, "parcel_movements", [])
-    )
-    result = repricing.reprice(exposed, changes, parcels_per_pack=7, changes_per_block=16)
-    assert by_key(result.parcels, "id", "new_value", "steps_applied", "steps_refused") == expected
-    assert by_key(result.refused_steps, "change_id", "parcels_refused") == +refusals
+    exposed = frame(scattered_spark, "parcels", parcels).selectExpr("struct(*) AS old")
+    result = repricing.reprice(exposed, changes, changes_per_block=16)
+    tallies = ["new_value", "steps_applied", "steps_refused"]
+    assert by_key(repricing.summary(result), "id", *tallies) == expected
+    first_refusal = ["change_id", "declared_value", "reason"]
+    assert by_key(repricing.refusals(result), "parcel_id", *first_refusal) == refusals
 
 
 def test_a_campaign_changes_only_its_column_of_its_clients(spark, folders):

@@ -73,6 +73,40 @@ def test_parcel_lines_get_their_first_reason_or_the_next_id(spark, folders):
     }
 
 
+def test_numbers_keep_every_digit_and_text_must_not_be_nested(spark, folders):
+    def priced(line_id, value):
+        staged = staged_parcel(line_id, declared_value="VALUE")
+        return staged | {"payload": staged["payload"].replace('"VALUE"', value)}
+
+    digits = "1.00499999999999999999"
+    lines = [priced(1, digits), priced(2, f'"{digits}"'), priced(3, "1.005e0"), priced(4, "01")]
+    numbers = [["x"], {"a": 1}, '["x"]', 'a\\": 1, "2']
+    lines += [staged_parcel(id, tracking_number=number) for id, number in enumerate(numbers, 5)]
+    result = loads.load_parcels(spark, *folders(staged_rows=lines))
+    assert by_key(result, "line_id", "reason", "declared_value") == {
+        **dict.fromkeys([1, 2], (None, 1)),
+        3: (None, Decimal("1.01")),
+        **dict.fromkeys([4, 5, 6], ("malformed", None)),
+        **dict.fromkeys([7, 8], (None, 100)),
+    }
+    assert values(result.where("line_id > 6"), "tracking_number") == numbers[2:]
+
+
+def test_csv_files_are_loaded_once(spark, folders, tmp_path):
+    path = tmp_path / "legs.csv"
+    path.write_text("arrival_department_id,departure_department_id,id\n2,1,5\n2,2,\nx,1,\n99,1,\n")
+    where = folders()
+    for _ in range(2):
+        result = loads.load_files(spark, *where, table="route_segments", path=str(path))
+    assert by_key(result, "row_no", "reason", "id") == {
+        1: (None, 11),
+        2: ("self_loop", None),
+        3: ("malformed", None),
+        4: ("unknown_reference", None),
+    }
+    assert sorted(tuples(Warehouse(spark, *where)["route_segments"]))[10:] == [(11, 1, 2, None, 0)]
+
+
 def test_a_later_run_loads_only_the_new_lines(spark, folders):
     source, root = folders(staged_rows=[staged_parcel(5)])
     loads.load_parcels(spark, source, root)

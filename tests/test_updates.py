@@ -56,7 +56,7 @@ def test_each_parcel_correction_is_logged_from_the_state_before_it(spark, folder
     warehouse = Warehouse(spark, *where)
 
     assert by_key(result, "id", "weight_kg", "tags", "updates_accepted")[1] == (3, None, 2)
-    log = by_key(warehouse["row_change_log"], "log_id", "old_data", "new_data")
+    log = by_key(warehouse["row_change_log"], "change_id", "old_data", "new_data")
     images = [json.loads(image) for id in sorted(log) for image in log[id]]
     assert [image["weight_kg"] for image in images] == [1.5, 2, 2, 3]
     assert {image["sender_client_id"] for image in images} == {1}

@@ -11,6 +11,12 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # Spark alone would read a bare year as a time, and would ignore a zone offset.
 _TIME_PATTERN = r"^\s*\d{4}-\d\d?-\d\d?([ T]\d\d?:\d\d(:\d\d(\.\d+)?)?Z?)?\s*$"
 
+# All up to the next unquoted number, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
+
 
 def json_object(payload: Column) -> Column:
     """The payload as a map from key to text, or null unless it is exactly one JSON object.
@@ -18,9 +24,11 @@ def json_object(payload: Column) -> Column:
     A map, unlike a struct, tells an omitted key from an explicit null. Spark's parser stops after
     the first value and ignores what follows, so the payload is parsed inside an array, followed by
     its own checksum: anything that trails the object keeps the checksum from being the second item.
+    Numbers are quoted first, since the parser would round them to the nearest double.
     """
     checksum = F.xxhash64(payload).cast("string")
-    wrapped = F.concat(F.lit("["), payload, F.lit(',{"checksum":'), checksum, F.lit("}]"))
+    quoted = F.regexp_replace(payload, _NEXT_NUMBER, '$1"$2"')
+    wrapped = F.concat(F.lit("["), quoted, F.lit(',{"checksum":'), checksum, F.lit("}]"))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STANDARD_JSON)
 
     def first_if_intact(items: Column) -> Column:
@@ -30,6 +38,12 @@ def json_object(payload: Column) -> Column:
     return F.transform(F.array(parsed), first_if_intact)[0]
 
 
+def is_nested(payload: Column, key: str, text: Column) -> Column:
+    """Whether a key's ``text`` in :func:`json_object` spells out an array or an object."""
+    value = F.try_variant_get(F.try_parse_json(payload), f"$.{key}", "variant")
+    return text.rlike(r"^[\[{]") & ~F.schema_of_variant(value).eqNullSafe("STRING")
+
+
 def typed(text: Column, data_type: DataType) -> Column:
     """``text`` as a value of ``data_type``, or null if it does not fit. Decimals round half up."""
     value = text.try_cast(data_type)

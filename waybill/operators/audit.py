@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from waybill.functions.payloads import json_image
 from waybill.functions.periods import instant
-from waybill.operators.feeds import CHANGE_ORDER, DELETE, UPDATE, changes_to
-from waybill.operators.ordered import count_before, next_row, running
+from waybill.operators.feeds import CHANGE_ORDER, DELETE, INSERT, UPDATE, changes_to
+from waybill.operators.ordered import count_before, last_before, next_row, running
 from waybill.operators.privacy import redact_image
 from waybill.operators.verdicts import is_accepted
 from waybill.sources.catalog import CLIENTS, EMPLOYEES, PARCELS
@@ -24,6 +24,9 @@ from waybill.sources.spec import TableSpec
 AUDITED_TABLES = (PARCELS, CLIENTS, EMPLOYEES)
 AUDITED_SCHEMA = "app"
 
+# Roles belong to a login rather than to the employee's row.
+_UNLOGGED = ("db_roles",)
+
 _EVENT_COUNTERS = {
     "logins": "login",
     "context_claims": "set_context",
@@ -35,17 +38,17 @@ _EVENT_COUNTERS = {
 def log_entries(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Change-log rows for the updates and deletes among one table's changes, redacted."""
     operation = F.col("operation")
-    new_image = F.when(operation == UPDATE, redact_image(F.col("new"), spec))
+    old, new = (redact_image(F.col(side), spec).dropFields(*_UNLOGGED) for side in ("old", "new"))
     return changes.where(operation.isin(UPDATE, DELETE)).select(
-        F.col("change_id").alias("log_id"),
+        "change_id",
         F.lit(AUDITED_SCHEMA).alias("table_schema"),
         F.lit(spec.name).alias("table_name"),
         F.col("id").cast("string").alias("record_id"),
         operation,
         F.col("user_name").alias("changed_by"),
         "change_time",
-        json_image(redact_image(F.col("old"), spec)).alias("old_data"),
-        json_image(new_image).alias("new_data"),
+        json_image(old).alias("old_data"),
+        json_image(F.when(operation == UPDATE, new)).alias("new_data"),
     )
 
 
@@ -59,10 +62,9 @@ def change_log(row_changes: DataFrame) -> DataFrame:
 
 
 def attribute(changes: DataFrame, user: str, as_of: datetime) -> DataFrame:
-    """Credit the changes of one bulk statement, at most one per row, to a user and a time."""
-    return changes.withColumns(
-        {"change_id": F.col("id"), "change_time": instant(as_of), "user_name": F.lit(user)}
-    )
+    """Credit the changes of one bulk statement, which no feed row caused, to a user and a time."""
+    cause = {"change_id": F.lit(None).cast("bigint"), "change_time": instant(as_of)}
+    return changes.withColumns(cause | {"user_name": F.lit(user)})
 
 
 def capture_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -150,6 +152,41 @@ def parcel_version_history(parcel_changes: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare one table's changes, all taken as made, with the row that each should have met.
+
+    That is the row the previous change left, or else the stored one. The ``finding`` is
+    ``already_exists``, ``missing_row``, ``stale_image`` with its ``differing_columns``, or null.
+    """
+    fields = changes.schema["new"].dataType.names
+    operation, previous, expected = F.col("operation"), F.col("previous"), F.col("expected")
+    left_behind = F.struct("change_id", F.when(operation != DELETE, F.col("new")).alias("row"))
+    named = changes.where("id IS NOT NULL").select("id", *CHANGE_ORDER, "operation", "old", "new")
+    chained = running(materialize(named), ["id"], CHANGE_ORDER, previous=last_before(left_behind))
+    # Only a row's first change needs the stored row; the others of a hot row are spread out.
+    wanted = F.when(previous.isNull(), F.col("id")).otherwise(F.col("change_id"))
+    snapshot = stored.select(F.col("id").alias("stored_id"), F.struct(*fields).alias("stored"))
+    met = chained.join(snapshot, wanted == F.col("stored_id"), "left").withColumn(
+        "expected", F.when(previous.isNull(), F.col("stored")).otherwise(previous["row"])
+    )
+
+    is_compared = (operation != INSERT) & expected.isNotNull()
+    differs = {name: ~expected[name].eqNullSafe(F.col("old")[name]) for name in sorted(fields)}
+    differing = F.array_compact(F.array(*(F.when(is_compared & differs[n], n) for n in differs)))
+    finding = (
+        F.when(operation == INSERT, F.when(expected.isNotNull(), "already_exists"))
+        .when(expected.isNull(), "missing_row")
+        .when(F.size("differing_columns") > 0, "stale_image")
+    )
+    return met.withColumn("differing_columns", differing).select(
+        "change_id",
+        F.col("id").alias("record_id"),
+        previous["change_id"].alias("previous_change_id"),
+        finding.alias("finding"),
+        "differing_columns",
+    )
+
+
 def user_activity_report(feeds: Tables) -> DataFrame:
     """What each user attempted on each day, across sessions, row writes and business calls."""
     events = _user_days(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.logic import any_of
+from waybill.operators.feeds import DELETE
 from waybill.operators.keys import each_of, flag_matches
 from waybill.sources.catalog import STORED_TABLES
 from waybill.sources.readers import Tables
@@ -73,6 +74,17 @@ def remove_rows(tables: Tables, table_name: str, ids: DataFrame) -> dict[str, Da
     return changed
 
 
+def deleted_images(table: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Complete ``deletes``, at most one per ``id``, to changes that hold the removed rows."""
+    images = table.select(
+        "id",
+        F.lit(DELETE).alias("operation"),
+        F.struct("*").alias("old"),
+        F.lit(None).cast(table.schema).alias("new"),
+    )
+    return deletes.join(images, "id")
+
+
 def _judge(tables: Tables, table_name: str, ids: DataFrame) -> DataFrame:
     referrers = _referrers(table_name)
     stored = tables[table_name].select("id").join(ids, "id", "left_semi")

@@ -72,6 +72,18 @@ def update_from(table: DataFrame, new_values: DataFrame) -> Update:
     )
 
 
+def redirect(table: DataFrame, columns: Sequence[str], moves: DataFrame) -> Update:
+    """Replace the ids in ``columns`` as the pairs of old and new ids in ``moves`` say."""
+    joined, targets = table, {name: f"_new_{name}" for name in columns}
+    for name, target in targets.items():
+        joined = joined.join(moves.toDF(name, target), name, "left")
+    values = {name: F.coalesce(target, name) for name, target in targets.items()}
+    touched = joined.where(F.coalesce(*targets.values()).isNotNull())
+    return Update(
+        joined.withColumns(values).select(*table.columns), _images(touched, table.columns, values)
+    )
+
+
 def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge a cut of the change feed into a table: each id's last change decides.
 
@@ -87,6 +99,17 @@ def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     return table.join(decisive.select("id"), "id", "left_anti").unionByName(written)
 
 
+def merge_images(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """What :func:`apply_changes` does to each stored row, credited to the deciding change."""
+    written = changes.schema["new"].dataType.names
+    causes = changes.select("id", *CHANGE_ORDER, "user_name", "operation", "new")
+    stored = table.select("id", F.struct("*").alias("old"))
+    merged = (f"new.{name}" if name in written else f"old.{name}" for name in table.columns)
+    operation = F.when(F.col("operation") == DELETE, DELETE).otherwise(UPDATE)
+    met = last_per_key(causes, ["id"], CHANGE_ORDER).join(stored, "id")
+    return met.withColumns({"operation": operation, "new": F.struct(*merged)})
+
+
 def evolve_schema(
     table: DataFrame, add: Sequence[Field] = (), drop: Sequence[str] = ()
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybill.sources.scratch import materialize
@@ -41,16 +41,23 @@ class Sliced(NamedTuple):
         return self.rows.where(F.col(LAST_SLICE) > 0)
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
+def slice_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None
+) -> Sliced:
     """Cut each oversized group into slices that follow ``order``. Every row is kept.
 
-    ``rows`` is scanned more than once, so it should be a stored or materialized table. The keys
-    must not be null.
+    ``rows`` is scanned more than once, so it should be a stored or materialized table. A caller who
+    knows its rough ``size`` may pass any plan; it is materialized if it is large enough to be cut.
+    The keys must not be null.
     """
+    if size is not None:
+        if fits_one_task(rows.sparkSession, size):
+            return _uncut(rows.coalesce(1))
+        rows = materialize(rows)
     cuts = _cut_points(rows, keys, order)
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] if cuts is not None else None
     if not most_cuts:
-        return Sliced(rows.withColumns({SLICE: F.lit(0), LAST_SLICE: F.lit(0)}), any_cut=False)
+        return _uncut(rows)
 
     sliced = rows.join(F.broadcast(cuts), list(keys), "left").withColumns(
         {SLICE: F.lit(0), LAST_SLICE: F.coalesce(F.array_size("_cuts"), F.lit(0))}
@@ -62,6 +69,19 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return Sliced(sliced.drop("_cuts"), any_cut=True)
 
 
+def _uncut(rows: DataFrame) -> Sliced:
+    return Sliced(rows.withColumns({SLICE: F.lit(0), LAST_SLICE: F.lit(0)}), any_cut=False)
+
+
+def fits_one_task(spark: SparkSession, size: int) -> bool:
+    """Whether so many rows are too few to be worth dividing."""
+    return size <= 2 * _min_slice_rows(spark)
+
+
+def _min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+
+
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """The sorted positions at which each oversized group is cut; None if none can be oversized.
 
@@ -71,11 +91,8 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     settings = rows.sparkSession.conf
     slices = int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
     total = rows.count()
-    slice_rows = max(
-        total / min(slices, _MAX_CUTS // 2),
-        int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))),
-        _PROBES_PER_SLICE,
-    )
+    fewest = max(_min_slice_rows(rows.sparkSession), _PROBES_PER_SLICE)
+    slice_rows = max(total / min(slices, _MAX_CUTS // 2), fewest)
     if total <= 2 * slice_rows:
         return None
     probe_no = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
@@ -134,6 +151,25 @@ def last_before(item: Column) -> Running:
     )
 
 
+def max_before(item: Column) -> Running:
+    """The greatest non-null ``item`` among the group's earlier rows."""
+    return _extreme_before(item, F.max, F.greatest)
+
+
+def min_before(item: Column) -> Running:
+    """The least non-null ``item`` among the group's earlier rows."""
+    return _extreme_before(item, F.min, F.least)
+
+
+def _extreme_before(item: Column, of_rows: Callable, of_two: Callable) -> Running:
+    return Running(
+        item,
+        window=lambda value, window: of_rows(value).over(_earlier(window)),
+        summary=lambda value, _: of_rows(value),
+        merge=of_two,
+    )
+
+
 def next_row(*columns: str) -> Running:
     """The named columns of the group's next row, as a struct; null for the last row."""
     return Running(
@@ -145,10 +181,14 @@ def next_row(*columns: str) -> Running:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    size: int | None = None,
+    **values: Running,
 ) -> DataFrame:
     """Add running values per group of ``keys`` in ``order``; see :func:`slice_groups` on input."""
-    sliced = slice_groups(rows, keys, order)
+    sliced = slice_groups(rows, keys, order, size)
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
     result = sliced.rows.withColumns(
         {name: spec.window(spec.value, in_slice) for name, spec in values.items()}

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.cipher import Cipher
+from waybill.functions.cipher import Cipher, is_sealed
 from waybill.sources.spec import TableSpec
 
 # What a masked value is replaced with, even if it was null or empty.
@@ -35,3 +36,26 @@ def encrypt_columns(rows: DataFrame, columns: Sequence[str], cipher: Cipher) ->
 def decrypt_columns(rows: DataFrame, columns: Sequence[str], cipher: Cipher) -> DataFrame:
     """The inverse of :func:`encrypt_columns`; a wrong key gives nulls."""
     return rows.withColumns({name: cipher.decrypt(F.col(name)) for name in columns})
+
+
+@dataclass(frozen=True)
+class Protection:
+    """The client ``columns`` that are stored sealed, and their cipher if the job has the key."""
+
+    cipher: Cipher | None = None
+    columns: Sequence[str] = ()
+
+    def seal(self, rows: DataFrame, prefixes: Sequence[str] = ("",)) -> DataFrame:
+        """Rows ready to be stored. Without the key they stay as they are."""
+        names = [prefix + name for prefix in prefixes for name in self.columns if self.cipher]
+        return rows.withColumns({name: self.cipher.seal(F.col(name)) for name in names})
+
+    def open(self, rows: DataFrame) -> DataFrame:
+        """Stored rows in clear. Without the key, their sealed values are masked."""
+
+        def opened(stored: Column) -> Column:
+            if self.cipher:
+                return self.cipher.unseal(stored)
+            return F.when(is_sealed(stored), MASK).otherwise(stored)
+
+        return rows.withColumns({name: opened(F.col(name)) for name in self.columns})

@@ -43,12 +43,16 @@ def validate_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def validate_references(rows: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
-    """Reject as ``unknown_reference`` a non-null id that no parent row or code list has."""
+def validate_references(
+    rows: DataFrame, spec: TableSpec, tables: Tables | None = None
+) -> DataFrame:
+    """Reject as ``unknown_reference`` a non-null id that its code list lacks or, if the ``tables``
+    are given, its parent table.
+    """
     fields = _present(rows, spec)
     rows = reject(rows, unknown_reference=any_of(_is_unknown_code(f) for f in fields if f.codes))
     for field in fields:
-        if field.parent:
+        if field.parent and tables is not None:
             rows = flag_matches(rows, field.name, tables[field.parent].select("id"), "_has_parent")
             is_orphan = F.col(field.name).isNotNull() & ~F.col("_has_parent")
             rows = reject(rows, unknown_reference=is_orphan).drop("_has_parent")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from waybill.functions.labels import client_name, site_name
 from waybill.functions.money import AMOUNT, TOTAL, per_head
 from waybill.functions.periods import Period, instant, month_of
+from waybill.sources.catalog import PARTIES
 
 # A sender summary keeps 2**14 hashes: at most 128 KB, for a standard error below one percent.
 _SUMMARY_LOG_SIZE = 14
@@ -39,6 +40,19 @@ def client_ltv(parcels: DataFrame, clients: DataFrame) -> DataFrame:
     return _named(totals, clients).orderBy(F.desc("ltv"), "id")
 
 
+def with_traffic(clients: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Add each client's ``parcels_sent``, ``parcels_received`` and ``ltv``; 0 if there is none."""
+    is_sender = F.col("role") == 0
+    parties = parcels.select(F.posexplode(F.array(*PARTIES)).alias("role", "id"), "declared_value")
+    traffic = parties.groupBy("id").agg(
+        F.count_if(is_sender).alias("parcels_sent"),
+        F.count_if(~is_sender).alias("parcels_received"),
+        F.sum(F.when(is_sender, F.col("declared_value"))).alias("ltv"),
+    )
+    figures = {name: F.coalesce(name, F.lit(0)) for name in traffic.columns[1:]}
+    return clients.join(traffic, "id", "left").withColumns(figures)
+
+
 def client_aov(parcels: DataFrame, clients: DataFrame) -> DataFrame:
     """Each sender's number of orders and average order value."""
     averages = parcels.groupBy(_sender()).agg(

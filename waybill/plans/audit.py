@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from waybill.functions.payloads import json_image
 from waybill.functions.periods import utc_now
 from waybill.operators import audit
 from waybill.operators.feeds import DELETE, INSERT, UPDATE, changes_to
-from waybill.operators.keys import unseen
 from waybill.plans import trail
 from waybill.plans.trail import CHANGE_ARCHIVE, CHANGE_LOG, OWNER, BulkRun
-from waybill.sources.catalog import CLIENTS, ROW_CHANGES, STORED_TABLES
+from waybill.sources.catalog import CLIENTS, IMAGE_COLUMNS, ROW_CHANGES, STORED_TABLES
 from waybill.sources.readers import read_table
 from waybill.sources.spec import TableSpec
 from waybill.sources.warehouse import Warehouse
@@ -32,11 +34,8 @@ def audit_change_log(
 
 def log_row_changes(warehouse: Warehouse, row_changes: DataFrame) -> None:
     """Add to the change log those of the feed's rows that neither it nor its archive holds."""
-    entries = audit.change_log(row_changes)
-    if warehouse.is_published(CHANGE_LOG):
-        entries = unseen(entries, trail.logged_changes(warehouse, ROW_CHANGES.name), "log_id")
     with warehouse.transaction() as transaction:
-        trail.append_changes(transaction, ROW_CHANGES.name, entries)
+        trail.append_feed_changes(transaction, audit.change_log(row_changes))
 
 
 def capture_snapshot_changes(
@@ -46,13 +45,22 @@ def capture_snapshot_changes(
     *,
     later_dir: str,
     table: str = CLIENTS.name,
+    run_name: str | None = None,
     user: str = OWNER,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Log how a table differs between the source folder and a later snapshot of it."""
+    """Log how a table differs between the source folder and a later snapshot of it.
+
+    A comparison is logged once per ``run_name``. By default that is made of the two folders and a
+    checksum of their differences, so the same folders are logged again when their content changes.
+    """
     spec = STORED_TABLES[table]
     before, after = (read_table(spark, folder, spec) for folder in (source_dir, later_dir))
-    run = BulkRun(f"{table} from {source_dir} to {later_dir}", user, as_of)
+    if run_name is None:
+        differences = audit.capture_changes(before, after)
+        checksum = differences.agg(F.bit_xor(F.xxhash64(json_image(F.struct("*"))))).first()[0]
+        run_name = f"{table} from {source_dir} to {later_dir}, checksum {checksum}"
+    run = BulkRun(run_name, user, as_of)
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     return log_snapshot_changes(warehouse, spec, before, after, run)
 
@@ -100,6 +108,20 @@ def parcel_version_history(
     return audit.parcel_version_history(changes_to(row_changes, "parcels", INSERT, UPDATE, DELETE))
 
 
+def reconcile_change_feed(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Find lost updates and missing writes: compare each change with the row it should meet."""
+    tables = Warehouse(spark, source_dir, warehouse_dir)
+
+    def findings(name: str) -> DataFrame:
+        changes = changes_to(tables[ROW_CHANGES.name], name, INSERT, UPDATE, DELETE)
+        found = audit.reconcile_changes(changes, tables[name])
+        return found.select("change_id", F.lit(name).alias("table_name"), *found.columns[1:])
+
+    return reduce(DataFrame.union, map(findings, IMAGE_COLUMNS))
+
+
 def user_activity_report(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

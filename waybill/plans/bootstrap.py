@@ -15,18 +15,17 @@ from waybill.functions.periods import REPORTING_MONTH, Period
 from waybill.operators import generators, quality, tenancy
 from waybill.operators.loading import admit
 from waybill.operators.search import with_delivery_bounds
-from waybill.operators.verdicts import reject, split
+from waybill.operators.verdicts import split
+from waybill.plans.partitions import PARTITIONED_PARCELS, REFUSED_PARCELS, write_partitions
 from waybill.plans.trail import AUDIT_SCHEMAS
-from waybill.sources.catalog import CLIENTS, LEGS, PARCEL_CORE, STORED_TABLES
+from waybill.sources.catalog import CLIENTS, LEGS, STORED_TABLES
 from waybill.sources.ranges import PARTITION, TimeRanges
 from waybill.sources.readers import empty_table
-from waybill.sources.warehouse import Transaction, Warehouse
+from waybill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 INTEGRITY_REPORT = "integrity_report"
-PARTITIONED_PARCELS = "parcels_partitioned"
-REFUSED_PARCELS = "parcels_refused"
 
 
 def bootstrap_warehouse(
@@ -49,14 +48,13 @@ def bootstrap_warehouse(
         with warehouse.transaction() as transaction:
             transaction.adopt(*names)
 
-    ranges = TimeRanges.around(current)
+    if not warehouse.is_published(PARTITIONED_PARCELS):
+        write_partitions(warehouse, current)
     with warehouse.transaction() as transaction:
-        if not warehouse.is_published(PARTITIONED_PARCELS):
-            _write_partitions(transaction, ranges)
         for name, columns in AUDIT_SCHEMAS.items():
             if not warehouse.is_published(name):
                 transaction.replace(name, empty_table(spark, columns))
-    return _row_counts(warehouse, ranges)
+    return _row_counts(warehouse, TimeRanges.around(current))
 
 
 def _publish_integrity_report(warehouse: Warehouse) -> DataFrame:
@@ -115,30 +113,21 @@ def partition_parcels(
 ) -> DataFrame:
     """Copy parcels into an ``archive`` and a ``current`` partition, setting later ones aside.
 
-    Read a period from the copy with :meth:`waybill.sources.ranges.TimeRanges.read`, which opens
-    only the partitions that can hold it.
+    Until the parcels change, reports on the ``current`` period read only that partition.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    with warehouse.transaction() as transaction:
-        _write_partitions(transaction, TimeRanges.around(current))
+    write_partitions(warehouse, current)
     refused = warehouse[REFUSED_PARCELS]
     return warehouse[PARTITIONED_PARCELS].unionByName(refused, allowMissingColumns=True)
 
 
-def _write_partitions(transaction: Transaction, ranges: TimeRanges) -> None:
-    partition = ranges.name_of(F.col("created_at")).alias(PARTITION)
-    placed = transaction.warehouse["parcels"].select(*PARCEL_CORE, partition)
-    fitting, refused = split(reject(placed, no_partition=F.col(PARTITION).isNull()))
-    transaction.replace(PARTITIONED_PARCELS, fitting, partition_by=[PARTITION])
-    transaction.replace(REFUSED_PARCELS, refused.drop(PARTITION))
-
-
 def derive_tenants(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Create a tenant, named after the site, for each department that has none."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     with warehouse.transaction() as transaction:
+        transaction.adopt("tenants")
         judged = tenancy.derive_tenants(
             warehouse["departments"], warehouse["tenants"], warehouse.highest_id("tenants")
         )
@@ -160,6 +149,7 @@ def generate_clients(
     run = f"generate_clients count={count} seed={seed}"
     if not warehouse.has_run(run):
         with warehouse.transaction(run) as transaction:
+            transaction.adopt(CLIENTS.name)
             last_id = warehouse.highest_id(CLIENTS.name)
             clients = generators.generate_clients(spark, count, seed, last_id)
             transaction.append(CLIENTS.name, clients)
@@ -179,6 +169,7 @@ def generate_parcels(
     run = f"generate_parcels count={count} seed={seed}"
     if not warehouse.has_run(run):
         with warehouse.transaction(run) as transaction:
+            transaction.adopt("parcels")
             clients, departments = warehouse["postal_clients"], warehouse["departments"]
             last_id = warehouse.highest_id("parcels")
             parcels = generators.generate_parcels(clients, departments, count, seed, last_id)
@@ -200,6 +191,7 @@ def generate_and_load_legs(
     run = f"generate_and_load_legs count={count} invalid={invalid} seed={seed}"
     if not warehouse.has_run(run):
         with warehouse.transaction(run) as transaction:
+            transaction.adopt(LEGS.name)
             candidates = generators.generate_legs(spark, count, invalid, seed)
             judged = admit(
                 quality.validate_rows(candidates, LEGS),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.functions.periods import REPORTING_MONTH
 from waybill.operators import churn, components, delivery_model, sender_groups
+from waybill.plans.privacy import clear_clients
 from waybill.sources.scratch import materialize
 from waybill.sources.warehouse import Warehouse
 
@@ -16,10 +17,14 @@ logger = logging.getLogger(__name__)
 
 
 def duplicate_client_clusters(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    key: bytes | None = None,
 ) -> DataFrame:
     """Group the client rows that are one person, following changes of phone or address."""
-    clients = Warehouse(spark, source_dir, warehouse_dir)["postal_clients"]
+    clients = clear_clients(Warehouse(spark, source_dir, warehouse_dir), key)
     return components.duplicate_client_clusters(clients)
 
 

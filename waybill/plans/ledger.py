@@ -28,12 +28,19 @@ class Ledger:
             return rows
         return materialize(unseen(rows, warehouse[self.table], self.key))
 
-    def apply(self, warehouse: Warehouse, rows: DataFrame, step: Step | None = None) -> None:
+    def apply(
+        self,
+        warehouse: Warehouse,
+        rows: DataFrame,
+        step: Step | None = None,
+        run: str | None = None,
+    ) -> None:
         """Run ``step`` on the pending rows; without one, record the rows themselves.
 
-        The entries are published together with the step's effects, so neither exists alone.
+        The entries are published together with the step's effects, so neither exists alone. A
+        named ``run`` takes place even if no row is pending.
         """
-        with warehouse.transaction() as transaction:
+        with warehouse.transaction(run) as transaction:
             rows = self.pending(warehouse, rows)
-            if not warehouse.is_published(self.table) or not rows.isEmpty():
+            if run or not warehouse.is_published(self.table) or not rows.isEmpty():
                 transaction.append(self.table, step(transaction, rows) if step else rows)

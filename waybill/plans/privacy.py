@@ -3,28 +3,68 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.errors import ConfigurationError
-from waybill.functions.cipher import KEY_SIZES, Cipher
+from waybill.functions.cipher import KEY_SIZES, Cipher, is_sealed
+from waybill.functions.logic import any_of
 from waybill.operators import privacy
+from waybill.operators.privacy import Protection
 from waybill.sources.catalog import CLIENTS, EMPLOYEES
 from waybill.sources.warehouse import Warehouse
 
 
-def cipher_for(spark: SparkSession, key: bytes | None, warehouse_dir: str | None) -> Cipher:
-    """The caller's cipher. Only a trial run, whose output is not kept, may do without a key."""
-    if key is not None:
-        return Cipher(spark, key)
-    if warehouse_dir is not None:
+def key_for(key: bytes | None, warehouse_dir: str | None) -> bytes:
+    """The caller's key. Only a trial run, whose output is not kept, may do without one."""
+    if key is None and warehouse_dir is not None:
         raise ConfigurationError("a key is needed to publish encrypted data that can be read again")
-    return _throwaway_cipher(spark)
+    return _throwaway_key() if key is None else key
 
 
-def _throwaway_cipher(spark: SparkSession) -> Cipher:
-    return Cipher(spark, secrets.token_bytes(max(KEY_SIZES)))
+def _throwaway_key() -> bytes:
+    return secrets.token_bytes(max(KEY_SIZES))
+
+
+def client_protection(
+    warehouse: Warehouse, key: bytes | None, compared: Sequence[str] = ()
+) -> Protection:
+    """How a job reads and writes the clients: with a key it seals addresses, and all that is
+    sealed already. A wrong key fails, and so does none if a ``compared`` column is sealed.
+    """
+    cipher = None if key is None else Cipher(warehouse.spark, key)
+    opens = {}
+    if warehouse.is_published(CLIENTS.name):
+        # Every job that seals has passed this check, so one value stands for its whole column.
+        def probe(name: str) -> Column:
+            sample = F.first(F.when(is_sealed(F.col(name)), F.col(name)), ignorenulls=True)
+            is_readable = cipher.unseal(sample).isNotNull() if cipher else F.lit(False)
+            return F.when(sample.isNotNull(), is_readable).alias(name)
+
+        probed = warehouse[CLIENTS.name].agg(*map(probe, CLIENTS.masked)).first().asDict()
+        opens = {name: result for name, result in probed.items() if result is not None}
+    if locked := [name for name in opens if not opens[name] and (cipher or name in compared)]:
+        raise ConfigurationError(f"the right key is needed to read the clients' {locked[0]}")
+    return Protection(cipher, sorted({*opens, "address"} if cipher else opens))
+
+
+def clear_clients(
+    warehouse: Warehouse, key: bytes | None, compared: Sequence[str] = CLIENTS.masked
+) -> DataFrame:
+    """The clients as :func:`client_protection` opens them."""
+    return client_protection(warehouse, key, compared).open(warehouse[CLIENTS.name])
+
+
+def seal_clients(warehouse: Warehouse, key: bytes) -> Protection:
+    """Make sure that every client's phone and address are stored sealed under ``key``."""
+    before = client_protection(warehouse, key)
+    after, stored = Protection(before.cipher, CLIENTS.masked), warehouse[CLIENTS.name]
+    if not stored.where(any_of(~is_sealed(F.col(name)) for name in CLIENTS.masked)).isEmpty():
+        with warehouse.transaction() as transaction:
+            transaction.replace(CLIENTS.name, after.seal(before.open(stored)))
+    return after
 
 
 def encrypt_client_data(
@@ -40,11 +80,11 @@ def encrypt_client_data(
     decrypted again, and the null that another key gives for the phone.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    cipher = cipher_for(spark, key, warehouse_dir)
+    cipher = Cipher(spark, key_for(key, warehouse_dir))
     with warehouse.transaction() as transaction:
-        encrypted = privacy.encrypt_columns(warehouse[CLIENTS.name], CLIENTS.masked, cipher)
+        encrypted = privacy.encrypt_columns(clear_clients(warehouse, key), CLIENTS.masked, cipher)
         transaction.replace("postal_clients_encrypted", encrypted)
-    wrong_key = _throwaway_cipher(spark).decrypt(F.col("phone")).alias("phone_wrong_key")
+    wrong_key = Cipher(spark, _throwaway_key()).decrypt(F.col("phone")).alias("phone_wrong_key")
     stored = warehouse["postal_clients_encrypted"].select("id", *CLIENTS.masked, wrong_key)
     return privacy.decrypt_columns(stored, CLIENTS.masked, cipher)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.functions.periods import REPORTING_MONTH, Period
 from waybill.operators import revenue
+from waybill.plans.partitions import parcels_of
 from waybill.sources.warehouse import Warehouse
 
 
@@ -38,7 +39,7 @@ def top_clients_by_revenue(
     count: int = 20,
 ) -> DataFrame:
     """The senders with the highest revenue in a period: those the discount campaign would pick."""
-    parcels = Warehouse(spark, source_dir, warehouse_dir)["parcels"]
+    parcels = parcels_of(Warehouse(spark, source_dir, warehouse_dir), period)
     return revenue.top_clients_by_revenue(parcels, period, count)
 
 
@@ -50,7 +51,7 @@ def active_senders(
     period: Period = REPORTING_MONTH,
 ) -> DataFrame:
     """The clients who sent at least one parcel in a period."""
-    parcels = Warehouse(spark, source_dir, warehouse_dir)["parcels"]
+    parcels = parcels_of(Warehouse(spark, source_dir, warehouse_dir), period)
     return revenue.active_senders(parcels, period.start, period.end)
 
 
@@ -84,7 +85,7 @@ def arppu(
     period: Period = REPORTING_MONTH,
 ) -> DataFrame:
     """Average revenue per paying user: a period's revenue over that period's senders."""
-    return revenue.arppu(Warehouse(spark, source_dir, warehouse_dir)["parcels"], period)
+    return revenue.arppu(parcels_of(Warehouse(spark, source_dir, warehouse_dir), period), period)
 
 
 def monthly_kpis(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.functions.periods import REPORTING_MONTH, Period
 from waybill.operators import routes, transit
+from waybill.plans.partitions import parcels_of
 from waybill.sources.warehouse import Warehouse
 
 
@@ -18,7 +19,8 @@ def route_usage(
 ) -> DataFrame:
     """A period's parcel count for every used route, with readable labels."""
     tables = Warehouse(spark, source_dir, warehouse_dir)
-    return routes.label_routes(routes.route_usage(tables["parcels"], period), tables["departments"])
+    parcels = parcels_of(tables, period)
+    return routes.label_routes(routes.route_usage(parcels, period), tables["departments"])
 
 
 def least_used_routes(
@@ -31,7 +33,8 @@ def least_used_routes(
 ) -> DataFrame:
     """The used routes with the fewest parcels in a period."""
     tables = Warehouse(spark, source_dir, warehouse_dir)
-    return routes.least_used_routes(tables["parcels"], tables["departments"], period, count)
+    parcels = parcels_of(tables, period)
+    return routes.least_used_routes(parcels, tables["departments"], period, count)
 
 
 def leg_usage(
@@ -43,7 +46,8 @@ def leg_usage(
 ) -> DataFrame:
     """Every leg with the number of a period's parcels that go from its start to its end."""
     tables = Warehouse(spark, source_dir, warehouse_dir)
-    return routes.leg_usage(tables["route_segments"], tables["parcels"], period)
+    parcels = parcels_of(tables, period)
+    return routes.leg_usage(tables["route_segments"], parcels, period)
 
 
 def least_used_legs(
@@ -56,7 +60,8 @@ def least_used_legs(
 ) -> DataFrame:
     """The legs with the fewest parcels in a period: those the discount campaign would pick."""
     tables = Warehouse(spark, source_dir, warehouse_dir)
-    return routes.least_used_legs(tables["route_segments"], tables["parcels"], period, count)
+    parcels = parcels_of(tables, period)
+    return routes.least_used_legs(tables["route_segments"], parcels, period, count)
 
 
 def fastest_route_times(

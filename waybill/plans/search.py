@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators import search
 from waybill.operators.privacy import redact_columns
+from waybill.plans.privacy import clear_clients
 from waybill.sources.catalog import EMPLOYEES, PARCEL_CORE
+from waybill.sources.scratch import materialize
 from waybill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -73,10 +75,16 @@ def delivery_overlap(
     """The parcels expected on at least one day of a range. Logs how many there are."""
     parcels = Warehouse(spark, source_dir, warehouse_dir)["parcels"]
     matches = search.delivery_overlap(parcels, first_day, last_day)
-    logger.info("%d parcels are expected from %s to %s", matches.count(), first_day, last_day)
-    return search.with_delivery_bounds(
-        matches.select("id", "tracking_number", "expected_delivery_period")
-    )
+    shown = matches.select("id", "tracking_number", "expected_delivery_period")
+    return search.with_delivery_bounds(_counted(shown, f"are due from {first_day} to {last_day}"))
+
+
+def _counted(parcels: DataFrame, what: str) -> DataFrame:
+    """Log the number of matches, if anyone listens, without searching the table twice."""
+    if logger.isEnabledFor(logging.INFO):
+        parcels = materialize(parcels)
+        logger.info("%d parcels %s", parcels.count(), what)
+    return parcels
 
 
 def parcels_with_tags(
@@ -88,15 +96,19 @@ def parcels_with_tags(
 ) -> DataFrame:
     """The parcels that carry all of the given tags. Logs how many there are."""
     matches = search.parcels_with_tags(Warehouse(spark, source_dir, warehouse_dir)["parcels"], tags)
-    logger.info("%d parcels carry the tags %s", matches.count(), list(tags))
-    return matches.select("id", "tracking_number", "tags")
+    return _counted(matches.select("id", "tracking_number", "tags"), f"carry the tags {list(tags)}")
 
 
 def clients_by_phone_prefix(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, prefix: str = "8916"
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    prefix: str = "8916",
+    key: bytes | None = None,
 ) -> DataFrame:
     """The clients whose phone number starts with the given characters."""
-    clients = Warehouse(spark, source_dir, warehouse_dir)["postal_clients"]
+    clients = clear_clients(Warehouse(spark, source_dir, warehouse_dir), key, compared=["phone"])
     return search.clients_by_phone_prefix(clients, prefix)
 
 

@@ -1,4 +1,4 @@
-WITH mentions AS (
+WITH RECURSIVE mentions AS (
     SELECT request_id, request_time, 'sender' AS party, sender_last_name AS last_name,
            sender_first_name AS first_name, sender_phone AS phone, sender_address AS address
     FROM registration_requests
@@ -23,7 +23,7 @@ requests AS (
            ) AS leg
     FROM registration_requests r
 ),
-judged AS (
+screened AS (
     SELECT *, CASE
         WHEN weight_kg <= 0 OR declared_value < 0 THEN 'bad_amount'
         WHEN sender_phone IS NULL OR recipient_phone IS NULL THEN 'missing_phone'
@@ -35,12 +35,46 @@ judged AS (
               SELECT request_id FROM matched
               WHERE (length(last_name) <= 100 AND length(first_name) <= 100) IS NOT TRUE
                  OR length(phone) > 20
-                 OR (address IS NULL AND stored_id IS NULL)
           ) THEN 'constraint'
-        WHEN leg IS NULL THEN 'no_leg'
-    END AS reason
+    END AS fault
     FROM requests
 ),
+-- A person's address is the one of their first mention in a request.
+strangers AS (
+    SELECT request_id, [last_name, first_name, phone] AS person, address IS NULL AS is_bare
+    FROM matched
+    WHERE stored_id IS NULL
+    QUALIFY party = max(party) OVER (PARTITION BY request_id, person)
+        AND bool_or(is_bare) OVER (PARTITION BY person)
+),
+queue AS MATERIALIZED (
+    SELECT request_id, fault, leg, row_number() OVER (ORDER BY request_time, request_id) AS turn,
+           ARRAY(SELECT person FROM strangers WHERE request_id = s.request_id) AS named,
+           ARRAY(SELECT person FROM strangers WHERE request_id = s.request_id AND is_bare) AS bare
+    FROM screened s
+),
+last_parcel AS (SELECT coalesce(max(id), 0) AS id FROM parcels),
+taken AS MATERIALIZED (
+    SELECT tracking_number FROM parcels
+    WHERE try_cast(tracking_number[3:-3] AS BIGINT) > (FROM last_parcel)
+),
+-- The recursion judges the requests strictly one after another.
+walk (turn, request_id, reason, parcel_id, created) AS (
+    SELECT 0::BIGINT, NULL::BIGINT, NULL::VARCHAR, id, []::VARCHAR[][] FROM last_parcel
+    UNION ALL
+    SELECT turn, request_id, verdict,
+           parcel_id + if(coalesce(verdict, 'duplicate_key') = 'duplicate_key', 1, 0),
+           if(verdict IS NULL, list_distinct(created || named), created)
+    FROM (
+        SELECT q.*, parcel_id, created, coalesce(fault, CASE
+            WHEN NOT list_has_all(created, bare) THEN 'constraint'
+            WHEN leg IS NULL THEN 'no_leg'
+            WHEN printf('RR%010dRU', parcel_id + 1) IN (FROM taken) THEN 'duplicate_key'
+        END) AS verdict
+        FROM walk w JOIN queue q ON q.turn = w.turn + 1
+    )
+),
+judged AS (SELECT s.*, reason, parcel_id FROM screened s JOIN walk USING (request_id)),
 turns AS (
     SELECT *, row_number() OVER (ORDER BY request_time, request_id, party DESC) AS turn
     FROM matched
@@ -56,9 +90,7 @@ clients AS (
     )
 ),
 accepted AS (
-    SELECT j.request_id,
-           (SELECT coalesce(max(id), 0) FROM parcels)
-               + row_number() OVER (ORDER BY request_time, j.request_id) AS parcel_id,
+    SELECT j.request_id, parcel_id,
            s.client_id AS sender_client_id, r.client_id AS recipient_client_id,
            weight AS weight_kg, worth AS declared_value, leg AS segment_id
     FROM judged j
@@ -67,4 +99,4 @@ accepted AS (
 )
 SELECT request_id, reason, parcel_id, printf('RR%010dRU', parcel_id) AS tracking_number,
        accepted.* EXCLUDE (request_id, parcel_id)
-FROM judged LEFT JOIN accepted USING (request_id)
+FROM (SELECT request_id, reason FROM judged) LEFT JOIN accepted USING (request_id)

@@ -17,7 +17,9 @@ from waybill.operators.feeds import INSERT, UPDATE, changes_to, each_once, event
 from waybill.operators.search import LIGHTWEIGHT_KG, is_lightweight
 from waybill.operators.tenancy import Context
 from waybill.operators.verdicts import split
+from waybill.plans.privacy import client_protection
 from waybill.sources.catalog import PARCEL_CORE
+from waybill.sources.scratch import materialize
 from waybill.sources.warehouse import Warehouse
 
 
@@ -54,10 +56,12 @@ def visible_clients(
     *,
     tenant: str | int | None = 1,
     user: str | None = None,
+    key: bytes | None = None,
 ) -> DataFrame:
     """The clients as one tenant may see them."""
     tables = Warehouse(spark, source_dir, warehouse_dir)
-    clients = tenancy.visible_clients(tables, Context(tenant, user))
+    stored = tenancy.visible_clients(tables, Context(tenant, user))
+    clients = client_protection(tables, key).open(stored)
     return clients.select("id", "last_name", "first_name", "middle_name", "phone", "address")
 
 
@@ -189,6 +193,6 @@ def _hand_on(warehouse: Warehouse, subject: str, judged: DataFrame) -> DataFrame
     """Publish accepted and rejected writes as separate tables, and read both back together."""
     accepted, rejected = f"accepted_{subject}", f"rejected_{subject}"
     with warehouse.transaction() as transaction:
-        for name, rows in zip((accepted, rejected), split(judged)):
+        for name, rows in zip((accepted, rejected), split(materialize(judged))):
             transaction.replace(name, rows)
     return warehouse[accepted].unionByName(warehouse[rejected], allowMissingColumns=True)

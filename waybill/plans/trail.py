@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.periods import utc_now
 from waybill.operators import audit
-from waybill.operators.keys import unseen
+from waybill.operators.feeds import CHANGE_ORDER
+from waybill.operators.keys import assign_ids, unseen
 from waybill.plans.ledger import Ledger
+from waybill.sources.catalog import ROW_CHANGES
+from waybill.sources.scratch import materialize
 from waybill.sources.spec import TableSpec
 from waybill.sources.warehouse import Transaction, Warehouse
 
@@ -21,11 +25,16 @@ CALL_LOG = "function_calls"
 GRANT_LOG = "temp_access_log"
 LOGIN_LOG = Ledger("login_log", "log_id")
 
-# ``origin`` names the feed or run that an entry came from, and ``log_id`` numbers its cause there.
+# ``origin`` names the feed or run that an entry came from, and ``change_id`` the feed row, if any.
 _CHANGE_LOG_COLUMNS = (
-    "log_id bigint, table_schema string, table_name string, record_id string, operation string, "
-    "changed_by string, change_time timestamp_ntz, old_data string, new_data string, origin string"
+    "log_id bigint, change_id bigint, table_schema string, table_name string, record_id string, "
+    "operation string, changed_by string, change_time timestamp_ntz, old_data string, "
+    "new_data string, origin string"
 )
+
+# The change feed's own entries keep their change id as ``log_id``; all others lie above this.
+_LAST_FEED_ID = 9 * 10**18
+
 AUDIT_SCHEMAS = {
     CHANGE_LOG: _CHANGE_LOG_COLUMNS,
     CHANGE_ARCHIVE: _CHANGE_LOG_COLUMNS,
@@ -43,17 +52,38 @@ AUDIT_SCHEMAS = {
 OWNER = "app_owner"
 
 
-def append_changes(transaction: Transaction, origin: str, entries: DataFrame) -> None:
-    """Add entries to the change log under their origin."""
-    transaction.append(CHANGE_LOG, entries.withColumn("origin", F.lit(origin)))
+def append_changes(transaction: Transaction, origin: str, *entries: DataFrame) -> None:
+    """Add a job's entries to the change log, under new ids that follow their time."""
+    last_id = transaction.retired_id(CHANGE_LOG) or _LAST_FEED_ID
+    pinned = materialize(reduce(DataFrame.union, entries))
+    order = [*CHANGE_ORDER, "table_name", "record_id", "new_data"]
+    numbered = assign_ids(pinned, order, last_id, "log_id").select("log_id", *pinned.columns)
+    transaction.append(CHANGE_LOG, numbered.withColumn("origin", F.lit(origin)))
+    transaction.retire_ids(CHANGE_LOG, last_id + pinned.count())
 
 
-def logged_changes(warehouse: Warehouse, origin: str) -> DataFrame:
-    """The change-log entries of one origin, whether still live or archived."""
+def append_feed_changes(transaction: Transaction, entries: DataFrame) -> None:
+    """Add those of the change feed's entries that neither the log nor its archive holds."""
+    change_id, origin = F.col("change_id"), ROW_CHANGES.name
+    overflow = F.raise_error(f"change ids above {_LAST_FEED_ID} are reserved")
+    log_id = F.when(change_id <= _LAST_FEED_ID, change_id).otherwise(overflow).alias("log_id")
+    entries = entries.select(log_id, "*", F.lit(origin).alias("origin"))
+    if transaction.warehouse.is_published(CHANGE_LOG):
+        entries = unseen(entries, logged_changes(transaction.warehouse, origin), "log_id")
+    transaction.append(CHANGE_LOG, entries)
+
+
+def whole_log(warehouse: Warehouse) -> DataFrame:
+    """Every change-log entry, whether still live or archived."""
     log = warehouse[CHANGE_LOG]
     if warehouse.is_published(CHANGE_ARCHIVE):
         log = log.unionByName(warehouse[CHANGE_ARCHIVE])
-    return log.where(F.col("origin") == origin).drop("origin")
+    return log
+
+
+def logged_changes(warehouse: Warehouse, origin: str) -> DataFrame:
+    """The live and archived entries of one origin."""
+    return whole_log(warehouse).where(F.col("origin") == origin).drop("origin", "change_id")
 
 
 def append_calls(
@@ -76,7 +106,11 @@ class BulkRun:
     as_of: datetime | None = None
     _started: datetime = field(default_factory=utc_now, init=False, repr=False)
 
+    def entries(self, spec: TableSpec, changes: DataFrame) -> DataFrame:
+        """The change-log entries for the run's changes to one table."""
+        credited = audit.attribute(changes, self.user, self.as_of or self._started)
+        return audit.log_entries(credited, spec)
+
     def log(self, transaction: Transaction, spec: TableSpec, changes: DataFrame) -> None:
         """Log the run's changes to one table."""
-        credited = audit.attribute(changes, self.user, self.as_of or self._started)
-        append_changes(transaction, self.name, audit.log_entries(credited, spec))
+        append_changes(transaction, self.name, self.entries(spec, changes))

@@ -39,7 +39,8 @@ def merge_client_changes(
 ) -> DataFrame:
     """Merge the feed's client inserts, updates and deletes, and return the resulting table.
 
-    Changes that would break a rule or orphan a parcel go to ``rejected_client_changes``.
+    Changes that would break a rule or orphan a parcel go to ``rejected_client_changes``. Each
+    stored client that is updated or deleted is logged once, under the change that decided.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
 
@@ -51,6 +52,8 @@ def merge_client_changes(
         transaction.append("rejected_client_changes", rejected)
         merged = mutation.apply_changes(warehouse[CLIENTS.name], accepted)
         transaction.replace_after_deletes({CLIENTS.name: merged})
+        images = mutation.merge_images(warehouse[CLIENTS.name], accepted)
+        trail.append_changes(transaction, CLIENT_CHANGES.table, audit.log_entries(images, CLIENTS))
         return _entries(judged)
 
     CLIENT_CHANGES.apply(warehouse, changes_to(warehouse["row_changes"], CLIENTS.name), step)
@@ -74,7 +77,7 @@ def merge_parcel_updates(
         transaction.replace(PARCELS.name, merges.correct_parcels(parcels, accepted))
         transaction.append("rejected_parcel_updates", rejected)
         images = merges.correction_images(parcels, accepted)
-        trail.append_changes(transaction, "parcel_updates", audit.log_entries(images, PARCELS))
+        trail.append_changes(transaction, PARCEL_UPDATES.table, audit.log_entries(images, PARCELS))
         return _entries(judged)
 
     updates = changes_to(warehouse["row_changes"], PARCELS.name, UPDATE)
@@ -146,5 +149,5 @@ def update_parcels_where(
             mutation.require_valid(update, list(values), PARCELS, warehouse)
             transaction.replace(PARCELS.name, update.table)
             run.log(transaction, PARCELS, update.changes)
-    touched = trail.logged_changes(warehouse, run.name).select("log_id")
+    touched = trail.logged_changes(warehouse, run.name).select(F.col("record_id").cast("bigint"))
     return flag_matches(warehouse[PARCELS.name].select(*PARCEL_CORE), "id", touched, "touched")

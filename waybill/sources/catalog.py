@@ -238,6 +238,7 @@ STAGED_ROWS = TableSpec(
     ),
 )
 
+# Parents come before the tables that refer to them.
 STORED_TABLES = {
     spec.name: spec for spec in (DEPARTMENTS, TENANTS, LEGS, EMPLOYEES, CLIENTS, PARCELS, MOVEMENTS)
 }
@@ -248,4 +249,22 @@ FEEDS = {
     for spec in (REGISTRATION_REQUESTS, STATUS_REQUESTS, SESSION_EVENTS, ROW_CHANGES, STAGED_ROWS)
 }
 
-INPUT_TABLES = STORED_TABLES | FEEDS
+# An old export, written with no rule enforced. It lacks these columns.
+_NEWER_COLUMNS = "discount_rate db_roles personal_discount expected_delivery_period tags".split()
+
+
+def _dump(name: str, *tables: TableSpec) -> TableSpec:
+    columns = {f.name: f.type for spec in tables for f in spec.fields_except(*_NEWER_COLUMNS)}
+    label = {"table_name": TEXT} if len(tables) > 1 else {}
+    return TableSpec(f"dump_{name}", (Field("row_no", ID), *_optional(**label, **columns)))
+
+
+_NETWORK = (DEPARTMENTS, TENANTS, LEGS, EMPLOYEES)
+
+# The dump that holds each stored table. The four small tables share one.
+DUMP_OF = {
+    name: _dump("network", *_NETWORK) if spec in _NETWORK else _dump(name, spec)
+    for name, spec in STORED_TABLES.items()
+}
+
+INPUT_TABLES = STORED_TABLES | FEEDS | {dump.name: dump for dump in DUMP_OF.values()}

@@ -16,6 +16,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(uri)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same in any session."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._fs.exists(self._path)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.errors import ConfigurationError
@@ -61,3 +63,15 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     path = f"{folder.uri}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Materialize independent tables side by side."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        started = {
+            name: pool.submit(
+                inheritable_thread_target(rows.sparkSession)(copy_context().run), materialize, rows
+            )
+            for name, rows in tables.items()
+        }
+    return {name: result.result() for name, result in started.items()}

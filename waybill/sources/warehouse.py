@@ -5,10 +5,11 @@ write goes to a new folder, and a job ends by adding one small numbered file to
 lists the folders of every table::
 
     _commits/00000002.json
-    parcels/3f2a.../part-*.parquet     the copy of the source table
+    parcels/3f2a.../part-*.parquet     the table as a job rewrote it
     parcels/9c41.../part-*.parquet     rows appended by a later job
 
-Readers see all of a job's tables or none, and a job that stops early has changed nothing.
+A table that has only been appended to lists its source table as its first folder. Readers see all
+of a job's tables or none, and a job that stops early has changed nothing.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ class _Table:
     """A published table.
 
     ``absent`` lists, by folder, the columns added since it was written. ``retired_id`` is the
-    highest id that the table held when it last lost rows, and ``version`` its last commit.
+    highest id that is used up though no row may hold it, and ``version`` its last commit.
     """
 
     schema_json: dict
@@ -107,7 +108,7 @@ class Warehouse:
 
     def locations(self, name: str) -> list[str]:
         """The Parquet folders that make up a published table."""
-        return [f"{self.root}/{folder}" for folder in self._tables[name].folders]
+        return [self._path(folder) for folder in self._tables[name].folders]
 
     def version_of(self, name: str) -> int:
         """The number of the commit that last changed a table; 0 if it was never published."""
@@ -127,16 +128,18 @@ class Warehouse:
         Folders never change, so a long-running stream scans only those added since it last asked.
         """
         if not self.is_published(name):
-            return _max_id(self[name]) or 0
+            if name not in self._scanned_ids:
+                self._scanned_ids[name] = ([], _max_id(self[name]))
+            return self._scanned_ids[name][1] or 0
         table = self._tables[name]
         scanned, highest = self._scanned_ids.get(name, ([], None))
         if not scanned or table.folders[: len(scanned)] != scanned:
-            scanned, highest = [], table.retired_id
+            scanned, highest = [], None
         if added := table.folders[len(scanned) :]:
             found = (highest, _max_id(self._read(name, added)))
             highest = max((value for value in found if value is not None), default=None)
         self._scanned_ids[name] = (table.folders, highest)
-        return highest or 0
+        return max((value for value in (highest, table.retired_id) if value is not None), default=0)
 
     @contextmanager
     def transaction(self, run: str | None = None) -> Iterator[Transaction]:
@@ -152,11 +155,14 @@ class Warehouse:
             if run or tables != self._tables:
                 self._commit(tables, self._runs | ({run: written} if run else {}))
 
+    def _path(self, folder: str) -> str:
+        return folder if ":" in folder else f"{self.root}/{folder}"
+
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
         table = self._tables[name]
         paths_by_layout = defaultdict(list)
         for folder in folders:
-            paths_by_layout[tuple(table.absent.get(folder, ()))].append(f"{self.root}/{folder}")
+            paths_by_layout[tuple(table.absent.get(folder, ()))].append(self._path(folder))
         parts = []
         for absent, paths in paths_by_layout.items():
             stored = StructType([column for column in table.schema if column.name not in absent])
@@ -209,6 +215,13 @@ class Transaction:
             if name not in self._tables:
                 self._snapshot(name, self.warehouse[name])
 
+    def link(self, name: str) -> None:
+        """Publish a stored table where it lies in the source folder, unless it is published."""
+        if name not in self._tables:
+            spec, warehouse = STORED_TABLES[name], self.warehouse
+            source = Location(warehouse.spark, f"{warehouse.source_dir}/{name}.parquet").qualified()
+            self._tables[name] = _Table(spec.schema.jsonValue(), [source], spec.defaults)
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's new snapshot."""
         self._written[name] = [self._snapshot(name, rows, partition_by)]
@@ -218,19 +231,26 @@ class Transaction:
         for name, rows in tables.items():
             self.replace(name, rows)
         for name in tables:
-            retired_id = self.warehouse.highest_id(name)
-            self._tables[name] = replace(self._tables[name], retired_id=retired_id)
+            self.retire_ids(name, self.warehouse.highest_id(name))
+
+    def retire_ids(self, name: str, highest: int) -> None:
+        """Note that a table's ids up to ``highest`` are used up."""
+        self._tables[name] = replace(self._tables[name], retired_id=highest)
+
+    def retired_id(self, name: str) -> int | None:
+        """What :meth:`retire_ids` last noted for a table."""
+        return self._tables[name].retired_id if name in self._tables else None
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be.
 
         Columns are matched by name: those the table lacks are ignored, and those the rows lack get
-        their defaults. A stored table is adopted first.
+        their defaults. No stored row is copied.
         """
         if name not in self._tables and name not in STORED_TABLES:
             self.replace(name, rows)
             return
-        self.adopt(name)
+        self.link(name)
         table = self._tables[name]
         absent = [column for column in table.schema.names if column not in rows.columns]
         folder = self._write(name, rows.select(*table.layout(absent)))

@@ -1,0 +1,55 @@
+"""Finding a micro-batch's keys in a large stored table without reading all of it."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waybill.sources.warehouse import Warehouse
+
+# Choose several times as many buckets as a batch has keys. The default is the shuffle partitions.
+BUCKETS_SETTING = "spark.waybill.lookupBuckets"
+
+
+@dataclass(frozen=True)
+class BucketedCopy:
+    """An ``extract`` of a stored table, in one sorted folder per hash bucket of its ``keys``.
+
+    A lookup reads the buckets of its keys, and the rows appended since the copy was made. The copy
+    serves across restarts until the table is rewritten, as ``compact_tables`` does.
+    """
+
+    table: str
+    keys: list[str]
+    extract: Callable[[DataFrame], DataFrame]
+
+    def open(self, warehouse: Warehouse) -> Callable[[DataFrame], DataFrame]:
+        """Make the copy if need be; give a function from rows with keys to the matching extract."""
+        spark, name = warehouse.spark, f"{self.table}_by_{self.keys[0]}"
+        buckets = spark.conf.get(BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions"))
+        bucket = F.pmod(F.hash(*self.keys), int(buckets)).alias("bucket")
+
+        def folders() -> list[str]:
+            is_own = warehouse.is_published(self.table)
+            return warehouse.locations(self.table) if is_own else [f"{self.table}.parquet"]
+
+        runs = [f"{name} in {buckets} up to {folder.rpartition('/')[2]}" for folder in folders()]
+        run = next(filter(warehouse.has_run, runs), runs[-1])
+        if not warehouse.has_run(run):
+            with warehouse.transaction(run) as transaction:
+                dealt = self.extract(warehouse[self.table]).select("*", bucket)
+                dealt = dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+                transaction.replace(name, dealt, partition_by=["bucket"])
+        copy = warehouse.written_by(run, name)
+
+        def find(rows: DataFrame) -> DataFrame:
+            wanted = [row.bucket for row in rows.select(bucket).distinct().collect()]
+            found = copy.where(F.col("bucket").isin(wanted)).drop("bucket")
+            if appended := folders()[runs.index(run) + 1 :]:
+                found = found.unionByName(self.extract(spark.read.parquet(*appended)))
+            return found.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+
+        return find

@@ -6,19 +6,28 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators import registration, status, tracking
+from waybill.operators import registration, tracking
 from waybill.operators.feeds import each_once
-from waybill.operators.verdicts import split
+from waybill.operators.keys import last_per_key
 from waybill.plans import shipping
+from waybill.plans.privacy import client_protection
 from waybill.plans.shipping import REGISTRATIONS, STATUS_CHANGES
 from waybill.sources.catalog import REGISTRATION_REQUESTS, STATUS_REQUESTS
 from waybill.sources.readers import read_stream
+from waybill.sources.scratch import materialize
 from waybill.sources.warehouse import Transaction, Warehouse
+from waybill.streaming.lookup import BucketedCopy
 from waybill.streaming.runner import run_stream
-from waybill.streaming.state import KeyedTable
 
-# Each parcel's newest scan. Rows never expire, so a closed parcel stays closed.
-PARCEL_STATE = KeyedTable("parcel_status_state", ["parcel_id"], tracking.SCAN_ORDER)
+CLIENTS_BY_NAME = BucketedCopy(
+    "postal_clients",
+    ["last_name", "first_name"],
+    lambda clients: clients.select("id", *registration.PERSON, "address"),
+)
+PARCELS_BY_NUMBER = BucketedCopy(
+    "parcels", ["tracking_number"], lambda parcels: parcels.select("id", "tracking_number")
+)
+NEWEST_SCANS = BucketedCopy("parcel_movements", ["parcel_id"], tracking.latest_status)
 
 
 def stream_register_parcels(
@@ -28,19 +37,17 @@ def stream_register_parcels(
     *,
     files_per_batch: int | None = None,
     interval: timedelta | None = None,
+    key: bytes | None = None,
 ) -> DataFrame:
-    """Register shipments continuously; a client created by one batch is found by the next.
-
-    Only a client of the source folder may be named without an address, so that a verdict does not
-    depend on where the batches are cut.
-    """
+    """Register shipments continuously; a client created by one batch is found by the next."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    last_source_client = Warehouse(spark, source_dir).highest_id("postal_clients")
+    protection = client_protection(warehouse, key, compared=["phone"])
+    taken, find_clients = shipping.taken_numbers(warehouse), CLIENTS_BY_NAME.open(warehouse)
 
     def step(transaction: Transaction, requests: DataFrame) -> DataFrame:
-        known = registration.known_people(requests, warehouse["postal_clients"])
-        on_file = known.where(known.client_id <= last_source_client)
-        return shipping.write_registrations(transaction, requests, known, on_file)
+        namesakes = find_clients(registration.mentions_in(requests))
+        known = registration.known_people(requests, protection.open(namesakes))
+        return shipping.write_registrations(transaction, requests, known, taken, protection)
 
     def publish(requests: DataFrame) -> None:
         REGISTRATIONS.apply(warehouse, each_once(requests), step)
@@ -58,29 +65,22 @@ def stream_status_changes(
     files_per_batch: int | None = None,
     interval: timedelta | None = None,
 ) -> DataFrame:
-    """Apply status changes continuously, keeping each parcel's current status as state.
+    """Apply status changes continuously. A batch reads only the buckets of the parcels it names.
 
-    The state spares each batch from reading the movement history. It is built from that history at
-    the first start, and again if another job has changed the history since. A request older than
-    its parcel's last accepted one is ``late``.
+    A request older than its parcel's last accepted one is ``late``.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    state_version = warehouse.version_of(PARCEL_STATE.name)
-    if state_version == 0 or state_version < warehouse.version_of("parcel_movements"):
-        with warehouse.transaction() as transaction:
-            newest = tracking.latest_status(warehouse["parcel_movements"]).drop("status_name")
-            transaction.replace(PARCEL_STATE.name, newest)
+    find_parcels, find_scans = PARCELS_BY_NUMBER.open(warehouse), NEWEST_SCANS.open(warehouse)
+
+    def step(transaction: Transaction, requests: DataFrame) -> DataFrame:
+        parcels = materialize(find_parcels(requests))
+        scans = find_scans(parcels.withColumnRenamed("id", "parcel_id"))
+        current = last_per_key(scans, ["parcel_id"], tracking.SCAN_ORDER)
+        return shipping.write_status_changes(transaction, requests, parcels, current)
 
     def publish(requests: DataFrame) -> None:
-        STATUS_CHANGES.apply(warehouse, each_once(requests), _advance_statuses)
+        STATUS_CHANGES.apply(warehouse, each_once(requests), step)
 
     requests = read_stream(spark, source_dir, STATUS_REQUESTS, files_per_batch)
     verdicts = run_stream(warehouse, requests, publish, STATUS_CHANGES.table, interval)
     return verdicts.select("request_id", "reason", "parcel_id", "status_id")
-
-
-def _advance_statuses(transaction: Transaction, requests: DataFrame) -> DataFrame:
-    warehouse = transaction.warehouse
-    decided = shipping.decide_status_changes(warehouse, requests, PARCEL_STATE.read(warehouse))
-    PARCEL_STATE.upsert(transaction, tracking.scans(status.new_movements(split(decided).accepted)))
-    return shipping.record_status_verdicts(transaction, decided)
