@@ -14,8 +14,9 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal, InvalidOperation
+from itertools import chain
 from pathlib import Path
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -31,12 +32,16 @@ _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function of the job packages that starts with ``(spark, source_dir)``."""
-    modules = [
-        importlib.import_module(found.name)
+    """The jobs of all modules in the job packages."""
+    found = (
+        pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for package in (plans, streaming)
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+    )
+    return jobs_in(*(importlib.import_module(module.name) for module in chain(*found)))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of the modules that starts with ``(spark, source_dir)``."""
     return {
         name: function
         for module in modules
@@ -112,12 +117,13 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     parameters, hints = inspect.signature(job).parameters, get_type_hints(job)
     command.set_defaults(job=job)
     command.add_argument("source_dir", help="folder that holds each table as NAME.parquet")
-    command.add_argument(
-        "--warehouse",
-        dest="warehouse_dir",
-        required=parameters["warehouse_dir"].default is not None,
-        help="folder of published tables; without it the job is a trial run",
-    )
+    if "warehouse_dir" in parameters:
+        command.add_argument(
+            "--warehouse",
+            dest="warehouse_dir",
+            required=parameters["warehouse_dir"].default is not None,
+            help="folder of published tables; without it the job is a trial run",
+        )
     command.add_argument("--save", metavar="DIR", help="write the result to this new folder")
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
@@ -129,20 +135,20 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(f"--{name.replace('_', '-')}", **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="waybill", description="Run a postal data job on Spark.")
+    parser = argparse.ArgumentParser(prog="waybill", description="Run a data job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_job_arguments(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, then print the start of its result or save all of it."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("waybill").setLevel(logging.INFO)
