@@ -16,6 +16,7 @@ from pyarrow import fs
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.session import changed_settings
 from waybill.sources.files import Location
 from waybill.sources.scratch import materialize, scratch_scope, shared_folder
 
@@ -30,13 +31,8 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     The function that the block receives materializes a result that outlasts it.
     """
     outside = copy_context()
-    setting = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
-    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
-    try:
-        with scratch_scope(spark):
-            yield partial(outside.run, materialize)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES_SETTING, setting)
+    with changed_settings(spark, {_RELEASE_SHUFFLES_SETTING: "true"}), scratch_scope(spark):
+        yield partial(outside.run, materialize)
 
 
 def output_folder(spark: SparkSession, folder: str | None) -> str:
