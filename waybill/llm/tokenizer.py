@@ -6,12 +6,12 @@ import json
 import os
 import string
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -27,8 +27,7 @@ ENCODING_CHUNK_BYTES = 2**22
 # The split pattern of the CLIP family of tokenizers.
 _CLIP_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-_REMEMBERED_WORDS = 1_300_000
-_REMEMBERED_WORD_BYTES = 32
+_REMEMBERED_BYTES = 20 * 2**20
 _WORDS_PER_CALL = 512
 
 
@@ -51,7 +50,11 @@ class TextEncoder:
         self.definition = definition
         self.end_id = end_id
         self._by_words = _never_joins_words(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.binary())
+        self._ids, self._sizes = np.empty(0, ID_TYPE), np.empty(0, np.int32)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -69,33 +72,36 @@ class TextEncoder:
         cuts = np.flatnonzero(is_cut)
 
         words = binary_rows(data, cuts).dictionary_encode()
-        encoded = self._encode_distinct(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        which = words.indices.to_numpy()
-        picks = run_indices(offsets_of(sizes)[which], sizes[which])
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[picks]
+        places, which = self._remember(words.dictionary), words.indices.to_numpy()
+        starts, sizes = offsets_of(self._sizes)[places][which], self._sizes[places][which]
+        ids = self._ids[run_indices(starts, sizes)]
 
-        offsets = offsets_of(sizes[which])[np.searchsorted(cuts, text_offsets)]
+        offsets = offsets_of(sizes)[np.searchsorted(cuts, text_offsets)]
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
-    def _encode_distinct(self, words: list[bytes]) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        encoded = list(map(self._remembered.get, words))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        answers = chain.from_iterable(self._tokenize([words[i] for i in call]) for call in calls)
-        for index, ids in zip(new, answers, strict=True):
-            encoded[index] = ids
-            if len(words[index]) <= _REMEMBERED_WORD_BYTES:
-                self._remembered[words[index]] = ids
-        return encoded
-
-    def _tokenize(self, words: list[bytes]) -> np.ndarray:
-        spelled = [word.decode(errors="replace") for word in words]
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Tokenize those of the words that are new; give each word's place among the remembered."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        asked_as = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked_as.drop_null().to_numpy()] = np.flatnonzero(asked_as.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        calls = range(0, len(new), _WORDS_PER_CALL)
+        answers = [self._tokenize(new.slice(at, _WORDS_PER_CALL)) for at in calls]
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = np.concatenate([self._ids, *(ids for ids, _ in answers)])
+        self._sizes = np.concatenate([self._sizes, *(sizes for _, sizes in answers)])
+        return places
+
+    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words end to end, and how many each word has."""
+        spelled = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return binary_rows(np.array(encoding.ids, ID_TYPE), offsets).to_numpy(zero_copy_only=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return np.array(encoding.ids, ID_TYPE), sizes.astype(np.int32)
 
 
 def load_encoder(spark: SparkSession, path: str, end_id: int) -> TextEncoder:
