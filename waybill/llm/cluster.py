@@ -20,18 +20,21 @@ from waybill.session import changed_settings
 from waybill.sources.files import Location
 from waybill.sources.scratch import materialize, scratch_scope, shared_folder
 
-_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKSPACE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A block for work in several steps, which gives back its disk space as early as it can.
+    """A block for work in several steps, which holds on to little disk and memory.
 
     Each step's shuffle files go when the step ends, and materialized tables when the block ends.
     The function that the block receives materializes a result that outlasts it.
     """
     outside = copy_context()
-    with changed_settings(spark, {_RELEASE_SHUFFLES_SETTING: "true"}), scratch_scope(spark):
+    with changed_settings(spark, _WORKSPACE_SETTINGS), scratch_scope(spark):
         yield partial(outside.run, materialize)
 
 

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.bin_packing import plan_packing
-from waybill.llm.cluster import share
+from waybill.llm.cluster import share, workspace
 from waybill.llm.documents import doc_id, doc_text
 from waybill.llm.texts import binary_rows, chunks, offsets_of, run_indices
 from waybill.llm.tokenizer import ENCODING_CHUNK_BYTES, TextEncoder
 from waybill.operators.keys import assign_ids
-from waybill.sources.scratch import materialize
 
 
 def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFrame:
@@ -58,7 +57,8 @@ def place_pieces(
     is packed as one problem, yet only the number of pieces of each length is gathered; see
     :mod:`waybill.llm.bin_packing`. Pieces of equal length take their places in order of id.
     """
-    pieces = materialize(pieces)
+    with workspace(pieces.sparkSession) as keep:
+        pieces = keep(pieces)
     counts = np.zeros(capacity + 1, np.int64)
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     for length, count in pieces.groupBy(fitting_length).count().collect():

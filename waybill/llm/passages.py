@@ -171,7 +171,8 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
             chained = batch.select(_PAIR).take(rows).append_column("at", pa.array(targets))
             yield chained.append_column("source_at", pa.array(sources))
 
-    return pairs.mapInArrow(chain, f"{_bigints(_PAIR)}, at array<int>, source_at array<int>")
+    columns = f"{_bigints(_PAIR)}, at array<int>, source_at array<int>"
+    return materialize(pairs.mapInArrow(chain, columns))
 
 
 def _aligned(chains: DataFrame, coded: DataFrame, rules: PassageRules) -> DataFrame:

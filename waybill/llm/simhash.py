@@ -172,7 +172,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows
         docs.select(*doc_key(), fingerprint(doc_text(), shingle_words).alias("fingerprint"))
     )
     links = link_fingerprints(printed.select("fingerprint").distinct(), max_distance, bucket_rows)
-    labels = materialize(connected_components(links)).withColumnRenamed("node", "fingerprint")
+    # Two Python steps in one task would double the workers that every executor keeps alive.
+    labels = connected_components(materialize(links))
+    labels = materialize(labels.withColumnRenamed("node", "fingerprint"))
     members = materialize(
         printed.join(broadcast_if_few(labels), "fingerprint", "left").withColumn(
             "component", F.coalesce("component", "fingerprint")

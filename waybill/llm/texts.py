@@ -26,6 +26,8 @@ def chunks(
             end = max(int(fitting), start + 1)
             yield batch.slice(start, end - start)
             start = end
+        # Arrow would keep what it has freed, though the worker's next task may need none of it.
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], ddl: str) -> Callable[[Column], Column]:
