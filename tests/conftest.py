@@ -16,6 +16,12 @@ from waybill.session import build_session
 from waybill.sources.files import Location
 
 
+def pytest_collection_modifyitems(items):
+    """Start the long replays first and read them last, so that they run beside the other tests."""
+    replaying = [item for item in items if "replays" in item.fixturenames]
+    items[:] = [*replaying[:1], *(item for item in items if item not in replaying), *replaying[1:]]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -90,7 +96,7 @@ def folders(tmp_path):
     return make
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def doomed_commits():
     """A set of commit files; the first try to create each of them fails."""
     doomed, create_text = set(), Location.create_text

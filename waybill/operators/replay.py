@@ -143,7 +143,7 @@ class Replay:
         while step := next((step for step in inputs if seen.get(step) != present(step)), None):
             seen[step], runs = present(step), runs + 1
             step()
-        logger.info("the verdicts settled after %d steps", runs)
+        logger.debug("the verdicts settled after %d steps", runs)
 
     def accepted(self, name: str) -> DataFrame:
         """The accepted writes to a table, or the accepted requests of an action."""

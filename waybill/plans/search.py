@@ -13,7 +13,6 @@ from waybill.operators import search
 from waybill.operators.privacy import redact_columns
 from waybill.plans.privacy import clear_clients
 from waybill.sources.catalog import EMPLOYEES, PARCEL_CORE
-from waybill.sources.scratch import materialize
 from waybill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -80,9 +79,8 @@ def delivery_overlap(
 
 
 def _counted(parcels: DataFrame, what: str) -> DataFrame:
-    """Log the number of matches, if anyone listens, without searching the table twice."""
+    """Log the number of matches. That reads the searched column again, so only if it is shown."""
     if logger.isEnabledFor(logging.INFO):
-        parcels = materialize(parcels)
         logger.info("%d parcels %s", parcels.count(), what)
     return parcels
 
