@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -13,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from waybill.functions.cipher import SEALED_PREFIX
 from waybill.sources.catalog import IMAGE_COLUMNS, INPUT_TABLES
 
 # An encryption key made up for the tests.
@@ -216,11 +218,14 @@ def bag(table):
 
 
 def contents(warehouse):
-    """The rows of every published table."""
-    return {
-        name: sum((bag(pq.read_table(path)) for path in warehouse.locations(name)), Counter())
-        for name in warehouse.published()
-    }
+    """The rows of every published table. Ciphertext is random, so only its length is shown."""
+
+    def rows_of(name):
+        for path in warehouse.locations(name):
+            for row in bag(pq.read_table(path)).elements():
+                yield re.sub(f"{SEALED_PREFIX}[^']*", lambda sealed: f"<{len(sealed[0])}>", row)
+
+    return {name: Counter(rows_of(name)) for name in warehouse.published()}
 
 
 def all_text(folder):

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.operators.ordered import fits_one_task
 from waybill.sources.scratch import materialize
 
 
@@ -16,17 +17,28 @@ def assign_ids(
     after: int,
     column: str = "id",
     where: Column | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Number rows ``after + 1``, ``after + 2``, ... by ``order``, which must have no ties.
 
     Rows for which ``where`` is false use up no number and get null. The rows are sorted into
     ranges and pinned; a row's id is then its position in its range plus the rows of all earlier
     ranges, so no task sees more than one range. The result is cheap to read more than once.
+
+    ``rows`` is computed once. If it is a stored table already, passing its ``size`` saves a copy.
     """
+    if size is None:
+        rows = materialize(rows)
+        size = rows.count()
     ranking = [F.desc("_numbered"), *order]
+    rows = rows.withColumn("_numbered", F.lit(True) if where is None else where)
+    if fits_one_task(rows.sparkSession, size):
+        rank = F.row_number().over(Window.partitionBy("_numbered").orderBy(*order)).cast("bigint")
+        numbered = rows.coalesce(1).withColumn(column, F.when(F.col("_numbered"), rank + after))
+        return numbered.drop("_numbered")
+
     ranged = materialize(
-        rows.withColumn("_numbered", F.lit(True) if where is None else where)
-        .repartitionByRange(*ranking)
+        rows.repartitionByRange(*ranking)
         .sortWithinPartitions(*ranking)
         .withColumns(
             {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}

@@ -14,7 +14,6 @@ from waybill.operators.keys import assign_ids
 from waybill.operators.verdicts import reject, split
 from waybill.sources.catalog import PARCEL_CORE, ROUTE
 from waybill.sources.ranges import PARTITION, TimeRanges
-from waybill.sources.scratch import materialize
 from waybill.sources.warehouse import Warehouse
 
 PARTITIONED_PARCELS = "parcels_partitioned"
@@ -67,7 +66,7 @@ def partitioned_month_report(
 
     with warehouse.transaction() as transaction:
         lifetimes = revenue.client_ltv(to_date, clients).withColumn("order", -F.col("ltv"))
-        lifetimes = assign_ids(materialize(lifetimes), ["order", "id"], 0, "position")
+        lifetimes = assign_ids(lifetimes, ["order", "id"], 0, "position")
         best = revenue.top_clients_by_aov(to_date, clients, count=5)
         by_value = _rank(F.desc("value"), "id")
         quiet = routes.least_used_routes(current, departments, period, count=3)

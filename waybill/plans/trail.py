@@ -56,10 +56,11 @@ def append_changes(transaction: Transaction, origin: str, *entries: DataFrame) -
     """Add a job's entries to the change log, under new ids that follow their time."""
     last_id = transaction.retired_id(CHANGE_LOG) or _LAST_FEED_ID
     pinned = materialize(reduce(DataFrame.union, entries))
-    order = [*CHANGE_ORDER, "table_name", "record_id", "new_data"]
-    numbered = assign_ids(pinned, order, last_id, "log_id").select("log_id", *pinned.columns)
-    transaction.append(CHANGE_LOG, numbered.withColumn("origin", F.lit(origin)))
-    transaction.retire_ids(CHANGE_LOG, last_id + pinned.count())
+    order, size = [*CHANGE_ORDER, "table_name", "record_id", "new_data"], pinned.count()
+    numbered = assign_ids(pinned, order, last_id, "log_id", size=size)
+    labelled = numbered.select("log_id", *pinned.columns, F.lit(origin).alias("origin"))
+    transaction.append(CHANGE_LOG, labelled)
+    transaction.retire_ids(CHANGE_LOG, last_id + size)
 
 
 def append_feed_changes(transaction: Transaction, entries: DataFrame) -> None:
