@@ -110,11 +110,12 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, fraction: float, seed: int
     weighed = docs.select(*doc_key(), weigh(doc_text()).alias("weight")).select(*KEY, "weight.*")
     lateness = F.coalesce(-(F.col("log_weight") + gumbel_noise(seed)), F.lit(float("inf")))
     weighed = materialize(weighed.withColumn("lateness", lateness))
-    return assign_ids(weighed, ["lateness", *KEY], after=0, column="draw").select(
+    n_docs = weighed.count()
+    return assign_ids(weighed, ["lateness", *KEY], after=0, column="draw", size=n_docs).select(
         id_from_key(F.col("key_id")).alias("doc_id"),
         "n_ngrams",
         "log_weight",
         F.try_divide("log_weight", "n_ngrams").alias("score"),
         "draw",
-        (F.col("draw") <= round(fraction * weighed.count())).alias("kept"),
+        (F.col("draw") <= round(fraction * n_docs)).alias("kept"),
     )

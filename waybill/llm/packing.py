@@ -78,7 +78,7 @@ def place_pieces(
         "content": F.xxhash64("*"),
     }
     keyed = pieces.select(*(key.alias(n) for n, key in order.items()), F.struct("*").alias("row"))
-    ranked = assign_ids(keyed, list(order), after=-1, column="rank")
+    ranked = assign_ids(keyed, list(order), after=-1, column="rank", size=int(counts.sum()))
     return ranked.select("row", locate("rank").alias("place")).select("row.*", "place.*")
 
 
