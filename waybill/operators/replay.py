@@ -2,11 +2,11 @@
 
 A step judges all events of one kind by the versions of the rows that they met, as far as those are
 known, and so arrives at new versions. A step is run again whenever something that it read has
-changed. No verdict depends on a later event, so each round puts right at least the earliest wrong
+changed. No verdict depends on a later event, so each pass puts right at least the earliest wrong
 one, and when nothing changes any more the result is that of the time order.
 
 The long chains of one row, such as its inserts and deletes or its status requests, are settled
-within a step. The number of rounds follows only how often verdicts overturn each other across rows.
+within a step. The number of passes follows only how often verdicts overturn each other across rows.
 """
 
 from __future__ import annotations
