@@ -1,10 +1,13 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and ways to share it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Jobs give the same results in any session; these settings only affect speed and footprint.
@@ -48,3 +51,15 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def start(spark: SparkSession, pool: ThreadPoolExecutor, work: Callable[[], object]) -> Future:
+    """Start ``work`` in the pool, with the caller's job group and scratch folder."""
+    return pool.submit(inheritable_thread_target(spark)(copy_context().run), work)
+
+
+def side_by_side(spark: SparkSession, *work: Callable[[], object]) -> list:
+    """The results of independent pieces of Spark work, which run at the same time."""
+    with ThreadPoolExecutor(len(work)) as pool:
+        started = [start(spark, pool, piece) for piece in work]
+    return [piece.result() for piece in started]

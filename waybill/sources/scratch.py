@@ -6,14 +6,14 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from contextvars import ContextVar
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.errors import ConfigurationError
+from waybill.session import side_by_side
 from waybill.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -67,11 +67,6 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Materialize independent tables side by side."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        started = {
-            name: pool.submit(
-                inheritable_thread_target(rows.sparkSession)(copy_context().run), materialize, rows
-            )
-            for name, rows in tables.items()
-        }
-    return {name: result.result() for name, result in started.items()}
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(materialize, rows) for rows in tables.values())
+    return dict(zip(tables, side_by_side(spark, *writes)))
