@@ -24,6 +24,9 @@ LAST_SLICE = "_last_slice"
 MIN_SLICE_ROWS_SETTING = "spark.waybill.minSliceRows"
 _MIN_SLICE_ROWS = 25_000
 
+# Up to this many of the smallest slices, sorting a hot group costs less than storing it to cut it.
+_SLICES_WORTH_A_COPY = 32
+
 # Bounds the cut points and the slice summaries, which are broadcast, whatever the input's size.
 _MAX_CUTS = 32_768
 _SLICES_PER_PARTITION = 4
@@ -53,6 +56,8 @@ def slice_groups(
     if size is not None:
         if fits_one_task(rows.sparkSession, size):
             return _uncut(rows.coalesce(1))
+        if not is_worth_slicing(rows.sparkSession, size):
+            return _uncut(rows)
         rows = materialize(rows)
     cuts = _cut_points(rows, keys, order)
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] if cuts is not None else None
@@ -78,6 +83,11 @@ def fits_one_task(spark: SparkSession, size: int) -> bool:
     return size <= 2 * _min_slice_rows(spark)
 
 
+def is_worth_slicing(spark: SparkSession, size: int) -> bool:
+    """Whether so many rows should be stored and searched for oversized groups."""
+    return size > _SLICES_WORTH_A_COPY * _min_slice_rows(spark)
+
+
 def _min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
 
