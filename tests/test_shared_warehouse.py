@@ -14,6 +14,7 @@ from tests.rows import KEY, all_text, by_key, change, client, line, registration
 from tests.seed import SUMMER, stored
 from waybill.errors import ConfigurationError
 from waybill.operators.privacy import MASK
+from waybill.plans.privacy import seal_clients
 from waybill.sources.warehouse import Warehouse
 
 
@@ -120,6 +121,30 @@ def test_the_intake_finds_people_in_an_encrypted_table_and_stores_nothing_in_cle
     assert sorted(Path(warehouse().root, "_commits").iterdir()) == commits
 
 
+def test_merged_and_refused_changes_of_encrypted_clients_are_stored_encrypted(service):
+    moved = client(2, address=client(3)["address"])
+    run, warehouse = service(
+        row_changes=[
+            change(1, "postal_clients", client(2), moved),
+            change(2, "postal_clients", new=client(30)),
+            change(3, "postal_clients", old=client(1)),
+        ]
+    )
+    seal_clients(warehouse(), KEY)
+    for name in ("merge_client_changes", "audited_maintenance"):
+        with pytest.raises(ConfigurationError, match="right key"):
+            run(name)
+    assert warehouse().published() == ["postal_clients"]
+
+    merged = by_key(run("merge_client_changes", key=KEY), "id", "phone", "address")
+
+    for row in (client(1), moved, client(30)):
+        assert merged[row["id"]] == (row["phone"], row["address"])
+    assert by_key(warehouse()["rejected_client_changes"], "change_id", "new") == {3: None}
+    everything = all_text(warehouse().root)
+    assert not any(secret in everything for secret in ("80000", "Скрытый"))
+
+
 def test_each_logged_discount_reprices_once_whichever_job_follows_it(service):
     run, warehouse = service(
         parcel_movements=[rows.movement(1, parcel_id=7, status=8)],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,15 @@ class Protection:
         names = [prefix + name for prefix in prefixes for name in self.columns if self.cipher]
         return rows.withColumns({name: self.cipher.seal(F.col(name)) for name in names})
 
+    def seal_images(self, changes: DataFrame) -> DataFrame:
+        """The same for changes, which hold a row in each of the structs ``old`` and ``new``."""
+
+        def sealed(image: Column, name: str) -> Column:
+            return image.withField(name, self.cipher.seal(image[name]))
+
+        images = ("old", "new") if self.cipher else ()
+        return changes.withColumns({n: reduce(sealed, self.columns, F.col(n)) for n in images})
+
     def open(self, rows: DataFrame) -> DataFrame:
         """Stored rows in clear. Without the key, their sealed values are masked."""
 

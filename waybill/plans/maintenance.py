@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from waybill.errors import ConfigurationError
 from waybill.operators import components, deletion, mutation, restoring, revenue
 from waybill.operators.verdicts import require_accepted, split
 from waybill.plans import deletes, trail, updates
-from waybill.plans.privacy import clear_clients
+from waybill.plans.privacy import clear_clients, client_protection
 from waybill.plans.trail import OWNER, BulkRun
 from waybill.sources.catalog import CLIENTS, PARCELS, PARTIES, STORED_TABLES
 from waybill.sources.scratch import materialize
@@ -22,16 +22,23 @@ CLIENT_MERGES = "client_merges"
 
 
 def audited_maintenance(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    key: bytes | None = None,
 ) -> DataFrame:
     """Carry out the feed's bulk deletes, then its client merge, then its parcel merge.
 
     Returns the audit entries of the three, one for each row that was really updated or deleted.
+    Encrypted clients need their ``key``, which is checked before anything is deleted.
     """
-    root = Warehouse(spark, source_dir, warehouse_dir).root
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    client_protection(warehouse, key, compared=["phone"])
+    root = warehouse.root
     stages = {
         deletes.BULK_DELETES.table: deletes.delete_with_references,
-        updates.CLIENT_CHANGES.table: updates.merge_client_changes,
+        updates.CLIENT_CHANGES.table: partial(updates.merge_client_changes, key=key),
         updates.PARCEL_UPDATES.table: updates.merge_parcel_updates,
     }
     for job in stages.values():

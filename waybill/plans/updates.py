@@ -15,6 +15,7 @@ from waybill.operators.keys import flag_matches
 from waybill.operators.verdicts import is_accepted, reject, split
 from waybill.plans import trail
 from waybill.plans.ledger import Ledger
+from waybill.plans.privacy import client_protection
 from waybill.plans.trail import OWNER, BulkRun
 from waybill.sources.catalog import CLIENTS, MOVEMENTS, PARCEL_CORE, PARCELS
 from waybill.sources.scratch import materialize
@@ -35,29 +36,35 @@ TURN_BACK_ASSIGNMENTS = MappingProxyType(
 
 
 def merge_client_changes(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    key: bytes | None = None,
 ) -> DataFrame:
     """Merge the feed's client inserts, updates and deletes, and return the resulting table.
 
     Changes that would break a rule or orphan a parcel go to ``rejected_client_changes``. Each
     stored client that is updated or deleted is logged once, under the change that decided.
+    An encrypted table needs its ``key``, which also encrypts the merged and the refused images.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    protection = client_protection(warehouse, key, compared=["phone"])
 
     def step(transaction: Transaction, changes: DataFrame) -> DataFrame:
         checked = merges.check_images(changes, CLIENTS, warehouse)
         checked = merges.block_referenced_deletes(checked, CLIENTS, warehouse)
         judged = _settle(warehouse, CLIENT_CHANGES, checked)
         accepted, rejected = split(judged)
-        transaction.append("rejected_client_changes", rejected)
-        merged = mutation.apply_changes(warehouse[CLIENTS.name], accepted)
+        transaction.append("rejected_client_changes", protection.seal_images(rejected))
+        merged = mutation.apply_changes(warehouse[CLIENTS.name], protection.seal_images(accepted))
         transaction.replace_after_deletes({CLIENTS.name: merged})
         images = mutation.merge_images(warehouse[CLIENTS.name], accepted)
         trail.append_changes(transaction, CLIENT_CHANGES.table, audit.log_entries(images, CLIENTS))
         return _entries(judged)
 
     CLIENT_CHANGES.apply(warehouse, changes_to(warehouse["row_changes"], CLIENTS.name), step)
-    return warehouse[CLIENTS.name]
+    return protection.open(warehouse[CLIENTS.name])
 
 
 def merge_parcel_updates(
