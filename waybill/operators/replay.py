@@ -12,7 +12,11 @@ within a step. The number of passes follows only how often verdicts overturn eac
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections import ChainMap
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from copy import copy
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -25,7 +29,7 @@ from waybill.functions.periods import EPOCH, epoch_micros, instant
 from waybill.operators import grants, loading, registration, replay_events, status
 from waybill.operators.feeds import DELETE, INSERT, UPDATE
 from waybill.operators.keys import each_of
-from waybill.operators.ordered import fits_one_task
+from waybill.operators.ordered import fits_one_task, is_worth_slicing
 from waybill.operators.quota import Quota
 from waybill.operators.rate_limit import limit_delete_rate
 from waybill.operators.registration import PERSON, ROLES
@@ -42,7 +46,7 @@ from waybill.operators.replay_events import (
 from waybill.operators.timeline import FOREVER, Index, Timeline, unchanged
 from waybill.operators.verdicts import is_accepted, reject
 from waybill.operators.write_guards import is_restricted, may_change_password
-from waybill.session import changed_settings
+from waybill.session import changed_settings, start
 from waybill.sources.catalog import (
     CLIENTS,
     DEPARTMENTS,
@@ -78,6 +82,15 @@ _SMALL_BATCH_SETTINGS = {
 _LARGE_BATCH_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
+@dataclass(eq=False)
+class _Step:
+    """A step and all that it reads: results it ``needs``, and those it ``guesses`` at first."""
+
+    run: Callable[[Replay], None]
+    needs: Sequence[str] = ()
+    guesses: Sequence[str] = ()
+
+
 class Replay:
     """The verdicts on the events of :func:`replay_events.in_one_order`, and what they make.
 
@@ -95,6 +108,7 @@ class Replay:
         recent_deletes: DataFrame | None,
     ) -> None:
         self.events, self._tables, self._last_ids = events, tables, last_ids
+        self._spark = earlier_grants.sparkSession
         self._earlier_grants, self._recent_deletes = earlier_grants, recent_deletes
         self._writes = replay_events.plain_writes(events, tables)
         self._named = replay_events.named_rows(events, self._writes, tables, last_ids[PARCELS.name])
@@ -108,42 +122,78 @@ class Replay:
         )
 
     def settle(self) -> None:
-        """Judge all events."""
-        spark = self._named[PARCELS.name].sparkSession
-        is_small = fits_one_task(spark, self._timeline.size)
-        with changed_settings(spark, _SMALL_BATCH_SETTINGS if is_small else _LARGE_BATCH_SETTINGS):
-            self._run_steps()
-
-    def _run_steps(self) -> None:
-        """Run the first step whose inputs have changed since it last ran, until there is none."""
-        staff, clients, parcels = EMPLOYEES.name, CLIENTS.name, PARCELS.name
-        find_needed = {spec: partial(self._find_needed, spec) for spec in _REFERRERS}
-        inputs = {
-            partial(self._judge_plain, DEPARTMENTS): [DEPARTMENTS.name],
-            self._judge_legs: [DEPARTMENTS.name],
-            partial(self._judge_plain, EMPLOYEES): [staff, f"needed {staff}"],
-            self._judge_grants: [staff],
-            self._judge_clients: [staff, clients, f"needed {clients}", "clashes"],
-            self._locate_deletes: ["granted", parcels],
-            self._limit_deletes: ["visible"],
-            self._judge_parcels: [REGISTER, clients, parcels, DELETE_PARCEL],
-            self._find_clashes: [parcels],
-            find_needed[CLIENTS]: [parcels],
-            self._locate_scans: [REGISTER, staff, parcels],
-            self._judge_movements: ["scans", "status requests", "lives", MOVEMENTS.name],
-            find_needed[EMPLOYEES]: [MOVEMENTS.name],
-        }
-        for first_guess in find_needed.values():
-            first_guess()
+        """Judge all events.
+
+        A step on a large batch fills the cluster, so it waits for the steps before it to settle.
+        Smaller batches leave it idle, and each step starts on what is known so far.
+        """
+        size, steps = self._timeline.size, self._steps()
+        is_small = fits_one_task(self._spark, size)
+        settings = _SMALL_BATCH_SETTINGS if is_small else _LARGE_BATCH_SETTINGS
+        with changed_settings(self._spark, settings):
+            self._run(steps, at_once=1 if is_worth_slicing(self._spark, size) else len(steps))
+
+    @classmethod
+    def _steps(cls) -> list[_Step]:
+        sites, legs, staff = DEPARTMENTS.name, LEGS.name, EMPLOYEES.name
+        clients, parcels, movements = CLIENTS.name, PARCELS.name, MOVEMENTS.name
+        network, located = [sites, legs, staff], ["scans", "status requests", "lives"]
+        return [
+            _Step(partial(cls._judge_plain, spec=DEPARTMENTS), guesses=[sites]),
+            _Step(cls._judge_legs, [sites]),
+            _Step(partial(cls._judge_plain, spec=EMPLOYEES), [f"needed {staff}"], [sites, staff]),
+            _Step(cls._judge_grants, guesses=[staff]),
+            _Step(cls._judge_clients, [f"needed {clients}"], [*network, clients, "clashes"]),
+            _Step(cls._locate_deletes, ["granted"], [parcels]),
+            _Step(cls._limit_deletes, ["visible"]),
+            _Step(cls._judge_parcels, [sites, REGISTER, clients, DELETE_PARCEL], [parcels]),
+            _Step(cls._find_clashes, [parcels]),
+            _Step(partial(cls._find_needed, spec=CLIENTS), guesses=[parcels]),
+            _Step(cls._locate_scans, [REGISTER, staff, parcels]),
+            _Step(cls._locate_status_requests, [legs, staff, parcels]),
+            _Step(cls._find_lives, [parcels]),
+            _Step(cls._judge_movements, [*located, legs, staff, parcels], [movements]),
+            _Step(partial(cls._find_needed, spec=EMPLOYEES), guesses=[movements]),
+        ]
+
+    def _run(self, steps: Sequence[_Step], at_once: int) -> None:
+        """Run the first steps whose inputs changed since they last ran, until there is none."""
+
+        def inputs(step: _Step) -> list:
+            return [self._checksums.get(name) for name in (*step.needs, *step.guesses)]
+
+        def is_due(step: _Step) -> bool:
+            can_start = step not in running.values() and self.judged.keys() >= set(step.needs)
+            return can_start and seen.get(step) != inputs(step)
+
+        seen, running, runs = {}, {}, 0
+        with ThreadPoolExecutor(at_once) as pool:
+            while (due := list(filter(is_due, steps))) or running:
+                for step in due[: at_once - len(running)]:
+                    seen[step], runs = inputs(step), runs + 1
+                    running[start(self._spark, pool, partial(self._draft()._after, step))] = step
+                for finished in wait(running, return_when=FIRST_COMPLETED).done:
+                    del running[finished]
+                    self._take_over(finished.result())
+        logger.debug("the verdicts settled after %d steps", runs)
 
-        def present(step: object) -> list:
-            return [self._checksums.get(name) for name in inputs[step]]
+    def _findings(self) -> tuple:
+        return self.judged, self.versions, self._checksums
 
-        seen, runs = {}, 0
-        while step := next((step for step in inputs if seen.get(step) != present(step)), None):
-            seen[step], runs = present(step), runs + 1
-            step()
-        logger.debug("the verdicts settled after %d steps", runs)
+    def _draft(self) -> Replay:
+        """A copy for one step, which does not see what other steps find in the meantime."""
+        draft = copy(self)
+        layered = (ChainMap({}, dict(known)) for known in self._findings())
+        draft.judged, draft.versions, draft._checksums = layered
+        return draft
+
+    def _after(self, step: _Step) -> Replay:
+        step.run(self)
+        return self
+
+    def _take_over(self, draft: Replay) -> None:
+        for known, layered in zip(self._findings(), draft._findings()):
+            known.update(layered.maps[0])
 
     def accepted(self, name: str) -> DataFrame:
         """The accepted writes to a table, or the accepted requests of an action."""
@@ -348,11 +398,10 @@ class Replay:
         self._pin(DELETE_PARCEL, limited, is_accepted())
 
     def _locate_scans(self) -> None:
-        """Find the parcel and the employee of each scan, and when each parcel is deleted."""
-        timeline, parcels = self._timeline, self.versions[PARCELS.name]
+        """Stamp each written scan with its employee's tenant, and add those of registrations."""
         scanner = (self._by_id(EMPLOYEES.name), "new.employee_id")
         stamp = F.coalesce("new.rls_segment_id", F.col("scanner")[0])
-        plain = timeline.look_up(self._writes[MOVEMENTS.name], scanner=scanner)
+        plain = self._timeline.look_up(self._writes[MOVEMENTS.name], scanner=scanner)
         plain = plain.withColumn("new", F.col("new").withField("rls_segment_id", stamp))
         made = self._registered(PARCELS).where(is_accepted()).select(event_tick(), "id")
         firsts = self.accepted(REGISTER).join(made.toDF("tick", "parcel_id"), "tick")
@@ -360,7 +409,9 @@ class Replay:
         firsts = firsts.withColumns(registration.first_movement() | timing)
         self._pin("scans", stack([plain, inserts(firsts, REGISTER, MOVEMENTS, self._tables)]))
 
-        requests = timeline.look_up(
+    def _locate_status_requests(self) -> None:
+        parcels = self.versions[PARCELS.name]
+        requests = self._timeline.look_up(
             self.events[CHANGE_STATUS],
             parcel=(Index("numbers", parcels, ["tracking_number"]), "tracking_number"),
             employee=(self._by_login(), "employee_login"),
@@ -368,8 +419,11 @@ class Replay:
         )
         found = {"parcel_id": F.col("parcel")[0], "is_leg": F.col("leg").isNotNull(), **_employee()}
         self._pin("status requests", requests.withColumns(found))
+
+    def _find_lives(self) -> None:
+        """Find when each deleted parcel came and went."""
         comings_and_goings = self.accepted(PARCELS.name).where(F.col("operation") != UPDATE)
-        lives = timeline.versions(self._named[PARCELS.name], comings_and_goings)
+        lives = self._timeline.versions(self._named[PARCELS.name], comings_and_goings)
         self._pin("lives", lives.where(F.col("until") < FOREVER).select("id", "since", "until"))
 
     def _judge_movements(self) -> None:
