@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, text, words_of
 from waybill.llm import jobs
+from waybill.llm.exponentials import LIMIT, close_exp, rough_exp
 from waybill.llm.gru import GruModel, Trainer
 from waybill.llm.language_model import ModelSettings, score_documents, train_model
 
@@ -43,6 +44,31 @@ def test_gradients_equal_finite_differences(network):
         assert gradient[at] == pytest.approx(slope, abs=1e-3)
 
 
+def test_the_exponentials_keep_their_bounds():
+    values = np.linspace(-LIMIT, LIMIT, 200_001, dtype=np.float32)
+    exact = np.exp(values.astype(np.float64))
+    assert np.abs(close_exp(values) / exact - 1).max() < 1e-5
+    assert 1 - 1e-5 < (rough_exp(values) / exact).min() < (rough_exp(values) / exact).max() < 1.062
+
+
+@pytest.mark.parametrize("output_scale", [1, 100])
+def test_single_precision_agrees_with_double_however_large_the_logits(network, output_scale):
+    network.layers(network.weights).output[:] *= output_scale
+    symbols = np.random.default_rng(2).choice([0, 1, 3, 4, 5, 8], (9, 300))
+
+    def measures(precision, exp):
+        network.weights = network.weights.astype(precision)
+        state = np.zeros((3, 300), precision)
+        gradient, _ = network.gradient(symbols[:-1], symbols[1:], state, exp)
+        return gradient, scores(network, *symbols)
+
+    true_gradient, true_scores = measures(np.float64, np.exp)
+    for exp, tolerance in ((close_exp, 1e-4), (rough_exp, 0.02)):
+        gradient, found = measures(np.float32, exp)
+        assert found == pytest.approx(true_scores, rel=1e-5)
+        assert np.linalg.norm(gradient - true_gradient) < tolerance * np.linalg.norm(true_gradient)
+
+
 def test_a_score_does_not_depend_on_windows_or_on_other_documents(network):
     draw = np.random.default_rng(1)
     texts = [draw.choice([0, 1, 3, 4, 8], size) for size in (0, 9000, 17, 3000, 3000)]

@@ -26,7 +26,7 @@ QUICK = settings(deadline=None, database=None, derandomize=True, max_examples=15
 def test_words_are_runs_of_anything_but_ascii_white_space(texts):
     words = Words.split(pa.array(["skipped", *texts], pa.string())[1:])
     expected = [word.encode() for value in texts for word in words_of(value)]
-    assert words.values().to_pylist() == expected
+    assert words.values.to_pylist() == expected
     assert words.counts.tolist() == [len(words_of(value)) for value in texts]
     hashes = words.hashes().tolist()
     assert len(set(zip(hashes, expected))) == len(set(hashes)) == len(set(expected))

@@ -3,19 +3,28 @@
 Symbols are numbered from the commonest and cut into classes of equal total square-root frequency.
 A symbol's probability is that of its class times its own within the class, which takes about a
 hundred logits instead of one per symbol. States are columns: one for each lane of text.
+Units and gates are squashed by softsign, x / (1 + |x|), which costs a third of a tanh.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import accumulate, pairwise
 from math import log, prod
 from typing import NamedTuple
 
 import numpy as np
 
+from waybill.llm.exponentials import LIMIT, close_exp, rough_exp
 from waybill.llm.texts import offsets_of, run_indices, run_sums
 
-_SCORED_TOKENS_PER_WINDOW = 8192
+_SCORED_TOKENS_PER_WINDOW = 16_000
+
+# The softmax over the classes takes this many tokens at a time, so that it stays in the cache.
+_CLASSIFIED_AT_ONCE = 1040
+
+# Rows that lie a power of two apart would compete for the same cache lines.
+_SPARE_COLUMNS = 16
 
 
 class Layers(NamedTuple):
@@ -24,7 +33,6 @@ class Layers(NamedTuple):
     embedding: np.ndarray
     input: np.ndarray
     recurrent: np.ndarray
-    bias: np.ndarray
     output: np.ndarray
 
 
@@ -32,8 +40,39 @@ class _Step(NamedTuple):
     before: np.ndarray
     gates: np.ndarray
     recalled: np.ndarray
-    proposal: np.ndarray
+    lead: np.ndarray
     after: np.ndarray
+    gate_scales: np.ndarray
+    proposal_scales: np.ndarray
+
+
+class _Softmax(NamedTuple):
+    """Some ``rows`` of the output on some ``columns`` of the states. ``chosen`` is where each
+    column's target lies in the flattened ``logits``, and ``odds / totals`` are the probabilities.
+    """
+
+    rows: slice
+    columns: slice
+    chosen: np.ndarray
+    logits: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
+
+
+def _with_ones(rows: np.ndarray) -> np.ndarray:
+    """The rows, each followed by a 1 for a bias to act on."""
+    return np.hstack([rows, np.ones_like(rows[:, :1])])
+
+
+def _squash(values: np.ndarray, height: float) -> np.ndarray:
+    """Turn ``values`` into ``height`` times their softsign, and give the factors that did so.
+
+    The slope there is the factor's square over ``height``.
+    """
+    scales = np.abs(values)
+    scales += 1
+    values *= np.divide(height, scales, out=scales)
+    return scales
 
 
 class GruModel:
@@ -50,64 +89,87 @@ class GruModel:
         _, firsts, class_of = np.unique(bins, return_index=True, return_inverse=True)
         self._class_bounds = np.append(firsts, len(counts)).tolist()
         self._class_of = class_of.astype(np.uint16)
-        # The output has a row for each symbol and then for each class; its last column is a bias.
+        # The output has a row for each symbol and then for each class. Its last column is a bias,
+        # and so is the input's.
         self._shapes = Layers(
             embedding=(len(counts), hidden),
-            input=(3 * hidden, hidden),
+            input=(3 * hidden, hidden + 1),
             recurrent=(3 * hidden, hidden),
-            bias=(3 * hidden, 1),
             output=(len(counts) + len(firsts), hidden + 1),
         )
         self.weights = np.zeros(sum(map(prod, self._shapes)), np.float32)
         layers, random = self.layers(self.weights), np.random.default_rng(seed)
-        for matrix in (layers.embedding, layers.input, layers.recurrent):
+        for matrix in (layers.embedding, layers.input[:, :-1], layers.recurrent):
             matrix[:] = random.normal(0, 0.5 / hidden**0.5, matrix.shape)
-        # The update gates start with memories from one word to about twenty.
-        layers.bias[hidden : 2 * hidden, 0] = np.linspace(-1, 1.5, hidden)
+        # The update gates start with memories from one word to about six.
+        layers.input[hidden : 2 * hidden, -1] = np.linspace(-2, 2, hidden)
         frequencies = np.append(counts, np.add.reduceat(counts, firsts)) / counts.sum()
         layers.output[:, -1] = np.log(frequencies)
 
     def layers(self, flat: np.ndarray) -> Layers:
         """A flat vector, seen as the model's matrices."""
-        parts = np.split(flat, np.cumsum([prod(shape) for shape in self._shapes])[:-1])
+        bounds = pairwise(accumulate(map(prod, self._shapes), initial=0))
+        parts = (flat[start:end] for start, end in bounds)
         return Layers(*map(np.reshape, parts, self._shapes))
 
     def _step(self, layers: Layers, drive: np.ndarray, state: np.ndarray) -> _Step:
-        """One symbol in every lane. The gates are reset and update; both use a scaled tanh."""
+        """One symbol in every lane; overwrites ``drive``. The gates are reset and update."""
         n = self.hidden
         recalled = layers.recurrent @ state
-        gates = 0.5 * np.tanh(drive[: 2 * n] + recalled[: 2 * n]) + 0.5
-        proposal = np.tanh(drive[2 * n :] + gates[:n] * recalled[2 * n :])
-        after = proposal + gates[n:] * (state - proposal)
-        return _Step(state, gates, recalled[2 * n :], proposal, after)
+        gates, proposal = drive[: 2 * n], drive[2 * n :]
+        gates += recalled[: 2 * n]
+        gate_scales = _squash(gates, 0.5)
+        gates += 0.5
+        proposal += gates[:n] * recalled[2 * n :]
+        proposal_scales = _squash(proposal, 1)
+        lead = state - proposal
+        after = gates[n:] * lead
+        after += proposal
+        return _Step(state, gates, recalled[2 * n :], lead, after, gate_scales, proposal_scales)
 
     def _softmaxes(
-        self, layers: Layers, states: np.ndarray, targets: np.ndarray
-    ) -> Iterator[tuple[slice, slice, np.ndarray, tuple]]:
-        """For targets sorted by class: each softmax's rows of the output, its columns of the
-        states, its logits less their maximum, and where the targets are among those.
+        self, layers: Layers, states: np.ndarray, targets: np.ndarray, exp: Callable
+    ) -> Iterator[_Softmax]:
+        """For targets sorted by class: the softmax over the classes, then that of each class.
+
+        No state exceeds 1, so a row's absolute sum bounds its logits. While that is within the
+        range of ``exp``, no maximum needs to be found and taken off.
         """
-        classes, bounds = self._class_of[targets], self._class_bounds
-        edges = np.searchsorted(classes, np.arange(len(bounds))).tolist()
-        factors = [(slice(self.n_symbols, None), slice(None), classes)] + [
-            (slice(first, after), slice(start, end), targets[start:end] - first)
+        classes, bounds = self._class_of.take(targets).astype(np.intp), self._class_bounds
+        edges, columns = np.searchsorted(classes, np.arange(len(bounds))), np.arange(len(targets))
+        widths = np.diff(edges)
+        within = targets * widths[classes] + columns - (bounds[:-1] * widths + edges[:-1])[classes]
+        edges, factors = edges.tolist(), []
+        for start in range(0, len(targets), _CLASSIFIED_AT_ONCE):
+            own = classes[start : start + _CLASSIFIED_AT_ONCE]
+            chosen = own * len(own) + columns[: len(own)]
+            factors.append((slice(self.n_symbols, None), slice(start, start + len(own)), chosen))
+        factors += [
+            (slice(first, after), slice(start, end), within[start:end])
             for first, after, start, end in zip(bounds, bounds[1:], edges, edges[1:])
             if after - first > 1 and end > start
         ]
+        ones = np.ones(max(layers.output.shape), states.dtype)
+        reach = (np.abs(layers.output) @ ones[: len(states)]).max()
+        is_in_range = states.dtype == np.float32 and reach <= LIMIT
         for rows, columns, chosen in factors:
             logits = layers.output[rows] @ states[:, columns]
-            logits -= logits.max(axis=0)
-            yield rows, columns, logits, (chosen, np.arange(len(chosen)))
+            if not is_in_range:
+                logits -= logits.max(axis=0)
+            odds = exp(logits) if is_in_range else np.exp(logits)
+            yield _Softmax(rows, columns, chosen, logits, odds, ones[: len(odds)] @ odds)
 
     def _by_class(self, states: list[np.ndarray], targets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The positions of the real targets by class, and their states above a row of ones."""
         real = np.flatnonzero(targets >= 0)
         order = real[np.argsort(self._class_of[targets[real]], kind="stable")]
-        ones = np.ones((1, len(order)), self.weights.dtype)
-        return order, np.vstack([np.hstack(states).take(order, axis=1), ones])
+        padded = np.append(order, np.zeros(_SPARE_COLUMNS, order.dtype))
+        ordered = np.ones((self.hidden + 1, len(padded)), self.weights.dtype)
+        np.concatenate(states, axis=1).take(padded, axis=1, out=ordered[:-1], mode="clip")
+        return order, ordered[:, : len(order)]
 
     def gradient(
-        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
+        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, exp: Callable = close_exp
     ) -> tuple[np.ndarray, np.ndarray]:
         """Backpropagate through one window of steps by lanes; a negative target is padding.
 
@@ -115,43 +177,46 @@ class GruModel:
         """
         n, layers, flat = self.hidden, self.layers(self.weights), np.zeros_like(self.weights)
         slopes = self.layers(flat)
-        embedded = layers.embedding.take(inputs, axis=0)
-        drives = layers.input @ embedded.transpose(0, 2, 1) + layers.bias
+        embedded = _with_ones(layers.embedding).take(inputs, axis=0)
         continues = (inputs != self.end).astype(flat.dtype)
         steps = []
-        for drive, same_document in zip(drives, continues):
-            steps.append(self._step(layers, drive, state * same_document))
+        for symbols, same_document in zip(embedded, continues):
+            steps.append(self._step(layers, layers.input @ symbols.T, state * same_document))
             state = steps[-1].after
 
         order, states = self._by_class([step.after for step in steps], targets.ravel())
-        sorted_pulls = np.zeros((len(order), n), flat.dtype)
-        for rows, columns, error, chosen in self._softmaxes(layers, states, targets.ravel()[order]):
-            np.exp(error, out=error)
-            error *= 1 / error.sum(axis=0)
-            error[chosen] -= 1
-            slopes.output[rows] = error @ states[:, columns].T
-            sorted_pulls[columns] += error.T @ layers.output[rows, :n]
-        pulls = np.zeros((*targets.shape, n), flat.dtype)
-        pulls.reshape(-1, n)[order] = sorted_pulls
-
-        pull, drive_slopes = np.zeros_like(state), np.empty_like(drives)
-        for time in reversed(range(len(steps))):
-            step, slope = steps[time], drive_slopes[time]
-            pull += pulls[time].T
+        sorted_pulls = np.zeros((n, len(order) + _SPARE_COLUMNS), flat.dtype)
+        softmaxes = self._softmaxes(layers, states, targets.take(order), exp)
+        for rows, columns, chosen, _, error, totals in softmaxes:
+            error *= 1 / totals
+            error.ravel()[chosen] -= 1
+            slopes.output[rows] += error @ states[:, columns].T
+            sorted_pulls[:, columns] += layers.output[rows, :n].T @ error
+        # Padding takes its pull, which is none, from a spare column.
+        places = np.full(targets.shape, len(order))
+        places.ravel()[order] = np.arange(len(order))
+
+        pull, slope = np.zeros_like(state), np.empty((3 * n, state.shape[1]), flat.dtype)
+        embedded_slopes = np.empty((n, *inputs.shape), flat.dtype)
+        for time, step in reversed(list(enumerate(steps))):
+            pull += sorted_pulls.take(places[time], axis=1)
+            np.multiply(pull, step.lead, out=slope[n : 2 * n])
             passed_on = pull * step.gates[n:]
-            slope[2 * n :] = (pull - passed_on) * (1 - step.proposal * step.proposal)
-            slope[:n] = slope[2 * n :] * step.recalled
-            slope[n : 2 * n] = pull * (step.before - step.proposal)
-            slope[: 2 * n] *= 2 * step.gates * (1 - step.gates)
-            recall_slope = slope.copy()
-            recall_slope[2 * n :] *= step.gates[:n]
-            slopes.recurrent[:] += recall_slope @ step.before.T
-            pull = (passed_on + layers.recurrent.T @ recall_slope) * continues[time]
-
-        slopes.input[:] = (drive_slopes @ embedded).sum(axis=0)
-        slopes.bias[:, 0] = drive_slopes.sum(axis=0).sum(axis=1)
-        for unit, values in enumerate((layers.input.T @ drive_slopes).transpose(1, 0, 2)):
-            slopes.embedding[:, unit] = np.bincount(inputs.ravel(), values.ravel(), self.n_symbols)
+            pull -= passed_on
+            np.multiply(pull, np.square(step.proposal_scales), out=slope[2 * n :])
+            np.multiply(slope[2 * n :], step.recalled, out=slope[:n])
+            slope[: 2 * n] *= 2 * np.square(step.gate_scales)
+            slopes.input[:] += slope @ embedded[time]
+            np.matmul(layers.input[:, :n].T, slope, out=embedded_slopes[:, time])
+            slope[2 * n :] *= step.gates[:n]
+            slopes.recurrent[:] += slope @ step.before.T
+            pull = layers.recurrent.T @ slope
+            pull += passed_on
+            pull *= continues[time]
+
+        symbols = inputs.ravel().astype(np.intp)
+        for unit, values in zip(slopes.embedding.T, embedded_slopes):
+            np.add.at(unit, symbols, values.ravel())
         return flat, state
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -166,24 +231,30 @@ class GruModel:
         windows = offsets_of(lanes_at)[:-1] // _SCORED_TOKENS_PER_WINDOW
         state = np.zeros((self.hidden, len(lengths)), self.weights.dtype)
         scores = np.zeros(len(symbols), self.weights.dtype)
+        embedding = _with_ones(layers.embedding)
         for times in np.split(np.arange(len(windows)), np.flatnonzero(np.diff(windows)) + 1):
             lanes = lanes_at[times]
             at = lane_starts[run_indices(0, lanes)] + np.repeat(times, lanes)
             # The symbol before a document's first one is always an end, even at index -1.
-            drives = layers.input @ layers.embedding.take(symbols[at - 1], axis=0).T + layers.bias
-            states = []
+            embedded, states = embedding.take(symbols[at - 1], axis=0), []
             for start, width in zip(offsets_of(lanes).tolist(), lanes.tolist()):
-                state = self._step(layers, drives[:, start : start + width], state[:, :width]).after
+                drive = layers.input @ embedded[start : start + width].T
+                state = self._step(layers, drive, state[:, :width]).after
                 states.append(state)
             order, states = self._by_class(states, symbols[at])
-            at = at[order]
-            for _, columns, logits, chosen in self._softmaxes(layers, states, symbols[at]):
-                scores[at[columns]] += logits[chosen] - np.log(np.exp(logits).sum(axis=0))
+            at, found = at[order], np.zeros(len(at), scores.dtype)
+            for softmax in self._softmaxes(layers, states, symbols[at], close_exp):
+                chosen_logits = softmax.logits.take(softmax.chosen)
+                found[softmax.columns] += chosen_logits - np.log(softmax.totals)
+            scores[at] = found
         return run_sums(scores, offsets) / log(10)
 
 
 class Trainer:
-    """Improves a model in place with Adam, by backpropagation truncated to ``window`` steps."""
+    """Improves a model in place with Adam, by backpropagation truncated to ``window`` steps.
+
+    Its gradients use the rough exponential, whose error is far below the noise of a window.
+    """
 
     def __init__(self, model: GruModel, learning_rate: float, lanes: int, window: int) -> None:
         self._model, self._rate, self._lanes, self._window = model, learning_rate, lanes, window
@@ -198,15 +269,21 @@ class Trainer:
         state = np.zeros((model.hidden, self._lanes), np.float32)
         for start in range(0, len(inputs), self._window):
             window = slice(start, start + self._window)
-            gradient, state = model.gradient(inputs[window], targets[window], state)
+            gradient, state = model.gradient(inputs[window], targets[window], state, rough_exp)
             self._update(gradient)
 
     def _update(self, gradient: np.ndarray) -> None:
         self._updates += 1
         # The offset keeps the moments of unused weights from fading into slow subnormal numbers.
         gradient += 1e-12
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        rate = self._rate * (1 - 0.99**self._updates) ** 0.5 / (1 - 0.9**self._updates)
+        # Both moments are decayed sums: ten times the mean, and a hundred times the mean square.
+        self._mean *= 0.9
+        self._mean += gradient
+        self._square *= 0.99
+        self._square += np.square(gradient, out=gradient)
         # Gradients are sums over tokens, so this damping slows only the weights of rare symbols.
-        self._model.weights -= rate * self._mean / (np.sqrt(self._square) + 0.5)
+        spread = np.sqrt(self._square, out=gradient)
+        spread += 5
+        change = np.divide(self._mean, spread, out=spread)
+        change *= self._rate * (1 - 0.99**self._updates) ** 0.5 / (1 - 0.9**self._updates)
+        self._model.weights -= change

@@ -72,7 +72,7 @@ class Lexicon:
 
     def look_up(self, words: Words, known: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each word's rank among the ``known`` commonest ones, or -1; and its place."""
-        ranks = pc.index_in(words.values(), self.words[:known]).fill_null(-1).to_numpy()
+        ranks = pc.index_in(words.values, self.words[:known]).fill_null(-1).to_numpy()
         grouped = self.n_predicted + words.data[words.ends - 1].astype(np.int32)
         return ranks, np.where((ranks >= 0) & (ranks < self.n_predicted), ranks, grouped)
 
@@ -98,14 +98,15 @@ def is_held_out() -> Column:
     return (F.crc32(doc_id().cast("string")) % 7).eqNullSafe(2)
 
 
-def _words(chunk: pa.RecordBatch) -> Words:
-    return Words.split(pc.ascii_lower(chunk["text"]))
+def _words(texts: pa.Array) -> Words:
+    return Words.split(pc.ascii_lower(texts))
 
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
-            yield pa.record_batch(_words(chunk).values().value_counts().flatten(), ["word", "n"])
+            counts = _words(chunk["text"]).values.value_counts()
+            yield pa.record_batch(counts.flatten(), ["word", "n"])
             yield pa.record_batch({"word": [_END], "n": [chunk.num_rows]})
 
     by_chunk = texts.mapInArrow(count, "word binary, n bigint")
@@ -152,7 +153,7 @@ def _train_pass(
         own, known, tokens = deepcopy(start.value), lexicon.value, 0
         trainer = Trainer(own, rate, settings.lanes, settings.window)
         for chunk in chunks(batches):
-            words = _words(chunk)
+            words = _words(chunk["text"])
             symbols = known.spell(words, known.look_up(words, known.n_predicted)[1])
             trainer.learn(symbols)
             tokens += len(symbols)
@@ -204,9 +205,9 @@ def train_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> L
     return LanguageModel(network, lexicon, counts, n_documents, n_tokens, n_distinct)
 
 
-def _score_chunk(chunk: pa.RecordBatch, network: GruModel, lexicon: Lexicon) -> pa.RecordBatch:
+def _score_texts(texts: pa.Array, network: GruModel, lexicon: Lexicon) -> pa.RecordBatch:
     """All that does not need the counts of the ``rare_words``, which the lexicon lacks."""
-    words = _words(chunk)
+    words = _words(texts)
     ranks, places = lexicon.look_up(words)
     log_counts = np.log10(np.append(lexicon.counts, 0) + 1)[ranks]
     log_sizes = np.append(np.zeros(lexicon.n_predicted), np.log10(lexicon.group_sizes))
@@ -217,12 +218,11 @@ def _score_chunk(chunk: pa.RecordBatch, network: GruModel, lexicon: Lexicon) ->
     rare_offsets = offsets_of(n_rare).astype(np.int32)
     return pa.record_batch(
         {
-            "doc_id": chunk["doc_id"],
             "n_tokens": words.counts + 1,
             "n_common": words.counts - n_rare,
             "log_counts": run_sums(log_counts, words.offsets),
             "log_probability": predicted + run_sums(log_shares, words.offsets),
-            "rare_words": pa.ListArray.from_arrays(rare_offsets, words.values().filter(ranks < 0)),
+            "rare_words": pa.ListArray.from_arrays(rare_offsets, words.values.filter(ranks < 0)),
         }
     )
 
@@ -238,7 +238,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
-            yield _score_chunk(chunk, *shared.value)
+            texts = chunk["text"].dictionary_encode()
+            scores = _score_texts(texts.dictionary, *shared.value).take(texts.indices)
+            yield scores.add_column(0, "doc_id", chunk["doc_id"])
 
     scored = docs.select(doc_id(), doc_text()).mapInArrow(
         score,
@@ -249,7 +251,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = (
             scored.select("row", F.explode("rare_words").alias("word"))
-            .join(model.counts, "word")
+            .join(model.counts.hint("shuffle_hash"), "word")
             .groupBy("row")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
         )

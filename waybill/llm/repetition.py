@@ -77,7 +77,7 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def maximal_repeats(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the length of each occurrence of a maximal repeat within one text."""
     n_texts, text_numbers = len(words.counts), words.text_numbers()
-    coded = words.values().dictionary_encode()
+    coded = words.values.dictionary_encode()
     # Each text gets an alphabet of its own, whose lowest symbol ends it.
     alphabet = len(coded.dictionary) + 1
     symbols = text_numbers * alphabet + coded.indices.to_numpy() + 1

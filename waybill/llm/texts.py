@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -95,7 +96,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
-    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    return (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
 
 
 @dataclass(frozen=True)
@@ -133,6 +134,7 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    @cached_property
     def values(self) -> pa.Array:
         """The words themselves, as a binary column."""
         return binary_rows(self.data[~is_space(self.data)], offsets_of(self.ends - self.starts))
