@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from functools import cached_property
 from pathlib import Path
@@ -30,6 +31,9 @@ _CLIP_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _REMEMBERED_BYTES = 20 * 2**20
 _WORDS_PER_CALL = 512
 
+# Latin, Greek and Cyrillic end here. Normalization never merges two of their letters.
+_ALPHABETS_END = 0x500
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a tokenizer in the folder that ``TOKENIZER_DIR`` names."""
@@ -64,6 +68,24 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _plain_words(self) -> tuple[re.Pattern, dict[int, str]]:
+        """The pattern of words that are never split, and how the model spells their characters.
+
+        Such a word is letters after at most one space. Normalizing and splitting it would take
+        twice as long as finding its ids, so the tokenizer is asked once for each letter instead.
+        """
+        if not self._by_words:
+            return re.compile("(?!)"), {}
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letters = {}
+        for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+            normal = letter if normalizer is None else normalizer.normalize_str(letter)
+            if len(splitter.pre_tokenize_str(f"a{normal}a")) == 1:
+                letters[letter] = splitter.pre_tokenize_str(normal)[0][0]
+        space = splitter.pre_tokenize_str(" a")[0][0].removesuffix("a")
+        return re.compile(f" ?[{''.join(letters)}]+"), str.maketrans(letters | {" ": space})
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that part the texts."""
         data, text_offsets = text_bytes(texts)
@@ -73,8 +95,8 @@ class TextEncoder:
 
         words = binary_rows(data, cuts).dictionary_encode()
         places, which = self._remember(words.dictionary), words.indices.to_numpy()
-        starts, sizes = offsets_of(self._sizes)[places][which], self._sizes[places][which]
-        ids = self._ids[run_indices(starts, sizes)]
+        starts, sizes = offsets_of(self._sizes)[places].take(which), self._sizes[places].take(which)
+        ids = self._ids.take(run_indices(starts, sizes))
 
         offsets = offsets_of(sizes)[np.searchsorted(cuts, text_offsets)]
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
@@ -86,19 +108,33 @@ class TextEncoder:
         asked_as = pc.index_in(self._words, distinct)
         places = np.full(len(distinct), -1)
         places[asked_as.drop_null().to_numpy()] = np.flatnonzero(asked_as.is_valid())
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        calls = range(0, len(new), _WORDS_PER_CALL)
-        answers = [self._tokenize(new.slice(at, _WORDS_PER_CALL)) for at in calls]
-        self._words = pa.concat_arrays([self._words, new])
+        new = np.flatnonzero(places < 0)
+        raw = distinct.take(new).to_numpy(zero_copy_only=False)
+        words = np.array([word.decode(errors="replace") for word in raw], object)
+        is_plain = np.array(list(map(self._plain_words[0].fullmatch, words)), bool)
+        new = np.concatenate([new[is_plain], new[~is_plain]])
+        places[new] = len(self._words) + np.arange(len(new))
+
+        others = words[~is_plain]
+        calls = np.array_split(others, len(others) // _WORDS_PER_CALL + 1)
+        answers = [self._tokenize_plain(words[is_plain]), *map(self._tokenize, calls)]
+        self._words = pa.concat_arrays([self._words, distinct.take(new)])
         self._ids = np.concatenate([self._ids, *(ids for ids, _ in answers)])
         self._sizes = np.concatenate([self._sizes, *(sizes for _, sizes in answers)])
         return places
 
-    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _tokenize_plain(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`_tokenize`, for words that can go straight to the tokenizer's model."""
+        tokenize, spelling = self._tokenizer.model.tokenize, self._plain_words[1]
+        ids, ends = [], [0]
+        for word in words:
+            ids += [token.id for token in tokenize(word.translate(spelling))]
+            ends.append(len(ids))
+        return np.array(ids, ID_TYPE), np.diff(ends).astype(np.int32)
+
+    def _tokenize(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words end to end, and how many each word has."""
-        spelled = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        spelled = words.tolist()
         encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
         sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return np.array(encoding.ids, ID_TYPE), sizes.astype(np.int32)
@@ -147,12 +183,14 @@ def _never_joins_words(definition: dict) -> bool:
 
     def splits_words(step: dict) -> bool:
         if step["type"] == "Split":
-            return step["pattern"] == {"Regex": _CLIP_PATTERN} and step["behavior"] == "Removed"
+            keeps_matches = step["behavior"] == "Removed" and step["invert"]
+            return step["pattern"] == {"Regex": _CLIP_PATTERN} and keeps_matches
         return maps_bytes(step) and step.get("use_regex", True)
 
     splitters = steps("pre_tokenizer", "pretokenizers")
     return (
         all(map(is_local, steps("normalizer", "normalizers")))
+        and all(token["special"] for token in definition.get("added_tokens", ()))
         and bool(splitters)
         and splits_words(splitters[0])
         and all(map(maps_bytes, splitters[1:]))
