@@ -7,24 +7,23 @@ positions rise, and each chain is then aligned word by word.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, product
 from typing import NamedTuple
 
 Anchor = tuple[int, int]
 
-# An extension is given up once it has fallen this many edits behind its best point.
-_PATIENCE_EDITS = 3
-
 
 @dataclass(frozen=True)
 class PassageRules:
     """A passage has ``min_words`` or more, and at most one edit per ``words_per_edit``.
 
-    Seeds are ``seed_words`` long, and the least of every ``seed_spacing`` in a row is used. In a
-    chain each seed earns its length, and each word between two seeds, on either side, costs
-    ``gap_cost``. Seeds more than ``max_gap`` words apart are never in one chain.
+    The first search uses the least of every ``seed_spacing`` seeds of ``seed_words``; the last uses
+    every seed of :attr:`sure_words`. In a chain each seed earns ``seed_words``, and each word
+    between two seeds, on either side, costs ``gap_cost``. Seeds more than ``max_gap`` words apart
+    are never in one chain.
     """
 
     min_words: int = 50
@@ -38,6 +37,28 @@ class PassageRules:
         if self.seed_words + self.seed_spacing - 1 > self.min_words:
             raise ValueError("a passage of min_words must be sure to hold a seed")
 
+    def _worst_cases(self) -> Iterator[tuple[int, int]]:
+        """The shortest lengths of a passage, each with the most edits that it may have."""
+        for length in range(self.min_words, self.min_words + self.words_per_edit):
+            yield length, length // self.words_per_edit
+
+    @property
+    def sure_words(self) -> int:
+        """So many words in a row are unchanged in every passage, wherever its edits fall."""
+        runs = (length // (edits + 1) for length, edits in self._worst_cases())
+        return max(1, min(self.seed_words, *runs))
+
+    @property
+    def sure_seeds(self) -> int:
+        """So many seeds of ``sure_words`` are unchanged in every passage."""
+        width = self.sure_words
+        return min(length + 1 - width * (edits + 1) for length, edits in self._worst_cases())
+
+    @property
+    def reach(self) -> int:
+        """How many words before and after a chain are aligned with it."""
+        return 2 * self.min_words + self.max_gap
+
 
 class Passage(NamedTuple):
     """Half-open word ranges of the target and the source, and the edits between them."""
@@ -50,11 +71,13 @@ class Passage(NamedTuple):
 
 
 def chain_anchors(anchors: Sequence[Anchor], rules: PassageRules) -> list[list[Anchor]]:
-    """Part anchors, sorted by distinct target positions, into collinear chains, best first.
+    """Part anchors into collinear chains, best first.
 
     The gap cost is a sum of a part for each end, so an anchor's best predecessor is a prefix
     maximum over source positions. A Fenwick tree finds it in logarithmic time.
     """
+    # Falling source positions keep two anchors of one target position out of the same chain.
+    anchors = sorted(anchors, key=lambda anchor: (anchor[0], -anchor[1]))
     sources = sorted({source for _, source in anchors})
     nothing = (0.0, -1)
     tree = [nothing] * (len(sources) + 1)
@@ -97,15 +120,24 @@ def _agreement(target: Sequence, source: Sequence, at: int, source_at: int) -> i
 
 def _wavefronts(target: Sequence, source: Sequence) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits: how far into the target each diagonal (source less target) gets."""
-    front = {0: 0}
+    size, source_size = len(target), len(source)
+    front, lost = {0: _agreement(target, source, 0, 0)}, -2
     while front:
-        front = {d: at + _agreement(target, source, at, at + d) for d, at in front.items()}
         yield front
-        reached, front = front, {}
-        for diagonal, at in reached.items():
-            for d, to in ((diagonal, at + 1), (diagonal - 1, at + 1), (diagonal + 1, at)):
-                if front.get(d, -1) < to <= min(len(target), len(source) - d):
-                    front[d] = to
+        diagonals, reached, front = range(min(front) - 1, max(front) + 2), front.get, {}
+        below = own = lost
+        for d in diagonals:
+            above, limit = reached(d + 1, lost), size if size + d < source_size else source_size - d
+            at = below if below <= limit else lost
+            if at <= own < limit:
+                at = own + 1
+            if at <= above < limit:
+                at = above + 1
+            if at >= 0:
+                while at < limit and target[at] == source[at + d]:
+                    at += 1
+                front[d] = at
+            below, own = own, above
 
 
 def edit_distance(target: Sequence, source: Sequence, limit: int) -> int | None:
@@ -116,17 +148,60 @@ def edit_distance(target: Sequence, source: Sequence, limit: int) -> int | None:
     return None
 
 
-def _extension(target: Sequence, source: Sequence, words_per_edit: int) -> tuple[int, int, int]:
-    """The words of each side, and the edits, of the best-scoring alignment of their starts."""
-    best_score, best = 0, (0, 0, 0)
+def _half_shared(target: list, source: list) -> list:
+    """The longest start of the target of which the source has half the words, in any order."""
+    unused, shared, length = Counter(source), 0, 0
+    for at, word in enumerate(target, 1):
+        if unused.get(word):
+            unused[word] -= 1
+            shared += 1
+            if 2 * shared >= at:
+                length = at
+    return target[:length]
+
+
+def _extensions(target: list, source: list, rules: PassageRules) -> list[tuple[int, int, int]]:
+    """Where an alignment of the two starts may end: the words of each side, and the edits.
+
+    It ends on an equal word, and the words since its previous end are at least half equal.
+    """
+    target, ends, best_credit = _half_shared(target, source), [(0, 0, 0)], 0
     for edits, front in enumerate(_wavefronts(target, source)):
-        diagonal = max(front, key=front.get)
-        score = front[diagonal] - edits * words_per_edit
-        if score > best_score:
-            best_score, best = score, (front[diagonal], front[diagonal] + diagonal, edits)
-        if score + _PATIENCE_EDITS * (words_per_edit - 1) <= best_score:
+        least = max(1, ends[-1][0] + 2 * (edits - ends[-1][2]))
+        reached = [
+            (at, at + d, edits)
+            for d, at in front.items()
+            if at >= least and at + d > 0 and target[at - 1] == source[at + d - 1]
+        ]
+        if reached:
+            ends.append(max(reached))
+        credit = max(front.values()) - edits * rules.words_per_edit
+        best_credit = max(best_credit, credit)
+        if least >= len(target) or credit + rules.max_gap < best_credit:
             break
-    return best
+    return ends
+
+
+def _merit(passage: Passage) -> tuple[float, int]:
+    """By about how much equal words outnumber edits; among equals, fewer edits rank higher."""
+    length = (passage.end - passage.start + passage.source_end - passage.source_start) / 2
+    return length - 2 * passage.edits, -passage.edits
+
+
+def _extended(target: list, source: list, core: Passage, rules: PassageRules) -> Passage | None:
+    """The best passage around ``core`` that is long enough and has few enough edits, if any."""
+    start, end, source_start, source_end, edits = core
+    sides = ((target, start, end), (source, source_start, source_end))
+    before = (words[max(0, at - rules.reach) : at][::-1] for words, at, _ in sides)
+    after = (words[at : at + rules.reach] for words, _, at in sides)
+    choices = product(_extensions(*before, rules), _extensions(*after, rules))
+    allowed = []
+    for (left, source_left, left_edits), (right, source_right, right_edits) in choices:
+        cost = left_edits + edits + right_edits
+        if left + end - start + right >= max(rules.min_words, cost * rules.words_per_edit):
+            source_range = source_start - source_left, source_end + source_right
+            allowed.append(Passage(start - left, end + right, *source_range, cost))
+    return max(allowed, key=_merit, default=None)
 
 
 def _exact_blocks(target: list, source: list, chain: Sequence[Anchor]) -> Iterator[Passage]:
@@ -157,28 +232,27 @@ def _bridged(
     return passage._replace(end=block.end, source_end=block.source_end, edits=passage.edits + edits)
 
 
-def align_chain(
+def _cores(
     target: list, source: list, chain: Sequence[Anchor], rules: PassageRules
-) -> Iterator[Passage]:
-    """The passages along a chain: its exact blocks, joined across gaps and extended at the ends."""
+) -> list[Passage]:
+    """The exact blocks of a chain, joined across gaps."""
     joined: list[Passage] = []
     for block in _exact_blocks(target, source, chain):
         if joined and (longer := _bridged(target, source, joined[-1], block, rules.words_per_edit)):
             joined[-1] = longer
         else:
             joined.append(block)
-
-    for start, end, source_start, source_end, edits in joined:
-        sides = ((target, start, end), (source, source_start, source_end))
-        before = (words[max(0, at - rules.min_words) : at][::-1] for words, at, _ in sides)
-        after = (words[at : at + rules.min_words] for words, _, at in sides)
-        left, source_left, left_edits = _extension(*before, rules.words_per_edit)
-        right, source_right, right_edits = _extension(*after, rules.words_per_edit)
-        if left + end - start + right >= rules.min_words:
-            yield Passage(
-                start - left,
-                end + right,
-                source_start - source_left,
-                source_end + source_right,
-                left_edits + edits + right_edits,
-            )
+    return joined
+
+
+def align_chains(
+    target: list, source: list, chains: Sequence[Sequence[Anchor]], rules: PassageRules
+) -> list[Passage]:
+    """The passages along the chains: exact blocks, joined across gaps and extended at the ends."""
+    found: list[Passage] = []
+    for chain in chains:
+        for core in _cores(target, source, chain, rules):
+            is_known = any(known.start <= core.start and core.end <= known.end for known in found)
+            if not is_known and (passage := _extended(target, source, core, rules)):
+                found.append(passage)
+    return found

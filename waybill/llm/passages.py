@@ -9,6 +9,9 @@ A passage pieced together from common phrases can have all its seeds matched els
 search therefore takes the few stretches of that kind and uses each as one long seed. With it,
 every verbatim repeat of ``min_words`` from an earlier document is found.
 
+Edits can spoil all of those seeds. The last search, for the words that are still uncut, therefore
+takes a seed at every word, and one so short that the edits a passage may have leave several whole.
+
 What a document repeats within itself is searched only at its first place, and is cut everywhere if
 it is cut there. A line that is repeated a thousand times thus costs no more than a few.
 """
@@ -16,6 +19,7 @@ it is cut there. A line that is repeated a thousand times thus costs no more tha
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +27,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.chaining import Passage, PassageRules, align_chain, chain_anchors
-from waybill.llm.cluster import workspace
+from waybill.llm.chaining import Passage, PassageRules, align_chains, chain_anchors
+from waybill.llm.cluster import share, workspace
 from waybill.llm.documents import KEY, broadcast_if_few, doc_id, doc_key, doc_text, id_from_key
+from waybill.llm.recurrence import may_recur, recurring
 from waybill.llm.texts import (
     Words,
     binary_rows,
     chunks,
     offsets_of,
     run_sums,
+    scramble,
     text_function,
     window_hashes,
 )
@@ -71,9 +77,14 @@ def _first_windows(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
     return np.unique(hashes, return_index=True)
 
 
+def _in_first_windows(codes: np.ndarray, seed_words: int, rules: PassageRules) -> np.ndarray:
+    """Which seeds of a text lie in a run of ``min_words`` that the text has not had before."""
+    _, at = _first_windows(codes, rules.min_words)
+    return _inside(at, at + rules.min_words - seed_words + 1, len(codes))
+
+
 def _short_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
     span = rules.seed_words + rules.seed_spacing - 1
-    seeds_per_window = rules.min_words - rules.seed_words + 1
 
     def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -88,8 +99,7 @@ def _short_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
             _, firsts, uses = np.unique(own_seeds, return_index=True, return_counts=True)
             for row in np.unique(rows[chosen[firsts[uses > 1]]]):
                 start, end = words.offsets[row : row + 2]
-                _, at = _first_windows(codes[start:end], rules.min_words)
-                is_first[start:end] = _inside(at, at + seeds_per_window, end - start)
+                is_first[start:end] = _in_first_windows(codes[start:end], rules.seed_words, rules)
             chosen = chosen[is_first[chosen]]
             yield (
                 chunk.select(KEY)
@@ -149,37 +159,130 @@ def _matches(seeds: DataFrame) -> DataFrame:
     )
 
 
-def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each chain between two documents, with its anchors' positions on both sides."""
+def _cut_marks(words: Words, cuts: pa.Array, rules: PassageRules) -> list[np.ndarray]:
+    """Which seeds touch a cut, which are near one, and which lie deep inside a verbatim one."""
+    n_cuts, gap = cuts.value_lengths().fill_null(0), rules.max_gap
+    first, last = np.repeat(words.offsets[:-1], n_cuts), np.repeat(words.offsets[1:], n_cuts)
+    starts, ends, edits = cuts.flatten().flatten().to_numpy().reshape(-1, 3).T
+    starts, ends = starts + first, ends + first
+    inner = starts + rules.reach * (starts > first), ends - rules.reach * (ends < last)
+    ranges = (
+        (np.maximum(first, starts - rules.sure_words + 1), ends),
+        (np.maximum(first, starts - gap), np.minimum(last, ends + gap)),
+        np.compress((edits == 0) & (inner[0] < inner[1]), inner, axis=1),
+    )
+    return [_inside(*bounds, len(words.starts)) for bounds in ranges]
+
+
+def _every_seed(chunk: pa.RecordBatch, rules: PassageRules) -> dict[str, np.ndarray]:
+    """The seed of ``sure_words`` at each word. Inside a verbatim copy, its source's stand in."""
+    words, width = Words.split(chunk["text"]), rules.sure_words
+    codes, rows = words.hashes().astype(_CODE), words.text_numbers()
+    seeds = window_hashes(scramble(codes.astype(np.uint64)), width).view(np.int64)
+    is_cut, near_cut, is_copy = _cut_marks(words, chunk["cuts"], rules)
+
+    own_seeds = np.sort(rows[: len(seeds)] << 32 | seeds.astype(np.uint32))
+    repeats = np.bincount(own_seeds[1:][np.diff(own_seeds) == 0] >> 32)
+    for row in np.flatnonzero(repeats > rules.min_words - width):
+        start, end = words.offsets[row : row + 2]
+        is_copy[start:end] |= ~_in_first_windows(codes[start:end], width, rules)
+
+    at = np.flatnonzero((rows[: len(seeds)] == rows[width - 1 :]) & ~is_copy[: len(seeds)])
+    places = {"row": rows[at], "position": at - words.offsets[rows[at]]}
+    return {**places, "seed": seeds[at], "uncut": ~is_cut[at], "near_cut": near_cut[at]}
+
+
+def _dense_seeds(texts: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each seed of ``sure_words`` that may recur, whether it is ``uncut`` and if ``near_cut``."""
+    cuts = found.groupBy(*KEY).agg(F.collect_set(F.array("start", "end", "edits")).alias("cuts"))
+    marked = texts.join(broadcast_if_few(cuts, found.count()), KEY, "left")
+    bitmap = recurring(marked, lambda chunk: _every_seed(chunk, rules)["seed"])
+    known = share(texts.sparkSession, bitmap)
+
+    def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            seeds = _every_seed(chunk, rules)
+            wanted = may_recur(seeds["seed"], known.value)
+            keys = chunk.select(KEY).take(seeds.pop("row")[wanted]).columns
+            columns = (column[wanted] for column in seeds.values())
+            yield pa.record_batch([*keys, *columns], [*KEY, *seeds])
+
+    return marked.mapInArrow(sow, f"{_bigints(_SEED)}, uncut boolean, near_cut boolean")
+
+
+def _dense_matches(seeds: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each uncut seed with its first occurrence."""
+    seeds = materialize(seeds)
+    needed = F.when(F.col("near_cut"), 1).otherwise(rules.sure_seeds).alias("anchors_needed")
+    uncut = seeds.where("uncut").select(*KEY, "position", needed)
+    return _matches(seeds).join(uncut, [*KEY, "position"])
+
+
+def _chains(matches: DataFrame, rules: PassageRules, needed: Column | int = 1) -> DataFrame:
+    """The chains of each two documents that have the ``needed`` anchors.
+
+    Chains that start close together share a row: their anchors' positions on both sides, end to
+    end, and the ``sizes`` that part them.
+    """
     anchor = F.shiftleft("position", 32) + F.col("source_position")
+    fewest = F.min(F.lit(needed))
     pairs = (
         matches.where(F.array(*KEY) != F.array(*_SOURCE_KEY))
         .groupBy(*_PAIR)
-        .agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
+        .agg(F.sort_array(F.collect_set(anchor)).alias("anchors"), fewest.alias("needed"))
+        .where("size(anchors) >= needed")
     )
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, targets, sources = [], [], []
+            rows, targets, sources, sizes = [], [], [], []
             for row, packed in enumerate(batch["anchors"]):
                 anchors = [divmod(anchor, 2**32) for anchor in packed.values.to_numpy().tolist()]
+                by_start: dict[tuple, list] = {}
                 for links in chain_anchors(anchors, rules):
-                    at, source_at = np.array(links, np.int32).T.copy()
+                    area = tuple(at // rules.reach for at in links[0])
+                    by_start.setdefault(area, []).append(links)
+                for near in by_start.values():
+                    at, source_at = np.concatenate(near, dtype=np.int32).T.copy()
                     rows.append(row)
                     targets.append(at)
                     sources.append(source_at)
-            chained = batch.select(_PAIR).take(rows).append_column("at", pa.array(targets))
-            yield chained.append_column("source_at", pa.array(sources))
+                    sizes.append(list(map(len, near)))
+            if rows:
+                chained = [*batch.select(_PAIR).take(rows).columns, targets, sources, sizes]
+                yield pa.record_batch(chained, [*_PAIR, "at", "source_at", "sizes"])
 
-    columns = f"{_bigints(_PAIR)}, at array<int>, source_at array<int>"
+    columns = f"{_bigints(_PAIR)}, at array<int>, source_at array<int>, sizes array<bigint>"
     return materialize(pairs.mapInArrow(chain, columns))
 
 
+def _may_hold_passage(target: np.ndarray, source: np.ndarray, rules: PassageRules) -> bool:
+    """Whether the source has enough word pairs of a long stretch. An edit spoils two at most."""
+    if len(target) < rules.min_words:
+        return False
+    pairs, known = (words[:-1].astype(np.uint64) << 32 | words[1:] for words in (target, source))
+    known.sort()
+    is_spoiled = known.searchsorted(pairs) == known.searchsorted(pairs, "right")
+    credit = offsets_of(2 - rules.words_per_edit * is_spoiled)
+    at_ends = credit[rules.min_words - 1 :]
+    return bool((at_ends + 2 >= np.minimum.accumulate(credit[: len(at_ends)])).any())
+
+
+def _coded(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The word ``codes`` of the documents on either side of the pairs."""
+    involved = materialize(pairs.select(*KEY).union(pairs.select(*_SOURCE_KEY)).distinct())
+    return materialize(
+        texts.join(broadcast_if_few(involved), KEY, "left_semi")
+        .select(*KEY, text_function(_word_codes, "binary")("text").alias("codes"))
+        .distinct()
+    )
+
+
 def _aligned(chains: DataFrame, coded: DataFrame, rules: PassageRules) -> DataFrame:
     """The passages along the chains, found in the words from just before each to just after."""
     for side, key in (("", KEY), ("source_", _SOURCE_KEY)):
-        first = F.greatest(F.array_min(f"{side}at") - rules.min_words, F.lit(0))
-        length = F.array_max(f"{side}at") + rules.seed_words + rules.min_words - first
+        first = F.greatest(F.array_min(f"{side}at") - rules.reach, F.lit(0))
+        length = F.array_max(f"{side}at") + rules.seed_words + rules.reach - first
         excerpt = F.col("codes").substr(first * _CODE.itemsize + 1, length * _CODE.itemsize)
         chains = chains.join(coded.toDF(*key, "codes"), key).select(
             *chains.columns, first.alias(f"{side}first"), excerpt.alias(f"{side}excerpt")
@@ -187,11 +290,12 @@ def _aligned(chains: DataFrame, coded: DataFrame, rules: PassageRules) -> DataFr
 
     def passages_of(chain: dict) -> Iterator[tuple]:
         first, source_first = chain["first"], chain["source_first"]
-        target, source = (
-            np.frombuffer(chain[name], _CODE).tolist() for name in ("excerpt", "source_excerpt")
-        )
-        anchors = [(a - first, b - source_first) for a, b in zip(chain["at"], chain["source_at"])]
-        for passage in align_chain(target, source, anchors, rules):
+        target, source = (np.frombuffer(chain[f"{side}excerpt"], _CODE) for side in ("", "source_"))
+        if not _may_hold_passage(target, source, rules):
+            return
+        anchors = ((a - first, b - source_first) for a, b in zip(chain["at"], chain["source_at"]))
+        near = [list(islice(anchors, size)) for size in chain["sizes"]]
+        for passage in align_chains(target.tolist(), source.tolist(), near, rules):
             shifts = (first, first, source_first, source_first, 0)
             yield *map(chain.get, _PAIR), *map(sum, zip(passage, shifts))
 
@@ -209,19 +313,24 @@ def _spans() -> Column:
     return F.sort_array(F.collect_set(F.array("start", "end")))
 
 
-def _find(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    texts = docs.select(*doc_key(), doc_text())
-    with workspace(docs.sparkSession) as keep:
+def _find_sparsely(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """All verbatim passages, and the edited ones that a minimizer leads to."""
+    with workspace(texts.sparkSession) as keep:
         matches = _matches(_short_seeds(texts, rules))
-        involved = materialize(matches.select(*KEY).union(matches.select(*_SOURCE_KEY)).distinct())
-        coded = materialize(
-            texts.join(broadcast_if_few(involved), KEY, "left_semi")
-            .select(*KEY, text_function(_word_codes, "binary")("text").alias("codes"))
-            .distinct()
-        )
+        coded = _coded(texts, matches)
         found = _aligned(_chains(matches, rules), coded, rules)
         long_matches = _matches(_long_seeds(coded, matches, found, rules))
-        return keep(found.union(_aligned(_chains(long_matches, rules), coded, rules)).distinct())
+        return keep(found.union(_aligned(_chains(long_matches, rules), coded, rules)))
+
+
+def _find(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    texts = docs.select(*doc_key(), doc_text())
+    with workspace(docs.sparkSession) as keep:
+        found = _find_sparsely(texts, rules)
+        with workspace(docs.sparkSession) as keep_chains:
+            matches = _dense_matches(_dense_seeds(texts, found, rules), rules)
+            chains = keep_chains(_chains(matches, rules, F.col("anchors_needed")))
+        return keep(found.union(_aligned(chains, _coded(texts, chains), rules)).distinct())
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:

@@ -1,0 +1,61 @@
+"""Telling the hashes that occur twice in a corpus from the many that occur once.
+
+The hashes travel as packed runs, not as rows, and a chunk of texts sends each at most twice. The
+answer is a bitmap of bounded size, which errs only by letting a single hash pass.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waybill.llm.texts import binary_rows, chunks, text_bytes
+
+# The bitmap has a cell for each byte of text or so, and at most two to this power.
+_MAX_CELL_BITS = 28
+# The hashes are dealt to one group for each two to this power bytes of text.
+_GROUP_BYTE_BITS = 22
+
+
+def _leading(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes.view(np.uint64) >> 64 - bits).view(np.int64)
+
+
+def recurring(texts: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The bitmap for :func:`may_recur`, of the 64-bit hashes that the chunks of ``texts`` have."""
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size_bits = max(n_bytes.bit_length(), 16)
+    cell_bits = min(size_bits, _MAX_CELL_BITS)
+    group_bits = min(max(size_bits - _GROUP_BYTE_BITS, 1), cell_bits - 3)
+    group_cells = 2 ** (cell_bits - group_bits)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            hashes = np.sort(hashes_of(chunk).view(np.uint64))
+            hashes = np.delete(hashes, np.flatnonzero(hashes[2:] == hashes[:-2]))
+            groups = _leading(hashes, group_bits)
+            starts = np.flatnonzero(np.diff(groups, prepend=-1))
+            runs = binary_rows(hashes, np.append(starts, len(hashes)))
+            yield pa.record_batch({"group": groups[starts], "hashes": runs})
+
+    def mark(runs: pa.Table) -> pa.Table:
+        hashes = np.sort(text_bytes(runs["hashes"].combine_chunks())[0].view(np.uint64))
+        cells = np.zeros(group_cells, bool)
+        cells[_leading(hashes[1:][hashes[1:] == hashes[:-1]], cell_bits) % group_cells] = True
+        return pa.table({"group": runs["group"][:1], "cells": [np.packbits(cells).tobytes()]})
+
+    runs = texts.mapInArrow(deal, "group bigint, hashes binary").groupBy("group")
+    bitmap = np.zeros((2**group_bits, group_cells // 8), np.uint8)
+    for group, cells in runs.applyInArrow(mark, "group bigint, cells binary").collect():
+        bitmap[group] = np.frombuffer(cells, np.uint8)
+    return bitmap.ravel()
+
+
+def may_recur(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """True for every hash that occurs more than once, and for some others."""
+    cells = _leading(hashes, (8 * len(bitmap)).bit_length() - 1)
+    return bitmap[cells >> 3] & 0x80 >> (cells & 7) != 0
