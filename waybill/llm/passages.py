@@ -11,6 +11,8 @@ every verbatim repeat of ``min_words`` from an earlier document is found.
 
 Edits can spoil all of those seeds. The last search, for the words that are still uncut, therefore
 takes a seed at every word, and one so short that the edits a passage may have leave several whole.
+Here a seed meets all its earlier occurrences, so no piece of a passage can hide the true source.
+Common seeds meet in twos, a passage's length apart: to share one stock line makes no pair.
 
 What a document repeats within itself is searched only at its first place, and is cut everywhere if
 it is cut there. A line that is repeated a thousand times thus costs no more than a few.
@@ -36,6 +38,7 @@ from waybill.llm.texts import (
     binary_rows,
     chunks,
     offsets_of,
+    run_indices,
     run_sums,
     scramble,
     text_function,
@@ -49,6 +52,11 @@ _PAIR = [*KEY, *_SOURCE_KEY]
 _SEED = [*KEY, "position", "seed"]
 _CODE = np.dtype("<u4")
 
+# A seed with more occurrences than this is common, and is joined together with a second one.
+_COMMON_ABOVE = 16
+# A task finds the partners of this many common seeds at a time.
+_SEEDS_AT_ONCE = 4096
+
 
 def _bigints(names: list[str]) -> str:
     return ", ".join(f"{name} bigint" for name in names)
@@ -210,12 +218,82 @@ def _dense_seeds(texts: DataFrame, found: DataFrame, rules: PassageRules) -> Dat
     return marked.mapInArrow(sow, f"{_bigints(_SEED)}, uncut boolean, near_cut boolean")
 
 
+def _shared_seeds(seeds: DataFrame) -> DataFrame:
+    """The occurrences that can be either side of an uncut match, and if they are ``common``."""
+    key_id, uncut = F.col("key_id"), F.col("uncut")
+    uncut_in = F.when(uncut, F.xxhash64(*KEY))
+    with workspace(seeds.sparkSession) as keep:
+        seeds = materialize(seeds)
+        uses = seeds.groupBy("seed").agg(
+            (F.count("*") > _COMMON_ABOVE).alias("common"),
+            (F.min(uncut_in) < F.max(uncut_in)).alias("uncut_in_several"),
+            F.min(F.when(~uncut, key_id)).alias("first_cut"),
+            F.max(F.when(uncut, key_id)).alias("last_uncut"),
+        )
+        wanted = uses.where("uncut_in_several OR first_cut <= last_uncut")
+        wanted = materialize(wanted.select("seed", "common", "last_uncut"))
+        shared = seeds.join(wanted.hint("shuffle_hash"), "seed").where("key_id <= last_uncut")
+        return keep(shared.drop("last_uncut"))
+
+
+def _join_keys(shared: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each rare seed, and each two common ones that could span a passage, as one ``seed``.
+
+    ``unseen`` is how many seeds nearby could be shared without a match of their own.
+    """
+    width, per_edit = rules.sure_words, rules.words_per_edit
+    nearest = rules.min_words - width
+    farthest = nearest + rules.max_gap
+    # Insertions and deletions change the distance on the source's side.
+    source_nearest = max(0, nearest - rules.min_words // per_edit)
+    source_farthest = farthest + (farthest + width) // per_edit
+    fields = ["position", "seed", "uncut", "near_cut", "common"]
+
+    def keys_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        rows = np.repeat(np.arange(batch.num_rows), batch["seeds"].value_lengths())
+        positions, seeds, uncut, near_cut, is_common = (
+            field.to_numpy(zero_copy_only=False) for field in batch["seeds"].flatten().flatten()
+        )
+        places, common = (rows << 32) + positions, np.flatnonzero(is_common)
+        commons_before = places[common].searchsorted
+        unseen = commons_before(places + rules.reach) - commons_before(places - rules.reach)
+
+        def keyed(at: np.ndarray, keys: np.ndarray, is_uncut: np.ndarray) -> pa.RecordBatch:
+            owners = batch.select(KEY).take(rows[at]).columns
+            columns = [*owners, positions[at], keys, unseen[at], is_uncut, near_cut[at]]
+            return pa.record_batch(columns, [*_SEED, "unseen", "uncut", "near_cut"])
+
+        rare = np.flatnonzero(~is_common)
+        yield keyed(rare, seeds[rare], uncut[rare])
+        for ranks in np.array_split(np.arange(len(common)), len(common) // _SEEDS_AT_ONCE + 1):
+            starts = commons_before(places[common[ranks]] + source_nearest)
+            counts = commons_before(places[common[ranks]] + source_farthest + 1) - starts
+            at, partner = np.repeat(common[ranks], counts), common[run_indices(starts, counts)]
+            distance = places[partner] - places[at]
+            spans = (nearest <= distance) & (distance <= farthest)
+            yield keyed(at, seeds[at] * 3 + seeds[partner], spans & uncut[at] & uncut[partner])
+
+    by_document = shared.groupBy(*KEY).agg(
+        F.sort_array(F.collect_set(F.struct(*fields))).alias("seeds")
+    )
+    return by_document.mapInArrow(
+        lambda batches: (keys for batch in batches for keys in keys_of(batch)),
+        f"{_bigints([*_SEED, 'unseen'])}, uncut boolean, near_cut boolean",
+    )
+
+
 def _dense_matches(seeds: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each uncut seed with its first occurrence."""
-    seeds = materialize(seeds)
-    needed = F.when(F.col("near_cut"), 1).otherwise(rules.sure_seeds).alias("anchors_needed")
-    uncut = seeds.where("uncut").select(*KEY, "position", needed)
-    return _matches(seeds).join(uncut, [*KEY, "position"])
+    """Each uncut seed with all its earlier occurrences, where two documents may share enough."""
+    keys = materialize(_join_keys(_shared_seeds(seeds), rules).distinct())
+    sources = keys.select(*_SEED, "unseen").toDF(
+        *_SOURCE_KEY, "source_position", "seed", "source_unseen"
+    )
+    own_id, own_hash, source_id, source_hash = map(F.col, _PAIR)
+    is_earlier = (source_id < own_id) | (source_id == own_id) & (source_hash < own_hash)
+    lacking = rules.sure_seeds - F.least("unseen", "source_unseen")
+    needed = F.when(F.col("near_cut"), 1).otherwise(lacking).alias("anchors_needed")
+    pairs = keys.where("uncut").join(sources, "seed").where(is_earlier)
+    return pairs.select(*_PAIR, "position", "source_position", needed).distinct()
 
 
 def _chains(matches: DataFrame, rules: PassageRules, needed: Column | int = 1) -> DataFrame:
