@@ -30,8 +30,8 @@ Mask = tuple[int, ...]
 class OverlapRules:
     """An overlap is ``window_words`` consecutive words with at most ``substitutions`` replaced.
 
-    A shorter item must occur whole and unchanged. One with fewer than ``min_item_words`` words
-    turns up in clean text by chance, and is no evidence.
+    A shorter item must occur whole, with no greater share of its words replaced. One with fewer
+    than ``min_item_words`` words turns up in clean text by chance, and is no evidence.
     """
 
     window_words: int = 13
@@ -42,15 +42,17 @@ class OverlapRules:
         if not (0 <= self.substitutions <= self.window_words - 2 and self.min_item_words > 0):
             raise ValueError("a window must keep two words, and an item needs one")
 
+    def allowed(self, width: int) -> int:
+        """How many words of a window of ``width`` may be replaced."""
+        return self.substitutions * width // self.window_words
+
     def masks(self, width: int) -> list[Mask]:
         """The positions that each mask of a window keeps.
 
         Positions are dealt into two more classes than there may be substitutions. At least two
         classes are then untouched, and there is a mask for every two.
         """
-        if width < self.window_words:
-            return [tuple(range(width))]
-        classes = self.substitutions + 2
+        classes = self.allowed(width) + 2
         pairs = combinations(range(classes), 2)
         return [tuple(at for at in range(width) if at % classes in pair) for pair in pairs]
 
@@ -103,7 +105,7 @@ def _hits(docs: DataFrame, windows: DataFrame, rules: OverlapRules) -> DataFrame
     positions = docs.select(*doc_key(), _hashes(_words())).select(
         "*", F.posexplode_outer("hashes").alias("position", "first_hash")
     )
-    masks = [mask for width in widths for mask in rules.masks(width)]
+    masks = sorted({mask for width in widths for mask in rules.masks(width)})
     seeds = _possibly_in(_seeds(positions, masks, [*KEY, "position"]), index)
     return seeds.join(index, "seed").select(*KEY, "position", "window").distinct()
 
@@ -128,7 +130,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules) -> Dat
     around = hits.join(texts.select(*KEY, _words()), KEY).select(*hits.columns, found)
     width = F.size("wording")
     changed = F.size(F.filter("wording", lambda word, at: word != F.get("found", at)))
-    allowed = F.when(width == rules.window_words, rules.substitutions).otherwise(0)
+    allowed = F.get(F.lit(list(map(rules.allowed, range(rules.window_words + 1)))), width)
     return (
         around.join(windows, "window")
         .where((F.size("found") >= width) & (changed <= allowed))
