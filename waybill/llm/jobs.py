@@ -1,8 +1,9 @@
 """Each operator applied to the whole tables of a source folder, with its usual settings.
 
 The tables are ``documents`` (doc_id, text), ``benchmark`` (item_id, text), ``labels`` (doc_id,
-quality) and ``pages`` (page_id, url, html), each stored as ``NAME.parquet``. A job that writes
-files takes an ``output_dir``; without one it writes to a new folder under ``spark.checkpoint.dir``.
+quality), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and ``conversations``
+(conv_id, turn, role, text), each stored as ``NAME.parquet``. A job that writes files takes an
+``output_dir``; without one it writes to a new folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -18,14 +19,18 @@ from waybill.llm import (
     language_model,
     packing,
     passages,
+    prefix_trie,
     repetition,
     sharding,
     simhash,
     token_files,
+    top_k,
     warc,
+    whitening,
 )
 from waybill.llm.documents import doc_id, doc_text
 from waybill.llm.tokenizer import load_encoder, tokenizer_file
+from waybill.llm.vectors import quantize
 
 SEQUENCE_TOKENS = 2048
 
@@ -163,3 +168,27 @@ def select_by_quality(
         fraction = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
     log_ratios = importance.fit_log_ratios(importance.with_ids(docs, labels.where(is_good)), docs)
     return importance.resample(docs, log_ratios, fraction, seed)
+
+
+def search_embeddings(
+    spark: SparkSession, source_dir: str, *, k: int = 5, scale: int = 256, query_every: int = 50
+) -> DataFrame:
+    """Find, among all vectors, the highest inner products of those that serve as queries.
+
+    These have an id that ``query_every`` divides. Components count in steps of ``1 / scale``.
+    """
+    vectors = quantize(read(spark, source_dir, "embeddings"), scale)
+    queries = vectors.where(F.col("vec_id") % query_every == 0)
+    return top_k.highest_inner_products(queries, vectors, k)
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str, *, components: int = 32) -> DataFrame:
+    """Give each embedding on the leading principal components of them all, each of variance one."""
+    embeddings = read(spark, source_dir, "embeddings")
+    model = whitening.fit_whitening(embeddings, components)
+    return whitening.whiten(embeddings, model).select("vec_id", "whitened")
+
+
+def map_conversation_prefixes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the ways in which conversations begin, with the words that sharing each would save."""
+    return prefix_trie.prefix_trie(read(spark, source_dir, "conversations"))
