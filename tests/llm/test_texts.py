@@ -17,6 +17,7 @@ from waybill.llm.texts import Words, chunks, window_hashes
 from waybill.llm.tokenizer import TextEncoder, tokenizer_file
 
 PIECES = [*" \t\n\r\x0b\x00\x1c\x85\xa0   　́aZs1'.,!éΣİ🙂", "'re", "  "]
+PIECES += ["<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "<|"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
 QUICK = settings(deadline=None, database=None, derandomize=True, max_examples=150)
 
@@ -52,7 +53,6 @@ def tokenizer_and_encoder(name, joins_words):
     tokenizer = Tokenizer.from_str(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
     if joins_words:
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True, use_regex=False)
-    tokenizer.encode_special_tokens = True
     return tokenizer, TextEncoder(tokenizer.to_str(), end_id=2)
 
 

@@ -32,7 +32,6 @@ def test_a_corpus_survives_the_round_trip_in_order(scattered_spark, tmp_path):
     listed = sorted(result.collect(), key=lambda row: row.start)
 
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for _, t in rows]
     assert Counter((row.doc_id, row.n_tokens, row.ids_crc32) for row in listed) == Counter(
         (row[0], len(own), zlib.crc32(np.array(own, "<u4"))) for row, own in zip(rows, ids)

@@ -32,3 +32,12 @@ def test_added_tokens_may_span_words_or_lie_inside_one():
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.add_tokens(["post office", "arce"])
     assert_same_ids(tokenizer.to_str(), ["the post office holds parcels", ""])
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [("byte_bpe_50k.json", [505, 220, 50256, 734]), ("word_bpe_49k.json", [637, 49407, 1237])],
+)
+def test_the_spelling_of_a_special_token_is_that_token(name, expected):
+    encoder = TextEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), end_id=0)
+    assert encoder.encode(pa.array(["one <|endoftext|> two"]))[0].tolist() == [*expected, 0]

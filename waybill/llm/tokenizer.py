@@ -45,15 +45,17 @@ def tokenizer_file(name: str) -> str:
 class TextEncoder:
     """Turns texts into token ids and ends each with ``end_id``.
 
-    The ids are those of the tokenizer for the whole text, without special tokens; the spelling of
-    a special token inside a text is ordinary text. Most tokenizers never join two words, so for
-    those that are known not to, texts are cut into words and each word's ids are remembered.
+    The ids are those that the tokenizer gives the whole text when it adds no special tokens. Most
+    tokenizers never join two words, so for those that are known not to, texts are cut into words
+    and each word's ids are remembered. A text that spells an added token is always encoded whole.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
         self.definition = definition
         self.end_id = end_id
-        self._by_words = _never_joins_words(json.loads(definition))
+        parsed = json.loads(definition)
+        self._by_words = _never_joins_words(parsed)
+        self._added = "|".join(re.escape(token["content"]) for token in _added_tokens(parsed))
         self._forget()
 
     def _forget(self) -> None:
@@ -63,7 +65,6 @@ class TextEncoder:
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -90,6 +91,10 @@ class TextEncoder:
         """The ids of all texts end to end, and the offsets that part the texts."""
         data, text_offsets = text_bytes(texts)
         is_cut = _word_boundaries(data) if self._by_words else np.zeros(len(data) + 1, bool)
+        if self._by_words and self._added:
+            has_added = pc.match_substring_regex(texts, self._added).fill_null(False)
+            for row in np.flatnonzero(has_added):
+                is_cut[text_offsets[row] : text_offsets[row + 1]] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -167,6 +172,10 @@ def _word_boundaries(data: np.ndarray) -> np.ndarray:
     return boundaries
 
 
+def _added_tokens(definition: dict) -> list[dict]:
+    return definition.get("added_tokens") or []
+
+
 def _never_joins_words(definition: dict) -> bool:
     """Whether the tokenizer splits at every word boundary and treats each side on its own."""
 
@@ -190,7 +199,7 @@ def _never_joins_words(definition: dict) -> bool:
     splitters = steps("pre_tokenizer", "pretokenizers")
     return (
         all(map(is_local, steps("normalizer", "normalizers")))
-        and all(token["special"] for token in definition.get("added_tokens", ()))
+        and not any(token["normalized"] for token in _added_tokens(definition))
         and bool(splitters)
         and splits_words(splitters[0])
         and all(map(maps_bytes, splitters[1:]))
