@@ -39,6 +39,21 @@ def test_any_lengths_are_packed_without_gap_or_overflow(seed):
     bins_needed(lengths, capacity, draw.choice([0.1, 0.25, 1 / 3]), int(draw.integers(1, 20)))
 
 
+def fewest_bins(lengths, capacity):
+    """By trying every order: for each set of items, its fewest bins and the last one's load."""
+    best = [(1, 0)]
+    for subset in range(1, 2 ** len(lengths)):
+        before = ((best[subset ^ 1 << at], n) for at, n in enumerate(lengths) if subset >> at & 1)
+        best.append(min((b, x + n) if x + n <= capacity else (b + 1, n) for (b, x), n in before))
+    return best[-1][0]
+
+
+def test_small_cases_need_the_fewest_sequences_or_rarely_one_more():
+    cases = np.random.default_rng(0).integers(1, 81, (100, 11))
+    extra = Counter(bins_needed(c, 100, 1 / 3, 256) - fewest_bins(c.tolist(), 100) for c in cases)
+    assert set(extra) <= {0, 1} and extra[0] >= 90
+
+
 def test_many_items_come_within_half_a_percent_of_the_lower_bound():
     lengths = np.random.default_rng(0).lognormal(6.4, 0.9, 50_000).astype(int) % 2048 + 1
     assert bins_needed(lengths, 2048, 1 / 3, 128) <= 1.005 * lengths.sum() / 2048
@@ -72,7 +87,6 @@ def test_sequences_hold_every_token_of_every_row(scattered_spark):
     placed = packing.place_pieces(pieces, capacity, groups=4)
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     expected = Counter()
     for doc_id, value in rows:
         ids = np.array([*tokenizer.encode(value or "", add_special_tokens=False).ids, 0], "<u4")

@@ -22,7 +22,6 @@ import numpy as np
 from waybill.llm.texts import offsets_of
 
 _TOLERANCE = 1e-7
-_PIVOTS_PER_SIZE = 40
 
 
 class Plan(NamedTuple):
@@ -67,17 +66,17 @@ def choose_configurations(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Configurations (rows of counts by size) and their fractional uses, for the fewest bins.
 
-    This is the revised simplex method with column generation (Gilmore and Gomory, 1961). Every
-    step leaves a valid solution. Equal demands would make it stall, so they are nudged apart.
+    This is the revised simplex method with column generation (Gilmore and Gomory, 1961), run to
+    the optimum. Equal demands would make it stall, so they are nudged apart.
     """
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))
     uses = inverse @ (demands * (1 + 1e-6 * np.random.default_rng(0).random(len(sizes))))
-    for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
+    while True:
         prices = inverse.sum(axis=0)
         entering = best_configuration(sizes, prices, capacity)
         if prices @ entering <= 1 + _TOLERANCE:
-            break
+            return basis, uses
         direction = inverse @ entering
         shrinking = np.flatnonzero(direction > _TOLERANCE)
         leaving = shrinking[np.argmin(uses[shrinking] / direction[shrinking])]
@@ -85,7 +84,6 @@ def choose_configurations(
         uses -= step * direction
         inverse -= np.outer(direction, pivot_row)
         basis[leaving], uses[leaving], inverse[leaving] = entering, step, pivot_row
-    return basis, uses
 
 
 class _Packer:
