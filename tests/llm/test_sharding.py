@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import zlib
 from collections import Counter
 from itertools import permutations
@@ -14,20 +15,35 @@ from waybill.llm import jobs, sharding
 from waybill.llm.flow import min_cost_flow
 
 
-@pytest.mark.parametrize("seed", range(25))
+@pytest.mark.parametrize("seed", range(50))
 def test_the_flow_is_as_cheap_as_any_assignment(seed):
     draw = np.random.default_rng(seed)
     units, places = draw.integers(4, size=5), draw.integers(4, size=6)
     costs = draw.integers(9, size=(4, 4))
     supplies, capacities = np.bincount(units, minlength=4), np.bincount(places, minlength=4)
-    flow = min_cost_flow(supplies, capacities, costs)
+    usual_cost = None if seed % 2 else 4
+    costs, flow = costs.clip(0, usual_cost), np.zeros((4, 4), int)
+    listed = {route: cost for route, cost in np.ndenumerate(costs) if cost != usual_cost}
+    for route, amount in min_cost_flow(supplies, capacities, listed, usual_cost).items():
+        flow[route] = amount
     assert flow.min() >= 0 and (flow.sum(1) == supplies).all() and (flow.sum(0) <= capacities).all()
     assert (flow * costs).sum() == min(costs[units, to].sum() for to in permutations(places, 5))
 
 
 def test_too_little_room_is_refused():
     with pytest.raises(ValueError, match="do not fit"):
-        min_cost_flow(np.array([3]), np.array([2]), np.array([[0]]))
+        min_cost_flow([3], [2], {(0, 0): 0})
+
+
+def test_ten_thousand_shards_are_planned_in_seconds_and_move_only_their_surplus():
+    sizes = np.random.default_rng(0).integers(1, 2 * 10**10, 10_000).tolist()
+    files = [sharding.ShardFile(shard, f"file {shard}", 1, size) for shard, size in enumerate(sizes)]
+    began = time.process_time()
+    blocks = sharding.plan_blocks(files, sharding.plan_transfers(files, [1] * 12_000))
+    assert time.process_time() - began < 10 and len(blocks) < 3 * 12_000
+    moved = sum(end - start for file, start, end, target in blocks if file != f"file {target}")
+    capacity = -(-sum(sizes) // 12_000)
+    assert moved == sum(max(0, size - capacity) for size in sizes)
 
 
 def test_growing_and_shrinking_move_only_the_surplus(spark, tmp_path):

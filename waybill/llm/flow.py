@@ -1,54 +1,126 @@
-"""The cheapest way to ship given supplies to places of given capacity: a minimum-cost flow."""
+"""The cheapest way to ship given supplies to places of given capacity: a minimum-cost flow.
+
+This is the primal-dual method. Dijkstra's algorithm, on costs that node potentials keep from being
+negative, finds the length of the cheapest paths, and then as much as possible is sent along such
+paths at once. A path may take back earlier shipments, so the flow is always the cheapest of its
+size. Moves that all cost the same pass through one hub, so the graph need not have an arc for each.
+"""
 
 from __future__ import annotations
 
-import numpy as np
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from heapq import heappop, heappush
+
+Route = tuple[int, int]
+
+_START, _END, _HUB = range(3)
+
+
+class _Network:
+    """Arcs with the room left in them. Arc ``a ^ 1`` takes back what arc ``a`` has carried."""
+
+    def __init__(self, n_nodes: int) -> None:
+        self._leaving: list[list[int]] = [[] for _ in range(n_nodes)]
+        self._heads, self._room, self._costs = [], [], []
+        self._potentials = [0] * n_nodes
+
+    def connect(self, tail: int, head: int, capacity: int, cost: int = 0) -> int:
+        """Add an arc and give its number."""
+        arc = len(self._heads)
+        self._leaving[tail].append(arc)
+        self._leaving[head].append(arc + 1)
+        self._heads += [head, tail]
+        self._room += [capacity, 0]
+        self._costs += [cost, -cost]
+        return arc
 
+    def carried(self, arc: int) -> int:
+        """How much flows along an arc."""
+        return self._room[arc ^ 1]
 
-def min_cost_flow(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """How much each source sends to each sink, at ``costs[source, sink]`` (integers) per unit.
+    def send_cheapest(self) -> int:
+        """Fill cheapest paths from start to end until none is left; give the amount sent."""
+        onward, path, sent = self._cheapest_arcs(), [], 0
+        while path or onward[_START]:
+            node = self._heads[path[-1]] if path else _START
+            if node == _END:
+                amount = min(self._room[arc] for arc in path)
+                for arc in path:
+                    self._room[arc] -= amount
+                    self._room[arc ^ 1] += amount
+                sent, path = sent + amount, []
+            elif not onward[node]:
+                onward[self._heads[path.pop() ^ 1]].pop()
+            elif self._room[onward[node][-1]]:
+                path.append(onward[node][-1])
+            else:
+                onward[node].pop()
+        return sent
 
-    This is the method of successive shortest paths. A path may take back earlier shipments, so
-    after every step the flow is the cheapest one of its size.
+    def _steps(self, node: int, label: tuple[int, int]) -> Iterator[tuple[int, int, tuple]]:
+        """Each arc with room, its head, and the cost and number of arcs of the path to there."""
+        for arc in self._leaving[node]:
+            if self._room[arc]:
+                head = self._heads[arc]
+                cost = self._costs[arc] + self._potentials[node] - self._potentials[head]
+                yield arc, head, (label[0] + cost, label[1] + 1)
+
+    def _cheapest_arcs(self) -> dict[int, list[int]]:
+        """By node, the arcs that continue a cheapest path. Counting arcs rules out free cycles."""
+        labels, queue = {}, [((0, 0), _START)]
+        while queue:
+            label, node = heappop(queue)
+            if node not in labels:
+                labels[node] = label
+                for _, head, further in self._steps(node, label):
+                    heappush(queue, (further, head))
+        onward = {
+            node: [arc for arc, head, via in self._steps(node, label) if labels[head] == via][::-1]
+            for node, label in labels.items()
+        }
+        for node, (cost, _) in labels.items():
+            self._potentials[node] += cost
+        return onward
+
+
+def _paired(given: Sequence[int], taken: Sequence[int]) -> Iterator[tuple[Route, int]]:
+    """Match what each source gave to the hub with what each sink took from it, in order."""
+    sink, wanted = -1, 0
+    for source, left in enumerate(given):
+        while left:
+            while not wanted:
+                sink += 1
+                wanted = taken[sink]
+            amount = min(left, wanted)
+            left, wanted = left - amount, wanted - amount
+            yield (source, sink), amount
+
+
+def min_cost_flow(
+    supplies: Sequence[int],
+    capacities: Sequence[int],
+    costs: Mapping[Route, int],
+    usual_cost: int | None = None,
+) -> dict[Route, int]:
+    """How much to send along each route (source, sink); unused routes are left out.
+
+    ``costs`` lists routes with their price per unit, an integer that is not negative. With a
+    ``usual_cost``, any source can also reach any sink at that price.
     """
-    if supplies.sum() > capacities.sum():
-        raise ValueError(f"{supplies.sum()} units do not fit into {capacities.sum()}")
-    flow = np.zeros(costs.shape, np.int64)
-    unsent, room = supplies.astype(np.int64), capacities.astype(np.int64)
-    while unsent.any():
-        sources, sinks = _cheapest_path(flow, costs, unsent > 0, room > 0)
-        taken_back = (sources[1:], sinks[:-1])
-        amount = min(unsent[sources[0]], room[sinks[-1]], *flow[taken_back])
-        flow[sources, sinks] += amount
-        flow[taken_back] -= amount
-        unsent[sources[0]] -= amount
-        room[sinks[-1]] -= amount
-    return flow
-
-
-def _cheapest_path(
-    flow: np.ndarray, costs: np.ndarray, has_supply: np.ndarray, has_room: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sources and sinks, in turn, of a cheapest path from supply to room, by Bellman-Ford."""
-    n_sources, n_sinks = costs.shape
-    to_source, to_sink = np.where(has_supply, 0, np.inf), np.full(n_sinks, np.inf)
-    sink_before, source_before = np.full(n_sources, -1), np.full(n_sinks, -1)
-    refunds = np.where(flow > 0, -costs, np.inf).T
-    while _relax(to_source, costs, to_sink, source_before):
-        if not _relax(to_sink, refunds, to_source, sink_before):
-            break
-
-    path, sink = [], np.where(has_room, to_sink, np.inf).argmin()
-    while sink >= 0:
-        path.append((source_before[sink], sink))
-        sink = sink_before[source_before[sink]]
-    sources, sinks = np.array(path[::-1]).T
-    return sources, sinks
-
-
-def _relax(start: np.ndarray, lengths: np.ndarray, end: np.ndarray, before: np.ndarray) -> bool:
-    """Shorten the distances of one side through the other; say whether any has changed."""
-    through = start[:, None] + lengths
-    shorter = through.min(axis=0) < end
-    end[shorter], before[shorter] = through[:, shorter].min(0), through[:, shorter].argmin(0)
-    return bool(shorter.any())
+    first_sink, total = _HUB + 1 + len(supplies), sum(supplies)
+    sources, sinks = range(_HUB + 1, first_sink), range(first_sink, first_sink + len(capacities))
+    network, hub_room = _Network(sinks.stop), 0 if usual_cost is None else total
+    for source, supply in zip(sources, supplies):
+        network.connect(_START, source, supply)
+    for sink, capacity in zip(sinks, capacities):
+        network.connect(sink, _END, capacity)
+    direct = [network.connect(sources[a], sinks[b], total, cost) for (a, b), cost in costs.items()]
+    inward = [network.connect(source, _HUB, hub_room, usual_cost or 0) for source in sources]
+    outward = [network.connect(_HUB, sink, hub_room) for sink in sinks]
+
+    if sum(iter(network.send_cheapest, 0)) < total:
+        raise ValueError(f"{total} units do not fit into the places that they can reach")
+    flow = Counter(dict(zip(costs, map(network.carried, direct))))
+    through_hub = ([network.carried(arc) for arc in arcs] for arcs in (inward, outward))
+    return dict(flow + Counter(dict(_paired(*through_hub))))

@@ -8,13 +8,14 @@ where they are and are listed again. Nothing is ever changed or removed.
 
 A document's size is the UTF-8 bytes of its text, none for null, plus ``ROW_BYTES``. Rows are known
 by their place in their file, so nulls, ties and repeats need no rule, and all columns are kept.
+Only sizes are balanced: documents with equal texts are not brought into one shard.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -27,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from waybill.llm.cluster import output_folder, workspace
 from waybill.llm.documents import broadcast_if_few, doc_text
-from waybill.llm.flow import min_cost_flow
+from waybill.llm.flow import Route, min_cost_flow
 from waybill.operators.ordered import running, sum_before
 from waybill.sources.scratch import materialize
 
@@ -110,12 +111,28 @@ def open_shards(spark: SparkSession, folder: str) -> Shards:
     return Shards(schema, sorted(ShardFile(*file) for file in files))
 
 
-def plan_blocks(files: Sequence[ShardFile], transfers: np.ndarray) -> list[Block]:
+def plan_transfers(
+    files: Sequence[ShardFile], shares: Sequence[int], costs: np.ndarray | None = None
+) -> dict[Route, int]:
+    """The bytes that each old shard gives to each new one, itself included, at the least cost."""
+    sizes = [0] * (1 + max((file.shard for file in files), default=0))
+    for file in files:
+        sizes[file.shard] += file.size
+    total, all_shares = sum(sizes), sum(shares)
+    capacities = [-(-total * share // all_shares) for share in shares]
+    if costs is not None:
+        return min_cost_flow(sizes, capacities, dict(np.ndenumerate(costs[: len(sizes)])))
+    staying = {(shard, shard): 0 for shard in range(min(len(sizes), len(shares)))}
+    return min_cost_flow(sizes, capacities, staying, usual_cost=1)
+
+
+def plan_blocks(files: Sequence[ShardFile], transfers: Mapping[Route, int]) -> list[Block]:
     """Lay each old shard's transfers along its files, in bytes. What stays comes first."""
-    blocks = []
+    blocks, debts = [], defaultdict(list)
+    for shard, target in sorted(transfers, key=lambda route: (route[0] == route[1], -route[1])):
+        debts[shard].append([target, transfers[shard, target]])
     for shard, own_files in groupby(files, key=lambda file: file.shard):
-        targets = sorted(np.flatnonzero(transfers[shard]).tolist(), key=lambda to: to != shard)
-        owed = [[target, int(transfers[shard, target])] for target in reversed(targets)]
+        owed = debts[shard]
         for file in own_files:
             start = 0
             while start < file.size:
@@ -180,13 +197,7 @@ def reshard(
     if min(shares, default=0) < 0 or not any(shares):
         raise ValueError("shares must not be negative, and one must be positive")
     folder = output_folder(spark, folder)
-    n_old = 1 + max((file.shard for file in shards.files), default=0)
-    sizes = np.zeros(n_old, np.int64)
-    for file in shards.files:
-        sizes[file.shard] += file.size
-    capacities = np.array([-(-int(sizes.sum()) * share // sum(shares)) for share in shares])
-    costs = 1 - np.eye(n_old, len(shares), dtype=np.int64) if costs is None else costs[:n_old]
-    blocks = plan_blocks(shards.files, min_cost_flow(sizes, capacities, costs))
+    blocks = plan_blocks(shards.files, plan_transfers(shards.files, shares, costs))
 
     home = {file.file: file.shard for file in shards.files}
     affected = {block.file for block in blocks if block.target != home[block.file]}
