@@ -6,6 +6,7 @@ that one of them ignores all the substitutions. Masked hashes of both sides are
 hit is verified word by word. So no overlap is missed and none is made up.
 
 Words here are lower-cased runs of letters and digits, so case and punctuation hide nothing.
+Chinese and Japanese are written without spaces, so each of their characters counts as a word.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from waybill.sources.scratch import materialize
 # The benchmark's seeds are broadcast as a bitmap of at most this many 64-bit cells.
 _BITMAP_CELLS = 2**22
 
+# The Unicode blocks of kana and of Han ideographs.
+_UNSPACED = r"\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_WORD = rf"[a-z0-9[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]]+|\p{{L}}"
+
 Mask = tuple[int, ...]
 
 
@@ -30,17 +35,16 @@ Mask = tuple[int, ...]
 class OverlapRules:
     """An overlap is ``window_words`` consecutive words with at most ``substitutions`` replaced.
 
-    A shorter item must occur whole, with no greater share of its words replaced. One with fewer
-    than ``min_item_words`` words turns up in clean text by chance, and is no evidence.
+    A shorter item must occur whole, with no greater share of its words replaced. Every item
+    counts, however short. A few words can turn up by chance, so the report says how many overlap.
     """
 
     window_words: int = 13
     substitutions: int = 2
-    min_item_words: int = 6
 
     def __post_init__(self) -> None:
-        if not (0 <= self.substitutions <= self.window_words - 2 and self.min_item_words > 0):
-            raise ValueError("a window must keep two words, and an item needs one")
+        if not 0 <= self.substitutions <= self.window_words - 2:
+            raise ValueError("a window must keep two words")
 
     def allowed(self, width: int) -> int:
         """How many words of a window of ``width`` may be replaced."""
@@ -58,7 +62,7 @@ class OverlapRules:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(doc_text()), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0).alias("words")
+    return F.regexp_extract_all(F.lower(doc_text()), F.lit(_WORD), 0).alias("words")
 
 
 def _hashes(words: Column) -> Column:
@@ -80,7 +84,7 @@ def _benchmark_windows(benchmark: DataFrame, rules: OverlapRules) -> DataFrame:
 
     A template that many items share thus meets each document once, not once per item.
     """
-    items = benchmark.select("item_id", _words()).where(F.size("words") >= rules.min_item_words)
+    items = benchmark.select("item_id", _words()).where(F.size("words") > 0)
     n_windows = F.greatest(F.size("words") - rules.window_words + 1, F.lit(1))
     placed = items.select("*", F.explode(F.sequence(F.lit(1), n_windows)).alias("start"))
     return (
@@ -158,7 +162,7 @@ def contamination_report(
     """For each row: ``doc_id``, whether it is ``contaminated``, the number of its words that lie
     in an overlap, the ``fewest_substitutions`` of one, and the ``item_ids`` they come from.
 
-    An overlap that several items have names the lowest of them. Null and empty texts, on either
+    An overlap that several items have names the lowest of them. Texts without a word, on either
     side, overlap nothing, and an empty benchmark leaves every document clean. An item with a null
     id contaminates but is not listed. Repeated items count once. Texts of any length count whole.
     """
