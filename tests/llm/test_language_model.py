@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, text, word
 from waybill.llm import jobs
 from waybill.llm.exponentials import LIMIT, close_exp, rough_exp
 from waybill.llm.gru import GruModel, Trainer
-from waybill.llm.language_model import ModelSettings, score_documents, train_model
+from waybill.llm.language_model import ModelSettings, is_held_out, score_documents, train_model
 
 END = 2
 
@@ -103,13 +103,72 @@ def test_held_out_documents_are_likelier_than_by_word_counts(spark, sample_dir):
     assert (unseen.score.sum() - unseen.base_score.sum()) / unseen.n_tokens.sum() > 0.1
 
 
+def test_the_same_is_learned_however_the_input_is_split(spark, sample_dir):
+    docs, settings, gains = jobs.read(spark, sample_dir), ModelSettings(shard_tokens=2**18), []
+    for partitions in (1, 4, 16):
+        model = train_model(docs.where(~is_held_out()).repartition(partitions), settings)
+        unseen = score_documents(docs.where(is_held_out()), model)
+        gains.append(unseen.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0])
+    assert gains[0] > 0.1 and gains == pytest.approx([gains[0]] * 3, abs=1e-4)
+
+
+def plain_log10(network, frequencies, symbols):
+    """One symbol at a time, from the textbook equations, in double precision."""
+
+    def softsign(values):
+        return values / (1 + np.abs(values))
+
+    def log_softmax(logits, chosen):
+        return logits[chosen] - np.logaddexp.reduce(logits)
+
+    layers, n = network.layers(network.weights.astype(float)), network.hidden
+    effort = np.sqrt(frequencies)
+    bins = (np.cumsum(effort) - effort) * ModelSettings().classes // effort.sum()
+    classes = np.unique(bins, return_inverse=True)[1]
+    state, previous, total = np.zeros(n), network.end, 0.0
+    for symbol in symbols:
+        drive, recalled = layers.input @ [*layers.embedding[previous], 1], layers.recurrent @ state
+        reset, update = np.split(0.5 + softsign(drive[: 2 * n] + recalled[: 2 * n]) / 2, 2)
+        state = update * state + (1 - update) * softsign(drive[2 * n :] + reset * recalled[2 * n :])
+        of_symbols, of_classes = np.split(layers.output @ [*state, 1], [len(classes)])
+        in_class = np.where(classes == classes[symbol], of_symbols, -np.inf)
+        total += log_softmax(of_classes, classes[symbol]) + log_softmax(in_class, symbol)
+        previous = symbol
+    return total / log(10)
+
+
+def test_a_trained_score_is_that_of_a_plain_network_token_by_token(spark):
+    taught = [(n, text(prose(n % 7, 60), prose(n, 20))) for n in range(1000)]
+    rows = [taught[0], (300, text(prose(3, 60), prose("unseen", 3000))), *ODD_ROWS[:4]]
+    settings = ModelSettings(predicted_words=150, shared_words=600, lanes=8, shard_tokens=30_000)
+    model = train_model(documents(spark, taught), settings)
+
+    counts = Counter(word.encode() for _, value in taught for word in words_of(value))
+    predicted = sorted(counts, key=lambda word: (-counts[word], word))[:150]
+    sizes = {word: counts[word] + 1 for word in predicted} | dict.fromkeys(range(256), 1)
+    for word in set(counts) - set(predicted):
+        sizes[word[-1]] += counts[word] + 1
+    sizes[None] = len(taught) + 1
+    ranked = sorted(sizes, key=lambda name: -sizes[name])
+
+    expected = []
+    for _, value in rows:
+        words = [word.encode() for word in words_of(ascii_lower(value))]
+        symbols = [ranked.index(w if w in sizes else w[-1]) for w in [*words, None]]
+        shares = sum(log10((counts[w] + 1) / sizes[w[-1]]) for w in words if w not in sizes)
+        expected.append(plain_log10(model.network, list(map(sizes.get, ranked)), symbols) + shares)
+    scored = sorted(score_documents(documents(spark, rows), model).collect())
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-4)
+    assert scored[0].score > scored[0].base_score + 10
+
+
 def test_counts_are_exact_whether_shared_or_joined(strained_spark):
     def tokens(value):
         return [*words_of(ascii_lower(value)), None]
 
     taught = [(n, text(prose(n, 9 * n), ["The", "the"])) for n in range(25)] + ODD_ROWS
     rows = [*taught, (50, text(prose("unseen", 20_000)))]
-    settings = ModelSettings(predicted_words=5, shared_words=40, passes=())
+    settings = ModelSettings(predicted_words=5, shared_words=40, rates=())
     model = train_model(documents(strained_spark, taught), settings)
     result = score_documents(documents(strained_spark, rows), model).collect()
 

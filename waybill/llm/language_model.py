@@ -5,34 +5,41 @@ and the counts stay a distributed table. The network predicts the commonest word
 other word it predicts as one of 256 groups, named by the word's last byte, and the word then takes
 its add-one share of that group. So every text has a probability, however large the vocabulary is.
 
-Training reads each training document once. In each of a few passes, every task improves the
-current weights on its part of that pass's documents, and the tasks' weights are averaged.
+Training reads each training document once. A hash deals the documents into shards of a set size.
+In each round, some shards improve the current weights side by side, and their weights are averaged.
+The first round has one shard, and each later one four times as many as the one before, since
+weights that are already good can be averaged from further apart. What is learned therefore depends
+on the corpus, and not on how it happens to be split into files and tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from copy import deepcopy
 from dataclasses import dataclass
+from itertools import chain, groupby, repeat
 from math import log10
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.cluster import share, workspace
 from waybill.llm.documents import doc_id, doc_text
 from waybill.llm.gru import GruModel, Trainer
-from waybill.llm.texts import Words, chunks, offsets_of, run_sums, text_bytes
+from waybill.llm.texts import Words, binary_rows, chunks, offsets_of, run_sums, text_bytes
 from waybill.sources.scratch import materialize
 
 # No word is empty, so the empty word stands for the end token.
 _END = b""
 _GROUPS = 256
 _CHUNK_BYTES = 2**23
+_LESSON_BYTES = 2**19
+_ROUND_GROWTH = 4
 _WEIGHT_BLOCKS = 16
 _TASKS_PER_SUM = 1024
 _SUM_DDL = "block bigint, team bigint, tokens bigint, total array<float>"
@@ -42,8 +49,8 @@ _SUM_DDL = "block bigint, team bigint, tokens bigint, total array<float>"
 class ModelSettings:
     """The size of the network, and how it learns.
 
-    ``passes`` gives each pass's share of the documents and its learning rate. The counts of the
-    ``shared_words`` commonest words are sent to the tasks; the rest are joined.
+    ``rates`` are the learning rates of the rounds; the last holds for all later ones. The counts of
+    the ``shared_words`` commonest words are sent to the tasks; the rest are joined.
     """
 
     predicted_words: int = 4096
@@ -52,7 +59,8 @@ class ModelSettings:
     classes: int = 32
     lanes: int = 256
     window: int = 16
-    passes: tuple[tuple[int, float], ...] = ((1, 0.03), (3, 0.03), (12, 0.01))
+    shard_tokens: int = 2**20
+    rates: tuple[float, ...] = (0.03, 0.03, 0.03, 0.01)
     seed: int = 0
 
 
@@ -143,24 +151,53 @@ def _build_lexicon(
     return Lexicon(spelled, counts, n_predicted, symbols, group_sizes), frequencies[places]
 
 
-def _train_pass(
-    texts: DataFrame, network: GruModel, lexicon: Broadcast, rate: float, settings: ModelSettings
-) -> np.ndarray:
-    """The mean of the weights that the tasks arrive at, each counting by its tokens."""
-    start = share(texts.sparkSession, network)
+def _spelled(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each document's ``symbols``, packed, and the ``lot`` that decides when it is read."""
+    shared = share(docs.sparkSession, lexicon)
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, known, tokens = deepcopy(start.value), lexicon.value, 0
-        trainer = Trainer(own, rate, settings.lanes, settings.window)
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        symbol_type = np.min_scalar_type(len(known.symbols))
         for chunk in chunks(batches):
             words = _words(chunk["text"])
             symbols = known.spell(words, known.look_up(words, known.n_predicted)[1])
-            trainer.learn(symbols)
-            tokens += len(symbols)
+            packed = binary_rows(symbols.astype(symbol_type), offsets_of(words.counts + 1))
+            yield pa.record_batch({"lot": chunk["lot"], "symbols": packed})
+
+    texts = docs.select(F.xxhash64(doc_id(), doc_text()).alias("lot"), doc_text())
+    return texts.mapInArrow(spell, "lot bigint, symbols binary")
+
+
+def _lessons(documents: Iterable[bytes], symbol_type: np.dtype) -> Iterator[np.ndarray]:
+    """The symbols of whole documents end to end, a few hundred thousand at a time."""
+    lesson = bytearray()
+    for document in documents:
+        if len(lesson) >= _LESSON_BYTES:
+            yield np.frombuffer(lesson, symbol_type).astype(np.int32)
+            lesson = bytearray()
+        lesson += document
+    yield np.frombuffer(lesson, symbol_type).astype(np.int32)
+
+
+def _train_round(
+    shards: DataFrame, network: GruModel, rate: float, settings: ModelSettings
+) -> np.ndarray:
+    """The mean of the weights that the shards arrive at, each counting by its tokens."""
+    start, symbol_type = share(shards.sparkSession, network), np.min_scalar_type(network.n_symbols)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        changes, tokens = np.zeros_like(start.value.weights), 0
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, shard in groupby(rows, itemgetter("shard")):
+            own, tokens_before = deepcopy(start.value), tokens
+            trainer = Trainer(own, rate, settings.lanes, settings.window)
+            for symbols in _lessons(map(itemgetter("symbols"), shard), symbol_type):
+                trainer.learn(symbols)
+                tokens += len(symbols)
+            changes += (own.weights - start.value.weights) * (tokens - tokens_before)
         if tokens:
             team = TaskContext.get().partitionId() // _TASKS_PER_SUM
-            changes = np.array_split((own.weights - start.value.weights) * tokens, _WEIGHT_BLOCKS)
-            for block, total in enumerate(changes):
+            for block, total in enumerate(np.array_split(changes, _WEIGHT_BLOCKS)):
                 yield _sum_row(block, team, tokens, total)
 
     def add_up(rows: pa.Table) -> pa.Table:
@@ -168,7 +205,8 @@ def _train_pass(
         tokens = pc.sum(rows["tokens"]).as_py()
         return pa.table(_sum_row(rows["block"][0].as_py(), 0, tokens, totals.sum(axis=0)))
 
-    sums = texts.mapInArrow(train, _SUM_DDL)
+    in_order = shards.repartition("shard").sortWithinPartitions("shard", "lot")
+    sums = in_order.mapInArrow(train, _SUM_DDL)
     for keys in (["block", "team"], ["block"]):
         sums = sums.groupBy(*keys).applyInArrow(add_up, _SUM_DDL)
     sums = sums.toArrow().sort_by("block")
@@ -181,14 +219,26 @@ def _sum_row(block: int, team: int, tokens: int, total: np.ndarray) -> pa.Record
     return pa.record_batch({"block": [block], "team": [team], "tokens": [tokens], "total": [total]})
 
 
+def _train_network(
+    network: GruModel, spelled: DataFrame, n_tokens: int, settings: ModelSettings
+) -> None:
+    """Improve the network in place, round by round, until every shard has been read."""
+    n_shards = -(-n_tokens // settings.shard_tokens)
+    dealt = spelled.withColumn("shard", F.pmod("lot", F.lit(n_shards)))
+    rates, first, width = chain(settings.rates, repeat(settings.rates[-1])), 0, 1
+    while first < n_shards:
+        shards = dealt.where(F.col("shard").between(first, first + width - 1))
+        network.weights = _train_round(shards, network, next(rates), settings)
+        first, width = first + width, width * _ROUND_GROWTH
+
+
 def train_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
     """Learn from every row of ``docs``, repeated ones too. No rows give a uniform model.
 
-    The counts are exact. The weights also depend on how the rows are dealt to tasks.
+    The counts are exact, and the weights are the same, up to rounding, in any partitioning.
     """
-    texts = docs.select(doc_text())
     with workspace(docs.sparkSession) as keep:
-        counts = keep(_count_tokens(texts))
+        counts = keep(_count_tokens(docs.select(doc_text())))
         is_end = F.col("word") == F.lit(_END)
         totals = counts.agg(F.sum(F.when(is_end, F.col("n"))), F.sum("n"), F.count("*")).first()
         n_documents, n_tokens, n_distinct = (total or 0 for total in totals)
@@ -196,12 +246,8 @@ def train_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> L
         end = int(lexicon.symbols[-1])
         network = GruModel(frequencies, end, settings.hidden, settings.classes, settings.seed)
 
-        shared, dealt = share(docs.sparkSession, lexicon), 0
-        lot = F.pmod(F.xxhash64("text"), sum(part for part, _ in settings.passes))
-        for part, rate in settings.passes:
-            own_texts = texts.where(lot.between(dealt, dealt + part - 1))
-            network.weights = _train_pass(own_texts, network, shared, rate, settings)
-            dealt += part
+        if settings.rates:
+            _train_network(network, materialize(_spelled(docs, lexicon)), n_tokens, settings)
     return LanguageModel(network, lexicon, counts, n_documents, n_tokens, n_distinct)
 
 
