@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+from itertools import pairwise
+from math import log
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -39,6 +44,35 @@ def test_weights_are_sums_over_words_and_pairs_whatever_the_partitions(spark, st
         assert by_id[doc_id].log_weight == pytest.approx(log_ratios[ngrams].sum())
 
 
+def test_ratios_weights_and_draws_equal_a_plain_count_of_words_and_pairs(spark):
+    def ngrams(value):
+        return [*words_of(value), *map(" ".join, pairwise(words_of(value)))]
+
+    draw, buckets = random.Random(0), 2**20
+    rows = [(n, text(draw.choices("abcd", [1 + n % 2 * 5, 1, 1, 1], k=12))) for n in range(60)]
+    raw, target = (Counter(g for _, t in some for g in ngrams(t)) for some in (rows, rows[1::2]))
+    raw_model = {gram: (n + 1) / (raw.total() + buckets) for gram, n in raw.items()}
+
+    def target_model(gram, prior, left_out=0):
+        smoothed = target[gram] - left_out + prior * raw_model[gram]
+        return smoothed / (target.total() - left_out + prior)
+
+    prior = max(
+        (2**power for power in range(13)),
+        key=lambda prior: sum(n * log(target_model(g, prior, 1)) for g, n in target.items()),
+    )
+    weights = [sum(log(target_model(g, prior) / raw_model[g]) for g in ngrams(t)) for _, t in rows]
+
+    docs = documents(spark, rows)
+    log_ratios = importance.fit_log_ratios(docs.where("doc_id % 2 = 1"), docs, buckets)
+    result = sorted(importance.resample(docs, log_ratios, fraction=0.25, seed=3).collect())
+    assert [row.log_weight for row in result] == pytest.approx(weights)
+    hashes = dict(docs.selectExpr("doc_id", "xxhash64(3, doc_id, xxhash64(text))").collect())
+    keys = [weight - log(-log(hashes[n] % 2**64 / 2**64)) for n, weight in enumerate(weights)]
+    ranks = [sum(other >= key for other in keys) for key in keys]
+    assert [(row.draw, row.kept) for row in result] == [(rank, rank <= 15) for rank in ranks]
+
+
 def test_a_document_of_triple_weight_is_drawn_three_times_as_often(spark):
     docs = spark.range(20_000).selectExpr("id doc_id", "if(id % 2 = 0, 'heavy', 'light') text")
     log_ratios = np.zeros(1024)
