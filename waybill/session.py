@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_INHERITED_FOLDER_SETTING = "spark.waybill.inheritedFolder"
+
 # Jobs give the same results in any session; these settings only affect speed and footprint.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,11 +39,21 @@ def private_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings, which a job can change without disturbing its caller."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items():
-        if session.conf.get(name, None) != value:
-            session.conf.set(name, value)
+        # Spark refuses the settings that belong to the application as a whole.
+        with suppress(AnalysisException):
+            if session.conf.get(name, None) != value:
+                session.conf.set(name, value)
+    if folder := configured_folder(spark):
+        session.conf.set(_INHERITED_FOLDER_SETTING, folder)
     return session
 
 
+def configured_folder(spark: SparkSession) -> str | None:
+    """The shared folder that this session, or the one it was made from, was started with."""
+    names = (_INHERITED_FOLDER_SETTING, SHARED_FOLDER_SETTING)
+    return next(filter(None, (spark.conf.get(name, None) for name in names)), None)
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block."""

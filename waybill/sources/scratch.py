@@ -13,11 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.errors import ConfigurationError
-from waybill.session import side_by_side
+from waybill.session import SHARED_FOLDER_SETTING, configured_folder, side_by_side
 from waybill.sources.files import TemporaryFolder
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -27,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder of this machine.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    configured = configured_folder(spark) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
