@@ -13,6 +13,7 @@ from waybill.operators import search
 from waybill.operators.privacy import redact_columns
 from waybill.plans.privacy import clear_clients
 from waybill.sources.catalog import EMPLOYEES, PARCEL_CORE
+from waybill.sources.scratch import materialize
 from waybill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -71,7 +72,7 @@ def delivery_overlap(
     first_day: date = date(2025, 6, 1),
     last_day: date = date(2025, 6, 2),
 ) -> DataFrame:
-    """The parcels expected on at least one day of a range. Logs how many there are."""
+    """The parcels expected on at least one day of a range. Reports their number."""
     parcels = Warehouse(spark, source_dir, warehouse_dir)["parcels"]
     matches = search.delivery_overlap(parcels, first_day, last_day)
     shown = matches.select("id", "tracking_number", "expected_delivery_period")
@@ -79,10 +80,17 @@ def delivery_overlap(
 
 
 def _counted(parcels: DataFrame, what: str) -> DataFrame:
-    """Log the number of matches. That reads the searched column again, so only if it is shown."""
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("%d parcels %s", parcels.count(), what)
-    return parcels
+    """Store the matches, so that one scan gives both them and their number, and report that."""
+    matches = materialize(parcels)
+    count = matches.count()
+    # The number is part of the answer, so no log level hides it.
+    logger.log(max(logging.INFO, logger.getEffectiveLevel()), "%d parcels %s", count, what)
+    return matches.withMetadata("id", {"matches": count})
+
+
+def match_count(result: DataFrame) -> int:
+    """The number of matches that a counting search reported for its result."""
+    return result.schema["id"].metadata["matches"]
 
 
 def parcels_with_tags(
@@ -92,7 +100,7 @@ def parcels_with_tags(
     *,
     tags: Sequence[str] = ("fragile",),
 ) -> DataFrame:
-    """The parcels that carry all of the given tags. Logs how many there are."""
+    """The parcels that carry all of the given tags. Reports their number."""
     matches = search.parcels_with_tags(Warehouse(spark, source_dir, warehouse_dir)["parcels"], tags)
     return _counted(matches.select("id", "tracking_number", "tags"), f"carry the tags {list(tags)}")
 
