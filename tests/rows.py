@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -14,7 +13,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from waybill.functions.cipher import SEALED_PREFIX
 from waybill.sources.catalog import IMAGE_COLUMNS, INPUT_TABLES
 
 # An encryption key made up for the tests.
@@ -220,10 +218,14 @@ def bag(table):
 def contents(warehouse):
     """The rows of every published table. Ciphertext is random, so only its length is shown."""
 
+    def shown(value):
+        if isinstance(value, dict):
+            return list(map(shown, value.values()))
+        return len(value) if isinstance(value, bytes) else value
+
     def rows_of(name):
         for path in warehouse.locations(name):
-            for row in bag(pq.read_table(path)).elements():
-                yield re.sub(f"{SEALED_PREFIX}[^']*", lambda sealed: f"<{len(sealed[0])}>", row)
+            yield from (repr(shown(row)) for row in pq.read_table(path).to_pylist())
 
     return {name: Counter(rows_of(name)) for name in warehouse.published()}
 

@@ -39,7 +39,7 @@ def test_discounts_compound_with_rounding_and_spare_closed_parcels(spark, folder
     assert tuples(result) == [(1, 1, Decimal("100.05"), Decimal("72.04"), 2, 2)]
     prices = by_key(warehouse["parcels"], "id", "declared_value")
     assert prices == {1: Decimal("72.04"), 2: 100, 3: 100}
-    refused = (1, 1, 2, 1, None, Decimal("90.05"), "missing_discount")
+    refused = (1, 1, 2, 1, None, Decimal("90.05"), "missing_discount", [1, 2])
     assert tuples(warehouse["rejected_repricing_steps"]) == [refused]
     [images] = tuples(warehouse["row_change_log"], "old_data", "new_data")
     assert [json.loads(image)["declared_value"] for image in images] == [100.05, 72.04]

@@ -10,6 +10,7 @@ import pytest
 from tests.rows import KEY, tuples
 from waybill import cli
 from waybill.functions.periods import Period
+from waybill.operators.mutation import Statement
 
 
 @pytest.mark.parametrize(
@@ -21,6 +22,11 @@ from waybill.functions.periods import Period
         ("movements_by_employee data --employee-ids 1 2", "employee_ids", [1, 2]),
         ("load_legs data --strict", "strict", True),
         ("update_parcels_where data --assignments a=b=c", "assignments", {"a": "b=c"}),
+        (
+            'update_parcels_as_tenant data --statements {"condition":"a","assignments":{"b":"1"}}',
+            "statements",
+            [Statement("a", {"b": "1"})],
+        ),
         ("visible_parcels data", "tenant", 1),
     ],
 )

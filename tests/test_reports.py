@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
 
-from tests.rows import by_key, frame, movement, parcel, tuples, values
+from tests.rows import NOW, by_key, frame, movement, parcel, tuples, values
 from tests.seed import SUMMER
 from waybill.functions.periods import REPORTING_MONTH, Period
-from waybill.operators import revenue, routes, search, tracking
+from waybill.operators import leg_times, revenue, routes, search, tracking
+from waybill.plans import search as searches
 
 
 def test_lifetime_value_is_ordered_highest_first(tables):
@@ -120,3 +122,45 @@ def test_periods_are_read_from_text():
     assert Period.parse(str(SUMMER)) == SUMMER
     with pytest.raises(ValueError, match="end after"):
         Period.parse("2025-02-01/2025-01-01")
+
+
+def test_a_tracking_history_follows_time_then_id_and_keeps_repeats(spark):
+    scans = [
+        movement(4, status=8, employee=2, hours_ago=2),
+        movement(3, status=3, hours_ago=2),
+        movement(9, status=3, hours_ago=5),
+        movement(1, status=4, hours_ago=1),
+        movement(5, parcel_id=2, status=1, hours_ago=0),
+    ]
+    parcels = frame(spark, "parcels", [parcel(id) for id in (1, 2, 3)])
+    history = tracking.parcel_tracking_history(parcels, frame(spark, "parcel_movements", scans))
+    hour = timedelta(hours=1)
+    assert sorted(tuples(history)) == [
+        (1, "RR0000000001RU", [3, 3, 8, 4], NOW - 5 * hour, NOW - hour, 2, False),
+        (2, "RR0000000002RU", [1], NOW, NOW, 1, True),
+        (3, "RR0000000003RU", [], None, None, 0, True),
+    ]
+
+
+def test_a_passage_lasts_until_the_first_scan_on_the_next_leg(spark, tables):
+    # Leg, status and hours ago. The parcel returns to leg 1, and is scanned again after delivery.
+    path = [(1, 1, 40), (1, 2, 35), (2, 3, 31), (1, 3, 31), (3, 8, 23), (4, 3, 9), (5, 3, 1)]
+    scans = [movement(id, 1, leg, 1, 1, *rest) for id, (leg, *rest) in enumerate(path)]
+    movements = frame(spark, "parcel_movements", scans)
+    report = leg_times.leg_transit_times(movements, tables["route_segments"].where("id <= 4"))
+    assert sorted(tuples(report)) == [
+        (1, 480, 2, 1, 510, 540),
+        (2, 1440, 1, 0, 0, 0),
+        (3, 1440, 0, 0, None, None),
+        (4, 4320, 0, 0, None, None),
+    ]
+
+
+@pytest.mark.parametrize("level", [logging.INFO, logging.WARNING, logging.CRITICAL])
+def test_the_counting_searches_report_their_number_at_any_log_level(spark, folders, caplog, level):
+    due = {"expected_delivery_period": {"lo": date(2025, 6, 2), "hi": date(2025, 6, 9)}}
+    where = folders(parcels=[parcel(1, **due), parcel(2, tags=["fragile"], **due), parcel(3)])
+    with caplog.at_level(level):
+        found = searches.delivery_overlap(spark, *where), searches.parcels_with_tags(spark, *where)
+    assert list(map(searches.match_count, found)) == [result.count() for result in found] == [2, 1]
+    assert "2 parcels are due" in caplog.text and "1 parcels carry" in caplog.text

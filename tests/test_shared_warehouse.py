@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import rows, seed
 from tests.jobs import JOBS
@@ -109,7 +110,7 @@ def test_the_intake_finds_people_in_an_encrypted_table_and_stores_nothing_in_cle
     assert result[1] == ("stored", "80000000001", "пер. Скрытый, 1", 0, 2)
     assert result[12] == ("loaded", "80000000040", "пер. Скрытый, 40", 1, 0)
     assert result[13] == ("registered", "80000000050", "пер. Скрытый, 1", 1, 0)
-    assert len(set(values(warehouse()["postal_clients"], "address"))) == 13
+    assert len(set(values(warehouse()["postal_clients"], "address_encrypted"))) == 13
     everything = all_text(warehouse().root)
     assert not any(secret in everything for secret in ("80000", "Скрытый", KEY.decode()))
 
@@ -121,6 +122,39 @@ def test_the_intake_finds_people_in_an_encrypted_table_and_stores_nothing_in_cle
     assert sorted(Path(warehouse().root, "_commits").iterdir()) == commits
 
 
+def test_no_clear_text_is_ever_taken_for_ciphertext(service):
+    # Addresses made up to resemble ciphertext or the mask.
+    odd = ["aes-gcm:" + "A" * 44, MASK, ""]
+    run, _ = service(
+        postal_clients=[client(n, address=text) for n, text in enumerate(odd, 1)],
+        staged_rows=[line(n, "postal_clients", client(n, address=a)) for n, a in enumerate(odd, 4)],
+        registration_requests=[
+            registration(n, client(n, address=text), client(1)) for n, text in enumerate(odd, 7)
+        ],
+    )
+    run("load_clients", key=KEY)
+    assert by_key(run("encrypted_client_intake", key=KEY), "id", "address") == dict(
+        enumerate(odd * 3, 1)
+    )
+
+
+def test_registration_decrypts_only_the_phones_of_namesakes(service):
+    run, warehouse = service(registration_requests=[registration(1, client(1), client(2))])
+    seal_clients(warehouse(), KEY)
+    # All else but the values that prove the key is corrupted on purpose, and would fail to decrypt.
+    spoiled = {
+        "phone_encrypted": F.expr("if(id <= 2, phone_encrypted, X'00')"),
+        "address_encrypted": F.expr("if(id = 1, address_encrypted, X'00')"),
+    }
+    with warehouse().transaction() as transaction:
+        transaction.replace("postal_clients", warehouse()["postal_clients"].withColumns(spoiled))
+
+    result = run("register_parcels", key=KEY)
+    assert tuples(result, "sender_client_id", "recipient_client_id") == [(1, 2)]
+    with pytest.raises(Exception, match="AES|IV"):
+        run("visible_clients", user="auditor", key=KEY).collect()
+
+
 def test_merged_and_refused_changes_of_encrypted_clients_are_stored_encrypted(service):
     moved = client(2, address=client(3)["address"])
     run, warehouse = service(

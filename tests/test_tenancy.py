@@ -129,3 +129,25 @@ def test_tenant_writes_are_handed_on_by_verdict(spark, folders):
     assert by_key(warehouse["rejected_tenant_writes"], "change_id", "reason") == {
         id: case[3] for id, case in enumerate(cases) if case[3]
     }
+
+
+def test_a_password_hash_changes_only_under_the_exact_flag(spark, folders):
+    # Old hash, new hash and the session's flag; then whether it changed and whether it is refused.
+    cases = [
+        ("made-up-a", "made-up-b", "true", True, False),
+        ("made-up-a", "made-up-b", "TRUE", True, True),
+        ("made-up-a", "made-up-b", "on", True, True),
+        ("made-up-a", "made-up-b", None, True, True),
+        ("made-up-a", "made-up-a", None, False, False),
+        ("made-up-a", None, None, True, True),
+        (None, "made-up-b", None, True, True),
+        (None, "made-up-b", "true", True, False),
+        (None, None, None, False, False),
+    ]
+    feed, expected = [], {}
+    for id, (old, new, flag, changed, refused) in enumerate(cases):
+        images = employee(1, password_hash=old), employee(1, password_hash=new, position_id=2)
+        feed.append(change(id, "employees", *images, allow_password_change=flag))
+        expected[id] = (1, changed, "password_protected" if refused else None)
+    result = jobs.guard_password_changes(spark, *folders(row_changes=feed * 2))
+    assert by_key(result, "change_id", "employee_id", "password_changed", "reason") == expected

@@ -10,6 +10,7 @@ import pytest
 from tests.rows import add_file, by_key, change, client, parcel, tuples
 from tests.seed import SUMMER, stored
 from waybill.errors import RejectedRowsError
+from waybill.operators.mutation import Statement
 from waybill.plans import campaigns, updates
 from waybill.sources.catalog import ROUTE
 from waybill.sources.warehouse import Warehouse
@@ -97,3 +98,41 @@ def test_a_breach_that_was_there_before_does_not_stop_an_update(spark, folders):
     doubled = {"weight_kg": "weight_kg * 2"}
     result = updates.update_parcels_where(spark, *where, condition="true", assignments=doubled)
     assert tuples(result, "weight_kg", "touched") == [(2, True)]
+
+
+def test_a_tenant_cannot_hand_a_parcel_to_another_department(spark, folders):
+    where, options = folders(), {"assignments": {"departure_department_id": "3"}, "tenant": 1}
+    with pytest.raises(RejectedRowsError, match="1 check_failed"):
+        updates.update_parcels_where(spark, *where, condition="id = 1", **options)
+    assert Warehouse(spark, *where).published() == []
+    hidden = updates.update_parcels_where(spark, *where, condition="id = 4", **options)
+    assert hidden.where("touched").count() == 0
+
+
+def test_each_statement_of_a_tenant_meets_what_the_one_before_left(spark, folders):
+    # Parcels 1, 3 and 7 leave from the tenant's department, and 2, 6 and 9 are bound for it.
+    heavier = Statement("id <= 4", {"weight_kg": "weight_kg + 1"})
+    statements, where = [heavier, Statement("id = 2", {ROUTE[0]: "1"}), heavier], folders()
+    for _ in range(2):
+        result = updates.update_parcels_as_tenant(spark, *where, statements=statements)
+    now = {1: (1, 2, Decimal("2.5")), 2: (1, 1, Decimal("1.8")), 3: (1, 4, Decimal("6.2"))}
+    assert sorted(tuples(result)) == [
+        (1, 1, "rolled_back", *now[1]),
+        (1, 2, "check_failed", *now[2]),
+        (1, 3, "rolled_back", *now[3]),
+        (2, 2, "updated", *now[2]),
+        *((3, id, "updated", *now[id]) for id in now),
+    ]
+    warehouse = Warehouse(spark, *where)
+    assert by_key(warehouse["parcels"], "id", "weight_kg")[4] == Decimal("2.1")
+    log = sorted(tuples(warehouse["row_change_log"], "log_id", "record_id", "changed_by"))
+    assert [entry[1:] for entry in log] == [(id, "tenant 1") for id in "2123"]
+
+
+@pytest.mark.parametrize(
+    ("context", "reached"), [({"tenant": 99}, 0), ({"tenant": "x"}, 0), ({"user": "auditor"}, 10)]
+)
+def test_an_unknown_tenant_reaches_no_parcel_and_the_auditor_all(spark, folders, context, reached):
+    statements = [Statement("true", {ROUTE[0]: "3"})]
+    result = updates.update_parcels_as_tenant(spark, *folders(), statements=statements, **context)
+    assert tuples(result, "outcome", ROUTE[0]) == [("updated", 3)] * reached

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from waybill import plans, streaming
 from waybill.errors import JobError
 from waybill.functions.periods import Period
+from waybill.operators.mutation import Statement
 from waybill.session import build_session
 
 Job = Callable[..., DataFrame]
@@ -95,6 +96,7 @@ _READERS: dict[type, tuple[Callable[[str], Any], str]] = {
     timedelta: (duration, "N{s,m,h,d}"),
     Decimal: (amount, "NUMBER"),
     bytes: (key_file, "FILE"),
+    Statement: (Statement.from_json, "JSON"),
 }
 
 

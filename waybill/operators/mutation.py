@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
 
@@ -24,6 +26,28 @@ class Update(NamedTuple):
     changes: DataFrame
 
 
+@dataclass(frozen=True)
+class Statement:
+    """A conditional update: an SQL condition, and an SQL expression for each column to set."""
+
+    condition: str
+    assignments: Mapping[str, str]
+
+    def __str__(self) -> str:
+        settings = (f"{name} = {value}" for name, value in sorted(self.assignments.items()))
+        return f"SET {', '.join(settings)} WHERE {self.condition}"
+
+    @classmethod
+    def from_json(cls, text: str) -> Statement:
+        """Read ``{"condition": "id = 1", "assignments": {"weight_kg": "2"}}``."""
+        return cls(**json.loads(text))
+
+    def expressions(self) -> tuple[Column, dict[str, Column]]:
+        """The condition and the assignments, as :func:`update_where` takes them."""
+        values = {name: F.expr(value) for name, value in self.assignments.items()}
+        return F.expr(self.condition), values
+
+
 def _images(touched: DataFrame, columns: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
     return touched.select(
         "id",
@@ -96,7 +120,8 @@ def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     written = decisive.where(F.col("operation") != DELETE).select("new.*")
     if unwritten := [name for name in table.columns if name not in written.columns]:
         written = written.join(table.select("id", *unwritten), "id", "left")
-    return table.join(decisive.select("id"), "id", "left_anti").unionByName(written)
+    untouched = table.join(decisive.select("id"), "id", "left_anti")
+    return untouched.unionByName(written, allowMissingColumns=True)
 
 
 def merge_images(table: DataFrame, changes: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.cipher import Cipher, is_sealed
+from waybill.functions.cipher import Cipher
 from waybill.sources.spec import TableSpec
 
 # What a masked value is replaced with, even if it was null or empty.
@@ -39,33 +39,53 @@ def decrypt_columns(rows: DataFrame, columns: Sequence[str], cipher: Cipher) ->
     return rows.withColumns({name: cipher.decrypt(F.col(name)) for name in columns})
 
 
+def ciphertext_of(name: str) -> str:
+    """The binary column in which the sealed values of a text column are stored."""
+    return f"{name}_encrypted"
+
+
+def with_ciphertexts(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    """The names, followed by those of their :func:`ciphertext_of` columns that the rows have."""
+    return [*names, *(other for other in map(ciphertext_of, names) if other in rows.columns)]
+
+
 @dataclass(frozen=True)
 class Protection:
-    """The client ``columns`` that are stored sealed, and their cipher if the job has the key."""
+    """The client ``columns`` that are stored sealed, and their cipher if the job has the key.
+
+    A sealed value lies in a binary column of its own, and its text column shows the mask. So the
+    schema says what is encrypted and no text is ever taken for ciphertext, whatever it looks like.
+    Sealed and clear rows can share a table, and a reader without the key simply sees masks.
+    """
 
     cipher: Cipher | None = None
     columns: Sequence[str] = ()
 
+    def _stored(self, texts: Mapping[str, Column]) -> dict[str, Column]:
+        stored = {ciphertext_of(name): F.lit(None).cast("binary") for name in texts}
+        for name, text in texts.items() if self.cipher else ():
+            stored[ciphertext_of(name)] = self.cipher.encrypt(text)
+            stored[name] = F.when(text.isNotNull(), MASK)
+        return stored
+
     def seal(self, rows: DataFrame, prefixes: Sequence[str] = ("",)) -> DataFrame:
-        """Rows ready to be stored. Without the key they stay as they are."""
-        names = [prefix + name for prefix in prefixes for name in self.columns if self.cipher]
-        return rows.withColumns({name: self.cipher.seal(F.col(name)) for name in names})
+        """Clear rows, ready to be stored. Without the key they stay clear."""
+        names = (prefix + name for prefix in prefixes for name in self.columns)
+        return rows.withColumns(self._stored({name: F.col(name) for name in names}))
 
     def seal_images(self, changes: DataFrame) -> DataFrame:
         """The same for changes, which hold a row in each of the structs ``old`` and ``new``."""
 
-        def sealed(image: Column, name: str) -> Column:
-            return image.withField(name, self.cipher.seal(image[name]))
+        def sealed(image: Column) -> Column:
+            fields = self._stored({name: image[name] for name in self.columns})
+            return reduce(lambda so_far, field: so_far.withField(*field), fields.items(), image)
 
-        images = ("old", "new") if self.cipher else ()
-        return changes.withColumns({n: reduce(sealed, self.columns, F.col(n)) for n in images})
+        return changes.withColumns({side: sealed(F.col(side)) for side in ("old", "new")})
 
     def open(self, rows: DataFrame) -> DataFrame:
-        """Stored rows in clear. Without the key, their sealed values are masked."""
-
-        def opened(stored: Column) -> Column:
-            if self.cipher:
-                return self.cipher.unseal(stored)
-            return F.when(is_sealed(stored), MASK).otherwise(stored)
-
-        return rows.withColumns({name: opened(F.col(name)) for name in self.columns})
+        """Stored rows in clear, without their ciphertext. Without the key, the masks remain."""
+        names = [name for name in self.columns if ciphertext_of(name) in rows.columns]
+        for name in names if self.cipher else ():
+            opened = self.cipher.decrypt_or_fail(F.col(ciphertext_of(name)))
+            rows = rows.withColumn(name, F.coalesce(opened, name))
+        return rows.drop(*map(ciphertext_of, names))

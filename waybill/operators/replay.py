@@ -1,9 +1,9 @@
 """Judging the events of all feeds in bulk, exactly as if they were applied one at a time.
 
 A step judges all events of one kind by the versions of the rows that they met, as far as those are
-known, and so arrives at new versions. A step is run again whenever something that it read has
-changed. No verdict depends on a later event, so each pass puts right at least the earliest wrong
-one, and when nothing changes any more the result is that of the time order.
+known, and so arrives at new versions. The steps are taken in a fixed order, and repeated while
+they change something. No verdict depends on a later event, so each pass puts right at least the
+earliest wrong one, and when nothing changes any more the result is that of the time order.
 
 The long chains of one row, such as its inserts and deletes or its status requests, are settled
 within a step. The number of passes follows only how often verdicts overturn each other across rows.
@@ -12,12 +12,7 @@ within a step. The number of passes follows only how often verdicts overturn eac
 from __future__ import annotations
 
 import logging
-from collections import ChainMap
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
-from copy import copy
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -29,7 +24,7 @@ from waybill.functions.periods import EPOCH, epoch_micros, instant
 from waybill.operators import grants, loading, registration, replay_events, status
 from waybill.operators.feeds import DELETE, INSERT, UPDATE
 from waybill.operators.keys import each_of
-from waybill.operators.ordered import fits_one_task, is_worth_slicing
+from waybill.operators.ordered import fits_one_task
 from waybill.operators.quota import Quota
 from waybill.operators.rate_limit import limit_delete_rate
 from waybill.operators.registration import PERSON, ROLES
@@ -46,7 +41,7 @@ from waybill.operators.replay_events import (
 from waybill.operators.timeline import FOREVER, Index, Timeline, unchanged
 from waybill.operators.verdicts import is_accepted, reject
 from waybill.operators.write_guards import is_restricted, may_change_password
-from waybill.session import changed_settings, start
+from waybill.session import changed_settings
 from waybill.sources.catalog import (
     CLIENTS,
     DEPARTMENTS,
@@ -82,15 +77,6 @@ _SMALL_BATCH_SETTINGS = {
 _LARGE_BATCH_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
-@dataclass(eq=False)
-class _Step:
-    """A step and all that it reads: results it ``needs``, and those it ``guesses`` at first."""
-
-    run: Callable[[Replay], None]
-    needs: Sequence[str] = ()
-    guesses: Sequence[str] = ()
-
-
 class Replay:
     """The verdicts on the events of :func:`replay_events.in_one_order`, and what they make.
 
@@ -122,78 +108,44 @@ class Replay:
         )
 
     def settle(self) -> None:
-        """Judge all events.
-
-        A step on a large batch fills the cluster, so it waits for the steps before it to settle.
-        Smaller batches leave it idle, and each step starts on what is known so far.
-        """
-        size, steps = self._timeline.size, self._steps()
-        is_small = fits_one_task(self._spark, size)
+        """Judge all events: parents before the rows that refer to them, until nothing changes."""
+        is_small = fits_one_task(self._spark, self._timeline.size)
         settings = _SMALL_BATCH_SETTINGS if is_small else _LARGE_BATCH_SETTINGS
         with changed_settings(self._spark, settings):
-            self._run(steps, at_once=1 if is_worth_slicing(self._spark, size) else len(steps))
-
-    @classmethod
-    def _steps(cls) -> list[_Step]:
-        sites, legs, staff = DEPARTMENTS.name, LEGS.name, EMPLOYEES.name
-        clients, parcels, movements = CLIENTS.name, PARCELS.name, MOVEMENTS.name
-        network, located = [sites, legs, staff], ["scans", "status requests", "lives"]
-        return [
-            _Step(partial(cls._judge_plain, spec=DEPARTMENTS), guesses=[sites]),
-            _Step(cls._judge_legs, [sites]),
-            _Step(partial(cls._judge_plain, spec=EMPLOYEES), [f"needed {staff}"], [sites, staff]),
-            _Step(cls._judge_grants, guesses=[staff]),
-            _Step(cls._judge_clients, [f"needed {clients}"], [*network, clients, "clashes"]),
-            _Step(cls._locate_deletes, ["granted"], [parcels]),
-            _Step(cls._limit_deletes, ["visible"]),
-            _Step(cls._judge_parcels, [sites, REGISTER, clients, DELETE_PARCEL], [parcels]),
-            _Step(cls._find_clashes, [parcels]),
-            _Step(partial(cls._find_needed, spec=CLIENTS), guesses=[parcels]),
-            _Step(cls._locate_scans, [REGISTER, staff, parcels]),
-            _Step(cls._locate_status_requests, [legs, staff, parcels]),
-            _Step(cls._find_lives, [parcels]),
-            _Step(cls._judge_movements, [*located, legs, staff, parcels], [movements]),
-            _Step(partial(cls._find_needed, spec=EMPLOYEES), guesses=[movements]),
-        ]
-
-    def _run(self, steps: Sequence[_Step], at_once: int) -> None:
-        """Run the first steps whose inputs changed since they last ran, until there is none."""
-
-        def inputs(step: _Step) -> list:
-            return [self._checksums.get(name) for name in (*step.needs, *step.guesses)]
-
-        def is_due(step: _Step) -> bool:
-            can_start = step not in running.values() and self.judged.keys() >= set(step.needs)
-            return can_start and seen.get(step) != inputs(step)
-
-        seen, running, runs = {}, {}, 0
-        with ThreadPoolExecutor(at_once) as pool:
-            while (due := list(filter(is_due, steps))) or running:
-                for step in due[: at_once - len(running)]:
-                    seen[step], runs = inputs(step), runs + 1
-                    running[start(self._spark, pool, partial(self._draft()._after, step))] = step
-                for finished in wait(running, return_when=FIRST_COMPLETED).done:
-                    del running[finished]
-                    self._take_over(finished.result())
-        logger.debug("the verdicts settled after %d steps", runs)
-
-    def _findings(self) -> tuple:
-        return self.judged, self.versions, self._checksums
-
-    def _draft(self) -> Replay:
-        """A copy for one step, which does not see what other steps find in the meantime."""
-        draft = copy(self)
-        layered = (ChainMap({}, dict(known)) for known in self._findings())
-        draft.judged, draft.versions, draft._checksums = layered
-        return draft
-
-    def _after(self, step: _Step) -> Replay:
-        step.run(self)
-        return self
-
-    def _take_over(self, draft: Replay) -> None:
-        for known, layered in zip(self._findings(), draft._findings()):
-            known.update(layered.maps[0])
+            while self._judge_plain(DEPARTMENTS):
+                pass
+            self._judge_legs()
+            for spec in _REFERRERS:
+                self._find_needed(spec)
+            self._settle_staff()
+            self._settle_shipments()
+            # A new scan can keep an employee from being deleted, or a removed one allow it.
+            while self._find_needed(EMPLOYEES) and self._settle_staff():
+                self._settle_shipments()
+
+    def _settle_staff(self) -> bool:
+        """Judge the writes to employees, and say whether the staff differs from before."""
+        passes = 0
+        while self._judge_plain(EMPLOYEES):
+            passes += 1
+        return passes > 0
+
+    def _settle_shipments(self) -> None:
+        """Judge all that depends on the staff. Clients and parcels also depend on each other."""
+        self._judge_grants()
+        clients_are_due = parcels_are_due = True
+        while clients_are_due or parcels_are_due:
+            while clients_are_due and self._judge_clients():
+                parcels_are_due = True
+            while parcels_are_due:
+                self._judge_deletes()
+                parcels_are_due = self._judge_parcels()
+            clients_are_due = self._find_clashes() | self._find_needed(CLIENTS)
+        self._locate_scans()
+        self._locate_status_requests()
+        self._find_lives()
+        while self._judge_movements():
+            pass
 
     def accepted(self, name: str) -> DataFrame:
         """The accepted writes to a table, or the accepted requests of an action."""
@@ -212,6 +164,7 @@ class Replay:
         mattering = row if matters is None else F.when(matters, row)
         self.judged[name] = materialize(rows.observe(checksum, F.bit_xor(mattering).alias("sum")))
         before, self._checksums[name] = self._checksums.get(name), checksum.get["sum"]
+        logger.debug("judged %s, changed: %s", name, before != self._checksums[name])
         return before != self._checksums[name]
 
     def _by_id(self, name: str) -> Index:
@@ -227,11 +180,14 @@ class Replay:
         shown = ["id", "segment_id", grants.is_writer().cast("bigint")]
         return Index("logins", self.versions[EMPLOYEES.name], ["login"], shown)
 
-    def _judge_plain(self, spec: TableSpec) -> None:
-        self._judge(spec, self._writes[spec.name])
+    def _judge_plain(self, spec: TableSpec) -> bool:
+        return self._judge(spec, self._writes[spec.name])
+
+    def _judge(self, spec: TableSpec, writes: DataFrame, removals: DataFrame | None = None) -> bool:
+        """Judge a table's writes, and say whether its versions have changed.
 
-    def _judge(self, spec: TableSpec, writes: DataFrame, removals: DataFrame | None = None) -> None:
-        """Judge a table's writes. ``removals`` are the ids and ticks of deletes already judged."""
+        ``removals`` are the ids and ticks of deletes already judged.
+        """
         operation, reason, new = F.col("operation"), F.col("reason"), F.col("new")
         # A registration draws its id before it learns that the tracking number is taken.
         is_registered = (F.col("action") == REGISTER) & (spec is PARCELS)
@@ -254,12 +210,13 @@ class Replay:
             *("tick", "action", "operation", "id", "new"),
             F.coalesce("own_fault", absence, reason, clash).alias("reason"),
         )
-        if self._pin(spec.name, judged, is_accepted() | is_registered):
+        if has_changed := self._pin(spec.name, judged, is_accepted() | is_registered):
             stored, made = self._named[spec.name], self.accepted(spec.name)
             versions = self._timeline.versions(
                 stored, made.where(operation != _FOUND), _unwritten_columns(spec, stored)
             )
             self.versions[spec.name] = materialize(versions)
+        return has_changed
 
     def _checked(self, spec: TableSpec, writes: DataFrame) -> DataFrame:
         """Apply the rules that depend on other rows, and add what the ``old`` row shows."""
@@ -296,12 +253,12 @@ class Replay:
         uses = referrers.select(named, "since", "until").distinct()
         return uses.join(self._deletes(spec), "id", "left_semi")
 
-    def _find_needed(self, spec: TableSpec) -> None:
+    def _find_needed(self, spec: TableSpec) -> bool:
         """Find the deletes of people whom a row names at that time."""
         changing = self._uses(spec, self.versions[_REFERRERS[spec].name])
         uses = Index("uses", changing.union(self._lasting_uses[spec.name]), ["id"])
         needed = self._timeline.look_up(self._deletes(spec), use=(uses, "id")).dropna()
-        self._pin(f"needed {spec.name}", needed.select("tick", F.lit(True).alias("is_needed")))
+        return self._pin(f"needed {spec.name}", needed.selectExpr("tick", "true AS is_needed"))
 
     def _judge_legs(self) -> None:
         departments, questions, ends = self.versions[DEPARTMENTS.name], {}, {}
@@ -338,7 +295,7 @@ class Replay:
         screened = registration.screen_registrations(rows.withColumns(found))
         self._pin(REGISTER, screened, is_accepted())
 
-    def _judge_clients(self) -> None:
+    def _judge_clients(self) -> bool:
         self._screen_registrations()
         requests = self.accepted(REGISTER)
         if "clashes" in self.judged:
@@ -352,12 +309,12 @@ class Replay:
             writes.append(inserts(named.where("id IS NULL"), REGISTER, CLIENTS, self._tables))
             found = {"action": F.lit(REGISTER), "operation": F.lit(_FOUND)}
             writes.append(named.where("id IS NOT NULL").select("tick", "id").withColumns(found))
-        self._judge(CLIENTS, stack(writes))
+        return self._judge(CLIENTS, stack(writes))
 
     def _registered(self, spec: TableSpec) -> DataFrame:
         return self.judged[spec.name].where(F.col("action") == REGISTER)
 
-    def _judge_parcels(self) -> None:
+    def _judge_parcels(self) -> bool:
         parties = self._registered(CLIENTS).withColumn("turn", F.col("tick")).groupBy(event_tick())
         parties = parties.agg(F.min_by("id", "turn"), F.max_by("id", "turn")).toDF("tick", *PARTIES)
         requests = self.accepted(REGISTER).join(parties, "tick", "left")
@@ -369,12 +326,12 @@ class Replay:
         timing = {"tick": tick, "created_at": F.col("request_time")}
         parcels = requests.withColumns(registration.amounts_as_stored() | timing)
         registered = inserts(parcels, REGISTER, PARCELS, self._tables)
-        self._judge(PARCELS, stack([self._writes[PARCELS.name], registered]), removals)
+        return self._judge(PARCELS, stack([self._writes[PARCELS.name], registered]), removals)
 
-    def _find_clashes(self) -> None:
+    def _find_clashes(self) -> bool:
         """Find the registrations whose tracking number is taken, and which so create no client."""
         clashes = self._registered(PARCELS).where("reason = 'duplicate_key'")
-        self._pin("clashes", clashes.select(event_tick()))
+        return self._pin("clashes", clashes.select(event_tick()))
 
     def _judge_grants(self) -> None:
         requests = self.events[REQUEST_PRIVILEGE]
@@ -386,16 +343,15 @@ class Replay:
         attempts = self.events[DELETE_PARCEL].join(homes, "segment_id", "left")
         self._pin("granted", grants.check_temporary_grants(attempts, issued))
 
-    def _locate_deletes(self) -> None:
+    def _judge_deletes(self) -> None:
         route = (self._by_id(PARCELS.name), "parcel_id")
         located = self._timeline.look_up(self.judged["granted"], ["event_id"], route=route)
         is_visible = F.array_contains("route", F.col("viewer"))
         reason = F.when(is_visible, F.col("reason")).otherwise("not_visible")
-        self._pin("visible", located.withColumn("reason", reason).drop("route", "viewer"))
-
-    def _limit_deletes(self) -> None:
-        limited = limit_delete_rate(self.judged["visible"], Quota(), self._recent_deletes)
-        self._pin(DELETE_PARCEL, limited, is_accepted())
+        visible = located.withColumn("reason", reason).drop("route", "viewer")
+        if self._pin("visible", visible) or DELETE_PARCEL not in self.judged:
+            limited = limit_delete_rate(self.judged["visible"], Quota(), self._recent_deletes)
+            self._pin(DELETE_PARCEL, limited, is_accepted())
 
     def _locate_scans(self) -> None:
         """Stamp each written scan with its employee's tenant, and add those of registrations."""
@@ -426,7 +382,7 @@ class Replay:
         lives = self._timeline.versions(self._named[PARCELS.name], comings_and_goings)
         self._pin("lives", lives.where(F.col("until") < FOREVER).select("id", "since", "until"))
 
-    def _judge_movements(self) -> None:
+    def _judge_movements(self) -> bool:
         timeline, scans = self._timeline, self.versions[MOVEMENTS.name]
         since, until = F.col("since"), F.col("until")
         # Between two changes that other events make to its scans, a parcel's requests are one run.
@@ -455,7 +411,7 @@ class Replay:
         cascades = doomed.where(end <= until).select("id", end.alias("tick"))
         timed = self.accepted(CHANGE_STATUS).withColumnRenamed("request_time", "event_timestamp")
         requested = inserts(timed, CHANGE_STATUS, MOVEMENTS, self._tables)
-        self._judge(MOVEMENTS, stack([self.judged["scans"], requested]), cascades)
+        return self._judge(MOVEMENTS, stack([self.judged["scans"], requested]), cascades)
 
 
 def _employee() -> dict[str, Column]:

@@ -18,6 +18,7 @@ from waybill.operators.workers import ship_with_tasks
 from waybill.sources.catalog import DUMP_OF, STORED_TABLES
 from waybill.sources.readers import Tables
 from waybill.sources.scratch import materialize
+from waybill.sources.spec import TableSpec
 
 ship_with_tasks(__name__)
 
@@ -25,22 +26,37 @@ ship_with_tasks(__name__)
 ROWS_PER_WALK = 200_000
 
 
+def dumped_rows(dumps: Tables, spec: TableSpec) -> DataFrame:
+    """One table's part of the dump: ``row_no``, and those of its columns that the dump has."""
+    rows = dumps[DUMP_OF[spec.name].name]
+    if "table_name" in rows.columns:
+        rows = rows.where(F.col("table_name") == spec.name)
+    return rows.select("row_no", *(column for column in spec.columns if column in rows.columns))
+
+
 def judge_dump(dumps: Tables) -> dict[str, DataFrame]:
     """Each stored table's dumped rows with their ``reason``, materialized."""
     judged, accepted = {}, {}
     for name, spec in STORED_TABLES.items():
-        rows = dumps[DUMP_OF[name].name]
-        if "table_name" in rows.columns:
-            rows = rows.where(F.col("table_name") == name)
-        rows = rows.select("row_no", *(column for column in spec.columns if column in rows.columns))
-        checks = tuple(replace(check, reason="check_failed") for check in spec.checks)
-        rows = validate_rows(rows, replace(spec, checks=checks))
-        rows = validate_references(rows, spec, accepted)
-        judged[name] = materialize(validate_keys(rows, [("id",), *spec.unique]))
+        judged[name] = judge_with_ids(dumped_rows(dumps, spec), spec, accepted)
         accepted[name] = split(judged[name]).accepted
     return judged
 
 
+def judge_with_ids(
+    rows: DataFrame, spec: TableSpec, parents: Tables, stored: DataFrame | None = None
+) -> DataFrame:
+    """Judge rows that bring their ids, by ``row_no`` and after any ``stored``; materialized."""
+    checks = tuple(replace(check, reason="check_failed") for check in spec.checks)
+    rows = validate_references(validate_rows(rows, replace(spec, checks=checks)), spec, parents)
+    keys = [("id",), *spec.unique]
+    for key in () if stored is None else keys:
+        held = stored.select(*key, F.lit(True).alias("_is_held")).distinct()
+        met = join_aggregate(rows, held, list(key))
+        rows = reject(met, duplicate_key=F.col("_is_held")).drop("_is_held")
+    return materialize(validate_keys(rows, keys))
+
+
 def validate_keys(
     rows: DataFrame, keys: Sequence[Sequence[str]], rows_per_walk: int = ROWS_PER_WALK
 ) -> DataFrame:

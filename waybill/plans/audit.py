@@ -13,6 +13,7 @@ from waybill.functions.payloads import json_image
 from waybill.functions.periods import utc_now
 from waybill.operators import audit
 from waybill.operators.feeds import DELETE, INSERT, UPDATE, changes_to
+from waybill.operators.field_changes import field_changes
 from waybill.plans import trail
 from waybill.plans.trail import CHANGE_ARCHIVE, CHANGE_LOG, OWNER, BulkRun
 from waybill.sources.catalog import CLIENTS, IMAGE_COLUMNS, ROW_CHANGES, STORED_TABLES
@@ -100,6 +101,11 @@ def archive_change_log(
     return audit.log_index(warehouse[CHANGE_LOG], warehouse[CHANGE_ARCHIVE])
 
 
+def audit_field_changes(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
+    """Who changed which field of which row, from what to what, by the live and the archived log."""
+    return field_changes(trail.whole_log(Warehouse(spark, source_dir, warehouse_dir)))
+
+
 def parcel_version_history(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.errors import ConfigurationError
-from waybill.functions.cipher import KEY_SIZES, Cipher, is_sealed
-from waybill.functions.logic import any_of
+from waybill.functions.cipher import KEY_SIZES, Cipher
+from waybill.functions.logic import any_null
 from waybill.operators import privacy
-from waybill.operators.privacy import Protection
+from waybill.operators.privacy import Protection, ciphertext_of
 from waybill.sources.catalog import CLIENTS, EMPLOYEES
 from waybill.sources.warehouse import Warehouse
 
@@ -35,19 +35,21 @@ def client_protection(
     sealed already. A wrong key fails, and so does none if a ``compared`` column is sealed.
     """
     cipher = None if key is None else Cipher(warehouse.spark, key)
-    opens = {}
+    sealed = []
     if warehouse.is_published(CLIENTS.name):
-        # Every job that seals has passed this check, so one value stands for its whole column.
-        def probe(name: str) -> Column:
-            sample = F.first(F.when(is_sealed(F.col(name)), F.col(name)), ignorenulls=True)
-            is_readable = cipher.unseal(sample).isNotNull() if cipher else F.lit(False)
-            return F.when(sample.isNotNull(), is_readable).alias(name)
+        clients = warehouse[CLIENTS.name]
+        sealed = [name for name in CLIENTS.masked if ciphertext_of(name) in clients.columns]
+    for name in sealed:
+        ciphertexts = clients.select(ciphertext_of(name))
+        if _is_wrong_key(cipher, ciphertexts) if cipher else name in compared:
+            raise ConfigurationError(f"the right key is needed to read the clients' {name}")
+    return Protection(cipher, sorted({*sealed, "address"} if cipher else sealed))
 
-        probed = warehouse[CLIENTS.name].agg(*map(probe, CLIENTS.masked)).first().asDict()
-        opens = {name: result for name, result in probed.items() if result is not None}
-    if locked := [name for name in opens if not opens[name] and (cipher or name in compared)]:
-        raise ConfigurationError(f"the right key is needed to read the clients' {locked[0]}")
-    return Protection(cipher, sorted({*opens, "address"} if cipher else opens))
+
+def _is_wrong_key(cipher: Cipher, ciphertexts: DataFrame) -> bool:
+    """Every job that seals has passed this check, so one value stands for its whole column."""
+    sample = ciphertexts.dropna().limit(1)
+    return not sample.where(cipher.decrypt(sample[0]).isNull()).isEmpty()
 
 
 def clear_clients(
@@ -61,7 +63,8 @@ def seal_clients(warehouse: Warehouse, key: bytes) -> Protection:
     """Make sure that every client's phone and address are stored sealed under ``key``."""
     before = client_protection(warehouse, key)
     after, stored = Protection(before.cipher, CLIENTS.masked), warehouse[CLIENTS.name]
-    if not stored.where(any_of(~is_sealed(F.col(name)) for name in CLIENTS.masked)).isEmpty():
+    wanted = list(map(ciphertext_of, after.columns))
+    if not (set(wanted) <= set(stored.columns) and stored.where(any_null(*wanted)).isEmpty()):
         with warehouse.transaction() as transaction:
             transaction.replace(CLIENTS.name, after.seal(before.open(stored)))
     return after

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.functions.periods import REPORTING_MONTH, Period
-from waybill.operators import routes, transit
+from waybill.operators import leg_times, routes, transit
 from waybill.plans.partitions import parcels_of
 from waybill.sources.warehouse import Warehouse
 
@@ -70,3 +70,11 @@ def fastest_route_times(
     """The shortest expected transit time over the leg network for every route in use."""
     tables = Warehouse(spark, source_dir, warehouse_dir)
     return transit.fastest_route_times(tables["parcels"], tables["route_segments"])
+
+
+def leg_transit_times(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The time that parcels really spent on each leg, by their scans, against the expected one."""
+    tables = Warehouse(spark, source_dir, warehouse_dir)
+    return leg_times.leg_transit_times(tables["parcel_movements"], tables["route_segments"])

@@ -48,6 +48,9 @@ AUDIT_SCHEMAS = {
     ),
 }
 
+# The run that logs requests without applying them.
+CALLS_LOGGED_AHEAD = "log_calls"
+
 # The user to whom bulk jobs are credited unless the caller names another.
 OWNER = "app_owner"
 
@@ -63,14 +66,19 @@ def append_changes(transaction: Transaction, origin: str, *entries: DataFrame) -
     transaction.retire_ids(CHANGE_LOG, last_id + size)
 
 
-def append_feed_changes(transaction: Transaction, entries: DataFrame) -> None:
-    """Add those of the change feed's entries that neither the log nor its archive holds."""
-    change_id, origin = F.col("change_id"), ROW_CHANGES.name
+def feed_entries(entries: DataFrame) -> DataFrame:
+    """The change feed's entries with their ``log_id`` and ``origin``."""
+    change_id = F.col("change_id")
     overflow = F.raise_error(f"change ids above {_LAST_FEED_ID} are reserved")
     log_id = F.when(change_id <= _LAST_FEED_ID, change_id).otherwise(overflow).alias("log_id")
-    entries = entries.select(log_id, "*", F.lit(origin).alias("origin"))
+    return entries.select(log_id, "*", F.lit(ROW_CHANGES.name).alias("origin"))
+
+
+def append_feed_changes(transaction: Transaction, entries: DataFrame) -> None:
+    """Add those of the change feed's entries that neither the log nor its archive holds."""
+    entries = feed_entries(entries)
     if transaction.warehouse.is_published(CHANGE_LOG):
-        entries = unseen(entries, logged_changes(transaction.warehouse, origin), "log_id")
+        entries = unseen(entries, logged_changes(transaction.warehouse, ROW_CHANGES.name), "log_id")
     transaction.append(CHANGE_LOG, entries)
 
 
@@ -88,12 +96,15 @@ def logged_changes(warehouse: Warehouse, origin: str) -> DataFrame:
 
 
 def append_calls(
-    transaction: Transaction, judged: DataFrame, feed: TableSpec, function_name: str
+    transaction: Transaction, judged: DataFrame, feed: TableSpec, name: str, ahead: bool = False
 ) -> None:
-    """Add to the call log those of the judged requests that it does not hold yet."""
-    calls = audit.call_log(judged, feed, function_name)
-    if transaction.warehouse.is_published(CALL_LOG):
-        logged = transaction.warehouse[CALL_LOG].where(F.col("function_name") == function_name)
+    """Add to the call log those of the judged requests that it does not hold yet.
+
+    A request is applied only once, so the log is searched only if calls are ever logged ``ahead``.
+    """
+    warehouse, calls = transaction.warehouse, audit.call_log(judged, feed, name)
+    if warehouse.is_published(CALL_LOG) and (ahead or warehouse.has_run(CALLS_LOGGED_AHEAD)):
+        logged = warehouse[CALL_LOG].where(F.col("function_name") == name)
         calls = unseen(calls, logged, "request_id")
     transaction.append(CALL_LOG, calls)
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +13,23 @@ from pyspark.sql import functions as F
 from waybill.operators import audit, merges, mutation
 from waybill.operators.feeds import CHANGE_ORDER, INSERT, UPDATE, changes_to
 from waybill.operators.keys import flag_matches
-from waybill.operators.verdicts import is_accepted, reject, split
+from waybill.operators.mutation import Statement
+from waybill.operators.privacy import Protection
+from waybill.operators.tenancy import Context
+from waybill.operators.verdicts import is_accepted, reject, require_accepted, split
+from waybill.operators.write_guards import update_under_policy
 from waybill.plans import trail
 from waybill.plans.ledger import Ledger
 from waybill.plans.privacy import client_protection
 from waybill.plans.trail import OWNER, BulkRun
-from waybill.sources.catalog import CLIENTS, MOVEMENTS, PARCEL_CORE, PARCELS
+from waybill.sources.catalog import CLIENTS, MOVEMENTS, PARCEL_CORE, PARCELS, ROUTE
 from waybill.sources.scratch import materialize
 from waybill.sources.warehouse import Transaction, Warehouse
 
 CLIENT_CHANGES = Ledger("merged_client_changes", "change_id")
 PARCEL_UPDATES = Ledger("merged_parcel_updates", "change_id")
 MOVEMENT_WRITES = Ledger("stamped_movement_writes", "change_id")
+STATEMENT_OUTCOMES = "tenant_update_outcomes"
 
 # The default update turns back the parcels due at the central hub from June 2025 on.
 TURN_BACK_CONDITION = "arrival_department_id = 5 AND expected_delivery_period.hi >= '2025-06-01'"
@@ -34,6 +40,12 @@ TURN_BACK_ASSIGNMENTS = MappingProxyType(
     }
 )
 
+# A tenant's default statements hand its newest parcels to another site, and set a least weight.
+TENANT_STATEMENTS = (
+    Statement("created_at >= TIMESTAMP_NTZ '2026-02-01'", {"departure_department_id": "3"}),
+    Statement("weight_kg < 1.5", {"weight_kg": "1.5"}),
+)
+
 
 def merge_client_changes(
     spark: SparkSession,
@@ -56,9 +68,12 @@ def merge_client_changes(
         checked = merges.block_referenced_deletes(checked, CLIENTS, warehouse)
         judged = _settle(warehouse, CLIENT_CHANGES, checked)
         accepted, rejected = split(judged)
-        transaction.append("rejected_client_changes", protection.seal_images(rejected))
+        # Quarantined images always have room for ciphertext, so that they keep one layout.
+        roomy = Protection(columns=CLIENTS.masked).seal_images(rejected)
+        transaction.append("rejected_client_changes", protection.seal_images(roomy))
         merged = mutation.apply_changes(warehouse[CLIENTS.name], protection.seal_images(accepted))
-        transaction.replace_after_deletes({CLIENTS.name: merged})
+        transaction.amend(CLIENTS.name, merged, changed=accepted)
+        transaction.retire_ids(CLIENTS.name, warehouse.highest_id(CLIENTS.name))
         images = mutation.merge_images(warehouse[CLIENTS.name], accepted)
         trail.append_changes(transaction, CLIENT_CHANGES.table, audit.log_entries(images, CLIENTS))
         return _entries(judged)
@@ -81,7 +96,7 @@ def merge_parcel_updates(
         parcels = warehouse[PARCELS.name]
         judged = _settle(warehouse, PARCEL_UPDATES, merges.judge_parcel_updates(updates, warehouse))
         accepted, rejected = split(judged)
-        transaction.replace(PARCELS.name, merges.correct_parcels(parcels, accepted))
+        transaction.amend(PARCELS.name, merges.correct_parcels(parcels, accepted), accepted)
         transaction.append("rejected_parcel_updates", rejected)
         images = merges.correction_images(parcels, accepted)
         trail.append_changes(transaction, PARCEL_UPDATES.table, audit.log_entries(images, PARCELS))
@@ -109,7 +124,7 @@ def stamp_event_time(
         judged = _settle(warehouse, MOVEMENT_WRITES, reject(writes, missing_id=writes.id.isNull()))
         stamped = merges.stamp_event_time(split(judged).accepted)
         history = mutation.apply_changes(warehouse[MOVEMENTS.name], stamped)
-        transaction.replace(MOVEMENTS.name, history)
+        transaction.amend(MOVEMENTS.name, history, changed=stamped)
         return _entries(judged)
 
     writes = changes_to(warehouse["row_changes"], MOVEMENTS.name, INSERT, UPDATE)
@@ -137,24 +152,84 @@ def update_parcels_where(
     condition: str = TURN_BACK_CONDITION,
     assignments: Mapping[str, str] = TURN_BACK_ASSIGNMENTS,
     run_name: str | None = None,
-    user: str = OWNER,
+    tenant: str | int | None = None,
+    user: str | None = None,
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Update the parcels that meet an SQL condition; every assignment sees the old row.
 
-    The update fails as a whole if it would break a rule of the table. It is applied once per
-    ``run_name``, which defaults to the statement itself. Returns every parcel, marked ``touched``
-    or not.
+    With a ``tenant``, only the parcels that it may see are reached. The update fails as a whole if
+    it would break that tenant's policy or a rule of the table. It is applied once per ``run_name``,
+    which defaults to the statement itself. Returns every parcel, marked ``touched`` or not.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    settings = ", ".join(f"{name} = {value}" for name, value in sorted(assignments.items()))
-    run = BulkRun(run_name or f"UPDATE parcels SET {settings} WHERE {condition}", user, as_of)
+    statement = Statement(condition, assignments)
+    context = Context(user=OWNER) if tenant is None else Context(tenant, user)
+    run = BulkRun(run_name or _name_of(statement, context), user or _user_of(context), as_of)
     if not warehouse.has_run(run.name):
         with warehouse.transaction(run.name) as transaction:
-            values = {name: F.expr(value) for name, value in assignments.items()}
-            update = mutation.update_where(warehouse[PARCELS.name], F.expr(condition), values)
-            mutation.require_valid(update, list(values), PARCELS, warehouse)
-            transaction.replace(PARCELS.name, update.table)
-            run.log(transaction, PARCELS, update.changes)
+            outcomes = _execute(transaction, statement, context, run)
+            require_accepted(reject(outcomes, check_failed=F.col("fails")), "updated parcels")
     touched = trail.logged_changes(warehouse, run.name).select(F.col("record_id").cast("bigint"))
     return flag_matches(warehouse[PARCELS.name].select(*PARCEL_CORE), "id", touched, "touched")
+
+
+def update_parcels_as_tenant(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    statements: Sequence[Statement] = TENANT_STATEMENTS,
+    run_name: str | None = None,
+    tenant: str | int | None = 1,
+    user: str | None = None,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Run conditional updates in order under a tenant's policy, which the auditor and owner bypass.
+
+    A statement reaches only the parcels that the tenant may see. If one of them would then not
+    depart from the tenant's department, it is ``check_failed``, the others are ``rolled_back``, and
+    nothing is changed or logged. The statements are applied once per ``run_name``, which defaults
+    to their text. Returns the ``outcome`` of each for each parcel, and the parcel as it is now.
+    """
+    if not statements:
+        raise ValueError("there must be a statement to run")
+    warehouse, context = Warehouse(spark, source_dir, warehouse_dir), Context(tenant, user)
+    script = run_name or "; ".join(_name_of(statement, context) for statement in statements)
+    reached = []
+    for number, statement in enumerate(statements, 1):
+        run = BulkRun(f"statement {number} of {script}", _user_of(context), as_of)
+        if not warehouse.has_run(run.name):
+            with warehouse.transaction(run.name) as transaction:
+                outcomes = _execute(transaction, statement, context, run)
+                numbered = outcomes.select(F.lit(number).alias("statement_no"), "id", "outcome")
+                transaction.append(STATEMENT_OUTCOMES, numbered)
+        reached.append(warehouse.written_by(run.name, STATEMENT_OUTCOMES))
+    joined = reduce(DataFrame.union, reached).join(warehouse[PARCELS.name], "id", "left")
+    return joined.select("statement_no", "id", "outcome", *ROUTE, "weight_kg")
+
+
+def _name_of(statement: Statement, context: Context) -> str:
+    scope = "" if context.sees_everything else f" AS TENANT {context.tenant}"
+    return f"UPDATE parcels {statement}{scope}"
+
+
+def _user_of(context: Context) -> str:
+    return context.user or f"tenant {context.tenant}"
+
+
+def _execute(
+    transaction: Transaction, statement: Statement, context: Context, run: BulkRun
+) -> DataFrame:
+    """Apply and log a statement unless the policy refuses it; give each reached row's outcome."""
+    warehouse = transaction.warehouse
+    update = update_under_policy(warehouse, context, *statement.expressions())
+    update = update._replace(changes=materialize(update.changes))
+    is_refused = not update.changes.where("fails").isEmpty()
+    if not is_refused:
+        mutation.require_valid(update, list(statement.assignments), PARCELS, warehouse)
+        transaction.amend(PARCELS.name, *update)
+        run.log(transaction, PARCELS, update.changes)
+    otherwise = "rolled_back" if is_refused else "updated"
+    outcome = F.when(F.col("fails"), "check_failed").otherwise(otherwise)
+    return update.changes.withColumn("outcome", outcome)

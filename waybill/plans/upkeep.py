@@ -1,4 +1,4 @@
-"""Upkeep of published tables: their columns, their order and their number of folders."""
+"""Upkeep of published tables: their columns, their layout and their number of folders."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.sources.catalog import CLIENTS, PARCELS
+from waybill.operators.mutation import evolve_schema
+from waybill.sources.catalog import CLIENTS, MOVEMENTS, PARCELS
+from waybill.sources.layouts import Layout
 from waybill.sources.warehouse import Warehouse
 
 
@@ -16,8 +18,8 @@ def upgrade_parcel_layout(
 ) -> DataFrame:
     """Move a parcel table to the layout with delivery periods, tags and discounts, then append.
 
-    The stored rows are not rewritten; they show no period, no tags and a discount of 0. The new
-    parcels get their sender's discount. Returns the whole table in its new layout.
+    The stored rows get no period, no tags and a discount of 0. The new parcels get their sender's
+    discount. Returns the whole table in its new layout.
     """
     run = f"upgrade_parcel_layout {table_name}"
     if not warehouse.has_run(run):
@@ -26,7 +28,7 @@ def upgrade_parcel_layout(
             F.col("id").alias("sender_client_id"), "personal_discount"
         )
         with warehouse.transaction(run) as transaction:
-            transaction.alter(table_name, add=added, drop=obsolete)
+            transaction.replace(table_name, evolve_schema(warehouse[table_name], added, obsolete))
             transaction.append(table_name, new_parcels.join(discounts, "sender_client_id", "left"))
     return warehouse[table_name]
 
@@ -52,6 +54,44 @@ def cluster_table(
     return warehouse[table]
 
 
+def partition_by_id(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    table: str = PARCELS.name,
+    range_ids: int = 10_000_000,
+) -> DataFrame:
+    """Store a table in partitions of ``range_ids`` consecutive ids each, and return it.
+
+    From then on an update, a merge or a delete writes only the partitions in which it changes rows.
+    """
+    return _rearranged(Warehouse(spark, source_dir, warehouse_dir), table, Layout(range_ids))
+
+
+def bucket_movements(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Store the movements in sorted buckets by parcel, by default one per shuffle partition.
+
+    From then on current statuses, open parcels and status changes are found without shuffling the
+    movements, also after more were appended. Returns the movements.
+    """
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    layout = Layout(bucket_by="parcel_id", buckets=count)
+    return _rearranged(Warehouse(spark, source_dir, warehouse_dir), MOVEMENTS.name, layout)
+
+
+def _rearranged(warehouse: Warehouse, table: str, layout: Layout) -> DataFrame:
+    with warehouse.transaction() as transaction:
+        transaction.rearrange(table, layout)
+    return warehouse[table]
+
+
 def compact_tables(
     spark: SparkSession, source_dir: str, warehouse_dir: str, *, max_folders: int = 64
 ) -> DataFrame:

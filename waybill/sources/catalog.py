@@ -102,6 +102,7 @@ CLIENTS = TableSpec(
     ),
     late_fields=(Field("reactivation_bonus_rub", DecimalType(10, 2), nullable=True, default="0"),),
     masked=("phone", "address"),
+    secret=("phone_encrypted", "address_encrypted"),
 )
 
 PARCELS = TableSpec(
@@ -120,6 +121,7 @@ PARCELS = TableSpec(
     ),
     unique=(("tracking_number",),),
     checks=(Check("bad_amount", "weight_kg > 0 AND declared_value >= 0"),),
+    searched=("tracking_number", "sender_client_id"),
 )
 
 # A parcel without its delivery period and tags.
@@ -136,6 +138,7 @@ MOVEMENTS = TableSpec(
         Field("status_id", INT, codes=len(codes.PARCEL_STATUSES)),
         Field("event_timestamp", TIME, default_now=True),
     ),
+    searched=("parcel_id",),
 )
 
 

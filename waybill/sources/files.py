@@ -34,6 +34,10 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._path)
+
     def read_text(self) -> str:
         """The whole content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
@@ -60,7 +64,7 @@ class TemporaryFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         """Remove the folder with all it holds."""

@@ -56,7 +56,7 @@ class TableSpec:
 
     ``late_fields`` are columns that jobs may add to the table and that its input files lack.
     ``masked`` columns are blanked, and ``secret`` ones removed, wherever rows are logged or
-    exported for analysts.
+    exported for analysts. Files get a Bloom filter for each column that is ``searched`` by value.
     """
 
     name: str
@@ -66,6 +66,7 @@ class TableSpec:
     late_fields: tuple[Field, ...] = ()
     masked: tuple[str, ...] = ()
     secret: tuple[str, ...] = ()
+    searched: tuple[str, ...] = ()
 
     def __getitem__(self, name: str) -> Field:
         return {field.name: field for field in self.fields + self.late_fields}[name]

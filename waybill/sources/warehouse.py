@@ -21,52 +21,41 @@ from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from waybill.errors import ConcurrentWriteError, UnknownTableError
 from waybill.sources.catalog import INPUT_TABLES, STORED_TABLES
 from waybill.sources.files import Location
+from waybill.sources.layouts import Layout
 from waybill.sources.readers import read_table
 from waybill.sources.scratch import scratch_scope, shared_folder
-from waybill.sources.spec import Field
 
 _CONCURRENT_WRITES = 8
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A published table.
+    """A published table, last changed by commit ``version``.
 
-    ``absent`` lists, by folder, the columns added since it was written. ``retired_id`` is the
-    highest id that is used up though no row may hold it, and ``version`` its last commit.
+    ``retired_id`` is the highest id that is used up though no row may hold it.
     """
 
-    schema_json: dict
-    folders: list[str]
-    defaults: dict[str, str]
-    absent: dict[str, list[str]] = field(default_factory=dict)
+    schema_json: dict = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
+    layout: dict = field(default_factory=dict)
     retired_id: int | None = None
     version: int = 0
 
     @property
     def schema(self) -> StructType:
-        """The table's current columns."""
+        """The table's columns."""
         return StructType.fromJson(self.schema_json)
 
-    def layout(self, absent: Sequence[str]) -> list[Column]:
-        """The table's columns in order and type, with defaults in place of the absent ones."""
-        return [
-            (F.lit(self.defaults.get(c.name)) if c.name in absent else F.col(c.name))
-            .cast(c.dataType)
-            .alias(c.name)
-            for c in self.schema
-        ]
-
 
 class Warehouse:
     """The current tables: those published under ``root``, or else those in ``source_dir``.
@@ -79,7 +68,7 @@ class Warehouse:
         self.spark = spark
         self.source_dir = source_dir
         self._given_root = root
-        self._version = 0
+        self.version = 0
         self._tables: dict[str, _Table] = {}
         self._runs: dict[str, dict[str, list[str]]] = {}
         self._scanned_ids: dict[str, tuple[list[str], int | None]] = {}
@@ -160,16 +149,7 @@ class Warehouse:
 
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
         table = self._tables[name]
-        paths_by_layout = defaultdict(list)
-        for folder in folders:
-            paths_by_layout[tuple(table.absent.get(folder, ()))].append(self._path(folder))
-        parts = []
-        for absent, paths in paths_by_layout.items():
-            stored = StructType([column for column in table.schema if column.name not in absent])
-            rows = self.spark.read.schema(stored).parquet(*paths)
-            in_order = rows.columns == table.schema.names
-            parts.append(rows if in_order else rows.select(*table.layout(absent)))
-        return reduce(DataFrame.unionByName, parts)
+        return Layout(**table.layout).read(self.spark, table.schema, list(map(self._path, folders)))
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{version:08d}.json")
@@ -178,13 +158,13 @@ class Warehouse:
         names = Location(self.spark, f"{self.root}/_commits").names()
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         if versions:
-            self._version = max(versions)
-            commit = json.loads(self._commit_file(self._version).read_text())
+            self.version = max(versions)
+            commit = json.loads(self._commit_file(self.version).read_text())
             self._tables = {name: _Table(**table) for name, table in commit["tables"].items()}
             self._runs = commit["runs"]
 
     def _commit(self, tables: dict[str, _Table], runs: dict[str, dict[str, list[str]]]) -> None:
-        version = self._version + 1
+        version = self.version + 1
         tables = {
             name: table if table == self._tables.get(name) else replace(table, version=version)
             for name, table in tables.items()
@@ -194,7 +174,7 @@ class Warehouse:
             self._commit_file(version).create_text(json.dumps(commit))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.root} changed while this job ran") from taken
-        self._version, self._tables, self._runs = version, tables, runs
+        self.version, self._tables, self._runs = version, tables, runs
 
 
 class Transaction:
@@ -206,7 +186,7 @@ class Transaction:
         self.warehouse = warehouse
         self._tables = tables
         self._pool = pool
-        self._writes: list[Future] = []
+        self._writes: dict[str, Future] = {}
         self._written: dict[str, list[str]] = defaultdict(list)
 
     def adopt(self, *names: str) -> None:
@@ -215,21 +195,38 @@ class Transaction:
             if name not in self._tables:
                 self._snapshot(name, self.warehouse[name])
 
-    def link(self, name: str) -> None:
-        """Publish a stored table where it lies in the source folder, unless it is published."""
-        if name not in self._tables:
-            spec, warehouse = STORED_TABLES[name], self.warehouse
-            source = Location(warehouse.spark, f"{warehouse.source_dir}/{name}.parquet").qualified()
-            self._tables[name] = _Table(spec.schema.jsonValue(), [source], spec.defaults)
+    def attach(self, name: str, subfolder: str, schema: StructType) -> None:
+        """Count a folder of the table's, which a streaming sink fills, as part of the table."""
+        table, folder = self._tables.get(name, _Table(_json(schema))), f"{name}/{subfolder}"
+        if folder not in table.folders:
+            Location(self.warehouse.spark, f"{self.warehouse.root}/{folder}").make_folder()
+            self._tables[name] = replace(table, folders=[*table.folders, folder])
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's new snapshot."""
         self._written[name] = [self._snapshot(name, rows, partition_by)]
 
+    def rearrange(self, name: str, layout: Layout) -> None:
+        """Rewrite a table in a layout, which all later writes keep."""
+        self._tables[name] = replace(self._tables.get(name, _Table()), layout=asdict(layout))
+        self.replace(name, self.warehouse[name])
+
+    def amend(self, name: str, rows: DataFrame, changed: DataFrame) -> None:
+        """Replace a table by rows that differ from it only in the ids of ``changed``.
+
+        Of a table in id ranges, only the partitions with such an id are written again.
+        """
+        table, kept = self._tables.get(name, _Table()), []
+        if (layout := Layout(**table.layout)).range_ids:
+            rows, kept = layout.narrow(rows, table.folders, changed)
+        self.replace(name, rows)
+        self._tables[name] = replace(self._tables[name], folders=kept + self._written[name])
+
     def replace_after_deletes(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace stored tables that may have lost rows, whose ids must not be handed out again."""
+        """Replace stored tables that have lost rows, whose ids must not be handed out again."""
         for name, rows in tables.items():
-            self.replace(name, rows)
+            links = ["id", *(f.name for f in STORED_TABLES[name].fields if f.parent and f.nullable)]
+            self.amend(name, rows, self.warehouse[name].select(links).subtract(rows.select(links)))
         for name in tables:
             self.retire_ids(name, self.warehouse.highest_id(name))
 
@@ -244,59 +241,56 @@ class Transaction:
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be.
 
-        Columns are matched by name: those the table lacks are ignored, and those the rows lack get
-        their defaults. No stored row is copied.
+        Columns are matched by name. Those that the rows lack get their defaults, and those that the
+        table lacks are ignored, unless they hold ciphertext. No stored row is copied.
         """
         if name not in self._tables and name not in STORED_TABLES:
             self.replace(name, rows)
             return
-        self.link(name)
-        table = self._tables[name]
-        absent = [column for column in table.schema.names if column not in rows.columns]
-        folder = self._write(name, rows.select(*table.layout(absent)))
-        self._tables[name] = replace(table, folders=[*table.folders, folder])
+        spec, warehouse = STORED_TABLES.get(name), self.warehouse
+        if (table := self._tables.get(name)) is None:
+            source = Location(warehouse.spark, f"{warehouse.source_dir}/{name}.parquet")
+            table = _Table(_json(spec.schema), [source.qualified()])
+        schema, defaults = table.schema, spec.defaults if spec else {}
+        for column in rows.drop(*schema.names).schema:
+            if column.dataType == BinaryType():
+                schema.add(column)
+        values = (n if n in rows.columns else F.lit(defaults.get(n)) for n in schema.names)
+        typed = rows.select(F.struct(*values).cast(schema.toNullable()).alias("row"))
+        folder = self._write(name, table, typed.select("row.*"))
+        folders = [*table.folders, folder]
+        self._tables[name] = replace(table, schema_json=_json(schema), folders=folders)
         self._written[name].append(folder)
 
-    def alter(self, name: str, add: Sequence[Field] = (), drop: Sequence[str] = ()) -> None:
-        """Drop and add columns without rewriting a row; stored rows show the new defaults."""
-        self.adopt(name)
-        table = self._tables[name]
-        kept = [column for column in table.schema if column.name not in drop]
-        added = [new.name for new in add]
-        if unknown := set(drop) - set(table.schema.names):
-            raise ValueError(f"{name} has no column {sorted(unknown)}")
-        if taken := set(added) & {column.name for column in kept}:
-            raise ValueError(f"{name} already has column {sorted(taken)}")
-        defaults = {column: text for column, text in table.defaults.items() if column not in drop}
-        columns = StructType([*kept, *(StructField(new.name, new.type) for new in add)])
-        self._tables[name] = replace(
-            table,
-            schema_json=columns.jsonValue(),
-            defaults=defaults | {new.name: new.default for new in add if new.default is not None},
-            absent={folder: [*table.absent.get(folder, ()), *added] for folder in table.folders},
-        )
-
     def finish(self) -> tuple[dict[str, _Table], dict[str, list[str]]]:
         """Wait for the writes; give every table, and the folders that this job's rows went to."""
-        for write in self._writes:
-            write.result()
-        return self._tables, dict(self._written)
+        root = f"{self.warehouse.root}/"
+        made = {folder: write.result() for folder, write in self._writes.items()}
+
+        def parts(folders: list[str]) -> list[str]:
+            return [path.removeprefix(root) for own in folders for path in made.get(own, [own])]
+
+        tables = {name: replace(t, folders=parts(t.folders)) for name, t in self._tables.items()}
+        return tables, {name: parts(folders) for name, folders in self._written.items()}
 
     def _snapshot(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        defaults = STORED_TABLES[name].defaults if name in STORED_TABLES else {}
-        previous = self._tables.get(name) or _Table({}, [], defaults)
-        folder = self._write(name, rows, partition_by)
-        schema_json = rows.schema.toNullable().jsonValue()
-        self._tables[name] = replace(previous, schema_json=schema_json, folders=[folder], absent={})
+        table = self._tables.get(name, _Table())
+        folder = self._write(name, table, rows, partition_by)
+        self._tables[name] = replace(table, schema_json=_json(rows.schema), folders=[folder])
         return folder
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        write = inheritable_thread_target(self.warehouse.spark)(rows.write.parquet)
-        path = f"{self.warehouse.root}/{folder}"
-        self._writes.append(self._pool.submit(write, path, partitionBy=list(partition_by)))
+    def _write(self, name: str, table: _Table, rows: DataFrame, by: Sequence[str] = ()) -> str:
+        folder, warehouse = f"{name}/{uuid.uuid4().hex}", self.warehouse
+        searched = STORED_TABLES[name].searched if name in STORED_TABLES else ()
+        write = inheritable_thread_target(warehouse.spark)(Layout(**table.layout).write)
+        path = f"{warehouse.root}/{folder}"
+        self._writes[folder] = self._pool.submit(write, rows, path, searched, by)
         return folder
 
 
+def _json(schema: StructType) -> dict:
+    return schema.toNullable().jsonValue()
+
+
 def _max_id(rows: DataFrame) -> int | None:
     return rows.agg(F.max("id")).first()[0]

@@ -6,7 +6,6 @@ handles all files that have arrived since its last run, stops, and returns its r
 of a micro-batch. Progress is checkpointed inside the warehouse, so a restart loses and repeats
 nothing.
 
-Running totals use Spark's streaming aggregation. The order-dependent rules keep their state in
-warehouse tables instead and reuse the batch operators: keyed state would gather all of a hot key's
-rows in one task, and its timeouts need a watermark, which would drop late rows.
+Whatever a stream remembers is kept in Spark's state store: the ids it has seen, running totals, and
+the facts by which it judges requests. No row is dropped for being late.
 """

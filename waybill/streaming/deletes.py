@@ -5,29 +5,24 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from waybill.operators import grants, rate_limit
 from waybill.operators.feeds import REQUEST_ORDER, events_of
 from waybill.operators.quota import DELETE_LIMIT, DELETE_WINDOW, Quota
-from waybill.operators.search import lookup_by_key
 from waybill.operators.verdicts import split
-from waybill.plans.deletes import log_grants
+from waybill.plans.deletes import GRANT_REQUESTS, record_grants
 from waybill.plans.ledger import Ledger
-from waybill.plans.trail import GRANT_LOG
+from waybill.plans.trail import AUDIT_SCHEMAS, GRANT_LOG
 from waybill.sources.catalog import SESSION_EVENTS
 from waybill.sources.readers import read_stream
 from waybill.sources.scratch import materialize
 from waybill.sources.warehouse import Transaction, Warehouse
-from waybill.streaming.runner import run_stream
-from waybill.streaming.state import KeyedTable
+from waybill.streaming.judging import JudgedStream, Newest
+from waybill.streaming.recent_deletes import RecentDeletes
 
 RATE_VERDICTS = Ledger("delete_rate_verdicts", "event_id")
 GRANT_VERDICTS = Ledger("delete_grant_verdicts", "event_id")
 
-RECENT_DELETES = "recent_deletes"
-SESSION_GRANTS = KeyedTable("session_grants", ["session_id"], REQUEST_ORDER)
-
 # How long, in event time, an accepted delete stays in the guard's state.
 STATE_LIFETIME = timedelta(hours=1)
 
@@ -45,32 +40,19 @@ def stream_delete_guard(
     """Apply the mass-deletion guard continuously.
 
     The state is each user's accepted deletes of the last hour of event time, so a user who has
-    been idle for that long takes up no space.
+    been idle for that long takes up no space. An attempt that is later still meets only its batch.
     """
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    quota = Quota(limit, window)
+    warehouse, quota = Warehouse(spark, source_dir, warehouse_dir), Quota(limit, window)
 
-    def step(transaction: Transaction, attempts: DataFrame) -> DataFrame:
-        recent = warehouse[RECENT_DELETES] if warehouse.is_published(RECENT_DELETES) else None
+    def judge(transaction: Transaction, attempts: DataFrame, recent: DataFrame) -> DataFrame:
         judged = rate_limit.limit_delete_rate(attempts, quota, recent)
         verdicts = materialize(judged.select("event_id", "user_name", "event_time", "reason"))
-        transaction.replace(RECENT_DELETES, _remembered(verdicts, recent, quota))
-        return verdicts
-
-    def publish(events: DataFrame) -> None:
-        RATE_VERDICTS.apply(warehouse, events_of(events, "delete_parcel"), step)
+        transaction.append(RATE_VERDICTS.table, verdicts)
+        return split(verdicts).accepted
 
+    stream = JudgedStream(warehouse, [RATE_VERDICTS], RecentDeletes(max(STATE_LIFETIME, window)))
     events = read_stream(spark, source_dir, SESSION_EVENTS, files_per_batch)
-    deletes = events.where(events.event_type == "delete_parcel")
-    return run_stream(warehouse, deletes, publish, RATE_VERDICTS.table, interval)
-
-
-def _remembered(verdicts: DataFrame, recent: DataFrame | None, quota: Quota) -> DataFrame:
-    accepted = split(verdicts).accepted.select("user_name", "event_time")
-    if recent is not None:
-        accepted = accepted.unionByName(recent)
-    now = verdicts.agg(F.max("event_time")).scalar()
-    return accepted.where(F.col("event_time") >= now - max(STATE_LIFETIME, quota.window))
+    return stream.run(events.where(events.event_type == "delete_parcel"), judge, interval)
 
 
 def stream_temporary_grants(
@@ -87,27 +69,19 @@ def stream_temporary_grants(
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
 
-    def publish(events: DataFrame) -> None:
-        log_grants(warehouse, events_of(events, "request_privilege"))
-        issued = lookup_by_key(warehouse[GRANT_LOG], "request_id", events.select("event_id"))
-        GRANT_VERDICTS.apply(
-            warehouse,
-            events_of(events, "delete_parcel"),
-            lambda _, deletes: _check_grants(warehouse, deletes, issued),
-        )
-        # The state moves on last: a batch that is delivered again must meet the state it met first.
-        with warehouse.transaction() as transaction:
-            SESSION_GRANTS.upsert(transaction, issued)
-
+    def judge(transaction: Transaction, events: DataFrame, held: DataFrame) -> DataFrame:
+        requested = grants.requested_grants(events_of(events, "request_privilege"))
+        answered = materialize(grants.issue_temporary_grants(requested, warehouse["employees"]))
+        unrecorded = stream.pending(GRANT_REQUESTS, answered)
+        transaction.append(GRANT_REQUESTS.table, record_grants(transaction, unrecorded))
+        issued, deletes = split(answered).accepted, events_of(events, "delete_parcel")
+        judged = grants.check_temporary_grants(deletes, issued.unionByName(held))
+        verdicts = judged.select("event_id", "grant_event_id", "expires_at", "reason")
+        transaction.append(GRANT_VERDICTS.table, verdicts)
+        return issued
+
+    memory = Newest(AUDIT_SCHEMAS[GRANT_LOG], "session_id", REQUEST_ORDER)
+    stream = JudgedStream(warehouse, [GRANT_VERDICTS, GRANT_REQUESTS], memory)
     events = read_stream(spark, source_dir, SESSION_EVENTS, files_per_batch)
     relevant = events.where(events.event_type.isin("request_privilege", "delete_parcel"))
-    return run_stream(warehouse, relevant, publish, GRANT_VERDICTS.table, interval)
-
-
-def _check_grants(warehouse: Warehouse, deletes: DataFrame, issued: DataFrame) -> DataFrame:
-    if warehouse.is_published(SESSION_GRANTS.name):
-        sessions = deletes.select("session_id").distinct()
-        held = SESSION_GRANTS.read(warehouse).join(sessions, "session_id", "left_semi")
-        issued = issued.unionByName(held)
-    judged = grants.check_temporary_grants(deletes, issued)
-    return judged.select("event_id", "grant_event_id", "expires_at", "reason")
+    return stream.run(relevant, judge, interval)

@@ -1,20 +1,45 @@
-"""Audit logs that grow as events arrive."""
+"""Audit logs that grow as events arrive.
+
+Spark's streaming de-duplication drops repeated deliveries, and its Parquet sink writes each batch
+exactly once. There is no watermark, so a row is logged however late it comes. The sink's folder is
+part of the log table. Once another job has rewritten that table, as archiving does, the stream
+starts a new sink and reads the feed once more for what is still missing.
+"""
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators.audit import login_log
+from waybill.operators import audit
 from waybill.operators.feeds import events_of
 from waybill.plans import trail
-from waybill.plans.audit import log_row_changes
+from waybill.plans.trail import CHANGE_ARCHIVE, CHANGE_LOG, LOGIN_LOG
 from waybill.sources.catalog import ROW_CHANGES, SESSION_EVENTS
+from waybill.sources.layouts import SINK_PREFIX
 from waybill.sources.readers import read_stream
 from waybill.sources.warehouse import Warehouse
-from waybill.streaming.runner import run_stream
+from waybill.streaming.runner import checkpoint_of, run_query
+
+
+def _append_stream(
+    warehouse: Warehouse, entries: DataFrame, interval: timedelta | None, log: str, *archives: str
+) -> None:
+    """Add distinct entries to a log, unless another job has put them there or into its archives."""
+    tables = filter(warehouse.is_published, (log, *archives))
+    paths = [path for name in tables for path in warehouse.locations(name)]
+    names = (path.rpartition("/")[2] for path in paths)
+    sink = next((n for n in names if n.startswith(SINK_PREFIX)), SINK_PREFIX + uuid.uuid4().hex)
+    if others := [path for path in paths if not path.endswith(sink)]:
+        logged = warehouse.spark.read.schema("log_id bigint").parquet(*others)
+        entries = entries.join(logged, "log_id", "left_anti")
+
+    with warehouse.transaction() as transaction:
+        transaction.attach(log, sink, entries.schema)
+    writer = entries.writeStream.format("parquet").option("path", f"{warehouse.root}/{log}/{sink}")
+    run_query(writer, checkpoint_of(warehouse, sink), interval)
 
 
 def stream_change_log(
@@ -28,7 +53,8 @@ def stream_change_log(
     """Write the redacted change log from the feed of row changes, each change once."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     changes = read_stream(spark, source_dir, ROW_CHANGES, files_per_batch)
-    run_stream(warehouse, changes, partial(log_row_changes, warehouse), trail.CHANGE_LOG, interval)
+    entries = trail.feed_entries(audit.change_log(changes))
+    _append_stream(warehouse, entries, interval, CHANGE_LOG, CHANGE_ARCHIVE)
     return trail.logged_changes(warehouse, ROW_CHANGES.name)
 
 
@@ -42,10 +68,6 @@ def stream_login_log(
 ) -> DataFrame:
     """Append every login to the login log once, however late or often it is delivered."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-
-    def publish(events: DataFrame) -> None:
-        trail.LOGIN_LOG.apply(warehouse, login_log(events_of(events, "login")))
-
-    events = read_stream(spark, source_dir, SESSION_EVENTS, files_per_batch)
-    logins = events.where(events.event_type == "login")
-    return run_stream(warehouse, logins, publish, trail.LOGIN_LOG.table, interval)
+    logins = events_of(read_stream(spark, source_dir, SESSION_EVENTS, files_per_batch), "login")
+    _append_stream(warehouse, audit.login_log(logins), interval, LOGIN_LOG.table)
+    return warehouse[LOGIN_LOG.table]

@@ -1,4 +1,4 @@
-"""Feeding the micro-batches of a stream to a function that publishes to the warehouse."""
+"""Running a streaming query whose checkpoint and results are kept in the warehouse."""
 
 from __future__ import annotations
 
@@ -6,42 +6,52 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.sources.readers import empty_table
 from waybill.sources.scratch import materialize, scratch_scope
 from waybill.sources.warehouse import Warehouse
 
 
+def checkpoint_of(warehouse: Warehouse, name: str) -> str:
+    """The folder in which Spark keeps a stream's offsets and state."""
+    return f"{warehouse.root}/_streams/{name}"
+
+
+def run_query(writer: DataStreamWriter, checkpoint: str, interval: timedelta | None) -> None:
+    """Run a query until it has caught up or, with an ``interval``, until it is stopped."""
+    pause = f"{(interval or timedelta(0)).total_seconds()} seconds"
+    query = writer.trigger(processingTime=pause).option("checkpointLocation", checkpoint).start()
+    try:
+        if interval is None:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def run_stream(
     warehouse: Warehouse,
     stream: DataFrame,
-    publish: Callable[[DataFrame], None],
+    publish: Callable[[DataFrame, int], None],
     result: str,
     interval: timedelta | None,
 ) -> DataFrame:
-    """Call ``publish`` on every micro-batch, then return the table ``result`` that it maintains.
+    """Call ``publish`` on every micro-batch and its number, then return the table ``result``.
 
     After a failure Spark delivers the last batch again, so ``publish`` must be idempotent. An
     aggregated stream delivers only the groups that changed.
     """
     spark = warehouse.spark
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         # Read back from files, the batch is computed once and is planned like any other table.
         with scratch_scope(spark):
-            publish(materialize(batch, reader=spark))
+            publish(materialize(batch, reader=spark), batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    if interval is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{interval.total_seconds()} seconds")
-    query = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{result}").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
+    run_query(writer, checkpoint_of(warehouse, result), interval)
     if not warehouse.is_published(result):
-        publish(empty_table(spark, stream.schema.toDDL()))
+        handle(empty_table(spark, stream.schema.toNullable().toDDL()), batch_id=-1)
     return warehouse[result]

@@ -5,29 +5,33 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waybill.operators import registration, tracking
-from waybill.operators.feeds import each_once
+from waybill.operators.feeds import REQUEST_ORDER
 from waybill.operators.keys import last_per_key
+from waybill.operators.verdicts import split
 from waybill.plans import shipping
 from waybill.plans.privacy import client_protection
 from waybill.plans.shipping import REGISTRATIONS, STATUS_CHANGES
-from waybill.sources.catalog import REGISTRATION_REQUESTS, STATUS_REQUESTS
+from waybill.sources.catalog import (
+    CLIENTS,
+    MOVEMENTS,
+    PARCELS,
+    PARTIES,
+    REGISTRATION_REQUESTS,
+    STATUS_REQUESTS,
+)
 from waybill.sources.readers import read_stream
-from waybill.sources.scratch import materialize
 from waybill.sources.warehouse import Transaction, Warehouse
-from waybill.streaming.lookup import BucketedCopy
-from waybill.streaming.runner import run_stream
+from waybill.streaming.judging import JudgedStream, Newest, Seed
 
-CLIENTS_BY_NAME = BucketedCopy(
-    "postal_clients",
-    ["last_name", "first_name"],
-    lambda clients: clients.select("id", *registration.PERSON, "address"),
-)
-PARCELS_BY_NUMBER = BucketedCopy(
-    "parcels", ["tracking_number"], lambda parcels: parcels.select("id", "tracking_number")
+_CLIENT_FACTS = "person string, client_id bigint, version bigint"
+_STATUS = ["tracking_number", "parcel_id", "status_id", "event_timestamp"]
+_STATUS_FACTS = (
+    "tracking_number string, parcel_id bigint, status_id int, event_timestamp timestamp_ntz, "
+    "version bigint"
 )
-NEWEST_SCANS = BucketedCopy("parcel_movements", ["parcel_id"], tracking.latest_status)
 
 
 def stream_register_parcels(
@@ -39,22 +43,37 @@ def stream_register_parcels(
     interval: timedelta | None = None,
     key: bytes | None = None,
 ) -> DataFrame:
-    """Register shipments continuously; a client created by one batch is found by the next."""
+    """Register shipments continuously; a client created by one batch is found by the next.
+
+    The state is each person's client id. If phones are encrypted, it holds only keyed digests.
+    """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     protection = client_protection(warehouse, key, compared=["phone"])
-    taken, find_clients = shipping.taken_numbers(warehouse), CLIENTS_BY_NAME.open(warehouse)
-
-    def step(transaction: Transaction, requests: DataFrame) -> DataFrame:
-        namesakes = find_clients(registration.mentions_in(requests))
-        known = registration.known_people(requests, protection.open(namesakes))
-        return shipping.write_registrations(transaction, requests, known, taken, protection)
-
-    def publish(requests: DataFrame) -> None:
-        REGISTRATIONS.apply(warehouse, each_once(requests), step)
-
+    taken, person = shipping.taken_numbers(warehouse), registration.person_key()
+    if "phone" in protection.columns:
+        person = protection.cipher.digest(person).alias("person")
+
+    def stored_clients() -> DataFrame:
+        clients = protection.open(warehouse[CLIENTS.name])
+        return clients.groupBy(person).agg(F.min("id").alias("client_id"))
+
+    def mentions(requests: DataFrame) -> DataFrame:
+        return registration.mentions_in(requests).select("*", person)
+
+    def judge(transaction: Transaction, requests: DataFrame, facts: DataFrame) -> DataFrame:
+        requests = stream.pending(REGISTRATIONS, requests)
+        people = mentions(requests).select("person", *registration.PERSON).distinct()
+        known = people.join(facts.dropna(subset=["client_id"]), "person")
+        receipts = shipping.write_registrations(transaction, requests, known, taken, protection)
+        transaction.append(REGISTRATIONS.table, receipts)
+        served = mentions(requests).join(split(receipts).accepted, "request_id")
+        found = served.select("person", F.array(*PARTIES)[F.col("party_no")].alias("client_id"))
+        return found.where(F.col("client_id") > warehouse.highest_id(CLIENTS.name)).distinct()
+
+    memory = Newest(_CLIENT_FACTS, "person", ["version"], asked=mentions)
+    stream = JudgedStream(warehouse, [REGISTRATIONS], memory, Seed([CLIENTS.name], stored_clients))
     requests = read_stream(spark, source_dir, REGISTRATION_REQUESTS, files_per_batch)
-    verdicts = run_stream(warehouse, requests, publish, REGISTRATIONS.table, interval)
-    return verdicts.drop("request_time")
+    return stream.run(requests, judge, interval).drop("request_time")
 
 
 def stream_status_changes(
@@ -65,22 +84,31 @@ def stream_status_changes(
     files_per_batch: int | None = None,
     interval: timedelta | None = None,
 ) -> DataFrame:
-    """Apply status changes continuously. A batch reads only the buckets of the parcels it names.
+    """Apply status changes continuously, keeping each parcel's current status as state.
 
-    A request older than its parcel's last accepted one is ``late``.
+    The state starts from the stored history and never expires. A request older than its parcel's
+    last accepted one is ``late``.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    find_parcels, find_scans = PARCELS_BY_NUMBER.open(warehouse), NEWEST_SCANS.open(warehouse)
-
-    def step(transaction: Transaction, requests: DataFrame) -> DataFrame:
-        parcels = materialize(find_parcels(requests))
-        scans = find_scans(parcels.withColumnRenamed("id", "parcel_id"))
-        current = last_per_key(scans, ["parcel_id"], tracking.SCAN_ORDER)
-        return shipping.write_status_changes(transaction, requests, parcels, current)
-
-    def publish(requests: DataFrame) -> None:
-        STATUS_CHANGES.apply(warehouse, each_once(requests), step)
 
+    def stored_statuses() -> DataFrame:
+        by_number = warehouse[PARCELS.name].groupBy("tracking_number")
+        parcels = by_number.agg(F.min("id").alias("parcel_id"))
+        current = tracking.latest_status(warehouse[MOVEMENTS.name])
+        return parcels.join(current, "parcel_id", "left").select(*_STATUS)
+
+    def judge(transaction: Transaction, requests: DataFrame, facts: DataFrame) -> DataFrame:
+        requests = stream.pending(STATUS_CHANGES, requests)
+        parcels = facts.withColumnRenamed("parcel_id", "id")
+        receipts = shipping.write_status_changes(transaction, requests, parcels, facts)
+        transaction.append(STATUS_CHANGES.table, receipts)
+        newest = last_per_key(split(receipts).accepted, ["parcel_id"], REQUEST_ORDER)
+        named = newest.join(facts.select("parcel_id", "tracking_number"), "parcel_id")
+        return named.withColumnRenamed("request_time", "event_timestamp").select(*_STATUS)
+
+    memory = Newest(_STATUS_FACTS, "tracking_number", ["version"])
+    seed = Seed([PARCELS.name, MOVEMENTS.name], stored_statuses)
+    stream = JudgedStream(warehouse, [STATUS_CHANGES], memory, seed)
     requests = read_stream(spark, source_dir, STATUS_REQUESTS, files_per_batch)
-    verdicts = run_stream(warehouse, requests, publish, STATUS_CHANGES.table, interval)
+    verdicts = stream.run(requests, judge, interval)
     return verdicts.select("request_id", "reason", "parcel_id", "status_id")

@@ -8,18 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators import revenue, tracking
+from waybill.operators.keys import last_per_key
 from waybill.sources.catalog import MOVEMENTS, PARCELS
 from waybill.sources.readers import read_stream
 from waybill.sources.warehouse import Warehouse
 from waybill.streaming.runner import run_stream
-from waybill.streaming.state import KeyedTable
-
-# A parcel's count of scans only grows, so it also tells which of the parcel's rows is the newest.
-CURRENT_STATUS = KeyedTable("current_status", ["parcel_id"], order=["scans"])
 
+CURRENT_STATUS = "current_status"
 DEPARTMENT_TOTALS = "department_totals"
 SITE_TOTALS = "site_totals"
 
+# Outdated statuses are dropped once this many batches have been appended.
+MAX_STATUS_FOLDERS = 32
+
+
+def current_statuses(statuses: DataFrame) -> DataFrame:
+    """Each parcel's newest row of ``current_status``. Its count of scans only ever grows."""
+    return last_per_key(statuses, ["parcel_id"], ["scans"])
+
 
 def stream_latest_status(
     spark: SparkSession,
@@ -31,7 +37,7 @@ def stream_latest_status(
 ) -> DataFrame:
     """Keep each parcel's newest scan and number of scans current, in any order of arrival.
 
-    While the job runs, ``CURRENT_STATUS.read(warehouse)`` gives the table.
+    A batch appends only the parcels that it changed, so read the table by :func:`current_statuses`.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     newest = F.max(F.struct(*tracking.SCAN_ORDER, "status_id")).alias("newest")
@@ -44,12 +50,15 @@ def stream_latest_status(
         )
     )
 
-    def publish(changed: DataFrame) -> None:
+    def publish(changed: DataFrame, batch_id: int) -> None:
         with warehouse.transaction() as transaction:
-            CURRENT_STATUS.upsert(transaction, changed)
+            if batch_id and batch_id % MAX_STATUS_FOLDERS == 0:
+                merged = current_statuses(warehouse[CURRENT_STATUS].union(changed))
+                transaction.replace(CURRENT_STATUS, merged)
+            else:
+                transaction.append(CURRENT_STATUS, changed)
 
-    run_stream(warehouse, statuses, publish, CURRENT_STATUS.name, interval)
-    return CURRENT_STATUS.read(warehouse)
+    return current_statuses(run_stream(warehouse, statuses, publish, CURRENT_STATUS, interval))
 
 
 def stream_department_financials(
@@ -67,7 +76,7 @@ def stream_department_financials(
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     departments, key = warehouse["departments"], ["departure_department_id"]
 
-    def publish(changed: DataFrame) -> None:
+    def publish(changed: DataFrame, _batch_id: int) -> None:
         totals = changed
         if warehouse.is_published(DEPARTMENT_TOTALS):
             totals = warehouse[DEPARTMENT_TOTALS].join(changed, key, "left_anti").union(changed)
