@@ -37,7 +37,7 @@ def test_too_little_room_is_refused():
 
 def test_ten_thousand_shards_are_planned_in_seconds_and_move_only_their_surplus():
     sizes = np.random.default_rng(0).integers(1, 2 * 10**10, 10_000).tolist()
-    files = [sharding.ShardFile(shard, f"file {shard}", 1, size) for shard, size in enumerate(sizes)]
+    files = [sharding.ShardFile(n, f"file {n}", 1, size) for n, size in enumerate(sizes)]
     began = time.process_time()
     blocks = sharding.plan_blocks(files, sharding.plan_transfers(files, [1] * 12_000))
     assert time.process_time() - began < 10 and len(blocks) < 3 * 12_000

@@ -1,7 +1,7 @@
 """From the seeds that two word sequences share to the passages that they share.
 
-An anchor is a seed's position in the target and in the source. Anchors are chained where both
-positions rise, and each chain is then aligned word by word.
+Anchors are chained where their positions rise in both the target and the source, and each chain is
+then aligned word by word.
 """
 
 from __future__ import annotations
@@ -10,49 +10,43 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice, product
 from typing import NamedTuple
 
-Anchor = tuple[int, int]
-
 
 @dataclass(frozen=True)
 class PassageRules:
     """A passage has ``min_words`` or more, and at most one edit per ``words_per_edit``.
 
-    The first search uses the least of every ``seed_spacing`` seeds of ``seed_words``; the last uses
-    every seed of :attr:`sure_words`. In a chain each seed earns ``seed_words``, and each word
-    between two seeds, on either side, costs ``gap_cost``. Seeds more than ``max_gap`` words apart
-    are never in one chain.
+    In a chain each anchor earns its words, and each word between two anchors, on either side, costs
+    ``gap_cost``. Anchors more than ``max_gap`` words apart are never in one chain.
     """
 
     min_words: int = 50
     words_per_edit: int = 5
-    seed_words: int = 8
-    seed_spacing: int = 12
     gap_cost: float = 0.1
     max_gap: int = 64
 
     def __post_init__(self) -> None:
-        if self.seed_words + self.seed_spacing - 1 > self.min_words:
-            raise ValueError("a passage of min_words must be sure to hold a seed")
+        if self.min_words < 1 or self.words_per_edit < 2:
+            raise ValueError("a passage must have words, and more of them than edits")
 
-    def _worst_cases(self) -> Iterator[tuple[int, int]]:
-        """The shortest lengths of a passage, each with the most edits that it may have."""
-        for length in range(self.min_words, self.min_words + self.words_per_edit):
-            yield length, length // self.words_per_edit
+    @cached_property
+    def seed_words(self) -> int:
+        """So many words in a row are unchanged in every passage, wherever its edits fall."""
+        lengths = range(self.min_words, self.min_words + self.words_per_edit)
+        return min(length // (length // self.words_per_edit + 1) for length in lengths)
 
     @property
-    def sure_words(self) -> int:
-        """So many words in a row are unchanged in every passage, wherever its edits fall."""
-        runs = (length // (edits + 1) for length, edits in self._worst_cases())
-        return max(1, min(self.seed_words, *runs))
+    def shortest_source(self) -> int:
+        """The fewest words that a passage can repeat, if all its edits are insertions."""
+        return self.min_words - self.min_words // self.words_per_edit
 
     @property
-    def sure_seeds(self) -> int:
-        """So many seeds of ``sure_words`` are unchanged in every passage."""
-        width = self.sure_words
-        return min(length + 1 - width * (edits + 1) for length, edits in self._worst_cases())
+    def least_cover(self) -> int:
+        """So many words of a passage lie in unchanged seeds, unless its edits are contrived."""
+        return 2 * self.min_words // 5
 
     @property
     def reach(self) -> int:
@@ -60,6 +54,14 @@ class PassageRules:
         return 2 * self.min_words + self.max_gap
 
 
+class Anchor(NamedTuple):
+    """A run of shared seeds: where it starts in the target and the source, and its words."""
+
+    target: int
+    source: int
+    words: int
+
+
 class Passage(NamedTuple):
     """Half-open word ranges of the target and the source, and the edits between them."""
 
@@ -70,6 +72,24 @@ class Passage(NamedTuple):
     edits: int
 
 
+def longest_anchors(anchors: Sequence[Anchor]) -> list[Anchor]:
+    """Join the anchors that continue one another, and drop those whose words another one has."""
+    joined: list[Anchor] = []
+    for anchor in sorted(anchors, key=lambda a: (a.source - a.target, a.target)):
+        last = joined[-1] if joined else None
+        if last and 0 <= anchor.target - last.target == anchor.source - last.source <= last.words:
+            words = max(last.words, anchor.target - last.target + anchor.words)
+            joined[-1] = Anchor(last.target, last.source, words)
+        else:
+            joined.append(anchor)
+    kept, reached = [], 0
+    for anchor in sorted(joined, key=lambda a: (a.target, -a.words)):
+        if anchor.target + anchor.words > reached:
+            kept.append(anchor)
+            reached = anchor.target + anchor.words
+    return kept
+
+
 def chain_anchors(anchors: Sequence[Anchor], rules: PassageRules) -> list[list[Anchor]]:
     """Part anchors into collinear chains, best first.
 
@@ -77,20 +97,20 @@ def chain_anchors(anchors: Sequence[Anchor], rules: PassageRules) -> list[list[A
     maximum over source positions. A Fenwick tree finds it in logarithmic time.
     """
     # Falling source positions keep two anchors of one target position out of the same chain.
-    anchors = sorted(anchors, key=lambda anchor: (anchor[0], -anchor[1]))
-    sources = sorted({source for _, source in anchors})
+    anchors = sorted(anchors, key=lambda anchor: (anchor.target, -anchor.source))
+    sources = sorted({anchor.source for anchor in anchors})
     nothing = (0.0, -1)
     tree = [nothing] * (len(sources) + 1)
     scores, predecessors = [], []
-    for index, (target, source) in enumerate(anchors):
+    for index, (target, source, words) in enumerate(anchors):
         rank, toll = bisect_left(sources, source), rules.gap_cost * (target + source)
         best, node = nothing, rank
         while node:
             best = max(best, tree[node])
             node &= node - 1
-        scores.append(rules.seed_words + max(best[0] - toll, 0))
+        scores.append(words + max(best[0] - toll, 0))
         predecessors.append(best[1] if best[0] > toll else -1)
-        offer, node = (scores[-1] + toll, index), rank + 1
+        offer, node = (scores[-1] + toll + 2 * words * rules.gap_cost, index), rank + 1
         while node < len(tree) and tree[node] < offer:
             tree[node] = offer
             node += node & -node
@@ -98,18 +118,19 @@ def chain_anchors(anchors: Sequence[Anchor], rules: PassageRules) -> list[list[A
     chains, free = [], set(range(len(anchors)))
     for index in sorted(free, key=scores.__getitem__, reverse=True):
         chain: list[Anchor] = []
-        while index in free:
-            target, source = anchors[index]
-            if chain and max(chain[-1][0] - target, chain[-1][1] - source) > rules.max_gap:
-                break
+        while index in free and not (chain and _gap(anchors[index], chain[-1]) > rules.max_gap):
             free.remove(index)
-            chain.append((target, source))
+            chain.append(anchors[index])
             index = predecessors[index]
         if chain:
             chains.append(chain[::-1])
     return chains
 
 
+def _gap(anchor: Anchor, following: Anchor) -> int:
+    return max(following.target - anchor.target, following.source - anchor.source) - anchor.words
+
+
 def _agreement(target: Sequence, source: Sequence, at: int, source_at: int) -> int:
     """How many words agree from the two positions on."""
     length, limit = 0, min(len(target) - at, len(source) - source_at)
@@ -207,7 +228,7 @@ def _extended(target: list, source: list, core: Passage, rules: PassageRules) ->
 def _exact_blocks(target: list, source: list, chain: Sequence[Anchor]) -> Iterator[Passage]:
     """Each anchor grown to the longest stretch of equal words around it."""
     block, backwards = Passage(0, 0, 0, 0, 0), (target[::-1], source[::-1])
-    for at, source_at in chain:
+    for at, source_at, _ in chain:
         if at >= block.end or source_at - at != block.source_end - block.end:
             left = _agreement(*backwards, len(target) - at, len(source) - source_at)
             right = _agreement(target, source, at, source_at)

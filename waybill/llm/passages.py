@@ -1,18 +1,16 @@
 """Removing passages that an earlier document already has, even with small changes.
 
-Documents are joined on minimizer seeds. Each later occurrence of a seed is matched only to the
-seed's first one, so a passage that a third of the corpus shares costs one match per occurrence.
-The matches of two documents are chained and aligned (:mod:`waybill.llm.chaining`), and only the
-words around a chain travel to the task that aligns it.
-
-A passage pieced together from common phrases can have all its seeds matched elsewhere. A second
-search therefore takes the few stretches of that kind and uses each as one long seed. With it,
-every verbatim repeat of ``min_words`` from an earlier document is found.
-
-Edits can spoil all of those seeds. The last search, for the words that are still uncut, therefore
-takes a seed at every word, and one so short that the edits a passage may have leave several whole.
-Here a seed meets all its earlier occurrences, so no piece of a passage can hide the true source.
-Common seeds meet in twos, a passage's length apart: to share one stock line makes no pair.
+There is a seed at every word, so short that the edits a passage may have leave several whole. The
+seeds that documents share are gathered into phrases (:mod:`waybill.llm.phrases`) and joined. The
+matches of two documents are chained and aligned (:mod:`waybill.llm.chaining`), and only the words
+around a chain travel to the task that aligns it.
+
+Each occurrence of a phrase is first matched to the phrase's first one, so a passage that a third of
+the corpus shares costs one match per occurrence. Seeds of a whole passage's length take part, and
+so every verbatim repeat is found here. An edited passage can still hide, if each of its phrases
+first occurs in some shorter piece. The phrases that remain uncut are therefore joined again, in
+twos and then in threes (:mod:`waybill.llm.frames`), the last time with all that can be a source.
+How often a seed occurs never decides whether it is searched.
 
 What a document repeats within itself is searched only at its first place, and is cut everywhere if
 it is cut there. A line that is repeated a thousand times thus costs no more than a few.
@@ -20,8 +18,10 @@ it is cut there. A line that is repeated a thousand times thus costs no more tha
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from functools import reduce
+from itertools import islice, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -29,308 +29,84 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.chaining import Passage, PassageRules, align_chains, chain_anchors
-from waybill.llm.cluster import share, workspace
-from waybill.llm.documents import KEY, broadcast_if_few, doc_id, doc_key, doc_text, id_from_key
-from waybill.llm.recurrence import may_recur, recurring
-from waybill.llm.texts import (
-    Words,
-    binary_rows,
-    chunks,
-    offsets_of,
-    run_indices,
-    run_sums,
-    scramble,
-    text_function,
-    window_hashes,
+from waybill.llm import frames
+from waybill.llm.chaining import (
+    Anchor,
+    Passage,
+    PassageRules,
+    align_chains,
+    chain_anchors,
+    longest_anchors,
 )
-from waybill.operators.keys import join_aggregate
+from waybill.llm.cluster import workspace
+from waybill.llm.documents import KEY, broadcast_if_few, doc_id, doc_key, doc_text, id_from_key
+from waybill.llm.phrases import CODE, coded_documents, shared_phrases
+from waybill.llm.texts import Words, binary_rows, chunks, offsets_of, run_sums, window_hashes
 from waybill.sources.scratch import materialize
 
 _SOURCE_KEY = ["source_id", "source_hash"]
 _PAIR = [*KEY, *_SOURCE_KEY]
-_SEED = [*KEY, "position", "seed"]
-_CODE = np.dtype("<u4")
+_EXCERPTS = ["first", "last", "source_first", "source_last"]
 
-# A seed with more occurrences than this is common, and is joined together with a second one.
-_COMMON_ABOVE = 16
-# A task finds the partners of this many common seeds at a time.
-_SEEDS_AT_ONCE = 4096
+# About one long seed in so many words is matched ahead of all others. That only saves work.
+_SCOUT_SPACING = 16
 
 
 def _bigints(names: list[str]) -> str:
     return ", ".join(f"{name} bigint" for name in names)
 
 
-def _word_codes(texts: pa.Array) -> pa.Array:
-    """Each text as a 32-bit hash per word."""
-    words = Words.split(texts)
-    return binary_rows(words.hashes().astype(_CODE), words.offsets)
-
-
-def minimizers(codes: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
-    """The seed at each word; and for each ``seed_spacing`` seeds in a row, where the least is."""
-    seeds = window_hashes(codes.astype(np.uint64), rules.seed_words)
-    least, covered = seeds << 32 | np.arange(len(seeds), dtype=np.uint64), 1
-    while covered < rules.seed_spacing:
-        step = min(covered, rules.seed_spacing - covered)
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
-    return seeds.view(np.int64), least.astype(np.uint32).astype(np.int64)
-
-
-def _first_windows(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each distinct run of ``width`` words, and where it first starts."""
-    hashes = window_hashes(codes.astype(np.uint64), width).view(np.int64)
-    return np.unique(hashes, return_index=True)
-
-
-def _in_first_windows(codes: np.ndarray, seed_words: int, rules: PassageRules) -> np.ndarray:
-    """Which seeds of a text lie in a run of ``min_words`` that the text has not had before."""
-    _, at = _first_windows(codes, rules.min_words)
-    return _inside(at, at + rules.min_words - seed_words + 1, len(codes))
-
-
-def _short_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    span = rules.seed_words + rules.seed_spacing - 1
-
-    def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            words = Words.split(chunk["text"])
-            codes, rows = words.hashes().astype(_CODE), words.text_numbers()
-            seeds, least = minimizers(codes, rules)
-            least = least[rows[: len(least)] == rows[span - 1 :]]
-            chosen = least[np.diff(least, prepend=-1) > 0]
-
-            is_first = np.ones(len(codes), bool)
-            own_seeds = seeds[chosen] + rows[chosen]
-            _, firsts, uses = np.unique(own_seeds, return_index=True, return_counts=True)
-            for row in np.unique(rows[chosen[firsts[uses > 1]]]):
-                start, end = words.offsets[row : row + 2]
-                is_first[start:end] = _in_first_windows(codes[start:end], rules.seed_words, rules)
-            chosen = chosen[is_first[chosen]]
-            yield (
-                chunk.select(KEY)
-                .take(rows[chosen])
-                .append_column("position", pa.array(chosen - words.offsets[rows[chosen]]))
-                .append_column("seed", pa.array(seeds[chosen]))
-            )
-
-    return texts.mapInArrow(sow, _bigints(_SEED))
-
-
-def _long_seeds(
-    coded: DataFrame, matches: DataFrame, found: DataFrame, rules: PassageRules
-) -> DataFrame:
-    """A seed for each ``min_words`` whose short seeds were all seen before, though not together."""
-    minimizers_inside = rules.min_words - rules.seed_words - rules.seed_spacing + 2
-    matched = (
-        matches.groupBy(*KEY)
-        .agg(F.collect_set("position").alias("matched"))
-        .where(F.size("matched") * rules.seed_spacing >= minimizers_inside)
-    )
-    verbatim = found.where("edits = 0").groupBy(*KEY).agg(_spans().alias("verbatim"))
-
-    def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, column="codes"):
-            sown = []
-            for doc in chunk.to_pylist():
-                codes = np.frombuffer(doc["codes"], _CODE)
-                is_new = np.ones(len(codes), bool)
-                is_new[doc["matched"]] = False
-                new_before = offsets_of(is_new[minimizers(codes, rules)[1]])
-                doubtful = new_before[minimizers_inside:] == new_before[:-minimizers_inside]
-                for start, end in doc["verbatim"] or ():
-                    doubtful[start : end - rules.min_words + 1] = False
-                if doubtful.any():
-                    seeds, at = _first_windows(codes, rules.min_words)
-                    columns = np.broadcast_arrays(*map(doc.get, KEY), at, seeds)
-                    sown.append(np.array(columns)[:, doubtful[at]])
-            if sown:
-                yield pa.record_batch(list(np.hstack(sown)), _SEED)
-
-    return coded.join(matched, KEY).join(verbatim, KEY, "left").mapInArrow(sow, _bigints(_SEED))
-
-
-def _matches(seeds: DataFrame) -> DataFrame:
-    """Every occurrence of a seed but the first, with the first as its source."""
-    seeds = materialize(seeds)
-    repeated = materialize(seeds.groupBy("seed").count().where("count > 1").select("seed"))
-    occurrences = materialize(seeds.join(repeated.hint("shuffle_hash"), "seed", "left_semi"))
-    place = F.struct(*KEY, "position")
-    firsts = occurrences.groupBy("seed").agg(F.min(place).alias("first"))
-    later = join_aggregate(occurrences, firsts, "seed", "inner").where(place != F.col("first"))
-    return materialize(
-        later.select(*KEY, "position", "first.*").toDF(
-            *KEY, "position", *_SOURCE_KEY, "source_position"
-        )
-    )
-
-
-def _cut_marks(words: Words, cuts: pa.Array, rules: PassageRules) -> list[np.ndarray]:
-    """Which seeds touch a cut, which are near one, and which lie deep inside a verbatim one."""
-    n_cuts, gap = cuts.value_lengths().fill_null(0), rules.max_gap
-    first, last = np.repeat(words.offsets[:-1], n_cuts), np.repeat(words.offsets[1:], n_cuts)
-    starts, ends, edits = cuts.flatten().flatten().to_numpy().reshape(-1, 3).T
-    starts, ends = starts + first, ends + first
-    inner = starts + rules.reach * (starts > first), ends - rules.reach * (ends < last)
-    ranges = (
-        (np.maximum(first, starts - rules.sure_words + 1), ends),
-        (np.maximum(first, starts - gap), np.minimum(last, ends + gap)),
-        np.compress((edits == 0) & (inner[0] < inner[1]), inner, axis=1),
-    )
-    return [_inside(*bounds, len(words.starts)) for bounds in ranges]
-
-
-def _every_seed(chunk: pa.RecordBatch, rules: PassageRules) -> dict[str, np.ndarray]:
-    """The seed of ``sure_words`` at each word. Inside a verbatim copy, its source's stand in."""
-    words, width = Words.split(chunk["text"]), rules.sure_words
-    codes, rows = words.hashes().astype(_CODE), words.text_numbers()
-    seeds = window_hashes(scramble(codes.astype(np.uint64)), width).view(np.int64)
-    is_cut, near_cut, is_copy = _cut_marks(words, chunk["cuts"], rules)
-
-    own_seeds = np.sort(rows[: len(seeds)] << 32 | seeds.astype(np.uint32))
-    repeats = np.bincount(own_seeds[1:][np.diff(own_seeds) == 0] >> 32)
-    for row in np.flatnonzero(repeats > rules.min_words - width):
-        start, end = words.offsets[row : row + 2]
-        is_copy[start:end] |= ~_in_first_windows(codes[start:end], width, rules)
-
-    at = np.flatnonzero((rows[: len(seeds)] == rows[width - 1 :]) & ~is_copy[: len(seeds)])
-    places = {"row": rows[at], "position": at - words.offsets[rows[at]]}
-    return {**places, "seed": seeds[at], "uncut": ~is_cut[at], "near_cut": near_cut[at]}
-
-
-def _dense_seeds(texts: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each seed of ``sure_words`` that may recur, whether it is ``uncut`` and if ``near_cut``."""
-    cuts = found.groupBy(*KEY).agg(F.collect_set(F.array("start", "end", "edits")).alias("cuts"))
-    marked = texts.join(broadcast_if_few(cuts, found.count()), KEY, "left")
-    bitmap = recurring(marked, lambda chunk: _every_seed(chunk, rules)["seed"])
-    known = share(texts.sparkSession, bitmap)
-
-    def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            seeds = _every_seed(chunk, rules)
-            wanted = may_recur(seeds["seed"], known.value)
-            keys = chunk.select(KEY).take(seeds.pop("row")[wanted]).columns
-            columns = (column[wanted] for column in seeds.values())
-            yield pa.record_batch([*keys, *columns], [*KEY, *seeds])
-
-    return marked.mapInArrow(sow, f"{_bigints(_SEED)}, uncut boolean, near_cut boolean")
-
-
-def _shared_seeds(seeds: DataFrame) -> DataFrame:
-    """The occurrences that can be either side of an uncut match, and if they are ``common``."""
-    key_id, uncut = F.col("key_id"), F.col("uncut")
-    uncut_in = F.when(uncut, F.xxhash64(*KEY))
-    with workspace(seeds.sparkSession) as keep:
-        seeds = materialize(seeds)
-        uses = seeds.groupBy("seed").agg(
-            (F.count("*") > _COMMON_ABOVE).alias("common"),
-            (F.min(uncut_in) < F.max(uncut_in)).alias("uncut_in_several"),
-            F.min(F.when(~uncut, key_id)).alias("first_cut"),
-            F.max(F.when(uncut, key_id)).alias("last_uncut"),
-        )
-        wanted = uses.where("uncut_in_several OR first_cut <= last_uncut")
-        wanted = materialize(wanted.select("seed", "common", "last_uncut"))
-        shared = seeds.join(wanted.hint("shuffle_hash"), "seed").where("key_id <= last_uncut")
-        return keep(shared.drop("last_uncut"))
-
-
-def _join_keys(shared: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each rare seed, and each two common ones that could span a passage, as one ``seed``.
-
-    ``unseen`` is how many seeds nearby could be shared without a match of their own.
-    """
-    width, per_edit = rules.sure_words, rules.words_per_edit
-    nearest = rules.min_words - width
-    farthest = nearest + rules.max_gap
-    # Insertions and deletions change the distance on the source's side.
-    source_nearest = max(0, nearest - rules.min_words // per_edit)
-    source_farthest = farthest + (farthest + width) // per_edit
-    fields = ["position", "seed", "uncut", "near_cut", "common"]
-
-    def keys_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        rows = np.repeat(np.arange(batch.num_rows), batch["seeds"].value_lengths())
-        positions, seeds, uncut, near_cut, is_common = (
-            field.to_numpy(zero_copy_only=False) for field in batch["seeds"].flatten().flatten()
-        )
-        places, common = (rows << 32) + positions, np.flatnonzero(is_common)
-        commons_before = places[common].searchsorted
-        unseen = commons_before(places + rules.reach) - commons_before(places - rules.reach)
-
-        def keyed(at: np.ndarray, keys: np.ndarray, is_uncut: np.ndarray) -> pa.RecordBatch:
-            owners = batch.select(KEY).take(rows[at]).columns
-            columns = [*owners, positions[at], keys, unseen[at], is_uncut, near_cut[at]]
-            return pa.record_batch(columns, [*_SEED, "unseen", "uncut", "near_cut"])
-
-        rare = np.flatnonzero(~is_common)
-        yield keyed(rare, seeds[rare], uncut[rare])
-        for ranks in np.array_split(np.arange(len(common)), len(common) // _SEEDS_AT_ONCE + 1):
-            starts = commons_before(places[common[ranks]] + source_nearest)
-            counts = commons_before(places[common[ranks]] + source_farthest + 1) - starts
-            at, partner = np.repeat(common[ranks], counts), common[run_indices(starts, counts)]
-            distance = places[partner] - places[at]
-            spans = (nearest <= distance) & (distance <= farthest)
-            yield keyed(at, seeds[at] * 3 + seeds[partner], spans & uncut[at] & uncut[partner])
-
-    by_document = shared.groupBy(*KEY).agg(
-        F.sort_array(F.collect_set(F.struct(*fields))).alias("seeds")
-    )
-    return by_document.mapInArrow(
-        lambda batches: (keys for batch in batches for keys in keys_of(batch)),
-        f"{_bigints([*_SEED, 'unseen'])}, uncut boolean, near_cut boolean",
-    )
+def _first_places(phrases: DataFrame) -> DataFrame:
+    """Each recurring ``seed`` with its first place, as ``source``, and its number of ``uses``."""
+    totals = F.min(frames.place()).alias("source"), F.count("*").alias("uses")
+    return materialize(phrases.groupBy("seed").agg(*totals).where("uses > 1"))
 
 
-def _dense_matches(seeds: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each uncut seed with all its earlier occurrences, where two documents may share enough."""
-    keys = materialize(_join_keys(_shared_seeds(seeds), rules).distinct())
-    sources = keys.select(*_SEED, "unseen").toDF(
-        *_SOURCE_KEY, "source_position", "seed", "source_unseen"
-    )
-    own_id, own_hash, source_id, source_hash = map(F.col, _PAIR)
-    is_earlier = (source_id < own_id) | (source_id == own_id) & (source_hash < own_hash)
-    lacking = rules.sure_seeds - F.least("unseen", "source_unseen")
-    needed = F.when(F.col("near_cut"), 1).otherwise(lacking).alias("anchors_needed")
-    pairs = keys.where("uncut").join(sources, "seed").where(is_earlier)
-    return pairs.select(*_PAIR, "position", "source_position", needed).distinct()
+def _matches(phrases: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Those of the phrases that an earlier document has, with their :func:`_first_places`."""
+    is_later = F.array(*KEY) != F.array(*(f"source.{name}" for name in KEY))
+    return phrases.join(firsts, "seed").where(is_later)
 
 
-def _chains(matches: DataFrame, rules: PassageRules, needed: Column | int = 1) -> DataFrame:
-    """The chains of each two documents that have the ``needed`` anchors.
+def _stretches(anchors: list[Anchor], least_cover: int, rules: PassageRules) -> Iterator[tuple]:
+    """The chains of two documents, gathered where they start close together.
 
-    Chains that start close together share a row: their anchors' positions on both sides, end to
-    end, and the ``sizes`` that part them.
+    Each stretch is the range of words to align on either side, the chains' anchors within those
+    ranges end to end, and the sizes that part them.
     """
-    anchor = F.shiftleft("position", 32) + F.col("source_position")
-    fewest = F.min(F.lit(needed))
+    by_start = defaultdict(list)
+    for chain in chain_anchors(longest_anchors(anchors), rules):
+        if sum(anchor.words for anchor in chain) >= least_cover:
+            by_start[chain[0].target // rules.reach, chain[0].source // rules.reach].append(chain)
+    for chains in by_start.values():
+        near, bounds = [anchor for chain in chains for anchor in chain], []
+        for side in (0, 1):
+            bounds.append(max(0, min(anchor[side] for anchor in near) - rules.reach))
+            bounds.append(max(anchor[side] + anchor.words for anchor in near) + rules.reach)
+        moved = [n for a in near for n in (a.target - bounds[0], a.source - bounds[2], a.words)]
+        yield *bounds, moved, list(map(len, chains))
+
+
+def _chains(matches: DataFrame, rules: PassageRules, least_cover: int = 0) -> DataFrame:
+    """The :func:`_stretches` of each two documents, from chains of ``least_cover`` words."""
+    source_key = (F.col("source")[name].alias(own) for name, own in zip(KEY, _SOURCE_KEY))
+    anchors = F.flatten(F.collect_set(F.array("position", "source.position", "words")))
     pairs = (
-        matches.where(F.array(*KEY) != F.array(*_SOURCE_KEY))
-        .groupBy(*_PAIR)
-        .agg(F.sort_array(F.collect_set(anchor)).alias("anchors"), fewest.alias("needed"))
-        .where("size(anchors) >= needed")
+        matches.groupBy(*KEY, *source_key)
+        .agg(anchors.alias("anchors"), F.sum("words").alias("cover"))
+        .where(F.col("cover") >= least_cover)
     )
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, targets, sources, sizes = [], [], [], []
-            for row, packed in enumerate(batch["anchors"]):
-                anchors = [divmod(anchor, 2**32) for anchor in packed.values.to_numpy().tolist()]
-                by_start: dict[tuple, list] = {}
-                for links in chain_anchors(anchors, rules):
-                    area = tuple(at // rules.reach for at in links[0])
-                    by_start.setdefault(area, []).append(links)
-                for near in by_start.values():
-                    at, source_at = np.concatenate(near, dtype=np.int32).T.copy()
-                    rows.append(row)
-                    targets.append(at)
-                    sources.append(source_at)
-                    sizes.append(list(map(len, near)))
+            rows = []
+            for *pair, listed in zip(*batch.select(_PAIR).to_pydict().values(), batch["anchors"]):
+                own = list(starmap(Anchor, listed.values.to_numpy().reshape(-1, 3).tolist()))
+                rows += [(*pair, *stretch) for stretch in _stretches(own, least_cover, rules)]
             if rows:
-                chained = [*batch.select(_PAIR).take(rows).columns, targets, sources, sizes]
-                yield pa.record_batch(chained, [*_PAIR, "at", "source_at", "sizes"])
+                yield pa.record_batch(list(zip(*rows)), [*_PAIR, *_EXCERPTS, "anchors", "sizes"])
 
-    columns = f"{_bigints(_PAIR)}, at array<int>, source_at array<int>, sizes array<bigint>"
+    columns = f"{_bigints([*_PAIR, *_EXCERPTS])}, anchors array<bigint>, sizes array<bigint>"
     return materialize(pairs.mapInArrow(chain, columns))
 
 
@@ -346,69 +122,84 @@ def _may_hold_passage(target: np.ndarray, source: np.ndarray, rules: PassageRule
     return bool((at_ends + 2 >= np.minimum.accumulate(credit[: len(at_ends)])).any())
 
 
-def _coded(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The word ``codes`` of the documents on either side of the pairs."""
-    involved = materialize(pairs.select(*KEY).union(pairs.select(*_SOURCE_KEY)).distinct())
-    return materialize(
-        texts.join(broadcast_if_few(involved), KEY, "left_semi")
-        .select(*KEY, text_function(_word_codes, "binary")("text").alias("codes"))
-        .distinct()
-    )
+def _codes_of(coded: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
+    """The word ``codes`` of the documents with the stored keys, which are ``count`` if known."""
+    return coded.join(broadcast_if_few(keys, count), KEY, "left_semi").select(*KEY, "codes")
 
 
 def _aligned(chains: DataFrame, coded: DataFrame, rules: PassageRules) -> DataFrame:
-    """The passages along the chains, found in the words from just before each to just after."""
-    for side, key in (("", KEY), ("source_", _SOURCE_KEY)):
-        first = F.greatest(F.array_min(f"{side}at") - rules.reach, F.lit(0))
-        length = F.array_max(f"{side}at") + rules.seed_words + rules.reach - first
-        excerpt = F.col("codes").substr(first * _CODE.itemsize + 1, length * _CODE.itemsize)
-        chains = chains.join(coded.toDF(*key, "codes"), key).select(
-            *chains.columns, first.alias(f"{side}first"), excerpt.alias(f"{side}excerpt")
-        )
-
-    def passages_of(chain: dict) -> Iterator[tuple]:
-        first, source_first = chain["first"], chain["source_first"]
-        target, source = (np.frombuffer(chain[f"{side}excerpt"], _CODE) for side in ("", "source_"))
+    """The passages along the chains, found in the words from just before each to just after.
+
+    The target's words are fetched last, so that the copies of one source are aligned far apart.
+    """
+    rows, count = chains, chains.count()
+    for side, key in (("source_", _SOURCE_KEY), ("", KEY)):
+        first, last = (F.col(f"{side}{end}") * CODE.itemsize for end in ("first", "last"))
+        excerpt = F.col("codes").substr(first + 1, last - first).alias(f"{side}excerpt")
+        codes = _codes_of(coded, chains.select(*key).toDF(*KEY), count).toDF(*key, "codes")
+        rows = rows.join(codes, key).select(*rows.columns, excerpt)
+
+    def passages_of(row: dict) -> Iterator[tuple]:
+        target, source = (np.frombuffer(row[f"{side}excerpt"], CODE) for side in ("", "source_"))
         if not _may_hold_passage(target, source, rules):
             return
-        anchors = ((a - first, b - source_first) for a, b in zip(chain["at"], chain["source_at"]))
-        near = [list(islice(anchors, size)) for size in chain["sizes"]]
+        anchors = map(Anchor, *(row["anchors"][field::3] for field in range(3)))
+        near = [list(islice(anchors, size)) for size in row["sizes"]]
+        shifts = (row["first"], row["first"], row["source_first"], row["source_first"], 0)
         for passage in align_chains(target.tolist(), source.tolist(), near, rules):
-            shifts = (first, first, source_first, source_first, 0)
-            yield *map(chain.get, _PAIR), *map(sum, zip(passage, shifts))
+            yield *map(row.get, _PAIR), *map(sum, zip(passage, shifts))
 
     columns = [*_PAIR, *Passage._fields]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, column="excerpt"):
-            if rows := [row for chain in chunk.to_pylist() for row in passages_of(chain)]:
-                yield pa.record_batch(list(zip(*rows)), columns)
+            if found := [passage for row in chunk.to_pylist() for passage in passages_of(row)]:
+                yield pa.record_batch(list(zip(*found)), columns)
 
-    return materialize(chains.mapInArrow(align, _bigints(columns)))
+    return materialize(rows.mapInArrow(align, _bigints(columns)))
 
 
 def _spans() -> Column:
     return F.sort_array(F.collect_set(F.array("start", "end")))
 
 
-def _find_sparsely(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """All verbatim passages, and the edited ones that a minimizer leads to."""
-    with workspace(texts.sparkSession) as keep:
-        matches = _matches(_short_seeds(texts, rules))
-        coded = _coded(texts, matches)
-        found = _aligned(_chains(matches, rules), coded, rules)
-        long_matches = _matches(_long_seeds(coded, matches, found, rules))
-        return keep(found.union(_aligned(_chains(long_matches, rules), coded, rules)))
+def _outside(phrases: DataFrame, passages: DataFrame) -> DataFrame:
+    """The phrases that do not lie wholly in one of the passages."""
+    cuts = passages.select(*KEY, "start", "end").toDF("cut_id", "cut_hash", "start", "end")
+    is_cut = "key_id = cut_id AND key_hash = cut_hash AND position BETWEEN start AND end - words"
+    return phrases.join(broadcast_if_few(cuts), F.expr(is_cut), "left_anti")
+
+
+def _search(shared: DataFrame, coded: DataFrame, rules: PassageRules) -> Iterator[DataFrame]:
+    """The passages, search by search. Each takes only the phrases that those before left uncut."""
+
+    def passages(matches: DataFrame, least_cover: int = 0) -> DataFrame:
+        return _aligned(_chains(matches, rules, least_cover), coded, rules)
+
+    # Among near copies every seed forks, but a few long ones are enough to align them whole.
+    firsts, extra_words = _first_places(shared), F.col("words") - rules.min_words
+    scouts = shared.where(F.col("is_long") & (F.pmod("seed", F.lit(_SCOUT_SPACING)) <= extra_words))
+    yield (found := passages(_matches(scouts, firsts)))
+
+    uncut = materialize(_matches(_outside(shared, found), firsts))
+    yield (found := passages(uncut, rules.least_cover))
+
+    phrases, uncut = shared.where("NOT is_long"), _outside(uncut.where("NOT is_long"), found)
+    if not (paired := frames.first_sources(uncut, phrases, rules)).isEmpty():
+        yield (found := passages(frames.anchors(paired, rules)))
+        paired = frames.remaining_sources(_outside(uncut, found), phrases, paired, rules)
+        yield passages(frames.anchors(paired, rules))
 
 
 def _find(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    texts = docs.select(*doc_key(), doc_text())
-    with workspace(docs.sparkSession) as keep:
-        found = _find_sparsely(texts, rules)
-        with workspace(docs.sparkSession) as keep_chains:
-            matches = _dense_matches(_dense_seeds(texts, found, rules), rules)
-            chains = keep_chains(_chains(matches, rules, F.col("anchors_needed")))
-        return keep(found.union(_aligned(chains, _coded(texts, chains), rules)).distinct())
+    spark = docs.sparkSession
+    with workspace(spark) as keep:
+        with workspace(spark) as keep_shared:
+            everything = materialize(coded_documents(docs.select(*doc_key(), doc_text()), rules))
+            shared = keep_shared(shared_phrases(everything, rules))
+            involved = materialize(shared.select(*KEY).distinct())
+            coded = keep_shared(_codes_of(everything, involved).distinct())
+        return keep(reduce(DataFrame.union, _search(shared, coded, rules)).distinct())
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
