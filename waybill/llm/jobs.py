@@ -116,12 +116,19 @@ def cut_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return passages.passage_report(read(spark, source_dir))
 
 
+def training_pieces(
+    docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """The token ids of ``docs``, in pieces that each fit into a training sequence."""
+    path = tokenizer or tokenizer_file("word_bpe_49k.json")
+    return packing.cut_pieces(docs, load_encoder(docs.sparkSession, path, end_id), capacity)
+
+
 def packing_layout(
     docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
     """The place of each piece of ``docs`` in the packed sequences, with a checksum of its ids."""
-    path = tokenizer or tokenizer_file("word_bpe_49k.json")
-    pieces = packing.cut_pieces(docs, load_encoder(docs.sparkSession, path, end_id), capacity)
+    pieces = training_pieces(docs, tokenizer, end_id, capacity)
     digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.place_pieces(digested, capacity)
 
@@ -130,12 +137,20 @@ def pack_documents(
     spark: SparkSession,
     source_dir: str,
     *,
+    output_dir: str | None = None,
     tokenizer: str | None = None,
     end_id: int = 0,
     capacity: int = SEQUENCE_TOKENS,
 ) -> DataFrame:
-    """Lay the documents out in as few training sequences as possible."""
-    return packing_layout(read(spark, source_dir), tokenizer, end_id, capacity)
+    """Lay the documents out in as few training sequences as possible.
+
+    The sequences themselves are written only if there is an ``output_dir``.
+    """
+    docs = read(spark, source_dir)
+    if output_dir is None:
+        return packing_layout(docs, tokenizer, end_id, capacity)
+    pieces = training_pieces(docs, tokenizer, end_id, capacity)
+    return packing.write_sequences(pieces, capacity, output_dir)
 
 
 def judge_repetition(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.bin_packing import plan_packing
-from waybill.llm.cluster import share, workspace
-from waybill.llm.documents import doc_id, doc_text
+from waybill.llm.cluster import output_folder, share, workspace
+from waybill.llm.documents import broadcast_if_few, doc_id, doc_text
 from waybill.llm.texts import binary_rows, chunks, offsets_of, run_indices
 from waybill.llm.tokenizer import ENCODING_CHUNK_BYTES, TextEncoder
 from waybill.operators.keys import assign_ids
+from waybill.sources.scratch import materialize
+
+_LOG = logging.getLogger(__name__)
 
 
 def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFrame:
@@ -95,3 +99,21 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             F.col("pieces.length").alias("lengths"),
         )
     )
+
+
+def write_sequences(pieces: DataFrame, capacity: int, folder: str | None = None) -> DataFrame:
+    """Pack the pieces, and write their :func:`assemble_sequences` to a new Parquet ``folder``.
+
+    Returns the place of each piece, with ``ids_crc32`` for its ids. The ids themselves are shuffled
+    only to meet their sequence. The folder is logged, which matters if none was named.
+    """
+    spark = pieces.sparkSession
+    folder = output_folder(spark, folder)
+    with workspace(spark) as keep:
+        labels = {"ids_crc32": F.crc32("ids"), "row": F.monotonically_increasing_id()}
+        stored = materialize(pieces.withColumns(labels))
+        layout = keep(place_pieces(stored.drop("ids"), capacity))
+        placed = stored.join(broadcast_if_few(layout.select("row", "sequence_id", "offset")), "row")
+        assemble_sequences(placed.repartition("sequence_id")).write.parquet(folder)
+    _LOG.info("wrote the packed sequences to %s", folder)
+    return layout.drop("row")
