@@ -217,7 +217,7 @@ class Transaction:
         Of a table in id ranges, only the partitions with such an id are written again.
         """
         table, kept = self._tables.get(name, _Table()), []
-        if (layout := Layout(**table.layout)).range_ids:
+        if (layout := Layout(**table.layout)).range_ids and rows.columns == table.schema.names:
             rows, kept = layout.narrow(rows, table.folders, changed)
         self.replace(name, rows)
         self._tables[name] = replace(self._tables[name], folders=kept + self._written[name])
