@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.jobs import JOBS
 from waybill.operators.keys import join_aggregate
+from waybill.plans import search
 
 REPORT_MODULES = ("waybill.plans.revenue", "waybill.plans.routes", "waybill.plans.tracking")
 REPORTS = [
@@ -41,7 +42,8 @@ def plan_of(capsys):
         ("arppu", "LessThan(created_at,"),
     ],
 )
-def test_filters_reach_the_scan(spark, sample_dir, plan_of, name, pushed):
+def test_filters_reach_the_scan(spark, sample_dir, plan_of, monkeypatch, name, pushed):
+    monkeypatch.setattr(search, "materialize", lambda matches: matches)
     [filters] = re.findall(r"PushedFilters: .*", plan_of(JOBS[name](spark, sample_dir)))
     assert pushed in filters
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from waybill.operators.feeds import each_once
 from waybill.operators.keys import last_per_key
 from waybill.plans.ledger import Ledger
+from waybill.sources.catalog import STORED_TABLES
 from waybill.sources.files import Location
 from waybill.sources.scratch import materialize
 from waybill.sources.warehouse import Transaction, Warehouse
@@ -63,22 +64,19 @@ class Newest:
         return state.where("is_asked AND fact IS NOT NULL").select(self.key, "fact.*")
 
 
-@dataclass(frozen=True)
-class Seed:
-    """Facts that stored ``tables`` hold, one per key. They are remembered by their ``version``.
+class JudgedStream:
+    """A stream that records what it has judged in ``ledgers``, the first of which is its result.
 
-    They are read in the first batch, and again in the first after another job changed the tables.
+    A ``seed`` gives the facts that the stored tables hold, one per key, to be remembered by their
+    ``version``. It is read in the first batch, and in the first after another job changed a table.
     """
 
-    tables: Sequence[str]
-    facts: Callable[[], DataFrame]
-
-
-class JudgedStream:
-    """A stream that records what it has judged in ``ledgers``, the first of which is its result."""
-
     def __init__(
-        self, warehouse: Warehouse, ledgers: list[Ledger], memory: Memory, seed: Seed | None = None
+        self,
+        warehouse: Warehouse,
+        ledgers: Sequence[Ledger],
+        memory: Memory,
+        seed: Callable[[], DataFrame] | None = None,
     ) -> None:
         self._warehouse, self._ledgers, self._memory, self._seed = warehouse, ledgers, memory, seed
         self._result = ledgers[0].table
@@ -127,8 +125,8 @@ class JudgedStream:
                 highest = F.greatest(F.max(ledger.key), F.lit(self._progress["shared_up_to"]))
                 self._progress["shared_up_to"] = warehouse[ledger.table].agg(highest).first()[0]
         is_first = self._progress["batch_id"] is None
-        if self._seed and (is_first or any(map(self._changed_by_others, self._seed.tables))):
-            known = materialize(self._seed.facts())
+        if self._seed and (is_first or any(map(self._changed_by_others, STORED_TABLES))):
+            known = materialize(self._seed())
             self._learn(self._news(known), version)
         self._learn(judge(transaction, requests, known), version + 1)
 

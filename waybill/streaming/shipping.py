@@ -24,7 +24,7 @@ from waybill.sources.catalog import (
 )
 from waybill.sources.readers import read_stream
 from waybill.sources.warehouse import Transaction, Warehouse
-from waybill.streaming.judging import JudgedStream, Newest, Seed
+from waybill.streaming.judging import JudgedStream, Newest
 
 _CLIENT_FACTS = "person string, client_id bigint, version bigint"
 _STATUS = ["tracking_number", "parcel_id", "status_id", "event_timestamp"]
@@ -71,7 +71,7 @@ def stream_register_parcels(
         return found.where(F.col("client_id") > warehouse.highest_id(CLIENTS.name)).distinct()
 
     memory = Newest(_CLIENT_FACTS, "person", ["version"], asked=mentions)
-    stream = JudgedStream(warehouse, [REGISTRATIONS], memory, Seed([CLIENTS.name], stored_clients))
+    stream = JudgedStream(warehouse, [REGISTRATIONS], memory, stored_clients)
     requests = read_stream(spark, source_dir, REGISTRATION_REQUESTS, files_per_batch)
     return stream.run(requests, judge, interval).drop("request_time")
 
@@ -107,8 +107,7 @@ def stream_status_changes(
         return named.withColumnRenamed("request_time", "event_timestamp").select(*_STATUS)
 
     memory = Newest(_STATUS_FACTS, "tracking_number", ["version"])
-    seed = Seed([PARCELS.name, MOVEMENTS.name], stored_statuses)
-    stream = JudgedStream(warehouse, [STATUS_CHANGES], memory, seed)
+    stream = JudgedStream(warehouse, [STATUS_CHANGES], memory, stored_statuses)
     requests = read_stream(spark, source_dir, STATUS_REQUESTS, files_per_batch)
     verdicts = stream.run(requests, judge, interval)
     return verdicts.select("request_id", "reason", "parcel_id", "status_id")
