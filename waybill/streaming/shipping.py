@@ -61,7 +61,7 @@ def stream_register_parcels(
         return registration.mentions_in(requests).select("*", person)
 
     def judge(transaction: Transaction, requests: DataFrame, facts: DataFrame) -> DataFrame:
-        requests = stream.pending(REGISTRATIONS, requests)
+        requests = registration.with_references(stream.pending(REGISTRATIONS, requests), warehouse)
         people = mentions(requests).select("person", *registration.PERSON).distinct()
         known = people.join(facts.dropna(subset=["client_id"]), "person")
         receipts = shipping.write_registrations(transaction, requests, known, taken, protection)
