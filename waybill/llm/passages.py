@@ -258,7 +258,9 @@ def _with_cuts(docs: DataFrame, rules: PassageRules, carried: Column) -> DataFra
     is_cut = F.col("spans").isNotNull()
     outcome = "rest string, removed bigint, remaining bigint"
     cut = F.arrow_udf(lambda texts, spans: _cut(texts, spans, rules.min_words), outcome)
-    return rows.withColumn("cut", cut(F.when(is_cut, doc_text()), "spans")).select(
+    # Otherwise a filter on the outcome would compute it again, in a second Python worker.
+    cut_once = cut.asNondeterministic()
+    return rows.withColumn("cut", cut_once(F.when(is_cut, doc_text()), "spans")).select(
         rows.columns[-2],
         F.when(is_cut, F.col("cut.rest")).otherwise(F.col("text")).alias("text"),
         F.col("cut.removed").alias("removed_words"),
