@@ -210,6 +210,7 @@ def _train_round(
     for keys in (["block", "team"], ["block"]):
         sums = sums.groupBy(*keys).applyInArrow(add_up, _SUM_DDL)
     sums = sums.toArrow().sort_by("block")
+    start.destroy()
     if not sums.num_rows:
         return network.weights
     return network.weights + pc.list_flatten(sums["total"]).to_numpy() / sums["tokens"][0].as_py()
