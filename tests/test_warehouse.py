@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.rows import by_key, tuples, values
 from waybill.errors import ConcurrentWriteError, ConfigurationError, UnknownTableError
 from waybill.operators.mutation import evolve_schema
+from waybill.plans.deletes import publish_remainders
 from waybill.plans.upkeep import cluster_table, compact_tables, upgrade_parcel_layout
 from waybill.sources.catalog import PARCEL_CORE, TEXT
 from waybill.sources.scratch import materialize, shared_folder
@@ -71,7 +72,7 @@ def test_the_second_of_two_overlapping_writers_is_refused(spark, open_warehouse)
 def test_the_ids_of_deleted_rows_stay_taken(spark, open_warehouse):
     warehouse = open_warehouse()
     with warehouse.transaction() as transaction:
-        transaction.replace_after_deletes({"parcels": warehouse["parcels"].where("id < 5")})
+        publish_remainders(transaction, {"parcels": warehouse["parcels"].where("id < 5")})
     assert warehouse.highest_id("parcels") == open_warehouse().highest_id("parcels") == 10
 
     with warehouse.transaction() as transaction:

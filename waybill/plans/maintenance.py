@@ -80,8 +80,9 @@ def _merge_clients(transaction: Transaction, survivors: DataFrame, run: BulkRun)
     warehouse = transaction.warehouse
     clients = warehouse[CLIENTS.name]
     moved = mutation.redirect(warehouse[PARCELS.name], PARTIES, survivors)
-    transaction.replace(PARCELS.name, moved.table)
-    transaction.replace_after_deletes({CLIENTS.name: clients.join(survivors, "id", "left_anti")})
+    transaction.amend(PARCELS.name, *moved)
+    remaining = clients.join(survivors, "id", "left_anti")
+    deletes.publish_remainders(transaction, {CLIENTS.name: remaining})
     if warehouse.is_published(CLIENT_MERGES):
         earlier = mutation.redirect(warehouse[CLIENT_MERGES], ["survivor_id"], survivors)
         transaction.replace(CLIENT_MERGES, earlier.table)

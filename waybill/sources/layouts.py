@@ -23,6 +23,13 @@ SINK_PREFIX = "stream-"
 
 _RANGE = "first_id"
 
+# A full row group has a few million keys. Smaller ones take a half, a quarter, ... of this filter.
+_BLOOM_SIZES = {
+    "parquet.bloom.filter.max.bytes": 2**22,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number": 8,
+}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -37,8 +44,7 @@ class Layout:
     ) -> list[str]:
         """Write a new folder. Gives the path of each partition of ids, or else the path itself."""
         spark = rows.sparkSession
-        options = {f"parquet.bloom.filter.enabled#{column}": True for column in searched}
-        options["parquet.bloom.filter.adaptive.enabled"] = True
+        options = _BLOOM_SIZES | {f"parquet.bloom.filter.enabled#{name}": True for name in searched}
         if self.bucket_by:
             # Spark writes buckets only for a catalog table. Dropping this one leaves its files.
             name, column = f"waybill_{uuid.uuid4().hex}", self.bucket_by

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -35,8 +36,8 @@ class RecentDeletes:
         micros = epoch_micros(F.col("event_time"))
         # A time in the future must not drag the watermark along, and Spark needs one after 1970.
         clock = F.least(F.timestamp_micros(F.greatest(micros, F.lit(1000))), F.current_timestamp())
-        asked = attempts.select(*facts.columns, F.lit(False).alias("is_accepted"))
-        rows = asked.union(facts.select("*", F.lit(True)))
+        asked = attempts.select(*facts.columns).mapInArrow(_one_per_user, self.columns)
+        rows = asked.withColumn("is_accepted", F.lit(False)).union(facts.select("*", F.lit(True)))
         timed = rows.withColumns({"micros": micros, "clock": clock, "millis": F.unix_millis(clock)})
         recalled = (
             timed.drop("event_time")
@@ -54,6 +55,14 @@ class RecentDeletes:
         return recalled.select("user_name", event_time.alias("event_time"))
 
 
+def _one_per_user(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce attempts before the shuffle, so that a busy user's do not all meet in one task."""
+    for batch in batches:
+        by_user = pa.table(batch).group_by("user_name", use_threads=False)
+        latest = by_user.aggregate([("event_id", "max"), ("event_time", "max")])
+        yield from latest.rename_columns(batch.column_names).to_batches()
+
+
 def _remember(
     key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
