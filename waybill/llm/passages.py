@@ -48,7 +48,7 @@ _SOURCE_KEY = ["source_id", "source_hash"]
 _PAIR = [*KEY, *_SOURCE_KEY]
 _EXCERPTS = ["first", "last", "source_first", "source_last"]
 
-# About one long seed in so many words is matched ahead of all others. That only saves work.
+# About one long seed in so many words is matched ahead of the others, which follow.
 _SCOUT_SPACING = 16
 
 
@@ -163,11 +163,16 @@ def _spans() -> Column:
     return F.sort_array(F.collect_set(F.array("start", "end")))
 
 
-def _outside(phrases: DataFrame, passages: DataFrame) -> DataFrame:
-    """The phrases that do not lie wholly in one of the passages."""
-    cuts = passages.select(*KEY, "start", "end").toDF("cut_id", "cut_hash", "start", "end")
+def _by_cuts(phrases: DataFrame, passages: DataFrame, how: str, margin: int = 0) -> DataFrame:
+    """Join each phrase to the passages that it lies in, give or take ``margin`` words."""
+    cuts = passages.select(*KEY, F.col("start") - margin, F.col("end") + margin)
+    cuts = broadcast_if_few(cuts.toDF("cut_id", "cut_hash", "start", "end"))
     is_cut = "key_id = cut_id AND key_hash = cut_hash AND position BETWEEN start AND end - words"
-    return phrases.join(broadcast_if_few(cuts), F.expr(is_cut), "left_anti")
+    return phrases.join(cuts, F.expr(is_cut), how)
+
+
+def _outside(phrases: DataFrame, passages: DataFrame) -> DataFrame:
+    return _by_cuts(phrases, passages, "left_anti")
 
 
 def _search(shared: DataFrame, coded: DataFrame, rules: PassageRules) -> Iterator[DataFrame]:
@@ -182,7 +187,10 @@ def _search(shared: DataFrame, coded: DataFrame, rules: PassageRules) -> Iterato
     yield (found := passages(_matches(scouts, firsts)))
 
     uncut = materialize(_matches(_outside(shared, found), firsts))
-    yield (found := passages(uncut, rules.least_cover))
+    # An alignment may have stopped just short of its passage's end, so there any phrase is enough.
+    rests = _by_cuts(uncut, found.where("edits > 0"), "left_semi", margin=rules.min_words)
+    rests = rests.withColumn("words", F.greatest("words", F.lit(rules.least_cover)))
+    yield (found := passages(uncut.union(rests), rules.least_cover))
 
     phrases, uncut = shared.where("NOT is_long"), _outside(uncut.where("NOT is_long"), found)
     if not (paired := frames.first_sources(uncut, phrases, rules)).isEmpty():
