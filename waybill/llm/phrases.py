@@ -34,12 +34,13 @@ from waybill.llm.texts import (
     text_bytes,
     window_hashes,
 )
+from waybill.sources.scratch import materialize
 
 CODE = np.dtype("<u4")
 
 _KEY_DDL = ", ".join(f"{name} bigint" for name in KEY)
 _RUNS_DDL = "block bigint, group bigint, seeds binary"
-_SEEDS_PER_GROUP = 2**20
+_SEEDS_PER_GROUP = 2**19
 
 # Within its group a seed is known by 30 bits. The two below them say where it forks.
 _FORKS_BEFORE, _FORKS_AFTER = 2, 1
@@ -191,7 +192,8 @@ def shared_phrases(coded: DataFrame, rules: PassageRules) -> DataFrame:
                 yield _questions(batch[start:end], rules.seed_words, n_groups)
 
     answers = coded.mapInArrow(ask, _RUNS_DDL).groupBy("group").applyInArrow(_answers, _RUNS_DDL)
-    blocks = coded.groupBy("block").cogroup(answers.groupBy("block"))
+    # Once the answers are stored, the far larger questions can leave the disk.
+    blocks = coded.groupBy("block").cogroup(materialize(answers).groupBy("block"))
     return blocks.applyInArrow(
         lambda docs, own_answers: _phrases(docs, own_answers, rules, n_groups),
         f"{_KEY_DDL}, position bigint, words bigint, seed bigint, is_long boolean",
