@@ -122,22 +122,17 @@ def _may_hold_passage(target: np.ndarray, source: np.ndarray, rules: PassageRule
     return bool((at_ends + 2 >= np.minimum.accumulate(credit[: len(at_ends)])).any())
 
 
-def _codes_of(coded: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
-    """The word ``codes`` of the documents with the stored keys, which are ``count`` if known."""
-    return coded.join(broadcast_if_few(keys, count), KEY, "left_semi").select(*KEY, "codes")
-
-
 def _aligned(chains: DataFrame, coded: DataFrame, rules: PassageRules) -> DataFrame:
     """The passages along the chains, found in the words from just before each to just after.
 
     The target's words are fetched last, so that the copies of one source are aligned far apart.
     """
-    rows, count = chains, chains.count()
+    involved = broadcast_if_few(chains.select(*KEY).union(chains.select(*_SOURCE_KEY)))
+    rows, codes = chains, coded.join(involved, KEY, "left_semi").select(*KEY, "codes")
     for side, key in (("source_", _SOURCE_KEY), ("", KEY)):
         first, last = (F.col(f"{side}{end}") * CODE.itemsize for end in ("first", "last"))
         excerpt = F.col("codes").substr(first + 1, last - first).alias(f"{side}excerpt")
-        codes = _codes_of(coded, chains.select(*key).toDF(*KEY), count).toDF(*key, "codes")
-        rows = rows.join(codes, key).select(*rows.columns, excerpt)
+        rows = rows.join(codes.toDF(*key, "codes"), key).select(*rows.columns, excerpt)
 
     def passages_of(row: dict) -> Iterator[tuple]:
         target, source = (np.frombuffer(row[f"{side}excerpt"], CODE) for side in ("", "source_"))
@@ -200,13 +195,9 @@ def _search(shared: DataFrame, coded: DataFrame, rules: PassageRules) -> Iterato
 
 
 def _find(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    spark = docs.sparkSession
-    with workspace(spark) as keep:
-        with workspace(spark) as keep_shared:
-            everything = materialize(coded_documents(docs.select(*doc_key(), doc_text()), rules))
-            shared = keep_shared(shared_phrases(everything, rules))
-            involved = materialize(shared.select(*KEY).distinct())
-            coded = keep_shared(_codes_of(everything, involved).distinct())
+    with workspace(docs.sparkSession) as keep:
+        coded = coded_documents(docs.select(*doc_key(), doc_text()), rules)
+        shared = materialize(shared_phrases(coded, rules))
         return keep(reduce(DataFrame.union, _search(shared, coded, rules)).distinct())
 
 

@@ -48,7 +48,7 @@ _NAME_BITS = 2**32 - 4
 
 
 def coded_documents(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The documents long enough to share a passage, as a 32-bit hash per word and in blocks."""
+    """The distinct documents that could share a passage, stored in blocks as a hash per word."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, chunk in enumerate(chunks(batches), TaskContext.get().partitionId() << 32):
@@ -58,7 +58,10 @@ def coded_documents(texts: DataFrame, rules: PassageRules) -> DataFrame:
             yield pa.record_batch(columns, [*KEY, "block", "n_words", "codes"])
 
     coded = texts.mapInArrow(code, f"{_KEY_DDL}, block bigint, n_words bigint, codes binary")
-    return coded.where(F.col("n_words") >= rules.shortest_source)
+    coded = materialize(coded.where(F.col("n_words") >= rules.shortest_source))
+    if not coded.groupBy(*KEY).count().where("count > 1").count():
+        return coded
+    return materialize(coded.dropDuplicates(KEY).repartition("block").sortWithinPartitions("block"))
 
 
 class _Seeds:
@@ -178,7 +181,7 @@ def _phrases(docs: pa.Table, answers: pa.Table, rules: PassageRules, n_groups: i
 
 
 def shared_phrases(coded: DataFrame, rules: PassageRules) -> DataFrame:
-    """The phrases of the stored :func:`coded_documents`: ``position``, ``words`` and ``seed``.
+    """The phrases of the :func:`coded_documents`: ``position``, ``words`` and ``seed``.
 
     A phrase is listed unless the shared seeds around it are too few for a passage. Rows that are
     ``is_long`` are the same for seeds of a whole passage's length. What a document repeats within
