@@ -29,8 +29,6 @@ def chunks(
             start = end
         # Arrow would keep what it has freed, though the worker's next task may need none of it.
         pa.default_memory_pool().release_unused()
-    # So would the C library, which holds NumPy's arrays and the models of earlier tasks.
-    pa.system_memory_pool().release_unused()
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], ddl: str) -> Callable[[Column], Column]:
