@@ -117,11 +117,16 @@ def cut_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def training_pieces(
-    docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, capacity: int = SEQUENCE_TOKENS
+    docs: DataFrame,
+    tokenizer: str | None = None,
+    end_id: int = 0,
+    capacity: int = SEQUENCE_TOKENS,
+    chunk_bytes: int | None = None,
 ) -> DataFrame:
     """The token ids of ``docs``, in pieces that each fit into a training sequence."""
     path = tokenizer or tokenizer_file("word_bpe_49k.json")
-    return packing.cut_pieces(docs, load_encoder(docs.sparkSession, path, end_id), capacity)
+    encoder = load_encoder(docs.sparkSession, path, end_id, chunk_bytes)
+    return packing.cut_pieces(docs, encoder, capacity)
 
 
 def packing_layout(

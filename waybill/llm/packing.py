@@ -14,7 +14,7 @@ from waybill.llm.bin_packing import plan_packing
 from waybill.llm.cluster import output_folder, share, workspace
 from waybill.llm.documents import broadcast_if_few, doc_id, doc_text
 from waybill.llm.texts import binary_rows, chunks, offsets_of, run_indices
-from waybill.llm.tokenizer import ENCODING_CHUNK_BYTES, TextEncoder
+from waybill.llm.tokenizer import TextEncoder
 from waybill.operators.keys import assign_ids
 from waybill.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFram
     shared = share(docs.sparkSession, encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, ENCODING_CHUNK_BYTES):
+        for chunk in chunks(batches, shared.value.chunk_bytes):
             ids, offsets = shared.value.encode(chunk["text"])
             n_tokens = np.diff(offsets)
             n_pieces = (n_tokens + capacity - 1) // capacity

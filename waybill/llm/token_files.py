@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from waybill.llm.cluster import create_file, open_file, output_folder, share, task_uri, workspace
 from waybill.llm.documents import KEY, doc_id, doc_key, doc_text
 from waybill.llm.texts import binary_rows, chunks, offsets_of
-from waybill.llm.tokenizer import ENCODING_CHUNK_BYTES, ID_TYPE, TextEncoder
+from waybill.llm.tokenizer import ID_TYPE, TextEncoder
 from waybill.sources.scratch import materialize
 
 _MAGIC = b"SVB1"
@@ -98,7 +98,7 @@ def _plain_blocks(ordered: DataFrame, encoder: TextEncoder) -> DataFrame:
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens_before = 0
-        for chunk in chunks(batches, ENCODING_CHUNK_BYTES):
+        for chunk in chunks(batches, shared.value.chunk_bytes):
             ids, offsets = shared.value.encode(chunk["text"])
             documents = np.zeros(chunk.num_rows, _DOCUMENT)
             documents["doc_id"] = chunk["doc_id"].fill_null(0)

@@ -23,12 +23,12 @@ from waybill.sources.files import Location
 ID_TYPE = np.dtype("<u4")
 
 # Larger chunks than usual, because the share of distinct words falls as a chunk grows.
-ENCODING_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 2**22
 
 # The split pattern of the CLIP family of tokenizers.
 _CLIP_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-_REMEMBERED_BYTES = 20 * 2**20
+_REMEMBERED_CHUNKS = 5
 _WORDS_PER_CALL = 512
 
 # Latin, Greek and Cyrillic end here. Normalization never merges two of their letters.
@@ -48,11 +48,15 @@ class TextEncoder:
     The ids are those that the tokenizer gives the whole text when it adds no special tokens. Most
     tokenizers never join two words, so for those that are known not to, texts are cut into words
     and each word's ids are remembered. A text that spells an added token is always encoded whole.
+
+    Callers give it ``chunk_bytes`` of text at a time, and it remembers a few times as many bytes of
+    words. Less saves a task's memory and costs time.
     """
 
-    def __init__(self, definition: str, end_id: int) -> None:
+    def __init__(self, definition: str, end_id: int, chunk_bytes: int | None = None) -> None:
         self.definition = definition
         self.end_id = end_id
+        self.chunk_bytes = chunk_bytes or _CHUNK_BYTES
         parsed = json.loads(definition)
         self._by_words = _never_joins_words(parsed)
         self._added = "|".join(re.escape(token["content"]) for token in _added_tokens(parsed))
@@ -108,7 +112,7 @@ class TextEncoder:
 
     def _remember(self, distinct: pa.Array) -> np.ndarray:
         """Tokenize those of the words that are new; give each word's place among the remembered."""
-        if self._words.nbytes > _REMEMBERED_BYTES:
+        if self._words.nbytes > _REMEMBERED_CHUNKS * self.chunk_bytes:
             self._forget()
         asked_as = pc.index_in(self._words, distinct)
         places = np.full(len(distinct), -1)
@@ -145,11 +149,13 @@ class TextEncoder:
         return np.array(encoding.ids, ID_TYPE), sizes.astype(np.int32)
 
 
-def load_encoder(spark: SparkSession, path: str, end_id: int) -> TextEncoder:
+def load_encoder(
+    spark: SparkSession, path: str, end_id: int, chunk_bytes: int | None = None
+) -> TextEncoder:
     """Read a tokenizer from a local path or a URI. Executors do not need the file."""
     if urlsplit(path).scheme:
-        return TextEncoder(Location(spark, path).read_text(), end_id)
-    return TextEncoder(Path(path).read_text(encoding="utf-8"), end_id)
+        return TextEncoder(Location(spark, path).read_text(), end_id, chunk_bytes)
+    return TextEncoder(Path(path).read_text(encoding="utf-8"), end_id, chunk_bytes)
 
 
 def _word_boundaries(data: np.ndarray) -> np.ndarray:
