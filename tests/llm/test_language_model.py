@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, text, words_of
-from waybill.llm import jobs
+from waybill.llm import exponentials, jobs, language_model
 from waybill.llm.exponentials import LIMIT, close_exp, rough_exp
 from waybill.llm.gru import GruModel, Trainer
 from waybill.llm.language_model import ModelSettings, is_held_out, score_documents, train_model
@@ -51,6 +51,19 @@ def test_the_exponentials_keep_their_bounds():
     assert 1 - 1e-5 < (rough_exp(values) / exact).min() < (rough_exp(values) / exact).max() < 1.062
 
 
+@pytest.mark.parametrize(
+    "loops, expected",
+    [
+        ({"exp": {"ff": {"current": "AVX2"}}}, np.exp),
+        ({"exp": {"ff": {"current": "baseline(NEON ASIMD)"}}}, close_exp),
+        ({}, close_exp),
+    ],
+)
+def test_numpy_s_exponential_is_taken_only_where_it_is_vectorized(monkeypatch, loops, expected):
+    monkeypatch.setattr(exponentials, "opt_func_info", lambda *_: loops)
+    assert exponentials.fastest_close_exp() is expected
+
+
 @pytest.mark.parametrize("output_scale", [1, 100])
 def test_single_precision_agrees_with_double_however_large_the_logits(network, output_scale):
     network.layers(network.weights).output[:] *= output_scale
@@ -186,6 +199,14 @@ def test_counts_are_exact_whether_shared_or_joined(strained_spark):
         assert row.score == pytest.approx(untrained, rel=1e-5)
 
 
+def test_scores_do_not_depend_on_how_many_texts_are_read_together(spark, monkeypatch):
+    docs = documents(spark, [(n, text(prose(n % 20, 3 * (n % 20)))) for n in range(90)])
+    model = train_model(docs, ModelSettings(predicted_words=50, lanes=4))
+    together = sorted(score_documents(docs, model).collect())
+    monkeypatch.setattr(language_model, "_CHUNK_BYTES", 300)
+    np.testing.assert_allclose(sorted(score_documents(docs, model).collect()), together, rtol=1e-5)
+
+
 def test_an_empty_table_trains_a_uniform_model(spark):
     nothing = documents(spark, [])
     model = train_model(nothing)

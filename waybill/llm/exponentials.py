@@ -3,13 +3,16 @@
 NumPy's own ``exp`` works one value at a time on ARM, where it is the dearest part of a softmax.
 Here ``x / ln 2`` is written into a float's bits (Schraudolph, 1999): its whole part lands in the
 exponent and its fraction in the mantissa. Arguments must lie within ``LIMIT`` of zero.
+Where NumPy does vectorize ``exp``, as on x86, it is several times faster than :func:`close_exp`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 from numpy.polynomial import Chebyshev, Polynomial
 
 LIMIT = 60
@@ -48,3 +51,9 @@ def close_exp(values: np.ndarray) -> np.ndarray:
     curve += constant
     bits += curve.view(np.int32)
     return bits.view(np.float32)
+
+
+def fastest_close_exp() -> Callable[[np.ndarray], np.ndarray]:
+    """NumPy's ``exp`` if it is vectorized for this processor, and :func:`close_exp` otherwise."""
+    loops = opt_func_info("^exp$", "float32").get("exp", {}).values()
+    return close_exp if all(loop["current"].startswith("baseline") for loop in loops) else np.exp

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from waybill.llm.exponentials import LIMIT, close_exp, rough_exp
+from waybill.llm.exponentials import LIMIT, close_exp, fastest_close_exp, rough_exp
 from waybill.llm.texts import offsets_of, run_indices, run_sums
 
 _SCORED_TOKENS_PER_WINDOW = 16_000
@@ -231,7 +231,7 @@ class GruModel:
         windows = offsets_of(lanes_at)[:-1] // _SCORED_TOKENS_PER_WINDOW
         state = np.zeros((self.hidden, len(lengths)), self.weights.dtype)
         scores = np.zeros(len(symbols), self.weights.dtype)
-        embedding = _with_ones(layers.embedding)
+        embedding, exp = _with_ones(layers.embedding), fastest_close_exp()
         for times in np.split(np.arange(len(windows)), np.flatnonzero(np.diff(windows)) + 1):
             lanes = lanes_at[times]
             at = lane_starts[run_indices(0, lanes)] + np.repeat(times, lanes)
@@ -243,7 +243,7 @@ class GruModel:
                 states.append(state)
             order, states = self._by_class(states, symbols[at])
             at, found = at[order], np.zeros(len(at), scores.dtype)
-            for softmax in self._softmaxes(layers, states, symbols[at], close_exp):
+            for softmax in self._softmaxes(layers, states, symbols[at], exp):
                 chosen_logits = softmax.logits.take(softmax.chosen)
                 found[softmax.columns] += chosen_logits - np.log(softmax.totals)
             scores[at] = found

@@ -84,9 +84,11 @@ class Lexicon:
         grouped = self.n_predicted + words.data[words.ends - 1].astype(np.int32)
         return ranks, np.where((ranks >= 0) & (ranks < self.n_predicted), ranks, grouped)
 
-    def spell(self, words: Words, places: np.ndarray) -> np.ndarray:
-        """The symbols of the texts, each closed by an end."""
-        return self.symbols[np.insert(places, words.offsets[1:], -1)]
+    def spell(self, words: Words, places: np.ndarray) -> pa.Array:
+        """The symbols of each text, closed by an end, packed in the smallest type that fits."""
+        narrow = self.symbols.astype(np.min_scalar_type(len(self.symbols)))
+        symbols = narrow[np.insert(places, words.offsets[1:], -1)]
+        return binary_rows(symbols, offsets_of(words.counts + 1))
 
 
 @dataclass(frozen=True)
@@ -157,12 +159,10 @@ def _spelled(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        symbol_type = np.min_scalar_type(len(known.symbols))
         for chunk in chunks(batches):
             words = _words(chunk["text"])
             symbols = known.spell(words, known.look_up(words, known.n_predicted)[1])
-            packed = binary_rows(symbols.astype(symbol_type), offsets_of(words.counts + 1))
-            yield pa.record_batch({"lot": chunk["lot"], "symbols": packed})
+            yield pa.record_batch({"lot": chunk["lot"], "symbols": symbols})
 
     texts = docs.select(F.xxhash64(doc_id(), doc_text()).alias("lot"), doc_text())
     return texts.mapInArrow(spell, "lot bigint, symbols binary")
@@ -252,15 +252,13 @@ def train_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> L
     return LanguageModel(network, lexicon, counts, n_documents, n_tokens, n_distinct)
 
 
-def _score_texts(texts: pa.Array, network: GruModel, lexicon: Lexicon) -> pa.RecordBatch:
-    """All that does not need the counts of the ``rare_words``, which the lexicon lacks."""
+def _look_up_texts(texts: pa.Array, lexicon: Lexicon) -> pa.RecordBatch:
+    """What the lexicon says of each text, and the ``rare_words`` whose counts it lacks."""
     words = _words(texts)
     ranks, places = lexicon.look_up(words)
     log_counts = np.log10(np.append(lexicon.counts, 0) + 1)[ranks]
     log_sizes = np.append(np.zeros(lexicon.n_predicted), np.log10(lexicon.group_sizes))
     log_shares = np.where(places < lexicon.n_predicted, 0, log_counts - log_sizes[places])
-    offsets = words.offsets + np.arange(len(words.offsets))
-    predicted = network.log10_likelihoods(lexicon.spell(words, places), offsets)
     n_rare = run_sums(ranks < 0, words.offsets)
     rare_offsets = offsets_of(n_rare).astype(np.int32)
     return pa.record_batch(
@@ -268,12 +266,34 @@ def _score_texts(texts: pa.Array, network: GruModel, lexicon: Lexicon) -> pa.Rec
             "n_tokens": words.counts + 1,
             "n_common": words.counts - n_rare,
             "log_counts": run_sums(log_counts, words.offsets),
-            "log_probability": predicted + run_sums(log_shares, words.offsets),
+            "log_shares": run_sums(log_shares, words.offsets),
+            "symbols": lexicon.spell(words, places),
             "rare_words": pa.ListArray.from_arrays(rare_offsets, words.values.filter(ranks < 0)),
         }
     )
 
 
+def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The batches joined into tables, each closed as soon as it holds ``size`` bytes."""
+    held, room = [], size
+    for batch in batches:
+        held.append(batch)
+        if (room := room - batch.nbytes) <= 0:
+            yield pa.Table.from_batches(held)
+            held, room = [], size
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _log_predictions(packed: pa.ChunkedArray, network: GruModel) -> pa.Array:
+    """The network's log10 probability of each row's symbols. Equal rows are read once."""
+    distinct = packed.combine_chunks().dictionary_encode()
+    data, offsets = text_bytes(distinct.dictionary)
+    symbols = data.view(np.min_scalar_type(network.n_symbols))
+    scores = network.log10_likelihoods(symbols, offsets // symbols.itemsize)
+    return pa.array(scores).take(distinct.indices)
+
+
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), and the log10
     probability of the whole text: ``base_score`` by add-one word counts, ``score`` by the model.
@@ -281,18 +301,25 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is just the end token. Texts of any length are scored whole, with one
     unbroken state. Rows are scored alone, so null and repeated ids do not matter.
     """
-    shared = share(docs.sparkSession, (model.network, model.lexicon))
+    network, lexicon = (share(docs.sparkSession, part) for part in (model.network, model.lexicon))
+
+    def look_up(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        texts = chunk["text"].dictionary_encode()
+        found = _look_up_texts(texts.dictionary, lexicon.value).take(texts.indices)
+        return found.add_column(0, "doc_id", chunk["doc_id"])
 
+    # The network takes as many steps as its longest text has tokens. Symbols are smaller than text,
+    # so several chunks can share those steps.
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            texts = chunk["text"].dictionary_encode()
-            scores = _score_texts(texts.dictionary, *shared.value).take(texts.indices)
-            yield scores.add_column(0, "doc_id", chunk["doc_id"])
+        for rows in _gathered(map(look_up, chunks(batches, _CHUNK_BYTES)), _CHUNK_BYTES):
+            predicted = _log_predictions(rows["symbols"], network.value)
+            scores = rows.drop_columns("symbols").append_column("log_predicted", predicted)
+            yield from scores.to_batches()
 
     scored = docs.select(doc_id(), doc_text()).mapInArrow(
         score,
         "doc_id bigint, n_tokens bigint, n_common bigint, log_counts double, "
-        "log_probability double, rare_words array<binary>",
+        "log_shares double, rare_words array<binary>, log_predicted double",
     )
     with workspace(docs.sparkSession) as keep:
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
@@ -311,6 +338,6 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 "n_tokens",
                 (F.col("n_common") + F.col("n_rare") + int(model.n_documents > 0)).alias("n_known"),
                 (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-                (F.col("log_probability") + F.col("log_rare")).alias("score"),
+                (F.col("log_predicted") + F.col("log_shares") + F.col("log_rare")).alias("score"),
             )
         )
