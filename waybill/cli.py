@@ -153,11 +153,15 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
     options = vars(build_parser(jobs).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("waybill").setLevel(logging.INFO)
+    logger = logging.getLogger("waybill")
+    callers_level = logger.level
+    logger.setLevel(logging.INFO)
     try:
         result = job(build_session(f"waybill {job.__name__}"), **options)
     except JobError as error:
         raise SystemExit(f"{job.__name__}: {error}") from error
+    finally:
+        logger.setLevel(callers_level)
     if save:
         result.write.parquet(save)
     else:
