@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import platform
 from functools import cache
 from pathlib import Path
 
@@ -48,6 +49,19 @@ def test_chunks_keep_every_text_whole():
     assert parts == [["aaa", None, "bb"], ["c" * 20], ["d"]]
 
 
+def resident_mb():
+    return int(Path("/proc/self/status").read_text().partition("RssAnon:")[2].split()[0]) / 1024
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="other C libraries cannot be asked")
+def test_freed_arrays_go_back_to_the_system_after_the_last_chunk():
+    for _ in chunks([pa.record_batch({"text": ["a"]})]):
+        # The 2 MB that stay lie between the 98 MB that are freed.
+        staying = [np.ones(2**16, np.uint8) for _ in range(1600)][49::50]
+        while_working = resident_mb()
+    assert len(staying) == 32 and resident_mb() < while_working - 60
+
+
 @cache
 def tokenizer_and_encoder(name, joins_words):
     tokenizer = Tokenizer.from_str(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
