@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import write_table
 from waybill.llm import jobs
-from waybill.llm.top_k import SortedLists, highest_inner_products
+from waybill.llm.top_k import Reading, SortedLists, highest_inner_products
 
 
 def embeddings(spark, rows, component="bigint"):
@@ -61,6 +61,28 @@ def test_clear_winners_stop_the_reading_early():
     assert np.flatnonzero(chosen).tolist() == [7, 70, 700] and depth < 200
 
 
+def test_without_clear_winners_a_pair_is_still_bounded_only_a_few_times(monkeypatch):
+    draw, bounds, pairs = np.random.default_rng(2), Reading.bounds, []
+    vectors, queries = (draw.integers(-100, 100, (n, 48)) for n in (3000, 300))
+
+    def counted_bounds(reading, some, rows):
+        pairs.append(len(some) * len(rows))
+        return bounds(reading, some, rows)
+
+    monkeypatch.setattr(Reading, "bounds", counted_bounds)
+    chosen, _ = SortedLists(vectors).best(queries, np.ones((300, 3000), bool), 5)
+    best = np.argsort(-queries @ vectors.T, axis=1, kind="stable")[:, :5]
+    assert (np.nonzero(chosen)[1].reshape(300, 5) == np.sort(best)).all()
+    assert sum(pairs) < 3 * chosen.size
+
+
+def test_many_queries_with_ties_repeated_ids_and_odd_rows_equal_brute_force(spark):
+    vectors = np.random.default_rng(3).integers(-2, 3, (700, 4)).tolist()
+    rows = [(n // 2, [*vector, n % 2]) for n, vector in enumerate(vectors)] + [(900, [])]
+    frame = embeddings(spark, [*rows, *rows[:9], (None, [9]), (901, None), (902, [1, None])])
+    assert rows_of(highest_inner_products(frame, frame, 3)) == by_brute_force(rows, rows, 3)
+
+
 @pytest.mark.parametrize("skip_own", [True, False])
 def test_many_blocks_with_a_hot_vector_equal_brute_force(scattered_spark, skip_own):
     vectors = np.random.default_rng(1).integers(-3, 4, (300, 6))

search_embeddings (op11): bound each query and row fewer times

Symptom: The embedding search spent most of its CPU in Python, working out score bounds that ruled nothing out.
Evidence: On 51,282 vectors Python took 421 of 583 CPU s a GB. A profile showed nine rounds of bounds for each batch of queries, the first four over nearly all pairs, and the lists read again for every batch.
Fix: The sorted lists are read in longer steps, one reading serves 512 queries, and bounds are taken for 64 queries at a time over only the rows still open for them. Results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 162 -> 154 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2641 -> 623 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 172 -> 34 s, peak JVM execution memory of a task 348 -> 348 MB; with hot keys, at 0.6 GB of input CPU 144 -> 123 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -27,31 +27,47 @@ from waybill.llm.vectors import as_matrix, usable_vectors, widest
 BLOCK_ROWS = 4096
 
 # So many queries share one reading of the lists.
-_QUERIES_AT_ONCE = 128
-# The first step reads this share of a list from each end; each later step half of what is left.
+_QUERIES_PER_READING = 512
+# So many are bounded together. The fewer they are, the fewer rows contend for any of them.
+_QUERIES_AT_ONCE = 64
+# The first step reads this share of a list from each end.
 _FIRST_SHARE = 1 / 32
+# Each later step leaves this share of the unread entries. Steps are long because an entry is read
+# once for all queries, whereas each step ends by bounding every open pair of query and row.
+_SHARE_LEFT = 1 / 8
 
 
 class Reading(NamedTuple):
     """What is known after ``depth`` entries of each list have been read.
 
-    ``values`` has a row for each candidate. Where ``unread`` is set, the component is only known to
-    lie between its list's ``low`` and ``high``.
+    Each matrix has a row for each candidate. Twice a component lies within ``spread`` of
+    ``middle``, and is known exactly unless ``unread`` is set.
     """
 
     depth: int
-    values: np.ndarray
     unread: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+    middle: np.ndarray
+    spread: np.ndarray
 
     def bounds(self, queries: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Twice the least and twice the greatest score that each query may give the rows."""
-        unread = self.unread[rows]
-        middle = queries @ np.where(unread, self.low + self.high, 2 * self.values[rows]).T
-        spread = np.abs(queries) @ (unread * (self.high - self.low)).T
+        middle, spread = queries @ self.middle[rows].T, np.abs(queries) @ self.spread[rows].T
         return middle - spread, middle + spread
 
+    def contenders(self, queries: np.ndarray, open_pairs: np.ndarray, k: int) -> np.ndarray:
+        """Those of the open pairs whose row may still be among the query's best ``k``."""
+        rows = np.flatnonzero(open_pairs.any(axis=0))
+        is_open = open_pairs.take(rows, axis=1)
+        # Scaling the scores leaves room for the row numbers, which break ties.
+        lower, upper = self.bounds(queries * len(self.unread), rows)
+        lower -= rows
+        upper -= rows
+        lower[~is_open] = lower.min() - 1
+        lower.partition(-k, axis=1)
+        contending = np.zeros_like(open_pairs)
+        contending[:, rows] = is_open & (upper >= lower[:, [-k]])
+        return contending
+
 
 class SortedLists:
     """A block of candidates as one list of (row, value) per dimension, by rising value."""
@@ -61,39 +77,41 @@ class SortedLists:
         self._values = np.take_along_axis(vectors, self._rows, axis=0)
 
     def read(self) -> Iterator[Reading]:
-        """Move the cursors inwards step by step, until they meet."""
+        """Move the cursors inwards until they meet. Each reading overwrites the one before."""
         size, width = self._values.shape
-        values, unread = np.zeros_like(self._values), np.ones((size, width), bool)
+        middle, spread = np.zeros_like(self._values), np.zeros_like(self._values)
+        unread = np.ones((size, width), bool)
         low, high, step = 0, size, max(1, int(size * _FIRST_SHARE))
         while low < high:
             places = np.r_[low : low + step, high - step : high]
             cells = self._rows[places], np.arange(width)
-            values[cells], unread[cells] = self._values[places], False
+            middle[cells], unread[cells] = 2 * self._values[places], False
             low, high = low + step, high - step
-            depth = min(2 * low, size)
-            yield Reading(depth, values, unread, self._values[low - 1], self._values[high])
-            step = max(1, (high - low) // 4)
+            least, most = self._values[low - 1], self._values[high]
+            np.copyto(middle, least + most, where=unread)
+            np.multiply(unread, most - least, out=spread)
+            yield Reading(min(2 * low, size), unread, middle, spread)
+            step = max(1, int((high - low) * (1 - _SHARE_LEFT) / 2))
 
     def best(self, queries: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarray, int]:
         """Which ``k`` of its ``eligible`` rows each query scores highest, and the depth read.
 
         Of equal scores the earlier row wins. A row that cannot qualify is not looked at again.
         """
-        size, contending, depth = len(self._rows), eligible.copy(), 0
+        contending, depth = eligible.copy(), 0
         readings = self.read()
-        while (undecided := np.flatnonzero(contending.sum(axis=1) > k)).size:
-            reading, open_pairs = next(readings), contending[undecided]
-            rows = np.flatnonzero(open_pairs.any(axis=0))
-            open_pairs = open_pairs[:, rows]
-            bounds = reading.bounds(queries[undecided], rows)
-            lower, upper = (bound * size - rows for bound in bounds)
-            lower = np.where(open_pairs, lower, lower.min() - 1)
-            bar = np.partition(lower, -k, axis=1)[:, [-k]]
-            contending[np.ix_(undecided, rows)] = open_pairs & (upper >= bar)
+        while (undecided := np.flatnonzero(contending.sum(axis=1, dtype=np.int32) > k)).size:
+            reading = next(readings)
+            for some in _batches(undecided, _QUERIES_AT_ONCE):
+                contending[some] = reading.contenders(queries[some], contending[some], k)
             depth = reading.depth
         return contending, depth
 
 
+def _batches(numbers: np.ndarray, most: int) -> list[np.ndarray]:
+    return np.split(numbers, range(most, len(numbers), most))
+
+
 def _exact_type(queries: np.ndarray, candidates: np.ndarray) -> type:
     """The fastest number type in which no bound is rounded."""
     reach = 4 * candidates.size
@@ -111,7 +129,7 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int, skip_own: boo
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
 
     lists, found = SortedLists(vectors), []
-    for batch in np.array_split(np.arange(len(weights)), len(weights) // _QUERIES_AT_ONCE + 1):
+    for batch in _batches(np.arange(len(weights)), _QUERIES_PER_READING):
         eligible = (query_ids[batch, None] != ids) | (not skip_own)
         asking, rows = np.nonzero(lists.best(weights[batch], eligible, k)[0])
         scores = (weights[batch[asking]] * vectors[rows]).sum(axis=1)
