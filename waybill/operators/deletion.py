@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.logic import any_of
 from waybill.operators.feeds import DELETE
-from waybill.operators.keys import each_of, flag_matches
+from waybill.operators.keys import each_of, flag_matches, join_aggregate
 from waybill.sources.catalog import STORED_TABLES
 from waybill.sources.readers import Tables
 from waybill.sources.scratch import materialize
@@ -17,6 +17,9 @@ from waybill.sources.spec import OnDelete
 
 DELETED, BLOCKED, NOT_FOUND = "deleted", "blocked", "not_found"
 
+# In a tally, the number of a table's rows that one row stands for.
+_TALLIED = "_tallied_rows"
+
 
 class Deletion(NamedTuple):
     """The tables that a delete changes, and what became of each id.
@@ -44,8 +47,22 @@ def _referrers(table_name: str) -> list[_Referrer]:
 
 
 def _count_mentions(tables: Tables, referrer: _Referrer) -> DataFrame:
-    mentions = tables[referrer.table_name].select(each_of(referrer.columns).alias("id"))
-    return mentions.groupBy("id").agg(F.count("*").alias(referrer.table_name))
+    rows = tables[referrer.table_name]
+    weight = F.col(_TALLIED) if _TALLIED in rows.columns else F.lit(1)
+    mentions = rows.select(each_of(referrer.columns).alias("id"), weight.alias(_TALLIED))
+    return mentions.groupBy("id").agg(F.sum(_TALLIED).alias(referrer.table_name))
+
+
+def tally_movements(movements: DataFrame, parcel_ids: DataFrame) -> DataFrame:
+    """A stand-in for the movements, by which to judge deletes of these parcels and of employees.
+
+    It counts the movements by employee and parcel, and has the highest ``id`` of each group. All
+    other parcels count as one, under a null ``parcel_id``.
+    """
+    named = parcel_ids.toDF("parcel_id").distinct().withColumn("_is_named", F.lit(True))
+    parcel_id = F.when(F.col("_is_named"), F.col("parcel_id")).alias("parcel_id")
+    groups = join_aggregate(movements, named, "parcel_id").groupBy(parcel_id, "employee_id")
+    return groups.agg(F.max("id").alias("id"), F.count("*").alias(_TALLIED))
 
 
 def restricting_counts(tables: Tables, table_name: str) -> list[DataFrame]:
