@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import write_table
 from waybill.llm import jobs
-from waybill.llm.top_k import Reading, SortedLists, highest_inner_products
+from waybill.llm.top_k import Reading, SortedLists, _search_block, highest_inner_products
 
 
 def embeddings(spark, rows, component="bigint"):
@@ -76,6 +77,25 @@ def test_without_clear_winners_a_pair_is_still_bounded_only_a_few_times(monkeypa
     assert sum(pairs) < 3 * chosen.size
 
 
+@pytest.mark.parametrize("size, kind", [(0, "float32"), (255, "float32"), (2**12, "float64")])
+def test_bounds_take_the_narrowest_exact_type_and_ties_go_to_low_ids(monkeypatch, size, kind):
+    vectors = size - np.random.default_rng(4).integers(0, 2, (400, 64))
+    vectors[::5] = vectors[0]
+    rows, bounds, kinds = list(enumerate(vectors.tolist())), Reading.bounds, set()
+    block = pa.table({"vec_id": range(400), "row_hash": range(400), "embedding": vectors.tolist()})
+
+    def noted_bounds(reading, some, others):
+        lower, upper = bounds(reading, some, others)
+        kinds.add(lower.dtype.name)
+        return lower, upper
+
+    monkeypatch.setattr(Reading, "bounds", noted_bounds)
+    found = _search_block(block.slice(0, 30), block, 5, skip_own=True).drop_columns("query_hash")
+    expected = [(query, id, score) for query, _, id, score in by_brute_force(rows[:30], rows, 5)]
+    assert sorted(zip(*found.to_pydict().values())) == sorted(expected)
+    assert kinds == {kind}
+
+
 def test_many_queries_with_ties_repeated_ids_and_odd_rows_equal_brute_force(spark):
     vectors = np.random.default_rng(3).integers(-2, 3, (700, 4)).tolist()
     rows = [(n // 2, [*vector, n % 2]) for n, vector in enumerate(vectors)] + [(900, [])]

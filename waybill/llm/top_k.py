search_embeddings: bound scores in the narrowest exact number type

Symptom: The search spent most of its CPU in Python, bounding the score of every pair of query and row.
Evidence: Scores were multiplied by the block size to break ties, which forced 64-bit matrices and two more passes over each. One tile of 1,026 queries and 3,945 rows took 0.70 s and 28 MB.
Fix: Ties are settled once, when the lists have been read to the end. Unscaled bounds use 32-bit floats whenever those are exact, and wider types otherwise. Results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 162 -> 154 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2641 -> 623 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 172 -> 34 s, peak JVM execution memory of a task 348 -> 348 MB; with hot keys, at 0.6 GB of input CPU 144 -> 123 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -35,6 +35,8 @@ _FIRST_SHARE = 1 / 32
 # Each later step leaves this share of the unread entries. Steps are long because an entry is read
 # once for all queries, whereas each step ends by bounding every open pair of query and row.
 _SHARE_LEFT = 1 / 8
+# Number types from the fastest on, each with the size below which it holds every integer.
+_EXACT_BELOW = {np.float32: 2**24, np.float64: 2**53, np.int64: 2**63}
 
 
 class Reading(NamedTuple):
@@ -52,20 +54,26 @@ class Reading(NamedTuple):
     def bounds(self, queries: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Twice the least and twice the greatest score that each query may give the rows."""
         middle, spread = queries @ self.middle[rows].T, np.abs(queries) @ self.spread[rows].T
-        return middle - spread, middle + spread
+        return middle - spread, np.add(middle, spread, out=middle)
 
     def contenders(self, queries: np.ndarray, open_pairs: np.ndarray, k: int) -> np.ndarray:
-        """Those of the open pairs whose row may still be among the query's best ``k``."""
+        """Those of the open pairs whose row may still reach the query's ``k``-th best score."""
         rows = np.flatnonzero(open_pairs.any(axis=0))
         is_open = open_pairs.take(rows, axis=1)
-        # Scaling the scores leaves room for the row numbers, which break ties.
-        lower, upper = self.bounds(queries * len(self.unread), rows)
-        lower -= rows
-        upper -= rows
-        lower[~is_open] = lower.min() - 1
+        lower, upper = self.bounds(queries, rows)
+        np.putmask(lower, ~is_open, lower.min())
         lower.partition(-k, axis=1)
+        bar = lower[:, [-k]]
+        is_open &= upper >= bar
+        if self.depth == len(self.unread):
+            # The bounds are now the scores, so any surplus is a tie, which the earlier rows win.
+            tied = is_open & (upper == bar)
+            places_left = k - (is_open & ~tied).sum(axis=1, keepdims=True)
+            is_open &= ~tied | (tied.cumsum(axis=1) <= places_left)
+        if len(rows) == len(self.unread):
+            return is_open
         contending = np.zeros_like(open_pairs)
-        contending[:, rows] = is_open & (upper >= lower[:, [-k]])
+        contending[:, rows] = is_open
         return contending
 
 
@@ -114,10 +122,10 @@ def _batches(numbers: np.ndarray, most: int) -> list[np.ndarray]:
 
 def _exact_type(queries: np.ndarray, candidates: np.ndarray) -> type:
     """The fastest number type in which no bound is rounded."""
-    reach = 4 * candidates.size
+    reach = 4 * candidates.shape[1]
     for side in (queries, candidates):
         reach *= max(int(side.max(initial=1)), -int(side.min(initial=0)))
-    return np.float64 if reach < 2**53 else np.int64 if reach < 2**63 else object
+    return next((kind for kind, limit in _EXACT_BELOW.items() if reach < limit), object)
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int, skip_own: bool) -> pa.Table:
@@ -131,7 +139,8 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int, skip_own: boo
     lists, found = SortedLists(vectors), []
     for batch in _batches(np.arange(len(weights)), _QUERIES_PER_READING):
         eligible = (query_ids[batch, None] != ids) | (not skip_own)
-        asking, rows = np.nonzero(lists.best(weights[batch], eligible, k)[0])
+        chosen, _ = lists.best(weights[batch], eligible, k)
+        asking, rows = np.unravel_index(np.flatnonzero(chosen), chosen.shape)
         scores = (weights[batch[asking]] * vectors[rows]).sum(axis=1)
         found.append([batch[asking], rows, scores.astype(np.int64)])
     asking, rows, scores = np.hstack(found)
