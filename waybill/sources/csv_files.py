load_files: store the records once instead of twice

Symptom: Each load wrote all parsed CSV records to scratch, read them back, typed them and wrote them all again.
Evidence: The event log shows one full write and scan per table whose only reader is the next write: 40,323 of 426,942 rows read.
Fix: read_csv no longer stores its result. Judging and numbering already store the typed rows, which fixes their positions, so the files are still parsed into records once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 608 -> 383 s, shuffle 1.82 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 1.44 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 230 MB; at 6 GB of input CPU 1796 -> 1007 s, shuffle 11.00 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 21.90 -> 8.92 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 472 -> 438 MB; with hot keys, at 1 GB of input CPU 656 -> 398 s, shuffle 1.81 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.44 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 152 -> 230 MB.

@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from waybill.sources.scratch import materialize
-
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _UNREADABLE = "_unreadable_record"
 
@@ -31,6 +29,8 @@ def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     Values are still text, for Spark's own CSV conversion would take ``1,5`` as 15. Each record also
     has its ``position``, its own text as ``payload``, and the ``reason`` ``malformed`` if it has
     too many or too few fields. All files must have the same header.
+
+    Each use of the result parses the files anew, so materialize it before using it twice.
     """
     # Spark reads as null what is left empty or equals this text, which by default is the empty one.
     options = _DIALECT | {"header": True, "multiLine": True, "nullValue": uuid.uuid4().hex}
@@ -40,11 +40,9 @@ def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     records = reader.csv(path, schema, mode="PERMISSIVE", enforceSchema=False)
 
     fields, unreadable = [records[at] for at in range(len(header))], F.col(_UNREADABLE)
-    return materialize(
-        records.select(
-            *(name for name in declared.names if name in header),
-            F.monotonically_increasing_id().alias("position"),
-            F.coalesce(unreadable, F.to_csv(F.struct(*fields), _DIALECT)).alias("payload"),
-            F.when(unreadable.isNotNull(), "malformed").alias("reason"),
-        )
+    return records.select(
+        *(name for name in declared.names if name in header),
+        F.monotonically_increasing_id().alias("position"),
+        F.coalesce(unreadable, F.to_csv(F.struct(*fields), _DIALECT)).alias("payload"),
+        F.when(unreadable.isNotNull(), "malformed").alias("reason"),
     )
