@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.rows import add_file, by_key, change, client, parcel, tuples
 from tests.seed import SUMMER, stored
@@ -65,6 +67,35 @@ def test_each_parcel_correction_is_logged_from_the_state_before_it(spark, folder
     assert rejected == {3: "bad_amount", 4: "unknown_parcel"}
 
 
+def test_a_parcel_merge_reads_all_parcels_only_to_extract_and_to_rewrite(
+    strained_spark, folders, monkeypatch
+):
+    # Made up to be odd: a parcel that is stored twice, a null id and an update delivered twice.
+    nameless = parcel(1) | {"id": None}
+    feed = [
+        *[change(1, "parcels", parcel(1), parcel(1, kg="2"))] * 2,
+        change(2, "parcels", parcel(2), parcel(2, kg="3")),
+        change(3, "parcels", nameless, nameless),
+    ]
+    where = folders(parcels=[*map(parcel, (1, 2, 2, 3)), nameless], row_changes=feed)
+    inputs, write = [], DataFrameWriter.parquet
+
+    def noted_write(writer, *args, **options):
+        inputs.append(" ".join(writer._df.inputFiles()))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    result = updates.merge_parcel_updates(strained_spark, *where)
+    warehouse = Warehouse(strained_spark, *where)
+
+    merged = tuples(result, "id", "weight_kg")
+    assert Counter(merged) == {(1, 2): 1, (2, 3): 2, (3, 1): 1, (None, 1): 1}
+    assert Counter(tuples(warehouse["row_change_log"], "change_id")) == {(1,): 1, (2,): 4}
+    rejected = by_key(warehouse["rejected_parcel_updates"], "change_id", "reason")
+    assert rejected == {3: "unknown_parcel"}
+    assert sum("/parcels.parquet" in files for files in inputs) == 2
+
+
 def test_every_assignment_sees_the_old_row_and_touched_rows_are_logged(spark, folders):
     where = folders()
     assignments = dict(zip(ROUTE, reversed(ROUTE))) | {"weight_kg": "weight_kg / 3"}
